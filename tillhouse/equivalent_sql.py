@@ -1,0 +1,11 @@
+"""Plain SQL statements of what the queries return, kept in the `sql` folder beside each."""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def equivalent_sql(query: Callable) -> str | None:
+    """DuckDB SQL over the input tables that gives the query's rows; None if it only estimates."""
+    package = query.__module__.rpartition(".")[0]
+    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
