@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,26 +22,36 @@ def predict_repeat_purchase(
     day = day_of("fecha_venta")
     (latest,) = raw_sales.agg(latest_or_never(day)).first()
     cutoff = days_before(latest, days)
-    known = raw_customers.select(F.col("id").alias("cliente_id"))
+    then, now = _as_of(days_before(cutoff, days), days), _as_of(cutoff, days)
     customers = stage(
         raw_sales.groupBy("cliente_id")
-        .agg(_as_of(days_before(cutoff, days), days).alias("then"), _as_of(cutoff, days).alias("now"))
-        .join(known, "cliente_id", "left_semi")
+        .agg(then.alias("then"), now.alias("now"))
+        .join(raw_customers.select(F.col("id").alias("cliente_id")), "cliente_id", "left_semi")
     )
-    examples = _with_features(customers.select("then.*"))
-    cases = _with_features(customers.select("cliente_id", "now.*"))
-
-    if examples.agg(F.min("label") < F.max("label")).first()[0]:
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
-        cases, probability = model.transform(cases), vector_to_array(F.col("probability"))[1]
-    else:
-        # Too short a history to learn from: the odds fall with the time since the last sale.
-        probability = days / (F.col("recency_days") + days)
+    has_bought = F.col("sales") > 0
+    probability = _learn(customers.select("then.*").where(has_bought), days)
+    cases = customers.select("cliente_id", "now.*").where(has_bought)
     return cases.select(
         "cliente_id", "recency_days", "bought_again", probability.alias("probability")
     )
 
 
+def _learn(examples: DataFrame, days: int) -> Column:
+    """The fitted model as a plain expression over the columns of `_as_of`."""
+    if not examples.agg(F.min("bought_again") != F.max("bought_again")).first()[0]:
+        # Too short a history to learn from: let the odds fall with the time since the last sale.
+        return days / (F.col("recency_days") + days)
+    features = [F.log1p(name) for name in ("recency_days", "tenure_days", "sales", "recent_sales")]
+    features.append(F.sqrt("recency_days"))
+    training = examples.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("bought_again").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+    terms = (float(weight) * x for weight, x in zip(model.coefficients, features, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _as_of(cutoff: date, days: int) -> Column:
     """Aggregate: what was known of a customer at `cutoff`, and whether they bought in `days`."""
     age = F.datediff(F.lit(cutoff), day_of("fecha_venta"))
@@ -53,13 +63,3 @@ def _as_of(cutoff: date, days: int) -> Column:
         F.count_if(past_age < days).alias("recent_sales"),
         (F.count_if(age.between(-days, -1)) > 0).alias("bought_again"),
     )
-
-
-def _with_features(customers: DataFrame) -> DataFrame:
-    features = [F.log1p(name) for name in ("recency_days", "tenure_days", "sales", "recent_sales")]
-    return customers.where(F.col("sales") > 0).withColumns(
-        {
-            "features": array_to_vector(F.array(*features, F.sqrt("recency_days"))),
-            "label": F.col("bought_again").cast("double"),
-        }
-    )

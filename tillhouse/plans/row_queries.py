@@ -162,7 +162,7 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     source = read_input(spark, data_dir, SOURCE_ROWS)
     report = []
-    for run_no, rule in enumerate(("overlap", "strict", "missing", "full"), start=1):
+    for run_no, rule in enumerate(("overlap", "overlap", "missing", "full"), start=1):
         load = row_loads.load_rows(warehouse, source, rule)
         report.append((run_no, load.rule, load.watermark, load.rows_read, load.rows_written))
     schema = "run_no int, rule string, watermark date, rows_read bigint, rows_written bigint"
