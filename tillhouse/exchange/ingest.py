@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.exchange.till_lines import parse_lines
+from tillhouse.operators.filters import within_key_range
 from tillhouse.operators.joins import Lookup
-from tillhouse.operators.merge import Batch
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.sink import apply_batches
@@ -32,16 +33,21 @@ def load_lines(change: Change, lines: DataFrame) -> None:
     valid = parsed.where(F.col("reason").isNull())
     sale = F.struct(*RAW_SALES.columns)
     versions = valid.select("id", sale.alias("sale"), F.lit(False).alias("stored"))
-    if change.folders(RAW_SALES):
-        known = Batch.of(valid, RAW_SALES, find_repeats=False).matched_in(change.read(RAW_SALES))
-        versions = versions.union(known.select("id", sale, F.lit(True)))
-    ids = versions.groupBy("id").agg(
-        F.min("sale").alias("sale"),
-        (F.min("sale") == F.max("sale")).alias("agreed"),
-        F.bool_or("stored").alias("stored"),
+    nearby = within_key_range(change.read(RAW_SALES), valid, "id").select("id", sale, F.lit(True))
+    ids = (
+        versions.union(nearby)
+        .groupBy("id")
+        .agg(
+            F.min("sale").alias("sale"),
+            (F.min("sale") == F.max("sale")).alias("agreed"),
+            F.bool_or("stored").alias("stored"),
+        )
     )
-    change.append(RAW_SALES, ids.where(F.col("agreed") & ~F.col("stored")).select("sale.*"))
+    new_sales = ids.where(F.col("agreed") & ~F.col("stored")).select("sale.*")
 
-    disputed = Lookup(ids.where(~F.col("agreed")).select("id"), ["id"])
-    conflicts = disputed.attach(valid, "left_semi").withColumn("reason", F.lit("conflicting_id"))
-    change.append(REFUSED_LINES, parsed.where(F.col("reason").isNotNull()).unionByName(conflicts))
+    def quarantine() -> None:
+        disputed = Lookup(ids.where(~F.col("agreed")).select("id"), ["id"])
+        conflicts = disputed.attach(valid, "left_semi").fillna("conflicting_id", "reason")
+        change.append(REFUSED_LINES, parsed.dropna(subset="reason").unionByName(conflicts))
+
+    side_by_side(change.spark, lambda: change.append(RAW_SALES, new_sales), quarantine)

@@ -21,7 +21,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sale_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archived till lines out as text files, ingest those, and return the loaded sales."""
+    """Write the archived till lines to text files, ingest those, and return the loaded sales."""
     folder = scratch_path(spark, "till-files")
     read_input(spark, data_dir, SALE_LINES).select("linea").dropna().write.text(folder)
     warehouse = Warehouse.scratch(spark)

@@ -3,11 +3,11 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import stage_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def _both_directions(links: DataFrame) -> tuple[DataFrame, int]:
     forth = F.struct("a", "b")
     back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     edges = links.where(F.col("a") != F.col("b")).select(F.inline(F.array(forth, back))).distinct()
-    size = Observation()
-    return stage(edges.observe(size, F.count("*").alias("edges"))), size.get["edges"]
+    staged, size = stage_and_measure(edges, edges=F.count("*"))
+    return staged, size["edges"]
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> Lookup:

@@ -14,3 +14,12 @@ def trailing_days(rows: DataFrame, column: str, days: int = TRAILING_DAYS) -> Da
     """
     start = F.date_sub(day_of(F.max(column)), days).cast(rows.schema[column].dataType)
     return rows.where(F.col(column) >= rows.agg(start).scalar())
+
+
+def within_key_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Rows whose key lies between the lowest and highest of `other`.
+
+    Ids mostly rise with time, so this lets a search for recent ids skip most of a long table.
+    """
+    lowest, highest = other.agg(F.min(key)).scalar(), other.agg(F.max(key)).scalar()
+    return rows.where(F.col(key).between(lowest, highest))

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import stage, stage_and_measure
 
 # The most data that is ever sent to every executor.
 BROADCAST_BYTES = 128 * 1024 * 1024
@@ -39,13 +39,10 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        size = Observation()
-        measures = F.count("*").alias("rows"), F.sum(_row_bytes(rows)).alias("bytes")
-        self.rows = stage(rows.observe(size, *measures))
+        self.rows, size = stage_and_measure(rows, count=F.count("*"), bytes=F.sum(_row_bytes(rows)))
         self.keys = list(keys)
-        measured = size.get
-        self.size: int = measured["rows"]
-        self._bytes: int = measured["bytes"] or 0
+        self.size: int = size["count"]
+        self._bytes: int = size["bytes"] or 0
 
     def attach(self, facts: DataFrame, how: How = "inner") -> DataFrame:
         """Join `facts` to their key's row. Null keys match each other."""

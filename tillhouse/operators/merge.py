@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import refuse_if_any
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.nulls import any_null
 from tillhouse.operators.joins import VALUE_BYTES, broadcast_if_small
+from tillhouse.sources.scratch import stage_and_measure
 from tillhouse.tables import TableSpec
 
 
@@ -27,7 +28,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in (*key, *order)]
     picked = rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.select(*key, "_row.*").select(*rows.columns)
@@ -51,27 +54,28 @@ class Batch:
     last_date: date | None
 
     @classmethod
-    def of(cls, rows: DataFrame, table: TableSpec, find_repeats: bool = True) -> Batch:
-        """Measure rows. Skipping `find_repeats` saves a shuffle where they can't occur or harm."""
+    def of(cls, rows: DataFrame, table: TableSpec) -> Batch:
+        """Measure rows, which takes one shuffle of their keys to find those that repeat."""
         (key,) = table.key
-        day = day_of(table.date_column or F.lit(None)).alias("day")
-        nulls = any_null(table.required_columns).cast("int").alias("nulls")
-        per_key = rows.select(key, F.lit(1).alias("copies"), nulls, day)
-        if find_repeats:
-            per_key = per_key.groupBy(key).agg(
-                F.sum("copies").alias("copies"),
-                F.sum("nulls").alias("nulls"),
-                F.max("day").alias("day"),
-            )
-        figures = per_key.agg(
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("size"),
-            F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_rows"),
-            F.count(F.when(F.col("copies") > 1, F.col(key))).alias("repeated_keys"),
+        figures = _figures(table)
+        per_key = rows.groupBy(key).agg(
+            *(figures[name].alias(name) for name in ("size", "null_rows", "last_date"))
+        )
+        overall = per_key.agg(
+            F.coalesce(F.sum("size"), F.lit(0)).alias("size"),
+            F.coalesce(F.sum("null_rows"), F.lit(0)).alias("null_rows"),
+            F.count(F.when(F.col("size") > 1, F.col(key))).alias("repeated_keys"),
             F.min(key).alias("lowest_key"),
             F.max(key).alias("highest_key"),
-            F.max("day").alias("last_date"),
+            F.max("last_date").alias("last_date"),
         )
-        return cls(rows, table, **figures.first().asDict())
+        return cls(rows, table, **overall.first().asDict())
+
+    @classmethod
+    def staged(cls, one_per_key: DataFrame, table: TableSpec) -> Batch:
+        """Stage rows that were just grouped by key, and measure them on the way."""
+        rows, figures = stage_and_measure(one_per_key, **_figures(table))
+        return cls(rows, table, repeated_keys=0, **figures)
 
     def checked(self) -> Batch:
         """This batch, or a `ConstraintViolation` if it has nulls or repeats a key."""
@@ -97,3 +101,14 @@ class Batch:
     def _keys(self, rows: DataFrame) -> DataFrame:
         """The keys of rows that are no more than the batch's."""
         return broadcast_if_small(rows.select(*self.table.key), self.size * VALUE_BYTES)
+
+
+def _figures(table: TableSpec) -> dict[str, Column]:
+    (key,) = table.key
+    return {
+        "size": F.count("*"),
+        "null_rows": F.count_if(any_null(table.required_columns)),
+        "lowest_key": F.min(key),
+        "highest_key": F.max(key),
+        "last_date": F.max(day_of(table.date_column or F.lit(None))),
+    }

@@ -20,6 +20,7 @@ from tillhouse.plans.merges import accepted_offers, append_with_new_keys, upsert
 from tillhouse.plans.runs import LoadReport, Run, Source, read_source
 from tillhouse.plans.setup import ensure_tables
 from tillhouse.plans.watermarks import move_watermark, set_watermark, stored_watermark
+from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.tables import CONTROL, DAILY_TOTALS, RAW_SALES, SALES_WITHOUT_ID, UNDATED_SALES
 
@@ -70,12 +71,13 @@ def refresh_full(
     run = Run(DAILY_TOTALS, "full")
     now = now or run.started_at
     with warehouse.change() as change:
-        sales = read_source(change, source, SALE_TIME)
-        if set_aside_undated:
-            undated = sales.where(F.col(SALE_TIME).isNull())
-            change.replace(UNDATED_SALES, undated.to(UNDATED_SALES.schema))
-            sales = sales.where(F.col(SALE_TIME).isNotNull())
-        fresh = write_days(change, daily_totals(sales), now, kept=None)
+        sales, undated = read_source(change, source, SALE_TIME), F.col(SALE_TIME).isNull()
+        totals = daily_totals(sales.where(~undated) if set_aside_undated else sales)
+        fresh, _ = side_by_side(
+            change.spark,
+            lambda: write_days(change, totals, now, kept=None),
+            lambda: change.replace(UNDATED_SALES, sales.where(undated).to(UNDATED_SALES.schema)),
+        )
         set_watermark(change, PROCESS, fresh.last_day, now)
     return run.finish(None, fresh.sales, fresh.days)
 

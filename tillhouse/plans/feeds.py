@@ -12,8 +12,8 @@ from tillhouse.operators.merge import Batch, first_per_key
 from tillhouse.plans.row_loads import append_strict
 from tillhouse.plans.runs import LoadReport, record_run
 from tillhouse.plans.setup import ensure_tables
+from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import deliveries
-from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import LOADED_ROWS, REFUSED_MESSAGES, ROW_FEED, SOURCE_ROWS, TableSpec
 
@@ -57,14 +57,16 @@ def set_aside_incomplete(change: Change, messages: DataFrame) -> None:
 
 def take_in(warehouse: Warehouse, delivery: DataFrame, table: TableSpec = SOURCE_ROWS) -> int:
     """Append each new id's first complete message, and quarantine all other messages."""
-    firsts = stage(first_per_key(complete_messages(delivery), table.key, MESSAGE_ORDER))
+    firsts = first_per_key(complete_messages(delivery), table.key, MESSAGE_ORDER)
     with warehouse.change() as change:
-        taken = Batch.of(firsts, table, find_repeats=False).missing_from(change.read(table))
-        written = change.append(table, taken)
-        balance = delivery.withColumn("copies", F.lit(1)).unionByName(
-            taken.withColumn("copies", F.lit(-1))
+        taken = Batch.staged(firsts, table).missing_from(change.read(table))
+        offered = delivery.withColumn("copies", F.lit(1))
+        not_taken = offered.unionByName(taken.withColumn("copies", F.lit(-1)))
+        written, _ = side_by_side(
+            change.spark,
+            lambda: change.append(table, taken),
+            lambda: change.append(REFUSED_MESSAGES, _refusals(not_taken)),
         )
-        change.append(REFUSED_MESSAGES, _refusals(balance))
     return written.rows
 
 

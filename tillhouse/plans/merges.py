@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import refuse_if_any
 from tillhouse.operators.merge import Batch, first_per_key, last_per_key
 from tillhouse.operators.ordered import OrderedRows, position
-from tillhouse.sources.scratch import stage
+from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import RAW_SALES, TableSpec
 
@@ -56,10 +56,15 @@ def accepted_offers(
 ) -> Batch:
     """Set aside the offers without an id, and return each id's first or `latest` message."""
     without_id = offers.where(F.col("id").isNull()).distinct()
-    change.append(quarantine, without_id.join(change.read(quarantine), "envio_id", "left_anti"))
+    unseen = without_id.join(change.read(quarantine), "envio_id", "left_anti")
     pick = last_per_key if latest else first_per_key
     chosen = pick(offers.where(F.col("id").isNotNull()), ["id"], ["envio_id"])
-    return Batch.of(stage(chosen.select(*table.columns)), table, find_repeats=False)
+    batch, _ = side_by_side(
+        change.spark,
+        lambda: Batch.staged(chosen.select(*table.columns), table),
+        lambda: change.append(quarantine, unseen),
+    )
+    return batch
 
 
 def merge_offers(

@@ -1,6 +1,7 @@
 """The model job: keep the raw tables filled, and publish every model layer as a view."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +10,15 @@ from tillhouse.models.monthly import monthly_metrics, monthly_revenue
 from tillhouse.models.staging import staged_customers, staged_sales
 from tillhouse.plans.merges import merge_offers
 from tillhouse.plans.setup import ensure_tables
+from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Snapshot, Warehouse
-from tillhouse.tables import CUSTOMERS_WITHOUT_ID, RAW_CUSTOMERS, RAW_SALES, SALES_WITHOUT_ID
+from tillhouse.tables import (
+    CUSTOMERS_WITHOUT_ID,
+    RAW_CUSTOMERS,
+    RAW_SALES,
+    SALES_WITHOUT_ID,
+    TableSpec,
+)
 
 MART_VIEW = "mart_top_clientes"
 
@@ -23,8 +31,10 @@ VIEWS: dict[str, Callable[[Snapshot], DataFrame]] = {
 }
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Make the `VIEWS` available to SQL. They store nothing and follow the raw tables."""
+def publish_views(warehouse: Warehouse, tables: Iterable[TableSpec] = ()) -> None:
+    """Offer the `VIEWS`, and any `tables`, to SQL. Views store nothing and follow their tables."""
+    for table in tables:
+        warehouse.register_view(table.name, partial(Snapshot.read, table=table))
     for name, model in VIEWS.items():
         warehouse.register_view(name, model)
 
@@ -39,7 +49,10 @@ def build_models(
     """Create the raw tables if missing, insert unknown ids, publish the views, return the mart."""
     seeds = {RAW_CUSTOMERS: customers, RAW_SALES: sales}
     ensure_tables(warehouse, seeds.keys(), seeds)
-    merge_offers(warehouse, offered_customers, RAW_CUSTOMERS, CUSTOMERS_WITHOUT_ID)
-    merge_offers(warehouse, offered_sales, RAW_SALES, SALES_WITHOUT_ID)
+    side_by_side(
+        warehouse.spark,
+        lambda: merge_offers(warehouse, offered_customers, RAW_CUSTOMERS, CUSTOMERS_WITHOUT_ID),
+        lambda: merge_offers(warehouse, offered_sales, RAW_SALES, SALES_WITHOUT_ID),
+    )
     publish_views(warehouse)
     return warehouse.spark.table(MART_VIEW)

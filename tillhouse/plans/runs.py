@@ -79,7 +79,7 @@ def record_run(warehouse: Warehouse, report: LoadReport) -> None:
 
 
 def log_lines(run_log: DataFrame) -> DataFrame:
-    """The run log as readable lines, oldest first, with times in the session's zone."""
+    """The run log as readable lines, newest first, with times in the session's zone."""
     line = F.concat_ws(
         " | ",
         F.date_format("started_at", "yyyy-MM-dd HH:mm:ss"),
@@ -88,7 +88,7 @@ def log_lines(run_log: DataFrame) -> DataFrame:
         F.concat(F.lit("watermark "), F.date_format("watermark", "yyyy-MM-dd")),
         F.format_string("%d read, %d written, %.1f s", "rows_read", "rows_written", "seconds"),
     )
-    return run_log.orderBy("started_at").select(line.alias("line"))
+    return run_log.orderBy(F.desc("started_at")).select(line.alias("line"))
 
 
 def claim_batch(change: Change, job: str, batch_no: int) -> bool:

@@ -1,9 +1,11 @@
 """Creating tables. Set-up can run before every job, because it never touches what exists."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -33,10 +35,9 @@ def ensure_tables(
     with warehouse.change() as change:
         missing = [table for table in tables if not change.has(table)]
         for table in missing:
-            if table in seeds:
-                change.replace(table, seeds[table])
-            else:
-                change.keep_folders(table)
+            change.keep_folders(table)
+        seeded = [table for table in missing if table in seeds]
+        side_by_side(change.spark, *(partial(change.replace, t, seeds[t]) for t in seeded))
     return missing
 
 

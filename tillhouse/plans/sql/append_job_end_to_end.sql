@@ -7,7 +7,8 @@ WITH source AS (
     SELECT delivery,
            (SELECT greatest(max(fecha), DATE '1900-01-01')
             FROM source WHERE source.delivery < arrived.delivery) AS watermark
-    FROM (SELECT NULL::DATE AS delivery UNION SELECT recibido_en::DATE FROM ventas_envios) AS arrived
+    FROM (SELECT NULL::DATE AS delivery
+          UNION SELECT recibido_en::DATE FROM ventas_envios) AS arrived
 ), loads AS (
     SELECT delivery, watermark, count(fecha) AS taken_in,
            count(*) FILTER (fecha > watermark) AS inserted,

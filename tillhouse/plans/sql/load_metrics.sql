@@ -1,6 +1,7 @@
 WITH source AS (
     SELECT fecha, id NOT IN (SELECT id FROM ventas_limpias) AS is_new,
-           fecha >= (SELECT coalesce(max(fecha), DATE '1900-01-01') FROM ventas_limpias) AS is_recent
+           fecha >= (SELECT coalesce(max(fecha), DATE '1900-01-01') FROM ventas_limpias)
+               AS is_recent
     FROM ventas_crudas
 ), second_watermark AS (
     SELECT coalesce(max(fecha), DATE '1900-01-01')

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import money_sum, sale_amount
+from tillhouse.operators.filters import within_key_range
 from tillhouse.operators.joins import Lookup
-from tillhouse.operators.merge import Batch, last_per_key
+from tillhouse.operators.merge import last_per_key
 from tillhouse.tables import LOADED_ROWS, RAW_SALES, TableSpec
 
 
-def key_problems(offered: DataFrame, stored: DataFrame, table: TableSpec = LOADED_ROWS) -> DataFrame:
+def key_problems(
+    offered: DataFrame, stored: DataFrame, table: TableSpec = LOADED_ROWS
+) -> DataFrame:
     """The keys that would make an append fail, one row per key and problem."""
     (key,) = table.key
     counts = offered.groupBy(key).agg(F.count("*").alias("row_count"))
-    known = Batch.of(offered, table, find_repeats=False).matched_in(stored)
+    known = within_key_range(stored, offered, key)
     problems = F.array(
         F.when(F.col(key).isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key"),
         F.when(F.col("known"), "already_loaded"),
@@ -28,13 +31,13 @@ def upsert_preview(offers: DataFrame, stored: DataFrame, table: TableSpec = RAW_
     (key,) = table.key
     values = F.struct(*table.value_columns)
     latest = last_per_key(offers.dropna(subset=key), [key], ["envio_id"])
-    matched = Batch.of(offers, table, find_repeats=False).matched_in(stored)
+    nearby = within_key_range(stored, offers, key)
     outcome = (
         F.when(F.col("stored").isNull(), "insert")
         .when(F.col("stored") == values, "unchanged")
         .otherwise("update")
     )
-    outcomes = latest.join(matched.select(key, values.alias("stored")), key, "left").select(
+    outcomes = latest.join(nearby.select(key, values.alias("stored")), key, "left").select(
         key, F.col("envio_id").alias("latest_message"), outcome.alias("outcome")
     )
     messages = Lookup(outcomes, [key]).attach(offers.select("envio_id", key).distinct(), "left")

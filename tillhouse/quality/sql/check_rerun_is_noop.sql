@@ -1,6 +1,7 @@
 WITH source AS (
     SELECT monto, id IN (SELECT id FROM ventas_limpias) AS known,
-           fecha - (SELECT coalesce(max(fecha), DATE '1900-01-01') FROM ventas_limpias) AS days_ahead
+           fecha - (SELECT coalesce(max(fecha), DATE '1900-01-01') FROM ventas_limpias)
+               AS days_ahead
     FROM ventas_crudas
 ), rules (rule, refused, least_ahead) AS (
     SELECT 'strict', EXISTS (FROM source WHERE known AND days_ahead >= 1), 1

@@ -2,9 +2,10 @@
 
 import tempfile
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +40,10 @@ def stage(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage rows, and compute some aggregates over them in the same pass."""
+    observation = Observation()
+    measured = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return stage(measured), observation.get

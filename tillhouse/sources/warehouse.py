@@ -167,7 +167,8 @@ class Change(Snapshot):
                 .write.partitionBy(PERIOD)
             )
         else:
-            writer = rows.hint("rebalance").observe(audit, *measures).select(*columns).write
+            balanced = rows if table.small else rows.hint("rebalance")
+            writer = balanced.observe(audit, *measures).select(*columns).write
         writer.parquet(f"{self.warehouse.root}/{folder}")
 
         found = audit.get

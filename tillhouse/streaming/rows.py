@@ -12,10 +12,10 @@ from tillhouse.operators.merge import Batch, first_per_key, last_per_key
 from tillhouse.plans.feeds import MESSAGE_ORDER, complete_messages, set_aside_incomplete
 from tillhouse.plans.merges import insert_missing, upsert
 from tillhouse.plans.watermarks import target_watermark
+from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import deliveries
-from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Change, Warehouse
-from tillhouse.streaming.sink import apply_batches
+from tillhouse.streaming.sink import BatchStep, apply_batches
 from tillhouse.tables import APPLIED_MESSAGES, LOADED_ROWS, REFUSED_SALES, STAGED_SALES
 
 
@@ -28,14 +28,13 @@ def append_rows(
     is the same whether deliveries come one per batch or pile up while the job is down.
     """
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        set_aside_incomplete(change, batch)
-        for _, delivery in deliveries(complete_messages(batch)):
+    def apply(change: Change, complete: DataFrame) -> None:
+        for _, delivery in deliveries(complete):
             timely = delivery.where(dated_within("fecha", target_watermark(change, LOADED_ROWS)))
             firsts = first_per_key(timely, LOADED_ROWS.key, MESSAGE_ORDER)
-            insert_missing(change, Batch.of(firsts, LOADED_ROWS, find_repeats=False))
+            insert_missing(change, Batch.staged(firsts, LOADED_ROWS))
 
-    return apply_batches(messages, warehouse, "append_rows", apply, interval)
+    return apply_batches(messages, warehouse, "append_rows", _quarantining(apply), interval)
 
 
 def upsert_rows(
@@ -46,17 +45,19 @@ def upsert_rows(
     A side table remembers which messages were applied, so an older one never undoes a newer one.
     """
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        set_aside_incomplete(change, batch)
+    def apply(change: Change, complete: DataFrame) -> None:
         sent = F.struct(*MESSAGE_ORDER)
         applied = change.read(APPLIED_MESSAGES).select(F.col("id").alias("sale"), sent.alias("at"))
         outdated = (F.col("id") == F.col("sale")) & (sent <= F.col("at"))
-        latest = last_per_key(complete_messages(batch), LOADED_ROWS.key, MESSAGE_ORDER)
-        newer = stage(latest.join(applied, outdated, "left_anti"))
-        upsert(change, Batch.of(newer, LOADED_ROWS, find_repeats=False))
-        change.append(APPLIED_MESSAGES, newer)
+        latest = last_per_key(complete, LOADED_ROWS.key, MESSAGE_ORDER)
+        newer = Batch.staged(latest.join(applied, outdated, "left_anti"), LOADED_ROWS)
+        side_by_side(
+            change.spark,
+            lambda: upsert(change, newer),
+            lambda: change.append(APPLIED_MESSAGES, newer.rows),
+        )
 
-    return apply_batches(messages, warehouse, "upsert_rows", apply, interval)
+    return apply_batches(messages, warehouse, "upsert_rows", _quarantining(apply), interval)
 
 
 def validate_sales(
@@ -75,7 +76,23 @@ def validate_sales(
         checked = customers.attach(batch, "left").withColumn("outcome", problem)
         sound = F.col("outcome").isNull()
         staged = ["recibido_en", *cleaned_sale_columns(), sale_amount().alias("monto")]
-        change.append(STAGED_SALES, checked.where(sound).select(*staged))
-        change.append(REFUSED_SALES, checked.where(~sound))
+        side_by_side(
+            change.spark,
+            lambda: change.append(STAGED_SALES, checked.where(sound).select(*staged)),
+            lambda: change.append(REFUSED_SALES, checked.where(~sound)),
+        )
 
     return apply_batches(arrivals, warehouse, "validate_sales", apply, interval)
+
+
+def _quarantining(apply: BatchStep) -> BatchStep:
+    """Give a step only the complete messages of each batch, and set the others aside."""
+
+    def apply_to_complete(change: Change, batch: DataFrame) -> None:
+        side_by_side(
+            change.spark,
+            lambda: apply(change, complete_messages(batch)),
+            lambda: set_aside_incomplete(change, batch),
+        )
+
+    return apply_to_complete

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.plans.runs import claim_batch
 from tillhouse.sources.warehouse import Change, Warehouse
 
+BatchStep = Callable[[Change, DataFrame], None]
+
 
 def apply_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
-    apply: Callable[[Change, DataFrame], None],
+    apply: BatchStep,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start a query that applies each micro-batch as one change of the warehouse.
@@ -43,5 +45,5 @@ def _require_same_checkpoint(change: Change, job: str, batch: DataFrame) -> None
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     mark = f"checkpoint of {job}"
     if change.mark(mark) not in (None, query_id):
-        raise RuntimeError(f"The checkpoint of {job} is not the one that its tables were built with")
+        raise RuntimeError(f"The tables of {job} were built with another checkpoint")
     change.set_mark(mark, query_id)

@@ -83,8 +83,9 @@ def keep_top_customers(
         change.set_mark(mark, start.isoformat())
 
         sums = daily_totals(batch.where(dated_within("fecha_venta", start)), "cliente_id")
+        sums = sums.withColumnRenamed("total_monto", "monto")
         expired = [old for old in change.periods(WINDOW_SALES) if old < change.period_of(start)]
-        change.replace_periods(WINDOW_SALES, sums.withColumn("monto", F.col("total_monto")), expired)
+        change.replace_periods(WINDOW_SALES, sums, expired)
         mart = best_customers(change.read(WINDOW_SALES, start), raw_customers)
         change.replace(TOP_CUSTOMERS, mart)
 

@@ -44,13 +44,18 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its key, and the date by which it is loaded and, if large, partitioned."""
+    """A table's columns, its key and the date by which it is loaded.
+
+    A `partitioned` table is stored by that date. A `small` one has a size that doesn't depend on
+    the number of sales.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     date_column: str | None = None
     partitioned: bool = False
+    small: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -139,12 +144,14 @@ DAILY_TOTALS = TableSpec(
     ),
     key=("fecha",),
     date_column="fecha",
+    small=True,
 )
 DAILY_BUYERS = TableSpec(
     "compradores_diarios",
     (_DAY, _SALE_COUNT, Field("buyers_sketch", BinaryType(), required=True)),
     key=("fecha",),
     date_column="fecha",
+    small=True,
 )
 MONTHLY_SALES = TableSpec(
     "ventas_mensuales",
@@ -173,6 +180,7 @@ TOP_CUSTOMERS = TableSpec(
         Field("ranking_top", BIGINT, required=True),
     ),
     key=("cliente_id",),
+    small=True,
 )
 STAGED_SALES = TableSpec(
     "ventas_validadas",
@@ -198,6 +206,7 @@ CONTROL = TableSpec(
         Field("updated_at", UTC_TIME, required=True),
     ),
     key=("proceso",),
+    small=True,
 )
 RUN_LOG = TableSpec(
     "etl_ejecuciones",
@@ -210,6 +219,7 @@ RUN_LOG = TableSpec(
         Field("rows_read", BIGINT, required=True),
         Field("rows_written", BIGINT, required=True),
     ),
+    small=True,
 )
 APPLIED_MESSAGES = TableSpec("envios_aplicados", (_ID, _ARRIVAL, _MESSAGE))
 
