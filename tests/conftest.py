@@ -8,8 +8,7 @@ from hypothesis import HealthCheck, settings
 
 from tests import odd_tables
 from tests.support import write_inputs
-from tillhouse.operators import joins
-from tillhouse.session import build_session
+from tillhouse.session import BROADCAST_SETTING, build_session
 from tillhouse.sources.warehouse import Warehouse
 
 settings.register_profile(
@@ -39,18 +38,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def wide_spark(spark):
-    """A session that keeps even tiny data in many partitions, as a cluster does with large data."""
+    """A session that treats tiny data as if it were large: many partitions and no broadcasts."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_SETTING, "-1")
     return session
 
 
-@pytest.fixture
-def nothing_fits_a_broadcast(monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-
-
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

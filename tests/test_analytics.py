@@ -77,8 +77,6 @@ def test_baskets_cut_into_shelves_give_the_same_pairs(spark, medium_inputs):
         "sale_version_history",
     ],
 )
-def test_results_hold_with_many_slices_and_without_broadcasts(
-    wide_spark, nothing_fits_a_broadcast, odd_inputs, name
-):
+def test_results_hold_with_many_slices_and_without_broadcasts(wide_spark, odd_inputs, name):
     query = ready_made_queries()[name]
     assert_rows(query(wide_spark, odd_inputs), listed(run_sql(odd_inputs, equivalent_sql(query))))

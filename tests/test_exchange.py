@@ -1,10 +1,11 @@
 """Text files in and out, and the relational connector."""
 
-from dataclasses import replace
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tests.shop import ROWS, SALES
 from tests.support import assert_rows, day, frame, listed, moment, money, sale_row
@@ -95,13 +96,22 @@ def test_timestamps_are_selected_by_their_day(spark, database):
 
 
 def test_a_failed_publication_keeps_the_old_rows_and_the_constraints(spark, database):
-    table = replace(LOADED_ROWS, name="guarded")
+    table = LOADED_ROWS.named("guarded")
     database.publish(table, frame(spark, table, ROWS))
     database.publish(table, frame(spark, table, ROWS[:2]))
     database.publish(table, frame(spark, table, ROWS[2:3]), replace=False)
     for broken in ([sale_row(1, None)], [sale_row(1, "2025-01-01"), sale_row(1, "2025-01-02")]):
         with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
             database.publish(table, frame(spark, table, broken))
-    with pytest.raises(ConstraintViolation, match="repeated"):
-        database.publish(table, frame(spark, table, [ROWS[8], ROWS[8]]))
     assert_rows(database.read(table), ROWS[:3])
+
+
+@pytest.mark.parametrize("writes", [2, 0], ids=["tasks run twice", "tasks lost"])
+def test_publication_checks_what_the_executors_wrote(monkeypatch, spark, database, writes):
+    table = LOADED_ROWS.named(f"written_{writes}_times")
+    database.publish(table, frame(spark, table, ROWS[:1]))
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda rows: [save(rows) for _ in range(writes)])
+    with nullcontext() if writes else pytest.raises(ConstraintViolation, match="lost"):
+        database.publish(table, frame(spark, table, ROWS))
+    assert_rows(database.read(table), ROWS if writes else ROWS[:1])

@@ -8,6 +8,7 @@ from tillhouse.models.monthly import monthly_metrics
 from tillhouse.models.staging import staged_sales
 from tillhouse.plans.merges import append_with_new_keys, merge_offers
 from tillhouse.plans.monthly_refresh import add_to_monthly_metrics
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CUSTOMERS_WITHOUT_ID,
     MONTHLY_METRICS,
@@ -39,10 +40,10 @@ def test_new_keys_follow_the_highest_stored_one_in_order_of_arrival(spark, wareh
     assert_rows(warehouse.read(RAW_SALES), SALES + keyed)
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_a_late_batch_carries_into_later_months_once(request, spark, warehouse, large):
-    if large:
-        request.getfixturevalue("nothing_fits_a_broadcast")
+@pytest.mark.parametrize("session", ["spark", "wide_spark"])
+def test_a_late_batch_carries_into_later_months_once(request, session):
+    spark = request.getfixturevalue(session)
+    warehouse = Warehouse.scratch(spark)
     history = [sale(1, "2023-11-05", "3.00"), sale(2, "2024-04-01", customer=None), *SALES]
     late = [sale(3, "2024-01-09", "5.00"), sale(4, "2024-02-02", customer=None)]
     add_to_monthly_metrics(warehouse, frame(spark, RAW_SALES, history), batch_no=0)

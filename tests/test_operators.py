@@ -81,7 +81,7 @@ def test_identical_rows_are_numbered_by_several_tasks(wide_spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_too_large_to_broadcast_splits_heavy_keys(skewed, nothing_fits_a_broadcast, how):
+def test_lookup_too_large_to_broadcast_splits_heavy_keys(skewed, how):
     labels = [(key, f"label {key}") for key in [None, 7, 1, 2, 99]]
     table = inline_rows(skewed.sparkSession, labels, "key bigint, label string")
     joined = Lookup(table, ["key"]).attach(skewed, how)

@@ -86,17 +86,17 @@ def test_a_full_load_that_fails_while_writing_keeps_the_old_rows(loaded, source)
     assert_rows(loaded.read(LOADED_ROWS), ROWS)
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_upsert_moves_a_row_out_of_its_old_month(request, warehouse, source, large):
-    if large:
-        request.getfixturevalue("nothing_fits_a_broadcast")
+@pytest.mark.parametrize("session", ["spark", "wide_spark"])
+def test_upsert_moves_a_row_out_of_its_old_month(request, session):
+    warehouse = Warehouse.scratch(request.getfixturevalue(session))
     untouched = sale_row(30, "2025-02-01")
     store(warehouse, LOADED_ROWS, [sale_row(20, "2025-01-01"), untouched, *ROWS[7:]])
     before = warehouse.snapshot()
     moved, corrected = sale_row(20, "2025-09-18"), sale_row(9, "2025-09-18", "5.00")
     new = sale_row(40, "2025-09-18")
+    store(warehouse, SOURCE_ROWS, [moved, corrected, new, ROWS[7]])
     for _ in range(2):
-        row_loads.upsert_recent(warehouse, source(moved, corrected, new, ROWS[7]))
+        row_loads.upsert_recent(warehouse, SOURCE_ROWS)
         actions = [(moved, "updated"), (corrected, "updated"), (new, "inserted")]
         actions += [(untouched, "kept"), (ROWS[7], "kept")]
         found = with_action(before, warehouse.snapshot(), LOADED_ROWS)

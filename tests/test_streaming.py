@@ -11,10 +11,11 @@ from tillhouse.catalog import equivalent_sql
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Change
-from tillhouse.streaming import queries, rows, totals
+from tillhouse.streaming import queries, rows, totals, traffic
 from tillhouse.streaming.inbox import read_inbox, replay_deliveries
 from tillhouse.tables import (
     DAILY_TOTALS,
+    FEED_TRAFFIC,
     LOADED_ROWS,
     MONTHLY_SALES,
     NEW_SALES,
@@ -41,26 +42,39 @@ def deliver(spark):
     return add
 
 
-@pytest.mark.parametrize("published", [False, True])
-def test_a_batch_counts_once_if_the_job_dies_around_publishing(
-    monkeypatch, warehouse, deliver, published
-):
+@pytest.fixture(params=[False, True], ids=["before publishing", "after publishing"])
+def crash_and_restart(request, monkeypatch, warehouse):
+    """Run a job so that it dies in its next batch, then run it again."""
     publish = Change.publish
 
     def die(change):
-        if published:
+        if request.param:
             publish(change)
         raise OSError("made-up crash")
 
+    def run(job, stream):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+            patch.setattr(Change, "publish", die)
+            job(stream, warehouse).awaitTermination()
+        job(stream, warehouse).awaitTermination()
+
+    return run
+
+
+def test_a_batch_counts_once_if_the_job_dies(warehouse, deliver, crash_and_restart):
     totals.keep_monthly_sales(deliver(RAW_SALES, SALES[0]), warehouse).awaitTermination()
-    stream = deliver(RAW_SALES, SALES[1])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(Change, "publish", die)
-        totals.keep_monthly_sales(stream, warehouse).awaitTermination()
-    totals.keep_monthly_sales(stream, warehouse).awaitTermination()
+    crash_and_restart(totals.keep_monthly_sales, deliver(RAW_SALES, SALES[1]))
     assert_rows(warehouse.read(MONTHLY_SALES), [(1, day("2024-02-01"), 110, 2, 55)])
 
 
+def test_copies_are_still_known_after_the_job_has_died(warehouse, deliver, crash_and_restart):
+    first = message(1, "2025-09-16 10:00", 1, "2025-09-15")
+    crash_and_restart(traffic.keep_feed_traffic, deliver(ROW_FEED, first))
+    stream = deliver(ROW_FEED, first, message(2, "2025-09-16 10:59", 2, None))
+    traffic.keep_feed_traffic(stream, warehouse).awaitTermination()
+    assert_rows(warehouse.read(FEED_TRAFFIC), [(moment("2025-09-16 10:00"), 2, 1, 1)])
+
+
 def test_a_stream_refuses_tables_built_with_another_checkpoint(warehouse, deliver):
     with warehouse.change() as change:
         change.set_mark("checkpoint of monthly_sales", "an earlier query")

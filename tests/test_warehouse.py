@@ -7,13 +7,14 @@ import pytest
 from tests.shop import ROWS, SALES
 from tests.support import assert_rows, day, frame, money, sale, sale_row, store
 from tillhouse.errors import ConcurrentChange, ConstraintViolation
+from tillhouse.plans.repair import compact
 from tillhouse.plans.runs import retry_on_conflict
 from tillhouse.plans.setup import ensure_tables
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import inline_rows
 from tillhouse.sources.scratch import scratch_path, scratch_root, stage
 from tillhouse.sources.warehouse import Change, Warehouse
-from tillhouse.tables import LOADED_ROWS, RAW_SALES, SOURCE_ROWS
+from tillhouse.tables import FUTURE_ROWS, LOADED_ROWS, RAW_SALES, SOURCE_ROWS
 
 
 def test_writes_appear_together_and_only_when_published(spark, warehouse):
@@ -90,6 +91,16 @@ def test_reading_a_date_range_opens_only_its_partitions(spark, grain, files):
     assert_rows(snapshot.read(RAW_SALES), SALES + others)
 
 
+@pytest.mark.parametrize("table", [LOADED_ROWS, FUTURE_ROWS], ids=["partitioned", "flat"])
+def test_compaction_merges_appends_and_keeps_the_rows(spark, warehouse, table):
+    with warehouse.change() as change:
+        for start in (0, 3, 6):
+            change.append(table, frame(spark, table, ROWS[start : start + 3]))
+    assert [compact(warehouse, table, max_writes) for max_writes in (3, 2, 2)] == [0, 9, 0]
+    assert len(warehouse.read(table).inputFiles()) == 1
+    assert_rows(warehouse.read(table), ROWS)
+
+
 def test_set_up_leaves_an_existing_empty_table_empty(spark, warehouse):
     assert ensure_tables(warehouse, [LOADED_ROWS]) == [LOADED_ROWS]
     seed = frame(spark, LOADED_ROWS, [sale_row(1, "2025-01-01")])

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.models.staging import MESSAGE_ORDER, complete_messages
 from tillhouse.operators.ordered import OrderedRows, following, previous, running_sum
-from tillhouse.plans.feeds import MESSAGE_ORDER, complete_messages
 from tillhouse.tables import LOADED_ROWS
 
 

@@ -13,7 +13,7 @@ from tillhouse.tables import SALE_AMOUNT
 SKETCH_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 5000
 
 # Tracking this many customers bounds the error of a count at about 0.02% of all sales.
 TRACKED_CUSTOMERS = 10_000

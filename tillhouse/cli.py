@@ -12,7 +12,7 @@ from tillhouse.errors import ConstraintViolation
 from tillhouse.exchange.export import export_monthly_revenue
 from tillhouse.exchange.ingest import ingest_files
 from tillhouse.plans import daily_refresh, model_build, row_loads, runs, setup
-from tillhouse.plans.repair import repair_days
+from tillhouse.plans.repair import compact, repair_days
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.warehouse import Warehouse
@@ -58,6 +58,12 @@ def run_repair(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return repair_days(warehouse, SOURCE_ROWS).orderBy("fecha")
 
 
+def run_compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """merge the small files that many appends have left in a table"""
+    rewritten = runs.retry_on_conflict(lambda: compact(warehouse, TABLES[options.table]))
+    print(f"rewrote {rewritten} rows")
+
+
 def run_ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """load the tills' new text files into raw_ventas"""
     ingest_files(warehouse, options.folder)
@@ -110,6 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
     rows = job(run_rows)
     rows.add_argument("rule", nargs="?", default="strict", type=str.lower, choices=row_loads.RULES)
     job(run_repair)
+    job(run_compact).add_argument("table", choices=TABLES)
     job(run_ingest).add_argument("folder")
     job(run_export)
     job(run_sql).add_argument("statement")

@@ -1,5 +1,6 @@
 """Calendar expressions. Sale times carry no zone, so none of these depends on the session's."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -22,6 +23,11 @@ def days_before(day: date, days: int) -> date:
     return day - min(timedelta(days), day - date.min)
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. Passed as text, it survives years that Java's old calendar gets wrong."""
+    return F.lit(day.isoformat() if day else None).cast("date")
+
+
 def day_of(moment: Column | str) -> Column:
     """The calendar date of a date or timestamp."""
     return (F.col(moment) if isinstance(moment, str) else moment).cast("date")
@@ -39,7 +45,7 @@ def months_apart(later: Column | str, earlier: Column | str) -> Column:
 
 def latest_or_never(day: Column | str) -> Column:
     """Aggregate: the latest date as a watermark."""
-    return F.coalesce(F.max(day), F.lit(NEVER_LOADED))
+    return F.coalesce(F.max(day), date_literal(NEVER_LOADED))
 
 
 def dated_within(column: str, first: date | None = None, last: date | None = None) -> Column:
@@ -49,7 +55,15 @@ def dated_within(column: str, first: date | None = None, last: date | None = Non
     """
     within = F.col(column).isNotNull()
     if first is not None:
-        within &= day_of(column) >= F.lit(first)
+        within &= day_of(column) >= date_literal(first)
     if last is not None:
-        within &= day_of(column) <= F.lit(last)
+        within &= day_of(column) <= date_literal(last)
     return within
+
+
+def dated_on(column: str, days: Collection[date]) -> Column:
+    """Whether a row is dated on one of the days, with a range around them for the scan to use."""
+    if not days:
+        return F.lit(False)
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return dated_within(column, min(days), max(days)) & F.expr(f"date(`{column}`) IN ({listed})")

@@ -1,12 +1,16 @@
-"""Staging layer: cleaned, typed rows. No row is dropped and nothing is shuffled."""
+"""Staging layer: cleaned, typed rows. Nothing here shuffles."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import narrowed, sale_amount
+from tillhouse.functions.nulls import any_null
 from tillhouse.functions.text import capitalize, clean_label, title_case, words
-from tillhouse.tables import SALE_AMOUNT
+from tillhouse.tables import ROW_FEED, SALE_AMOUNT
+
+# The order in which the messages of the row feed were sent.
+MESSAGE_ORDER = ("recibido_en", "envio_id")
 
 
 def cleaned_sale_columns() -> list[Column]:
@@ -53,3 +57,8 @@ def name_words(raw_customers: DataFrame) -> DataFrame:
         F.length("word").alias("word_length"),
         capitalize("word").alias("titled"),
     )
+
+
+def complete_messages(feed: DataFrame) -> DataFrame:
+    """The messages of the row feed that have no null."""
+    return feed.where(~any_null(ROW_FEED.columns))

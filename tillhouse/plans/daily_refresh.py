@@ -11,15 +11,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import NEVER_LOADED, day_of, days_before, utc_now
+from tillhouse.functions.dates import NEVER_LOADED, dated_on, day_of, days_before, utc_now
 from tillhouse.functions.money import money_sum
 from tillhouse.models.daily import daily_totals
-from tillhouse.operators.diff import on_days
 from tillhouse.operators.merge import last_per_key
 from tillhouse.plans.merges import accepted_offers, append_with_new_keys, upsert
 from tillhouse.plans.runs import LoadReport, Run, Source, read_source
 from tillhouse.plans.setup import ensure_tables
-from tillhouse.plans.watermarks import move_watermark, set_watermark, stored_watermark
+from tillhouse.plans.watermarks import control_row, move_watermark, set_watermark, stored_watermark
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.tables import CONTROL, DAILY_TOTALS, RAW_SALES, SALES_WITHOUT_ID, UNDATED_SALES
@@ -71,12 +70,12 @@ def refresh_full(
     run = Run(DAILY_TOTALS, "full")
     now = now or run.started_at
     with warehouse.change() as change:
-        sales, undated = read_source(change, source, SALE_TIME), F.col(SALE_TIME).isNull()
-        totals = daily_totals(sales.where(~undated) if set_aside_undated else sales)
+        sales = read_source(change, source, SALE_TIME)
+        set_aside = F.col(SALE_TIME).isNull() & F.lit(set_aside_undated)
         fresh, _ = side_by_side(
             change.spark,
-            lambda: write_days(change, totals, now, kept=None),
-            lambda: change.replace(UNDATED_SALES, sales.where(undated).to(UNDATED_SALES.schema)),
+            lambda: write_days(change, daily_totals(sales.where(~set_aside)), now, kept=None),
+            lambda: change.replace(UNDATED_SALES, sales.where(set_aside).to(UNDATED_SALES.schema)),
         )
         set_watermark(change, PROCESS, fresh.last_day, now)
     return run.finish(None, fresh.sales, fresh.days)
@@ -140,8 +139,8 @@ def apply_corrections(
         upsert(change, batch)
         if days:
             sales = change.read_periods(RAW_SALES, map(change.period_of, days))
-            totals = daily_totals(sales.where(on_days(SALE_TIME, days)))
-            untouched = change.read(DAILY_TOTALS).where(~on_days("fecha", days))
+            totals = daily_totals(sales.where(dated_on(SALE_TIME, days)))
+            untouched = change.read(DAILY_TOTALS).where(~dated_on("fecha", days))
             write_days(change, totals, now or utc_now(), kept=untouched)
     return sorted(days)
 
@@ -156,20 +155,20 @@ def daily_job(warehouse: Warehouse, history: DataFrame, new_sales: DataFrame) ->
 
 def totals_with_watermark(snapshot: Snapshot) -> DataFrame:
     """The stored totals, with the stored watermark in every row."""
-    watermark = F.lit(stored_watermark(snapshot, PROCESS)).cast("date")
+    watermark = control_row(snapshot, PROCESS).scalar()
     return snapshot.read(DAILY_TOTALS).withColumn("watermark", watermark)
 
 
 def latest_days(snapshot: Snapshot, today: date, n: int = 20) -> DataFrame:
     """The `n` latest stored days, with the watermark and whether today is among all stored days."""
     totals = totals_with_watermark(snapshot).drop("last_loaded_at")
-    has_today = totals.where(F.col("fecha") == today).exists().cast("bigint")
+    has_today = snapshot.read(DAILY_TOTALS).where(F.col("fecha") == today).exists().cast("bigint")
     return totals.withColumn("existe_hoy", has_today).orderBy(F.desc("fecha")).limit(n)
 
 
 def stored_state(snapshot: Snapshot) -> DataFrame:
     """One row: the stored days, the sales and amount that they count, last day and watermark."""
-    control = snapshot.read(CONTROL).where(F.col("proceso") == PROCESS).select("last_loaded_date")
+    control = control_row(snapshot, PROCESS)
     both = snapshot.read(DAILY_TOTALS).unionByName(control, allowMissingColumns=True)
     return both.agg(
         F.count("fecha").alias("target_rows"),

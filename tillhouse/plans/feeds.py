@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import any_null
+from tillhouse.models.staging import MESSAGE_ORDER, complete_messages
 from tillhouse.operators.merge import Batch, first_per_key
 from tillhouse.plans.row_loads import append_strict
 from tillhouse.plans.runs import LoadReport, record_run
@@ -17,8 +18,6 @@ from tillhouse.sources.inputs import deliveries
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import LOADED_ROWS, REFUSED_MESSAGES, ROW_FEED, SOURCE_ROWS, TableSpec
 
-MESSAGE_ORDER = ("recibido_en", "envio_id")
-
 
 @dataclass(frozen=True)
 class Verdict:
@@ -44,11 +43,6 @@ def append_whole(
     return Verdict(batch.size, batch.null_rows, batch.repeated_keys, known, sound)
 
 
-def complete_messages(messages: DataFrame) -> DataFrame:
-    """The messages without any null."""
-    return messages.where(~any_null(ROW_FEED.columns))
-
-
 def set_aside_incomplete(change: Change, messages: DataFrame) -> None:
     """Quarantine the messages with a null, counting exact copies instead of repeating them."""
     incomplete = messages.where(any_null(ROW_FEED.columns)).withColumn("copies", F.lit(1))

@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import NEVER_LOADED, dated_within, day_of, days_before
+from tillhouse.functions.dates import NEVER_LOADED, date_literal, dated_within, day_of, days_before
 from tillhouse.operators.merge import Batch
 from tillhouse.plans.merges import append_new, insert_missing, upsert
 from tillhouse.plans.runs import LoadReport, Run, Source, read_source
@@ -221,4 +221,5 @@ def _due(
 
 def _due_after(change: Change, source: Source, target: TableSpec, watermark: date) -> Batch:
     from_watermark = read_source(change, source, target.date_column, watermark)
-    return Batch.of(from_watermark.where(day_of(target.date_column) > watermark), target)
+    after = day_of(target.date_column) > date_literal(watermark)
+    return Batch.of(from_watermark.where(after), target)

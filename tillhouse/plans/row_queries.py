@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintViolation
+from tillhouse.functions.dates import date_literal
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.reports import labelled, stacked
 from tillhouse.plans import feeds, repair, row_loads
@@ -73,8 +74,8 @@ def load_append_controlled(spark: SparkSession, data_dir: str) -> DataFrame:
     after = warehouse.snapshot()
     return written_rows(before, after, LOADED_ROWS).select(
         "*",
-        F.lit(report.watermark).alias("watermark_before"),
-        F.lit(stored_watermark(after, LOADED_ROWS.name)).cast("date").alias("watermark_after"),
+        date_literal(report.watermark).alias("watermark_before"),
+        date_literal(stored_watermark(after, LOADED_ROWS.name)).alias("watermark_after"),
     )
 
 
@@ -108,12 +109,12 @@ def append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty target 180 days at a time; return one row per stored stretch."""
-    source = read_input(spark, data_dir, SOURCE_ROWS)
-    stretches = row_loads.catch_up(Warehouse.scratch(spark), source)
-    report, target_rows = [], 0
-    for number, stretch in enumerate(stretches, start=1):
-        target_rows += stretch.inserted
-        report.append((number, *astuple(stretch), target_rows))
+    warehouse = Warehouse.scratch(spark)
+    stretches = row_loads.catch_up(warehouse, read_input(spark, data_dir, SOURCE_ROWS))
+    report = [
+        (number, *astuple(stretch), warehouse.read(LOADED_ROWS).count())
+        for number, stretch in enumerate(stretches, start=1)
+    ]
     return inline_rows(
         spark,
         report,
@@ -125,11 +126,10 @@ def append_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the feed to the target delivery by delivery; return why each was stored or refused."""
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
-    report, target_rows = [], warehouse.read(LOADED_ROWS).count()
+    report = []
     for day, delivery in deliveries(read_input(spark, data_dir, ROW_FEED)):
         verdict = feeds.append_whole(warehouse, delivery)
-        target_rows += verdict.offered if verdict.committed else 0
-        report.append((day, *astuple(verdict), target_rows))
+        report.append((day, *astuple(verdict), warehouse.read(LOADED_ROWS).count()))
     return inline_rows(
         spark,
         report,
@@ -148,8 +148,8 @@ def append_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         summary = load_summary(after.read(SOURCE_ROWS), after.read(LOADED_ROWS))
         labels = {
             "run_no": run_no,
-            "delivery": F.lit(delivery).cast("date"),
-            "watermark": load.watermark,
+            "delivery": date_literal(delivery),
+            "watermark": date_literal(load.watermark),
             "inserted": F.lit(load.rows_written).cast("bigint"),
         }
         report.append(labelled(summary.drop("counts_match"), **labels))

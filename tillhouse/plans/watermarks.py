@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import NEVER_LOADED, dated_within, day_of
@@ -10,10 +11,15 @@ from tillhouse.sources.warehouse import Change, Snapshot
 from tillhouse.tables import CONTROL, TableSpec
 
 
+def control_row(snapshot: Snapshot, process: str) -> DataFrame:
+    """The `last_loaded_date` of the process with exactly this name: one row or none."""
+    return snapshot.read(CONTROL).where(F.col("proceso") == process).select("last_loaded_date")
+
+
 def stored_watermark(snapshot: Snapshot, process: str) -> date | None:
     """The date in the process's control row; None if the row or its date is missing."""
-    row = snapshot.read(CONTROL).where(F.col("proceso") == process).first()
-    return row.last_loaded_date if row else None
+    found = control_row(snapshot, process).collect()
+    return found[0].last_loaded_date if found else None
 
 
 def set_watermark(change: Change, process: str, day: date | None, now: datetime) -> None:

@@ -3,12 +3,12 @@
 Most checks count rows per day first. What follows works on one row per calendar day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import NEVER_LOADED, day_of, latest_or_never
+from tillhouse.functions.dates import NEVER_LOADED, dated_on, day_of, latest_or_never
 from tillhouse.functions.money import money_sum, narrowed, sale_amount
-from tillhouse.operators.diff import differing_days, on_days
+from tillhouse.operators.diff import differing_days
 from tillhouse.operators.ordered import OrderedRows, previous
 from tillhouse.tables import DAY_TOTAL, LOADED_ROWS
 
@@ -53,12 +53,38 @@ def missing_days(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def id_gaps(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Runs of ids missing inside the target's id range, and how many of them the source has."""
-    loaded, id_, loaded_before = F.col("loaded"), F.col("id"), F.col("loaded_before")
-    ids = OrderedRows.of(_both(source, target, "id"), ["id", F.desc("loaded")])
-    ids = ids.with_columns(loaded_before=previous(F.when(loaded, id_))).rows
-    # What is left are source ids inside a gap, and the target id that closes each gap.
-    in_gaps = ids.where(id_ > loaded_before).where(~loaded | (id_ - 1 > loaded_before))
+    """Runs of ids missing inside the target's id range, and how many of them the source has.
+
+    Ids are packed into bit masks of 64 before they are shuffled or sorted.
+    """
+    id_, loaded, loaded_before = F.col("id"), F.col("loaded"), F.col("loaded_before")
+    base, offset, in_target = F.col("base"), F.col("offset"), F.col("in_target")
+
+    def highest_id(mask: Column) -> Column:
+        return F.when(mask != 0, base + (F.length(F.bin(mask)) - 1))
+
+    bit = F.expr("shiftleft(1L, int(id & 63))")
+    masks = (
+        _both(source, target, "id")
+        .groupBy(id_.bitwiseAND(-64).alias("base"))
+        .agg(
+            F.bit_or(F.when(loaded, bit).otherwise(0)).alias("in_target"),
+            F.bit_or(bit).alias("in_either"),
+        )
+    )
+    masks = OrderedRows.of(masks, ["base"]).with_columns(earlier=previous(highest_id(in_target)))
+    lower_bits = F.expr("in_target & ~shiftleft(-1L, offset)")
+    ids = (
+        masks.rows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(in_either & ~(in_target & shiftleft(in_target, 1)), offset) = 1")
+        .select(
+            (base + offset).alias("id"),
+            (F.getbit(in_target, offset) == 1).alias("loaded"),
+            F.coalesce(highest_id(lower_bits), F.col("earlier")).alias("loaded_before"),
+        )
+    )
+    # What is left are the source's ids inside a gap, and the target id that closes each gap.
+    in_gaps = ids.where(loaded_before.isNotNull() & (~loaded | (id_ > loaded_before + 1)))
     gaps = in_gaps.groupBy((loaded_before + 1).alias("first_id")).agg(
         F.max(F.when(loaded, id_ - 1)).alias("last_id"), F.count_if(~loaded).alias("in_source")
     )
@@ -71,7 +97,7 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
 
     Such an id makes its day differ on each side that has it, so only those days are joined.
     """
-    differs = on_days("fecha", differing_days(source, target, "fecha"))
+    differs = dated_on("fecha", differing_days(source, target, "fecha"))
     values = F.struct(*LOADED_ROWS.value_columns)
     new, old = F.col("new"), F.col("old")
     pairs = (

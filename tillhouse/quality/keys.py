@@ -7,7 +7,8 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import money_sum, sale_amount
 from tillhouse.operators.filters import within_key_range
 from tillhouse.operators.joins import Lookup
-from tillhouse.operators.merge import last_per_key
+from tillhouse.operators.merge import Batch, last_per_key
+from tillhouse.operators.reports import labelled
 from tillhouse.tables import LOADED_ROWS, RAW_SALES, TableSpec
 
 
@@ -17,27 +18,25 @@ def key_problems(
     """The keys that would make an append fail, one row per key and problem."""
     (key,) = table.key
     counts = offered.groupBy(key).agg(F.count("*").alias("row_count"))
-    known = within_key_range(stored, offered, key)
-    problems = F.array(
-        F.when(F.col(key).isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key"),
-        F.when(F.col("known"), "already_loaded"),
-    )
-    flagged = counts.join(known.select(key, F.lit(True).alias("known")), key, "left")
-    return flagged.select(F.explode(F.array_compact(problems)).alias("problem"), key, "row_count")
+    keys = Lookup(counts, [key])
+    known = keys.attach(within_key_range(stored, keys.rows, key).select(key))
+    flaw = F.when(F.col(key).isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key")
+    flawed = labelled(keys.rows, problem=flaw).dropna(subset="problem")
+    return flawed.unionByName(labelled(known, problem="already_loaded"))
 
 
 def upsert_preview(offers: DataFrame, stored: DataFrame, table: TableSpec = RAW_SALES) -> DataFrame:
     """What an upsert would do with each message, without doing it."""
     (key,) = table.key
     values = F.struct(*table.value_columns)
-    latest = last_per_key(offers.dropna(subset=key), [key], ["envio_id"])
-    nearby = within_key_range(stored, offers, key)
+    latest = Batch.staged(last_per_key(offers.dropna(subset=key), [key], ["envio_id"]), table)
+    matches = latest.matched_in(stored).select(key, values.alias("stored"))
     outcome = (
         F.when(F.col("stored").isNull(), "insert")
         .when(F.col("stored") == values, "unchanged")
         .otherwise("update")
     )
-    outcomes = latest.join(nearby.select(key, values.alias("stored")), key, "left").select(
+    outcomes = latest.rows.join(matches, key, "left").select(
         key, F.col("envio_id").alias("latest_message"), outcome.alias("outcome")
     )
     messages = Lookup(outcomes, [key]).attach(offers.select("envio_id", key).distinct(), "left")

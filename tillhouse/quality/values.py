@@ -8,6 +8,7 @@ from tillhouse.functions.text import clean_label
 from tillhouse.operators.constraints import is_missing, is_out_of_range, is_too_long
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.ordered import OrderedRows, overall_sum, running_sum
+from tillhouse.sources.scratch import stage
 from tillhouse.tables import RAW_SALES, TOTAL, TableSpec
 
 # A price this many times above or below its product's median is reported.
@@ -30,14 +31,22 @@ def constraint_violations(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def duplicate_sales(raw_sales: DataFrame) -> DataFrame:
-    """Sales that repeat one with a lower id. Those without customer or time repeat nothing."""
+    """Sales that repeat one with a lower id. Those without customer or time repeat nothing.
+
+    Nearly all sales are unique, and a shuffle of their hashes is enough to tell. Only the rest are
+    compared value by value, so a chance collision costs a little time and changes no result.
+    """
+    digest = F.xxhash64("cliente_id", "fecha_venta", "cantidad", "precio_unitario")
+    sales = raw_sales.dropna(subset=["cliente_id", "fecha_venta"]).withColumn("digest", digest)
+    shared = sales.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    suspects = Lookup(shared, ["digest"]).attach(sales, "left_semi")
+    suspects = stage(suspects.withColumn("producto", clean_label("producto")))
+
     same_sale = RAW_SALES.value_columns
-    sales = raw_sales.dropna(subset=["cliente_id", "fecha_venta"])
-    sales = sales.withColumn("producto", clean_label("producto"))
-    groups = sales.groupBy(*same_sale).agg(
+    groups = suspects.groupBy(*same_sale).agg(
         F.min("id").alias("original_id"), F.count("*").alias("copies")
     )
-    members = Lookup(groups.where(F.col("copies") > 1), same_sale).attach(sales)
+    members = Lookup(groups, same_sale).attach(suspects)
     return members.where(F.col("id") != F.col("original_id")).select(
         "id", "original_id", "copies", sale_amount().cast(TOTAL).alias("monto")
     )

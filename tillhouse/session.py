@@ -7,6 +7,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -34,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes, by a job's own measurement, that it may send to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once, so that a small one doesn't leave the cluster idle.
 

@@ -19,7 +19,8 @@ DEFAULT_TEXT_LENGTH = 4000
 class Database:
     """A database, and how many `connections` Spark may open to it at once.
 
-    `properties` go to the JDBC connection, for instance `user` and `password`.
+    `properties` go to the JDBC connection, for instance `user` and `password`. `timestamp_type` is
+    the database's name for a time without a zone. Set `truncate` only if it can roll that back.
     """
 
     def __init__(
@@ -30,12 +31,14 @@ class Database:
         connections: int = 8,
         batch_size: int = 10_000,
         timestamp_type: str = "TIMESTAMP",
+        truncate: bool = False,
     ):
         self.spark = spark
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
         self._timestamp_type = timestamp_type
+        self._empty_table = "TRUNCATE TABLE" if truncate else "DELETE FROM"
         self._options = {
             **self._properties,
             "url": url,
@@ -94,10 +97,11 @@ class Database:
             writer = rows.select(*table.columns).repartition(self._connections, *table.key).write
             writer.format("jdbc").options(**self._options, dbtable=work).mode("append").save()
             with self._transaction() as sql:
+                select = "SELECT DISTINCT" if self._count(sql, work) > expected else "SELECT"
                 if replace:
-                    sql.executeUpdate(f"DELETE FROM {table.name}")
+                    sql.executeUpdate(f"{self._empty_table} {table.name}")
                 stored = sql.executeLargeUpdate(
-                    f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {work}"
+                    f"INSERT INTO {table.name} ({columns}) {select} {columns} FROM {work}"
                 )
                 refuse_if_any(table.name, {"rows repeated or lost": abs(expected - stored)})
         return stored
@@ -112,6 +116,12 @@ class Database:
             return f"{field.name} {self._timestamp_type}"
         return f"{field.name} {field.type.simpleString().upper()}"
 
+    @staticmethod
+    def _count(sql: Any, name: str) -> int:
+        with closing(sql.executeQuery(f"SELECT COUNT(*) FROM {name}")) as result:
+            result.next()
+            return result.getLong(1)
+
     @staticmethod
     def _exists(sql: Any, name: str) -> bool:
         catalogue = sql.getConnection().getMetaData()

@@ -11,10 +11,11 @@ from tillhouse.functions.money import money_sum, sale_amount
 from tillhouse.plans.setup import copy_inputs
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import rows, totals
+from tillhouse.streaming import rows, totals, traffic
 from tillhouse.streaming.inbox import replay_deliveries, replay_shuffled
 from tillhouse.tables import (
     DAILY_TOTALS,
+    FEED_TRAFFIC,
     LOADED_ROWS,
     MONTHLY_SALES,
     NEW_SALES,
@@ -82,3 +83,11 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     for stream in replay_shuffled(sales, RAW_SALES):
         totals.keep_top_customers(stream, customers, warehouse).awaitTermination()
     return warehouse.read(TOP_CUSTOMERS).orderBy("ranking_top", "cliente_id")
+
+
+def stream_feed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into hourly counts of its distinct, incomplete and late messages."""
+    warehouse = Warehouse.scratch(spark)
+    for stream in replay_deliveries(read_input(spark, data_dir, ROW_FEED), ROW_FEED):
+        traffic.keep_feed_traffic(stream, warehouse).awaitTermination()
+    return warehouse.read(FEED_TRAFFIC)

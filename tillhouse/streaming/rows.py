@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import dated_within
 from tillhouse.functions.money import sale_amount
-from tillhouse.models.staging import cleaned_sale_columns
+from tillhouse.models.staging import MESSAGE_ORDER, cleaned_sale_columns, complete_messages
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.merge import Batch, first_per_key, last_per_key
-from tillhouse.plans.feeds import MESSAGE_ORDER, complete_messages, set_aside_incomplete
+from tillhouse.plans.feeds import set_aside_incomplete
 from tillhouse.plans.merges import insert_missing, upsert
 from tillhouse.plans.watermarks import target_watermark
 from tillhouse.session import side_by_side

@@ -30,10 +30,14 @@ def apply_batches(
             _require_same_checkpoint(change, job, batch)
             if claim_batch(change, job, batch_no):
                 apply(change, batch)
+            else:
+                # Stateful operators save their state only if the batch is computed.
+                batch.write.format("noop").mode("overwrite").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_once)
+        .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
         .trigger(**trigger)
         .start()

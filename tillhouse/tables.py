@@ -221,6 +221,17 @@ RUN_LOG = TableSpec(
     ),
     small=True,
 )
+FEED_TRAFFIC = TableSpec(
+    "envios_por_hora",
+    (
+        Field("hora", SHOP_TIME, required=True),
+        Field("messages", BIGINT, required=True),
+        Field("incomplete", BIGINT, required=True),
+        Field("late", BIGINT, required=True),
+    ),
+    key=("hora",),
+    small=True,
+)
 APPLIED_MESSAGES = TableSpec("envios_aplicados", (_ID, _ARRIVAL, _MESSAGE))
 
 # Quarantines: rows that a job set aside, kept for someone to look at.
