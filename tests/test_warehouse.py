@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shop import ROWS, SALES
 from tests.support import assert_rows, day, frame, money, sale, sale_row, store
@@ -91,6 +92,16 @@ def test_reading_a_date_range_opens_only_its_partitions(spark, grain, files):
     assert_rows(snapshot.read(RAW_SALES), SALES + others)
 
 
+def test_a_heavy_month_is_written_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    values = zip(LOADED_ROWS.value_columns, ROWS[0][1:], strict=True)
+    rows = session.range(40_000, numPartitions=8).withColumns({c: F.lit(v) for c, v in values})
+    with Warehouse.scratch(session).change() as change:
+        assert change.append(LOADED_ROWS, rows).rows == 40_000
+    assert len(change.read(LOADED_ROWS).inputFiles()) > 4
+
+
 @pytest.mark.parametrize("table", [LOADED_ROWS, FUTURE_ROWS], ids=["partitioned", "flat"])
 def test_compaction_merges_appends_and_keeps_the_rows(spark, warehouse, table):
     with warehouse.change() as change:

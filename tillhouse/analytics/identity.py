@@ -26,13 +26,8 @@ def identity_groups(raw_customers: DataFrame, max_days_apart: int = MAX_DAYS_APA
         "id", comparable_name("nombre").alias("name"), day_of("fechaalta").alias("day")
     )
     linkable = F.col("day").isNotNull() & ~F.col("name").isin(*PLACEHOLDER_NAMES)
-    # Any number of sign-ups with one name on one day is a single node.
-    nodes = stage(
-        customers.where(linkable)
-        .groupBy("name", "day")
-        .agg(F.min("id").alias("node"), F.count("*").alias("members"))
-    )
-    components = connected_components(name_links(nodes, max_days_apart))
+    nodes = stage(_namesakes(customers.where(linkable), max_days_apart))
+    components = connected_components(_name_links(nodes, max_days_apart))
     grouped = (
         nodes.join(components, "node", "left")
         .where(F.col("component").isNotNull() | (F.col("members") > 1))
@@ -50,7 +45,23 @@ def identity_groups(raw_customers: DataFrame, max_days_apart: int = MAX_DAYS_APA
     )
 
 
-def name_links(nodes: DataFrame, max_days_apart: int) -> DataFrame:
+def _namesakes(customers: DataFrame, max_days_apart: int) -> DataFrame:
+    """One row per name and day. An unbroken run of one name is one `node`: its lowest id.
+
+    However common a name is, it thus has at most a row per calendar day and forms no long chain.
+    """
+    in_time = Window.partitionBy("name").orderBy("day")
+    starts_run = F.datediff("day", F.lag("day").over(in_time)) > max_days_apart
+    return (
+        customers.groupBy("name", "day")
+        .agg(F.min("id").alias("node"), F.count("*").alias("members"))
+        .withColumn("run", F.count_if(starts_run).over(in_time))
+        .withColumn("node", F.min("node").over(Window.partitionBy("name", "run")))
+        .drop("run")
+    )
+
+
+def _name_links(nodes: DataFrame, max_days_apart: int) -> DataFrame:
     """Links `(a, b)` that connect the same nodes as all links would, without comparing pairs.
 
     A pattern is a name with a slot, which either replaces one of its code points or lies between
