@@ -109,10 +109,14 @@ def test_refused_refreshes_change_nothing(loaded, source):
     assert loaded.snapshot().version == 1
 
 
-@pytest.mark.parametrize("halt", [drills.halt_while_writing_totals, drills.halt_before_watermark])
-def test_a_halted_refresh_is_invisible_and_needs_no_clean_up(spark, loaded, source, halt):
+@pytest.mark.parametrize("latest_day_only", [True, False], ids=["in totals", "before watermark"])
+def test_a_halted_refresh_is_invisible_and_needs_no_clean_up(
+    spark, loaded, source, latest_day_only
+):
     sales = source(*SALES, sale(1, "2024-02-19"), sale(2, "2024-03-01"))
-    halt(loaded, sales)
+    with drills.stop_after_writing(loaded, DAILY_TOTALS, latest_day_only) as failing:
+        refresh_later(failing, sales)
+        pytest.fail("the refresh was not stopped")
     reopened = Warehouse(spark, loaded.root)
     assert_rows(reopened.read(DAILY_TOTALS), STORED)
     assert refresh_later(reopened, sales).watermark == day("2024-02-20")

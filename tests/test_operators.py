@@ -11,6 +11,7 @@ from tests.support import assert_rows, day, frame, listed, sale_row
 from tillhouse.errors import ConstraintViolation
 from tillhouse.operators import ordered
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.diff import differing_days
 from tillhouse.operators.joins import Lookup, join_null_safe
 from tillhouse.operators.merge import Batch, first_per_key, last_per_key
@@ -110,12 +111,31 @@ def test_batch_counts_nulls_and_repeated_keys(spark):
     rows = [sale_row(4, "2025-01-02")] * 3 + [sale_row(None, "2025-01-05")] * 2
     rows.append(sale_row(9, None))
     batch = Batch.of(frame(spark, LOADED_ROWS, rows), LOADED_ROWS)
-    assert (batch.size, batch.null_rows, batch.repeated_keys) == (6, 3, 1)
+    assert (batch.size, batch.null_rows, batch.surplus_rows) == (6, 3, 2)
+    assert_rows(repeated_keys(batch.rows, ["id"]), [(4,)])
     assert (batch.lowest_key, batch.highest_key, batch.last_date) == (4, 9, day("2025-01-05"))
     with pytest.raises(ConstraintViolation, match="repeated keys"):
         batch.checked()
 
 
+@pytest.mark.parametrize("session", ["spark", "wide_spark"], ids=["broadcast", "bit masks"])
+def test_batch_finds_its_keys_at_the_edges_of_blocks_and_of_the_type(request, session):
+    spark = request.getfixturevalue(session)
+    keys = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 127, 2**40, 2**63 - 2, 2**63 - 1]
+    stored = {key: sale_row(key, f"2025-01-{n:02}") for n, key in enumerate(keys[::2], start=1)}
+    offered = {key: sale_row(key, "2025-02-01") for key in [*keys[::3], 63, -65]}
+    target = frame(spark, LOADED_ROWS, stored.values())
+    batch = Batch.of(frame(spark, LOADED_ROWS, offered.values()), LOADED_ROWS)
+    both = stored.keys() & offered.keys()
+
+    assert batch.is_small == (session == "spark")
+    assert batch.key_clashes(target) == {"repeated keys": 0, "keys already stored": len(both)}
+    assert batch.stored_days(target) == {stored[key][3] for key in both}
+    assert_rows(batch.matched_in(target), [stored[key] for key in both])
+    assert_rows(batch.unmatched_in(target), [stored[key] for key in stored.keys() - both])
+    assert_rows(batch.missing_from(target), [offered[key] for key in offered.keys() - both])
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(2).sample(range(100), 100)
     links = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(501, 560))]

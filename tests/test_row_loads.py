@@ -10,7 +10,7 @@ from tests.shop import ROWS, TODAY
 from tests.support import assert_rows, day, frame, listed, message, money, sale_row, store
 from tillhouse.errors import ConstraintViolation
 from tillhouse.functions.dates import NEVER_LOADED
-from tillhouse.plans import feeds, row_loads
+from tillhouse.plans import drills, feeds, row_loads
 from tillhouse.plans.changes import with_action
 from tillhouse.plans.repair import repair_days
 from tillhouse.plans.runs import log_lines
@@ -129,7 +129,10 @@ def test_future_rows_are_held_until_their_day(loaded, source):
 
 def test_a_half_written_load_does_not_hide_the_days_before_its_latest(spark, loaded, source):
     due = [sale_row(10, "2025-09-18"), sale_row(11, "2025-09-20"), sale_row(12, "2025-10-01")]
-    assert row_loads.append_newest_day(loaded, source(*ROWS, *due)).rows_written == 1
+    with drills.stop_after_writing(loaded, LOADED_ROWS, latest_day_only=True) as failing:
+        row_loads.append_overlap(failing, source(*ROWS, *due))
+    on_disk = spark.read.parquet(f"{loaded.root}/{LOADED_ROWS.name}", recursiveFileLookup=True)
+    assert_rows(on_disk, [*ROWS, due[-1]])
     reopened = Warehouse(spark, loaded.root)
     assert row_loads.append_overlap(reopened, source(*ROWS, *due)).watermark == TODAY
     assert_rows(reopened.read(LOADED_ROWS), ROWS + due)

@@ -30,7 +30,7 @@ def identity_groups(raw_customers: DataFrame, max_days_apart: int = MAX_DAYS_APA
     components = connected_components(_name_links(nodes, max_days_apart))
     grouped = (
         nodes.join(components, "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("members") > 1))
+        .where(F.col("component").isNotNull() | (F.col("run_members") > 1))
         .withColumn("component", F.coalesce("component", "node"))
     )
     groups = grouped.groupBy("component").agg(
@@ -50,13 +50,13 @@ def _namesakes(customers: DataFrame, max_days_apart: int) -> DataFrame:
 
     However common a name is, it thus has at most a row per calendar day and forms no long chain.
     """
-    in_time = Window.partitionBy("name").orderBy("day")
+    in_time, run = Window.partitionBy("name").orderBy("day"), Window.partitionBy("name", "run")
     starts_run = F.datediff("day", F.lag("day").over(in_time)) > max_days_apart
     return (
         customers.groupBy("name", "day")
         .agg(F.min("id").alias("node"), F.count("*").alias("members"))
         .withColumn("run", F.count_if(starts_run).over(in_time))
-        .withColumn("node", F.min("node").over(Window.partitionBy("name", "run")))
+        .withColumns({"node": F.min("node").over(run), "run_members": F.sum("members").over(run)})
         .drop("run")
     )
 

@@ -29,7 +29,12 @@ def average_sale(total: Column, sales: Column) -> Column:
     """`total / sales` in cents, halves away from zero; null without sales.
 
     Dividing wide decimals keeps only six places and would turn 0.0049996 into a half cent.
-    Integer division cuts at the thousandth instead, which can never cross the half.
+    Integer division cuts at the thousandth instead, which can never cross the half. It is many
+    times faster on 64-bit integers, so decimals are divided only for totals too large for those.
     """
-    thousandths = F.call_function("div", total * 1000, F.nullif(sales, F.lit(0)))
+    scaled, divisor = total * 1000, F.nullif(sales, F.lit(0))
+    thousandths = F.coalesce(
+        F.call_function("div", scaled.try_cast("bigint"), divisor),
+        F.call_function("div", scaled, divisor),
+    )
     return narrowed(thousandths * F.lit(Decimal("0.001")), SALE_AMOUNT)

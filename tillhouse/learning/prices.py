@@ -14,6 +14,9 @@ from tillhouse.tables import PRICE
 # With this many prices in a month, their median is safe from a slipped decimal point or two.
 ENOUGH_PRICES = 5
 
+# Prices are counted in bands of half a percent, of which there are at most about 5,500.
+BAND_WIDTH = 0.005
+
 LOWEST_PRICE, HIGHEST_PRICE = Decimal("0.01"), Decimal("9999999999.99")
 
 
@@ -31,12 +34,7 @@ def monthly_prices(sales: DataFrame) -> DataFrame:
     That is the month's median if it has enough prices. Otherwise it is the product's usual level
     times a price index that all products share. Medians throughout keep mistyped prices out.
     """
-    price = F.when(F.col("precio_unitario") > 0, F.col("precio_unitario"))
-    cells = stage(
-        sales.where(F.col("producto") != "")
-        .groupBy("producto", "mes")
-        .agg(F.count(price).alias("prices"), F.percentile_approx(price, 0.5, 1000).alias("median"))
-    )
+    cells = stage(_monthly_medians(sales))
     # A product has one cell per calendar month, and the index has one row per calendar month.
     product, log_price = Window.partitionBy("producto"), F.log("median")
     index = (
@@ -52,3 +50,20 @@ def monthly_prices(sales: DataFrame) -> DataFrame:
     )
     indexed = join_null_safe(cells, F.broadcast(index), ["mes"], "inner")
     return indexed.select("producto", "mes", estimate.alias("estimated_price"))
+
+
+def _monthly_medians(sales: DataFrame) -> DataFrame:
+    """Per product and month: the number of `prices` above 0, and one from their `median` band."""
+    price = F.when(F.col("precio_unitario") > 0, F.col("precio_unitario"))
+    band = F.floor(F.log(price) / BAND_WIDTH).alias("band")
+    bands = sales.groupBy("producto", "mes", band).agg(
+        F.count(price).alias("prices"), F.min(price).alias("price")
+    )
+    cell, prices = Window.partitionBy("producto", "mes"), F.sum("prices")
+    reaches_half = prices.over(cell.orderBy("band")) * 2 >= prices.over(cell)
+    return (
+        bands.where(F.col("producto") != "")
+        .withColumn("upper_half", F.when(reaches_half, F.col("price")))
+        .groupBy("producto", "mes")
+        .agg(prices.alias("prices"), F.min("upper_half").alias("median"))
+    )

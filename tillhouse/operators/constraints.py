@@ -1,6 +1,8 @@
 """A table's declared constraints as conditions that are true for the rows breaking them."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,12 @@ def is_too_long(field: Field) -> Column:
     return F.length(field.name) > field.max_length if field.max_length else F.lit(False)
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys without a null that more than one row has."""
+    counts = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("_rows"))
+    return counts.where(F.col("_rows") > 1).select(*key)
+
+
 def enforced_rules(table: TableSpec, offered: StructType) -> dict[str, Column]:
     """The not-null and range rules that rows of the `offered` schema could break, by name."""
     rules = {}

@@ -1,11 +1,18 @@
 """Filters whose bound comes from the data itself."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import TRAILING_DAYS, day_of
 
 
+def distinct_days(rows: DataFrame, column: str) -> set[date | None]:
+    """The dates that occur in a column, to filter by. The calendar bounds their number."""
+    return {day for (day,) in rows.select(day_of(column)).distinct().collect()}
+
+
 def trailing_days(rows: DataFrame, column: str, days: int = TRAILING_DAYS) -> DataFrame:
     """Rows dated at most `days` before the latest date among them.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from tillhouse.session import broadcast_limit, shuffle_partitions
+from tillhouse.session import fits_broadcast, shuffle_partitions
 from tillhouse.sources.scratch import stage, stage_and_measure
 
 # A generous size for a fixed-width value, with its share of the row's overhead.
@@ -16,11 +16,6 @@ VALUE_BYTES = 24
 How = Literal["inner", "left", "left_semi", "left_anti"]
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark rows for a broadcast if they are known to fit, and leave them to a shuffle if not."""
-    return F.broadcast(rows) if measured_bytes <= broadcast_limit(rows.sparkSession) else rows
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: How) -> DataFrame:
     """An equi-join in which a null key matches a null key, as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -43,7 +38,7 @@ class Lookup:
 
     def attach(self, facts: DataFrame, how: How = "inner") -> DataFrame:
         """Join `facts` to their key's row. Null keys match each other."""
-        if self._bytes <= broadcast_limit(facts.sparkSession):
+        if fits_broadcast(facts.sparkSession, self._bytes):
             return join_null_safe(facts, F.broadcast(self.rows), self.keys, how)
         return join_salted(facts, self.rows, self.keys, how)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,15 @@ from pyspark.sql import functions as F
 from tillhouse.errors import refuse_if_any
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.nulls import any_null
-from tillhouse.operators.joins import VALUE_BYTES, broadcast_if_small
+from tillhouse.operators.bitsets import BLOCK, bit_of, block_of, flag_known, key_masks
+from tillhouse.operators.filters import distinct_days
+from tillhouse.operators.joins import VALUE_BYTES
+from tillhouse.session import fits_broadcast
 from tillhouse.sources.scratch import stage_and_measure
 from tillhouse.tables import TableSpec
 
+FRESH = "_fresh"
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row. Every task sends one candidate per key, however often it repeats."""
@@ -28,6 +32,15 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max)
 
 
+def overlaid(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `fresh` rows, and the stored ones that they don't replace, told apart by `FRESH`.
+
+    This upsert reads each side once but shuffles both, so it is meant for small tables.
+    """
+    both = fresh.withColumn(FRESH, F.lit(True)).unionByName(stored.withColumn(FRESH, F.lit(False)))
+    return last_per_key(both, key, [FRESH])
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
@@ -38,35 +51,48 @@ def _one_per_key(
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows offered to a table with a one-column, fixed-width key, and what one pass found in them.
+    """Rows offered to a table whose key is one integer column, and what one pass found in them.
 
-    The figures decide whether the rows may be stored, and make the search for their keys cheap:
-    the key range skips row groups of the target, and a small batch avoids shuffling it.
+    The figures decide whether the rows may be stored, and make the search for their keys cheap.
+    The key range skips row groups of the target. The keys of a small batch are broadcast, so the
+    target is not shuffled at all; against a large one, the target's keys travel as bit masks.
     """
 
     rows: DataFrame
     table: TableSpec
     size: int
-    null_rows: int
-    repeated_keys: int
-    lowest_key: Any
-    highest_key: Any
+    lowest_key: int | None
+    highest_key: int | None
     last_date: date | None
+    null_rows: int
+    surplus_rows: int = 0
+    """Rows that repeat the key of another."""
+
+    @staticmethod
+    def figures(table: TableSpec) -> dict[str, Column]:
+        """The aggregates that describe a batch, for measuring rows while they are written."""
+        (key,) = table.key
+        return {
+            "size": F.count("*"),
+            "lowest_key": F.min(key),
+            "highest_key": F.max(key),
+            "last_date": F.max(day_of(table.date_column or F.lit(None))),
+            "null_rows": F.count_if(any_null(table.required_columns)),
+        }
 
     @classmethod
     def of(cls, rows: DataFrame, table: TableSpec) -> Batch:
-        """Measure rows, which takes one shuffle of their keys to find those that repeat."""
-        (key,) = table.key
-        figures = _figures(table)
-        per_key = rows.groupBy(key).agg(
-            *(figures[name].alias(name) for name in ("size", "null_rows", "last_date"))
+        """Measure rows whose keys may repeat."""
+        key = F.col(*table.key)
+        blocks = rows.groupBy(block_of(key)).agg(
+            *(figure.alias(name) for name, figure in cls.figures(table).items()),
+            (F.count(key) - F.bit_count(F.bit_or(bit_of(key)))).alias("surplus_rows"),
         )
-        overall = per_key.agg(
-            F.coalesce(F.sum("size"), F.lit(0)).alias("size"),
-            F.coalesce(F.sum("null_rows"), F.lit(0)).alias("null_rows"),
-            F.count(F.when(F.col("size") > 1, F.col(key))).alias("repeated_keys"),
-            F.min(key).alias("lowest_key"),
-            F.max(key).alias("highest_key"),
+        counts = ("size", "null_rows", "surplus_rows")
+        overall = blocks.agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+            F.min("lowest_key").alias("lowest_key"),
+            F.max("highest_key").alias("highest_key"),
             F.max("last_date").alias("last_date"),
         )
         return cls(rows, table, **overall.first().asDict())
@@ -74,41 +100,69 @@ class Batch:
     @classmethod
     def staged(cls, one_per_key: DataFrame, table: TableSpec) -> Batch:
         """Stage rows that were just grouped by key, and measure them on the way."""
-        rows, figures = stage_and_measure(one_per_key, **_figures(table))
-        return cls(rows, table, repeated_keys=0, **figures)
+        rows, figures = stage_and_measure(one_per_key, **cls.figures(table))
+        return cls(rows, table, **figures)
+
+    @property
+    def key(self) -> str:
+        (name,) = self.table.key
+        return name
+
+    @property
+    def is_small(self) -> bool:
+        """Whether this many keys may be broadcast."""
+        return fits_broadcast(self.rows.sparkSession, self.size * VALUE_BYTES)
 
     def checked(self) -> Batch:
         """This batch, or a `ConstraintViolation` if it has nulls or repeats a key."""
-        problems = {"rows with nulls": self.null_rows, "repeated keys": self.repeated_keys}
+        problems = {"rows with nulls": self.null_rows, "repeated keys": self.surplus_rows}
         refuse_if_any(self.table.name, problems)
         return self
 
+    def key_clashes(self, target: DataFrame) -> dict[str, int]:
+        """How many rows repeat a key of this batch, and how many of its keys the target holds."""
+        stored = self.matched_in(target) if self.is_small else self._in_range(target)
+        masks = key_masks(self.key, offered=self.rows, stored=stored)
+        offered = F.col("offered")
+        distinct, known = masks.agg(
+            F.sum(F.bit_count(offered)), F.sum(F.bit_count(offered.bitwiseAND(F.col("stored"))))
+        ).first()
+        return {"repeated keys": self.size - (distinct or 0), "keys already stored": known or 0}
+
+    def stored_days(self, target: DataFrame) -> set[date | None]:
+        """The days under which the target holds keys of this batch; None stands for no date."""
+        day = day_of(self.table.date_column).alias("day")
+        if self.is_small:
+            matches = self.matched_in(target).select(day)
+        else:
+            key = F.col(self.key)
+            stored = self._in_range(target).groupBy(block_of(key).alias(BLOCK), day)
+            masks = stored.agg(F.bit_or(bit_of(key)).alias("stored"))
+            masks = masks.join(key_masks(self.key, offered=self.rows), BLOCK)
+            matches = masks.where(F.col("stored").bitwiseAND(F.col("offered")) != 0)
+        return distinct_days(matches, "day")
+
     def matched_in(self, target: DataFrame) -> DataFrame:
         """The target's rows whose key is in this batch."""
-        (key,) = self.table.key
-        in_range = target.where(F.col(key).between(self.lowest_key, self.highest_key))
-        return in_range.join(self._keys(self.rows), key, "left_semi")
+        return self._in_range(target).join(self._keys(self.rows), self.key, "left_semi")
 
     def unmatched_in(self, target: DataFrame) -> DataFrame:
         """The target's rows whose key is not in this batch."""
-        return target.join(self._keys(self.rows), list(self.table.key), "left_anti")
+        return target.join(self._keys(self.rows), self.key, "left_anti")
 
     def missing_from(self, target: DataFrame) -> DataFrame:
-        """This batch's rows whose key the target lacks. The target's keys must be unique."""
-        known = self._keys(self.matched_in(target))
-        return self.rows.join(known, list(self.table.key), "left_anti")
+        """This batch's rows whose key the target lacks. Keys must be unique on both sides."""
+        if self.is_small:
+            return self.rows.join(self._keys(self.matched_in(target)), self.key, "left_anti")
+        flagged = flag_known(self.rows, self._in_range(target), self.key, "_stored")
+        return flagged.where(~F.col("_stored")).drop("_stored")
+
+    def _in_range(self, target: DataFrame) -> DataFrame:
+        return target.where(F.col(self.key).between(self.lowest_key, self.highest_key))
 
     def _keys(self, rows: DataFrame) -> DataFrame:
-        """The keys of rows that are no more than the batch's."""
-        return broadcast_if_small(rows.select(*self.table.key), self.size * VALUE_BYTES)
-
-
-def _figures(table: TableSpec) -> dict[str, Column]:
-    (key,) = table.key
-    return {
-        "size": F.count("*"),
-        "null_rows": F.count_if(any_null(table.required_columns)),
-        "lowest_key": F.min(key),
-        "highest_key": F.max(key),
-        "last_date": F.max(day_of(table.date_column or F.lit(None))),
-    }
+        """The keys of rows that are no more than the batch's, ready to be joined."""
+        keys = rows.select(self.key)
+        if self.is_small:
+            return F.broadcast(keys)
+        return keys.distinct() if self.surplus_rows else keys

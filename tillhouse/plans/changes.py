@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bitsets import flag_known
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.warehouse import Snapshot
 from tillhouse.tables import TableSpec
@@ -18,14 +19,13 @@ def with_action(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFram
 
     Folders never change, so only rewritten partitions are compared, and an append needs no join.
     """
-    old, new = set(before.folders(table)), set(after.folders(table))
-    untouched = after.read_folders(table, sorted(old & new)).withColumn("action", F.lit("kept"))
+    untouched = _untouched_rows(before, after, table).withColumn("action", F.lit("kept"))
     written = written_rows(before, after, table)
-    if old <= new:
+    if _only_appended(before, after, table):
         return untouched.unionByName(written.withColumn("action", F.lit("inserted")))
 
     values = F.struct(*table.value_columns)
-    retired = before.read_folders(table, sorted(old - new)).select(*table.key, values.alias("old"))
+    retired = _retired_rows(before, after, table).select(*table.key, values.alias("old"))
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("old") == values, "kept")
@@ -37,5 +37,23 @@ def with_action(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFram
 
 def with_inserted_flag(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
     """The table as stored `after`, with `inserted` true for the keys that it lacked `before`."""
-    inserted = (F.col("action") == "inserted").alias("inserted")
-    return with_action(before, after, table).select(*table.columns, inserted)
+    written = written_rows(before, after, table)
+    if _only_appended(before, after, table):
+        flagged = written.withColumn("inserted", F.lit(True))
+    else:
+        known = flag_known(written, _retired_rows(before, after, table), *table.key, "known")
+        flagged = known.select(*table.columns, (~F.col("known")).alias("inserted"))
+    untouched = _untouched_rows(before, after, table)
+    return untouched.withColumn("inserted", F.lit(False)).unionByName(flagged)
+
+
+def _only_appended(before: Snapshot, after: Snapshot, table: TableSpec) -> bool:
+    return {*before.folders(table)} <= {*after.folders(table)}
+
+
+def _untouched_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
+    return after.read_folders(table, sorted({*after.folders(table)} & {*before.folders(table)}))
+
+
+def _retired_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
+    return before.read_folders(table, sorted({*before.folders(table)} - {*after.folders(table)}))

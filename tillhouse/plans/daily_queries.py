@@ -110,13 +110,16 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
     warehouse = Warehouse.scratch(spark)
     refresh_full(warehouse, history)
-    halts = [drills.halt_while_writing_totals, drills.halt_before_watermark]
+    stops = [
+        drills.stop_after_writing(warehouse, DAILY_TOTALS, latest_day_only=True),
+        drills.stop_after_writing(warehouse, DAILY_TOTALS),
+    ]
     for day, _ in deliveries(arrivals):
         source = _together(history, arrivals.where(dated_within("recibido_en", last=day)))
-        if halts:
-            halts.pop(0)(warehouse, source)
-            warehouse = Warehouse(spark, warehouse.root)
-        refresh_incremental(warehouse, source)
+        if stops:
+            with stops.pop(0) as failing:
+                refresh_incremental(failing, source)
+        refresh_incremental(Warehouse(spark, warehouse.root), source)
     return warehouse.read(DAILY_TOTALS).drop("last_loaded_at")
 
 
@@ -133,12 +136,13 @@ def daily_refresh_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_full(warehouse, history)
     seen = {"first refresh published": warehouse.snapshot()}
 
-    finish_slow_refresh = drills.halt_before_watermark(warehouse, everything)
-    seen["slow refresh half done"] = warehouse.snapshot()
-    refresh_full(Warehouse(spark, warehouse.root), everything)
-    seen["rival refresh published"] = warehouse.snapshot()
+    def overtake() -> None:
+        seen["slow refresh half done"] = warehouse.snapshot()
+        refresh_full(Warehouse(spark, warehouse.root), everything)
+        seen["rival refresh published"] = warehouse.snapshot()
+
     try:
-        finish_slow_refresh()
+        refresh_incremental(drills.after_writing(warehouse, DAILY_TOTALS, overtake), everything)
     except ConcurrentChange as conflict:
         log.warning("Starting over, because another job changed %s", conflict)
         refresh_incremental(warehouse, everything)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import NEVER_LOADED, dated_on, day_of, days_before, utc_now
 from tillhouse.functions.money import money_sum
 from tillhouse.models.daily import daily_totals
-from tillhouse.operators.merge import last_per_key
+from tillhouse.operators.filters import distinct_days
+from tillhouse.operators.merge import FRESH, overlaid
 from tillhouse.plans.merges import accepted_offers, append_with_new_keys, upsert
 from tillhouse.plans.runs import LoadReport, Run, Source, read_source
 from tillhouse.plans.setup import ensure_tables
@@ -35,11 +36,10 @@ def write_days(change: Change, totals: DataFrame, now: datetime, kept: DataFrame
 
     Returns the number of new `days`, the `sales` that they count, and their `last_day`.
     """
-    fresh = F.col("_fresh")
-    days = totals.withColumns({"last_loaded_at": F.lit(now), "_fresh": F.lit(True)})
+    fresh = F.col(FRESH)
+    days = totals.withColumns({"last_loaded_at": F.lit(now), FRESH: F.lit(True)})
     if kept is not None:
-        both = days.unionByName(kept.withColumn("_fresh", F.lit(False)))
-        days = last_per_key(both, DAILY_TOTALS.key, ["_fresh"])
+        days = overlaid(kept, days, DAILY_TOTALS.key)
     return change.replace(
         DAILY_TOTALS,
         days,
@@ -134,9 +134,12 @@ def apply_corrections(
     """
     with warehouse.change() as change:
         batch = accepted_offers(change, offers, RAW_SALES, SALES_WITHOUT_ID, latest=True)
-        versions = batch.matched_in(change.read(RAW_SALES)).unionByName(batch.rows)
-        (days,) = versions.agg(F.collect_set(day_of(SALE_TIME))).first()
-        upsert(change, batch)
+        days_left, days_entered = side_by_side(
+            change.spark,
+            lambda: upsert(change, batch),
+            lambda: distinct_days(batch.rows, SALE_TIME),
+        )
+        days = (days_left | days_entered) - {None}
         if days:
             sales = change.read_periods(RAW_SALES, map(change.period_of, days))
             totals = daily_totals(sales.where(dated_on(SALE_TIME, days)))

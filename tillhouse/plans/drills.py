@@ -1,34 +1,59 @@
-"""Recovery drills: daily refreshes that halt part-way, as they would if their process died."""
+"""Recovery drills: making a real job stop, or meet a rival, right after it has written a table.
 
-from collections.abc import Callable
-from datetime import date
+A drill hands the job a rigged view of the warehouse. The job's own code runs unchanged.
+"""
 
-from tillhouse.functions.dates import NEVER_LOADED, days_before, utc_now
-from tillhouse.plans.daily_refresh import OVERLAP_DAYS, PROCESS, recompute_days
-from tillhouse.plans.runs import Source
-from tillhouse.plans.watermarks import move_watermark, stored_watermark
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from typing import Any
+
+from pyspark.sql import DataFrame, Row
+
+from tillhouse.operators.filters import trailing_days
 from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.tables import TableSpec
+
+
+class JobStopped(Exception):
+    """Stands for the death of the job's process."""
+
+
+def after_writing(
+    warehouse: Warehouse,
+    watched: TableSpec,
+    incident: Callable[[], None],
+    latest_day_only: bool = False,
+) -> Warehouse:
+    """The same warehouse, except that `incident` follows every write to one table.
 
+    With `latest_day_only` that write is also cut short, in the way that would do the most harm: a
+    watermark taken from its files would lie beyond all the rows that are still missing.
+    """
 
-def halt_while_writing_totals(warehouse: Warehouse, source: Source) -> None:
-    """Begin an incremental refresh and abandon it when only its first day is written."""
-    change, first = _begin(warehouse)
-    recompute_days(change, source, utc_now(), first, last=first)
+    class RiggedChange(Change):
+        def _write(self, table: TableSpec, rows: DataFrame, *details: Any) -> Row:
+            if table == watched and latest_day_only:
+                rows = trailing_days(rows, table.date_column, days=0)
+            written = super()._write(table, rows, *details)
+            if table == watched:
+                incident()
+            return written
 
+    class RiggedWarehouse(Warehouse):
+        def begin(self) -> Change:
+            return RiggedChange(self.snapshot())
 
-def halt_before_watermark(warehouse: Warehouse, source: Source) -> Callable[[], None]:
-    """Write the totals of an incremental refresh and halt. Calling the result lets it go on."""
-    change, first = _begin(warehouse)
-    now = utc_now()
-    fresh = recompute_days(change, source, now, first)
+    return RiggedWarehouse(warehouse.spark, warehouse.root)
 
-    def go_on() -> None:
-        move_watermark(change, PROCESS, fresh.last_day, now)
-        change.publish()
 
-    return go_on
+@contextmanager
+def stop_after_writing(
+    warehouse: Warehouse, watched: TableSpec, latest_day_only: bool = False
+) -> Iterator[Warehouse]:
+    """A warehouse on which the job in this block dies once it has written to one table."""
 
+    def stop() -> None:
+        raise JobStopped
 
-def _begin(warehouse: Warehouse) -> tuple[Change, date]:
-    change = Change(warehouse.snapshot())
-    return change, days_before(stored_watermark(change, PROCESS) or NEVER_LOADED, OVERLAP_DAYS)
+    with suppress(JobStopped):
+        yield after_writing(warehouse, watched, stop, latest_day_only)

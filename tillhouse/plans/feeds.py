@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.nulls import any_null
 from tillhouse.models.staging import MESSAGE_ORDER, complete_messages
+from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.merge import Batch, first_per_key
 from tillhouse.plans.row_loads import append_strict
 from tillhouse.plans.runs import LoadReport, record_run
@@ -37,10 +38,11 @@ def append_whole(
     with warehouse.change() as change:
         batch = Batch.of(delivery, target)
         known = batch.matched_in(change.read(target)).count()
-        sound = not (batch.null_rows or batch.repeated_keys or known)
+        repeated = repeated_keys(delivery, target.key).count() if batch.surplus_rows else 0
+        sound = not (batch.null_rows or repeated or known)
         if sound:
             change.append(target, delivery)
-    return Verdict(batch.size, batch.null_rows, batch.repeated_keys, known, sound)
+    return Verdict(batch.size, batch.null_rows, repeated, known, sound)
 
 
 def set_aside_incomplete(change: Change, messages: DataFrame) -> None:

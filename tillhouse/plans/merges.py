@@ -1,6 +1,7 @@
 """Keyed writes: append under a key constraint, insert what is missing, upsert, assign keys."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,20 @@ from tillhouse.tables import RAW_SALES, TableSpec
 KEY_ORDER = ("recibido_en", "fecha_venta", "cliente_id", "producto", "cantidad", "precio_unitario")
 
 
-def append_new(change: Change, batch: Batch) -> int:
-    """Append a batch, refusing all of it for a null, a repeated key or a key that is stored."""
-    if batch.checked().size == 0:
-        return 0
-    stored = batch.matched_in(change.read(batch.table)).count()
-    refuse_if_any(batch.table.name, {"keys already stored": stored})
-    return change.append(batch.table, batch.rows).rows
+def append_new(change: Change, table: TableSpec, rows: DataFrame, bulk: bool = False) -> int:
+    """Append rows, refusing all of them for a null, a repeated key or a key that is stored.
+
+    The keys are checked in the written files, before those are published. The source is thus read
+    only once, and what is checked is exactly what will be stored.
+    """
+    stored = change.read(table)
+    figures = Batch.figures(table)
+    written = change.append(table, rows, bulk=bulk, **figures)
+    if written.rows:
+        new_rows = change.read_folders(table, written.folders)
+        batch = Batch(new_rows, table, **{name: written[name] for name in figures})
+        refuse_if_any(table.name, batch.key_clashes(stored))
+    return written.rows
 
 
 def insert_missing(change: Change, batch: Batch) -> int:
@@ -33,22 +41,21 @@ def insert_missing(change: Change, batch: Batch) -> int:
     return change.append(batch.table, batch.missing_from(change.read(batch.table))).rows
 
 
-def upsert(change: Change, batch: Batch) -> None:
-    """Replace stored rows by key and insert the others. No key is deleted.
+def upsert(change: Change, batch: Batch) -> set[date | None]:
+    """Replace rows of a partitioned table by key and insert the others. No key is deleted.
 
-    Only partitions that hold a matched row are rewritten, wherever that row moves to.
+    Only partitions that hold a matched row are rewritten, wherever that row moves to. Returns the
+    days on which the replaced rows were dated.
     """
     if batch.checked().size == 0:
-        return
+        return set()
     table = batch.table
-    offered = batch.rows.select(*table.columns)
-    if not table.partitioned:
-        change.replace(table, batch.unmatched_in(change.read(table)).unionByName(offered))
-        return
-    matched = batch.matched_in(change.read(table))
-    (periods,) = matched.agg(F.collect_set(change.period(table.date_column))).first()
+    old_days = batch.stored_days(change.read(table))
+    periods = {change.period_of(day) for day in old_days}
     survivors = batch.unmatched_in(change.read_periods(table, periods))
-    change.replace_periods(table, survivors.unionByName(offered), periods)
+    offered = batch.rows.select(*table.columns).hint("rebalance")
+    change.replace_periods(table, survivors.unionByName(offered), periods, bulk=True)
+    return old_days
 
 
 def accepted_offers(

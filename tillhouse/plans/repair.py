@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import dated_on, day_of
 from tillhouse.operators.diff import differing_days
 from tillhouse.plans.runs import Source, read_source
-from tillhouse.plans.watermarks import pin_watermark
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LOADED_ROWS, TableSpec
 
@@ -26,8 +25,7 @@ def repair_days(warehouse: Warehouse, source: Source, target: TableSpec = LOADED
         stored = change.read_periods(target, periods)
         if days:
             repaired = stored.where(~differs).unionByName(wanted.where(differs))
-            change.replace_periods(target, repaired, periods)
-        pin_watermark(change, target, None)
+            change.replace_periods(target, repaired, periods, bulk=True)
     return _rows_exchanged(stored.where(differs), wanted.where(differs), column)
 
 

@@ -8,18 +8,13 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
-
 from tillhouse.functions.dates import NEVER_LOADED, date_literal, dated_within, day_of, days_before
+from tillhouse.operators.filters import distinct_days
 from tillhouse.operators.merge import Batch
 from tillhouse.plans.merges import append_new, insert_missing, upsert
 from tillhouse.plans.runs import LoadReport, Run, Source, read_source
-from tillhouse.plans.watermarks import (
-    move_watermark,
-    pin_watermark,
-    stored_watermark,
-    target_watermark,
-)
+from tillhouse.plans.watermarks import move_watermark, stored_watermark, target_watermark
+from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import FUTURE_ROWS, LOADED_ROWS, TableSpec
 
@@ -28,10 +23,10 @@ def load_full(warehouse: Warehouse, source: Source, target: TableSpec = LOADED_R
     """Replace everything in the target with the source."""
     run = Run(target, "full")
     with warehouse.change() as change:
-        batch = _due(change, source, target).checked()
-        written = change.replace(target, batch.rows)
-        pin_watermark(change, target, None)
-    return run.finish(None, batch.size, written.rows)
+        rows = read_source(change, source, target.date_column)
+        change.keep_folders(target, [])
+        written = append_new(change, target, rows, bulk=True)
+    return run.finish(None, written, written)
 
 
 def append_strict(
@@ -45,9 +40,10 @@ def append_strict(
     run = Run(target, "strict")
     with warehouse.change() as change:
         watermark = target_watermark(change, target)
-        batch = _due_after(change, source, target, watermark)
-        inserted = append_new(change, batch)
-    return run.finish(watermark, batch.size, inserted)
+        recent = read_source(change, source, target.date_column, watermark)
+        after_watermark = day_of(target.date_column) > date_literal(watermark)
+        inserted = append_new(change, target, recent.where(after_watermark))
+    return run.finish(watermark, inserted, inserted)
 
 
 def append_overlap(
@@ -55,14 +51,14 @@ def append_overlap(
 ) -> LoadReport:
     """Append the new keys from the watermark day onward, or from `overlap_days` before it.
 
-    This also completes a load that `append_newest_day` began.
+    Unlike the strict rule, this takes in sales that reach the source later on the same day. Keys
+    are looked up in the whole target, because a sale can be sent again under another date.
     """
     run = Run(target, "overlap")
     with warehouse.change() as change:
         watermark = target_watermark(change, target)
         batch = _due(change, source, target, days_before(watermark, overlap_days))
         inserted = insert_missing(change, batch)
-        pin_watermark(change, target, None)
     return run.finish(watermark, batch.size, inserted)
 
 
@@ -74,7 +70,6 @@ def append_missing(
     with warehouse.change() as change:
         batch = _due(change, source, target)
         inserted = insert_missing(change, batch)
-        pin_watermark(change, target, None)
     return run.finish(None, batch.size, inserted)
 
 
@@ -87,7 +82,6 @@ def upsert_recent(
         watermark = target_watermark(change, target)
         batch = _due(change, source, target, days_before(watermark, overlap_days))
         upsert(change, batch)
-        pin_watermark(change, target, None)
     return run.finish(watermark, batch.size, batch.size)
 
 
@@ -129,30 +123,12 @@ def append_until_today(
         batch = _due(change, source, target, watermark).checked()
         new = batch.missing_from(change.read(target))
         timely = dated_within(target.date_column, last=today)
-        written = change.append(target, new.where(timely))
         held = new.where(~timely).join(change.read(quarantine), list(target.key), "left_anti")
-        change.append(quarantine, held)
-        pin_watermark(change, target, None)
-    return run.finish(watermark, batch.size, written.rows)
-
-
-def append_newest_day(
-    warehouse: Warehouse, source: Source, target: TableSpec = LOADED_ROWS
-) -> LoadReport:
-    """Publish only the latest due day of an overlap load, so that readers get it first.
-
-    The watermark is pinned in the same change. Otherwise the new day would hide the days before
-    it from the `append_overlap` that completes the load.
-    """
-    run = Run(target, "newest-day")
-    with warehouse.change() as change:
-        watermark = target_watermark(change, target)
-        batch = _due(change, source, target, watermark).checked()
-        new = batch.missing_from(change.read(target))
-        day = day_of(target.date_column)
-        written = change.append(target, new.where(day == new.agg(F.max(day)).scalar()))
-        if written.rows:
-            pin_watermark(change, target, watermark)
+        written, _ = side_by_side(
+            change.spark,
+            lambda: change.append(target, new.where(timely)),
+            lambda: change.append(quarantine, held),
+        )
     return run.finish(watermark, batch.size, written.rows)
 
 
@@ -177,13 +153,14 @@ def catch_up(
     start = warehouse.snapshot()
     watermark = target_watermark(start, target)
     backlog = read_source(start, source, target.date_column, watermark)
-    (source_days,) = backlog.agg(F.collect_set(day_of(target.date_column))).first()
+    source_days = distinct_days(backlog, target.date_column)
     while due_days := [day for day in source_days if day > watermark]:
         first = min(due_days)
         last = max(day for day in due_days if (day - first).days < days)
         run = Run(target, "catch-up")
         with warehouse.change() as change:
-            inserted = append_new(change, _due(change, source, target, first, last))
+            rows = read_source(change, source, target.date_column, first, last)
+            inserted = append_new(change, target, rows, bulk=True)
         run.finish(watermark, inserted, inserted)
         yield Stretch(watermark, first, last, inserted)
         watermark = last
@@ -209,17 +186,5 @@ def load_rows(
     return RULES[rule.lower()](warehouse, source, target)
 
 
-def _due(
-    change: Change,
-    source: Source,
-    target: TableSpec,
-    first: date | None = None,
-    last: date | None = None,
-) -> Batch:
-    return Batch.of(read_source(change, source, target.date_column, first, last), target)
-
-
-def _due_after(change: Change, source: Source, target: TableSpec, watermark: date) -> Batch:
-    from_watermark = read_source(change, source, target.date_column, watermark)
-    after = day_of(target.date_column) > date_literal(watermark)
-    return Batch.of(from_watermark.where(after), target)
+def _due(change: Change, source: Source, target: TableSpec, first: date | None = None) -> Batch:
+    return Batch.of(read_source(change, source, target.date_column, first), target)

@@ -11,7 +11,7 @@ from tillhouse.errors import ConstraintViolation
 from tillhouse.functions.dates import date_literal
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.reports import labelled, stacked
-from tillhouse.plans import feeds, repair, row_loads
+from tillhouse.plans import drills, feeds, repair, row_loads
 from tillhouse.plans.changes import with_action, with_inserted_flag, written_rows
 from tillhouse.plans.setup import copy_inputs
 from tillhouse.plans.watermarks import stored_watermark
@@ -94,10 +94,11 @@ def append_future_guard(spark: SparkSession, data_dir: str, today: date = AS_OF)
 def append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load once its latest day is stored, restart it, and sum up the target per day."""
     source = read_input(spark, data_dir, SOURCE_ROWS)
-    stopped = copy_inputs(spark, data_dir, LOADED_ROWS)
-    before = stopped.snapshot()
-    row_loads.append_newest_day(stopped, source)
-    reopened = Warehouse(spark, stopped.root)
+    warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
+    before = warehouse.snapshot()
+    with drills.stop_after_writing(warehouse, LOADED_ROWS, latest_day_only=True) as failing:
+        row_loads.append_overlap(failing, source)
+    reopened = Warehouse(spark, warehouse.root)
     row_loads.append_overlap(reopened, source)
     target = with_inserted_flag(before, reopened.snapshot(), LOADED_ROWS)
     return target.groupBy("fecha").agg(

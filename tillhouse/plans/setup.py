@@ -5,9 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import refuse_if_any
+from tillhouse.operators.constraints import repeated_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import (
     CONTROL,
     DAILY_TOTALS,
@@ -25,19 +27,27 @@ def ensure_tables(
     warehouse: Warehouse,
     tables: Iterable[TableSpec] = CORE_TABLES,
     seeds: Mapping[TableSpec, DataFrame] | None = None,
+    check_keys: bool = False,
 ) -> list[TableSpec]:
     """Create the missing tables and return them.
 
-    A table gets its seed, whose keys must be unique, only when it is created. One that exists
-    stays as it is, even if it is empty.
+    A table gets its seed only when it is created. One that exists stays as it is, even if it is
+    empty. Set `check_keys` unless the seeds come from tables that enforce the same keys.
     """
     seeds = seeds or {}
+
+    def fill(change: Change, table: TableSpec) -> None:
+        change.replace(table, seeds[table], bulk=True)
+        if check_keys:
+            repeated = repeated_keys(change.read(table), table.key).count()
+            refuse_if_any(table.name, {"repeated keys": repeated})
+
     with warehouse.change() as change:
         missing = [table for table in tables if not change.has(table)]
         for table in missing:
-            change.keep_folders(table)
+            change.keep_folders(table, [])
         seeded = [table for table in missing if table in seeds]
-        side_by_side(change.spark, *(partial(change.replace, t, seeds[t]) for t in seeded))
+        side_by_side(change.spark, *(partial(fill, change, table) for table in seeded))
     return missing
 
 

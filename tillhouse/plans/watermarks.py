@@ -42,11 +42,9 @@ def move_watermark(change: Change, process: str, day: date | None, now: datetime
 def target_watermark(snapshot: Snapshot, target: TableSpec, until: date | None = None) -> date:
     """The target's latest date, not counting those after `until`, or `NEVER_LOADED`.
 
-    Only the newest partition that qualifies is read. While a load is half done, the watermark
-    that it started from is returned instead.
+    Only the newest partition that qualifies is read. The files of an unfinished load are not part
+    of the table, so they can't raise the watermark past rows that are still missing.
     """
-    if pinned := snapshot.mark(_pin(target)):
-        return date.fromisoformat(pinned)
     newest = snapshot.period_of(until or date.max)
     for period in reversed([period for period in snapshot.periods(target) if period <= newest]):
         rows = snapshot.read_periods(target, [period])
@@ -54,12 +52,3 @@ def target_watermark(snapshot: Snapshot, target: TableSpec, until: date | None =
         if latest := timely.agg(day_of(F.max(target.date_column))).first()[0]:
             return latest
     return NEVER_LOADED
-
-
-def pin_watermark(change: Change, target: TableSpec, day: date | None) -> None:
-    """Hold the target's watermark at `day` whatever is appended, or let it go with None."""
-    change.set_mark(_pin(target), day.isoformat() if day else None)
-
-
-def _pin(target: TableSpec) -> str:
-    return f"unfinished load of {target.name}"

@@ -3,11 +3,20 @@
 Most checks count rows per day first. What follows works on one row per calendar day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import NEVER_LOADED, dated_on, day_of, latest_or_never
 from tillhouse.functions.money import money_sum, narrowed, sale_amount
+from tillhouse.operators.bitsets import (
+    BLOCK,
+    bits_below,
+    flag_known,
+    highest_in,
+    holds,
+    key_masks,
+    members_of,
+)
 from tillhouse.operators.diff import differing_days
 from tillhouse.operators.ordered import OrderedRows, previous
 from tillhouse.tables import DAY_TOTAL, LOADED_ROWS
@@ -55,41 +64,31 @@ def missing_days(source: DataFrame, target: DataFrame) -> DataFrame:
 def id_gaps(source: DataFrame, target: DataFrame) -> DataFrame:
     """Runs of ids missing inside the target's id range, and how many of them the source has.
 
-    Ids are packed into bit masks of 64 before they are shuffled or sorted.
+    A gap is known by the loaded id before it. Ids are shuffled and sorted as bit masks, and only
+    those that matter are unpacked: the source's ids inside a gap, and the loaded id that ends it.
     """
-    id_, loaded, loaded_before = F.col("id"), F.col("loaded"), F.col("loaded_before")
-    base, offset, in_target = F.col("base"), F.col("offset"), F.col("in_target")
-
-    def highest_id(mask: Column) -> Column:
-        return F.when(mask != 0, base + (F.length(F.bin(mask)) - 1))
-
-    bit = F.expr("shiftleft(1L, int(id & 63))")
-    masks = (
-        _both(source, target, "id")
-        .groupBy(id_.bitwiseAND(-64).alias("base"))
-        .agg(
-            F.bit_or(F.when(loaded, bit).otherwise(0)).alias("in_target"),
-            F.bit_or(bit).alias("in_either"),
-        )
+    id_, block, in_target = F.col("id"), F.col(BLOCK), F.col("in_target")
+    masks = OrderedRows.of(key_masks("id", in_source=source, in_target=target), [BLOCK])
+    masks = masks.with_columns(in_earlier_blocks=previous(highest_in(block, in_target))).rows
+
+    follows_loaded_id = in_target.bitwiseAND(F.shiftleft(in_target, 1))
+    of_interest = in_target.bitwiseOR(F.col("in_source")).bitwiseXOR(follows_loaded_id)
+    in_own_block = highest_in(block, in_target.bitwiseAND(bits_below(id_)))
+    ids = members_of(masks, of_interest, "id").select(
+        "id",
+        holds(in_target, id_).alias("loaded"),
+        (F.coalesce(in_own_block, "in_earlier_blocks") + 1).alias("first_id"),
     )
-    masks = OrderedRows.of(masks, ["base"]).with_columns(earlier=previous(highest_id(in_target)))
-    lower_bits = F.expr("in_target & ~shiftleft(-1L, offset)")
-    ids = (
-        masks.rows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where("getbit(in_either & ~(in_target & shiftleft(in_target, 1)), offset) = 1")
-        .select(
-            (base + offset).alias("id"),
-            (F.getbit(in_target, offset) == 1).alias("loaded"),
-            F.coalesce(highest_id(lower_bits), F.col("earlier")).alias("loaded_before"),
-        )
+    gaps = ids.groupBy("first_id").agg(
+        F.max(F.when(F.col("loaded"), id_)).alias("next_loaded"),
+        F.count_if(~F.col("loaded")).alias("in_source"),
     )
-    # What is left are the source's ids inside a gap, and the target id that closes each gap.
-    in_gaps = ids.where(loaded_before.isNotNull() & (~loaded | (id_ > loaded_before + 1)))
-    gaps = in_gaps.groupBy((loaded_before + 1).alias("first_id")).agg(
-        F.max(F.when(loaded, id_ - 1)).alias("last_id"), F.count_if(~loaded).alias("in_source")
+    return gaps.where(F.col("next_loaded") > F.col("first_id")).select(
+        "first_id",
+        (F.col("next_loaded") - 1).alias("last_id"),
+        (F.col("next_loaded") - F.col("first_id")).alias("missing_ids"),
+        "in_source",
     )
-    length = (F.col("last_id") - F.col("first_id") + 1).alias("missing_ids")
-    return gaps.dropna(subset="last_id").select("first_id", "last_id", length, "in_source")
 
 
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -126,10 +125,14 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def append_dry_run(source: DataFrame, target: DataFrame) -> DataFrame:
-    """For each append rule: what a load and its rerun would insert, and what would stay missing."""
-    day, known = F.col("fecha"), F.col("known").isNotNull()
+    """For each append rule: what a load and its rerun would insert, and what would stay missing.
+
+    The tables are compared once. Both runs of all three rules are then worked out on the result,
+    which has one row per day.
+    """
+    known = F.col("known")
     days = (
-        source.join(target.select("id", F.lit(True).alias("known")), "id", "left")
+        flag_known(source, target, "id", "known")
         .groupBy("fecha")
         .agg(
             F.count_if(known).alias("known_rows"),
@@ -138,32 +141,14 @@ def append_dry_run(source: DataFrame, target: DataFrame) -> DataFrame:
         )
     )
     # A day without rows gives every rule its line even when the source is empty.
-    no_day = source.sparkSession.range(1).select(F.lit(0).alias("new_rows"))
-    rules = F.explode(F.lit(["strict", "overlap", "missing"]))
-    days = days.unionByName(no_day, allowMissingColumns=True).withColumn("rule", rules)
-    days = days.withColumn("watermark", target.agg(latest_or_never("fecha")).scalar())
-
-    whole_run = Window.partitionBy("rule")
-    taken = (
-        F.when(F.col("rule") == "strict", day > F.col("watermark"))
-        .when(F.col("rule") == "overlap", day >= F.col("watermark"))
-        .otherwise(True)
-    )
-    for run in ("first", "second"):
-        refused = F.count_if(taken & (F.col("rule") == "strict") & (F.col("known_rows") > 0))
-        days = days.withColumn(f"{run}_refused", refused.over(whole_run) > 0)
-        inserts = F.when(taken & ~F.col(f"{run}_refused"), F.col("new_rows")).otherwise(0)
-        days = days.withColumn(f"{run}_run", inserts)
-        inserted = F.col(f"{run}_run")
-        last_inserted = F.max(F.when(inserted > 0, day)).over(whole_run)
-        days = days.withColumns(
-            {
-                "known_rows": F.col("known_rows") + inserted,
-                "new_rows": F.col("new_rows") - inserted,
-                "watermark": F.greatest("watermark", last_inserted),
-            }
-        )
-    return days.groupBy("rule").agg(
+    no_day = source.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("new_rows"))
+    days = days.unionByName(no_day, allowMissingColumns=True).select(
+        "*",
+        F.explode(F.lit(["strict", "overlap", "missing"])).alias("rule"),
+        target.agg(latest_or_never("fecha")).scalar().alias("watermark"),
+    )
+    after_both = _after_run(_after_run(days, "first"), "second")
+    return after_both.groupBy("rule").agg(
         F.bool_or("first_refused").alias("refused"),
         F.sum("first_run").alias("first_run"),
         F.sum("second_run").alias("second_run"),
@@ -172,6 +157,24 @@ def append_dry_run(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def _after_run(days: DataFrame, run: str) -> DataFrame:
+    """Each rule's day counts and watermark after one load, and what that load did to each day."""
+    rule, day, watermark = F.col("rule"), F.col("fecha"), F.col("watermark")
+    whole_run = Window.partitionBy("rule")
+    taken = F.when(rule == "strict", day > watermark).when(rule == "overlap", day >= watermark)
+    taken = taken.otherwise(True)
+    refused = F.count_if((rule == "strict") & taken & (F.col("known_rows") > 0)).over(whole_run) > 0
+    inserts = F.when(taken & ~refused, F.col("new_rows")).otherwise(0)
+    inserted = F.col(f"{run}_run")
+    return days.withColumns({f"{run}_refused": refused, f"{run}_run": inserts}).withColumns(
+        {
+            "known_rows": F.col("known_rows") + inserted,
+            "new_rows": F.col("new_rows") - inserted,
+            "watermark": F.greatest(watermark, F.max(F.when(inserted > 0, day)).over(whole_run)),
+        }
+    )
+
+
 def volume_alerts(target: DataFrame, weeks: int = COMPARED_WEEKS) -> DataFrame:
     """Days with under half or over twice the mean row count of that weekday in earlier weeks."""
     days = target.groupBy("fecha").agg(F.count("*").alias("rows"))

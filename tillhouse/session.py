@@ -7,9 +7,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -37,9 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes, by a job's own measurement, that it may send to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether this much may go to every executor, by `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark applies that limit to estimates. The jobs apply it to sizes that they have measured.
+    """
+    return measured_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import dated_within, day_of
+from tillhouse.functions.dates import dated_within
+from tillhouse.operators.filters import distinct_days
 from tillhouse.tables import TableSpec
 
 # The day that the ready-made queries take as today unless they are given another.
@@ -40,6 +41,5 @@ def deliveries(feed: DataFrame, arrival: str = "recibido_en") -> Iterator[tuple[
 
     Only the dates are fetched; each delivery is a lazy filter on the feed.
     """
-    days = sorted(day for (day,) in feed.select(day_of(arrival)).distinct().collect())
-    for day in days:
+    for day in sorted(distinct_days(feed, arrival)):
         yield day, feed.where(dated_within(arrival, day, day))

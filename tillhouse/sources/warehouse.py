@@ -64,8 +64,10 @@ class Snapshot:
         day_of_month = F.dayofmonth(day) if self._grain == "day" else F.lit(1)
         return F.coalesce(F.year(day) * 10000 + F.month(day) * 100 + day_of_month, F.lit(UNDATED))
 
-    def period_of(self, day: date) -> int:
+    def period_of(self, day: date | None) -> int:
         """The partition in which rows of this day are kept."""
+        if day is None:
+            return UNDATED
         return day.year * 10000 + day.month * 100 + (day.day if self._grain == "day" else 1)
 
     def periods(self, table: TableSpec) -> list[int]:
@@ -122,28 +124,41 @@ class Change(Snapshot):
         """Publish a small value together with this change's rows."""
         self._edits[f"mark:{name}"] = value
 
-    def keep_folders(self, table: TableSpec, folders: Iterable[str] = ()) -> None:
+    def keep_folders(self, table: TableSpec, folders: Iterable[str]) -> None:
         """Make the table consist of these folders. With none, this creates or empties it."""
         self._edits[f"table:{table.name}"] = list(folders)
 
-    def append(self, table: TableSpec, rows: DataFrame, **figures: Column) -> Row:
+    def append(
+        self, table: TableSpec, rows: DataFrame, *, bulk: bool = False, **figures: Column
+    ) -> Row:
         """Add rows to the table.
 
-        Every write returns the number of `rows` written, and any aggregates given as `figures`.
+        Every write returns the number of `rows` written, their `folders`, and any aggregates given
+        as `figures`. Set `bulk` for rows that are most of what their scan reads, as in a copy: they
+        fill their files as they are, and need no shuffle.
         """
-        return self._write(table, rows, self.folders(table), figures)
+        return self._write(table, rows, self.folders(table), bulk, figures)
 
-    def replace(self, table: TableSpec, rows: DataFrame, **figures: Column) -> Row:
+    def replace(
+        self, table: TableSpec, rows: DataFrame, *, bulk: bool = False, **figures: Column
+    ) -> Row:
         """Make these rows the whole table."""
-        return self._write(table, rows, [], figures)
+        return self._write(table, rows, [], bulk, figures)
 
-    def replace_periods(self, table: TableSpec, rows: DataFrame, periods: Iterable[int]) -> Row:
+    def replace_periods(
+        self, table: TableSpec, rows: DataFrame, periods: Iterable[int], *, bulk: bool = False
+    ) -> Row:
         """Drop some partitions and add rows, which may fall into those partitions or any other."""
         others = set(self.periods(table)) - set(periods)
-        return self._write(table, rows, self.folders(table, others), {})
+        return self._write(table, rows, self.folders(table, others), bulk, {})
 
     def _write(
-        self, table: TableSpec, rows: DataFrame, kept: list[str], figures: dict[str, Column]
+        self,
+        table: TableSpec,
+        rows: DataFrame,
+        kept: list[str],
+        bulk: bool,
+        figures: dict[str, Column],
     ) -> Row:
         """Write to a new folder, counting broken not-null and range rules in the same pass."""
         folder = f"{table.name}/{uuid4().hex}"
@@ -155,20 +170,16 @@ class Change(Snapshot):
 
         # Measuring after the last shuffle counts each row once, even if a stage is run again.
         audit = Observation()
+        rows = self._dealt_to_writers(table, rows, bulk)
         if table.partitioned:
-            # Rebalancing gives evenly sized files and spreads a heavy period over many tasks.
-            # Sorting by date lets later scans skip row groups within a period.
             writer = (
                 rows.withColumn(PERIOD, self.period(table.date_column))
-                .hint("rebalance", PERIOD)
                 .observe(audit, *measures, F.collect_set(PERIOD).alias("periods"))
                 .select(*columns, PERIOD)
-                .sortWithinPartitions(PERIOD, table.date_column)
                 .write.partitionBy(PERIOD)
             )
         else:
-            balanced = rows if table.small else rows.hint("rebalance")
-            writer = balanced.observe(audit, *measures).select(*columns).write
+            writer = rows.observe(audit, *measures).select(*columns).write
         writer.parquet(f"{self.warehouse.root}/{folder}")
 
         found = audit.get
@@ -178,7 +189,20 @@ class Change(Snapshot):
         else:
             added = [folder] if found["rows"] else []
         self.keep_folders(table, kept + added)
-        return Row(**{name: found[name] for name in figures})
+        return Row(folders=added, **{name: found[name] for name in figures})
+
+    def _dealt_to_writers(self, table: TableSpec, rows: DataFrame, bulk: bool) -> DataFrame:
+        """Shuffle the rows if they would otherwise end up in many tiny files.
+
+        A task writes one file per partition that it has rows for. In a bulk write those are a few
+        months, but they can be hundreds of days. Rebalancing by day keeps a day's rows together
+        for later scans, merges light days, and spreads a heavy one over as many tasks as it needs.
+        """
+        if table.small or (bulk and self._grain == "month"):
+            return rows
+        if table.partitioned:
+            return rows.withColumn("_day", day_of(table.date_column)).hint("rebalance", "_day")
+        return rows.hint("rebalance")
 
     def publish(self) -> None:
         """Show all writes at once, unless another job has changed a table that this one used."""
@@ -222,10 +246,14 @@ class Warehouse:
         """The latest published rows of one table. Use one `snapshot` to read several in step."""
         return self.snapshot().read(table)
 
+    def begin(self) -> Change:
+        """A change of the latest version, for the caller to publish."""
+        return Change(self.snapshot())
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """A change that is published if the block ends normally and forgotten if it raises."""
-        change = Change(self.snapshot())
+        change = self.begin()
         yield change
         change.publish()
 

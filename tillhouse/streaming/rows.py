@@ -46,11 +46,8 @@ def upsert_rows(
     """
 
     def apply(change: Change, complete: DataFrame) -> None:
-        sent = F.struct(*MESSAGE_ORDER)
-        applied = change.read(APPLIED_MESSAGES).select(F.col("id").alias("sale"), sent.alias("at"))
-        outdated = (F.col("id") == F.col("sale")) & (sent <= F.col("at"))
-        latest = last_per_key(complete, LOADED_ROWS.key, MESSAGE_ORDER)
-        newer = Batch.staged(latest.join(applied, outdated, "left_anti"), LOADED_ROWS)
+        latest = Batch.staged(last_per_key(complete, LOADED_ROWS.key, MESSAGE_ORDER), LOADED_ROWS)
+        newer = _not_outdated(latest, change) if change.folders(APPLIED_MESSAGES) else latest
         side_by_side(
             change.spark,
             lambda: upsert(change, newer),
@@ -85,6 +82,15 @@ def validate_sales(
     return apply_batches(arrivals, warehouse, "validate_sales", apply, interval)
 
 
+def _not_outdated(messages: Batch, change: Change) -> Batch:
+    """The messages that were sent after every message applied to the same sale."""
+    sent = F.struct(*MESSAGE_ORDER)
+    applied = messages.matched_in(change.read(APPLIED_MESSAGES))
+    applied = applied.select(F.col("id").alias("sale"), sent.alias("applied"))
+    outdated = (F.col("id") == F.col("sale")) & (sent <= F.col("applied"))
+    return Batch.staged(messages.rows.join(applied, outdated, "left_anti"), messages.table)
+
+
 def _quarantining(apply: BatchStep) -> BatchStep:
     """Give a step only the complete messages of each batch, and set the others aside."""
 

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.nulls import any_null
-from tillhouse.operators.merge import Batch
-from tillhouse.plans.merges import upsert
+from tillhouse.operators.merge import overlaid
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.sink import apply_batches
 from tillhouse.tables import FEED_TRAFFIC, ROW_FEED
@@ -43,6 +42,6 @@ def keep_feed_traffic(
     """Upsert the hours that each batch changes."""
 
     def apply(change: Change, hours: DataFrame) -> None:
-        upsert(change, Batch.staged(hours, FEED_TRAFFIC))
+        change.replace(FEED_TRAFFIC, overlaid(change.read(FEED_TRAFFIC), hours, FEED_TRAFFIC.key))
 
     return apply_batches(hourly_traffic(messages), warehouse, "feed_traffic", apply, interval)
