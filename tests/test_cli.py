@@ -5,9 +5,20 @@ from pathlib import Path
 import pytest
 
 from tests.shop import CUSTOMERS, ROWS, SALES
-from tests.support import sale_row, store, write_inputs
+from tests.support import assert_rows, frame, listed, sale, sale_row, store, write_inputs
 from tillhouse.cli import main
-from tillhouse.tables import LOADED_ROWS, RAW_CUSTOMERS, RAW_SALES, SOURCE_ROWS
+from tillhouse.commands import STREAMS
+from tillhouse.sources.embedded import embedded_database
+from tillhouse.sources.inputs import read_input
+from tillhouse.tables import (
+    DAILY_TOTALS,
+    LOADED_ROWS,
+    OFFERED_SALES,
+    RAW_CUSTOMERS,
+    RAW_SALES,
+    SOURCE_ROWS,
+    STORED_TABLES,
+)
 
 
 @pytest.fixture
@@ -41,6 +52,7 @@ def test_jobs_share_one_warehouse(run, warehouse, inputs):
 
 def test_queries_can_be_listed_shown_and_saved(spark, run, inputs):
     assert "top_customers: The ten customers" in run("list")
+    assert "ten customers" in run("describe", "top_customers")
     assert "Juan P." in run("query", "top_customers", inputs)
     run("--output", f"{inputs}/result", "query", "stg_sales", inputs)
     assert spark.read.parquet(f"{inputs}/result").count() == 3
@@ -50,3 +62,60 @@ def test_a_refused_load_ends_with_an_error_status(spark, warehouse):
     store(warehouse, LOADED_ROWS, ROWS)
     store(warehouse, SOURCE_ROWS, [sale_row(1, "2025-09-19")])
     assert main(["rows", warehouse.root], spark) == 1
+
+
+def test_offered_sales_are_merged_corrected_and_carried_into_the_totals(spark, run, warehouse):
+    root = warehouse.root
+    store(warehouse, RAW_SALES, SALES)
+    offers = [(1, *sale(1001, "2024-02-01", "7.77")), (2, *sale(2000, "2023-01-01", "3.33"))]
+    frame(spark, OFFERED_SALES, offers).write.parquet(f"{root}-offers")
+    assert "raw_ventas has 4 rows" in run("merge", root, "raw_ventas", f"{root}-offers")
+    assert "totales_diarios has 4 rows" in run("daily-changed", root)
+    assert "7.77" not in run("latest", root)
+    assert "refreshed 2 days" in run("correct", root, f"{root}-offers")
+    assert "7.77" in run("latest", root)
+    assert "rewrote 0 rows" in run("compact", root, "raw_ventas")
+    assert "period=20240201" in run("unused", root, "raw_ventas", "--idle-days", "0")
+
+
+def test_the_check_fails_until_the_target_has_caught_up(spark, run, warehouse):
+    store(warehouse, SOURCE_ROWS, ROWS)
+    check = ["check", warehouse.root, "--today", "2025-09-19"]
+    assert main(check, spark) == 1
+    assert "2025-09-16 to 2025-09-17: 6 rows" in run("catch-up", warehouse.root, "--days", "2")
+    assert "passed" in run(*check)
+    assert main([*check, "--max-days-behind", "0"], spark) == 1
+
+
+def test_totals_go_from_a_database_to_the_warehouse_and_back(spark, run, warehouse, monkeypatch):
+    with embedded_database(spark) as database:
+        database.publish(RAW_SALES, frame(spark, RAW_SALES, SALES))
+        monkeypatch.setenv("TILLHOUSE_JDBC_URL", database.url)
+        assert "has 3 rows" in run("daily", warehouse.root, "full", "--from-database")
+        assert "published 3 rows" in run("publish", warehouse.root, "totales_diarios")
+        assert_rows(database.read(DAILY_TOTALS), listed(warehouse.read(DAILY_TOTALS)))
+
+
+@pytest.mark.parametrize(
+    ("job", "target"),
+    [
+        ("append-rows", "ventas_limpias"),
+        ("upsert-rows", "ventas_limpias"),
+        ("feed-traffic", "envios_por_hora"),
+        ("number-sales", "raw_ventas"),
+        ("validate-sales", "ventas_validadas"),
+        ("daily-totals", "totales_diarios"),
+        ("monthly-sales", "ventas_mensuales"),
+        ("top-customers", "top_clientes"),
+    ],
+)
+def test_a_stream_applies_its_inbox_once(spark, run, warehouse, odd_inputs, job, target):
+    inbox = f"{warehouse.root}-inbox"
+    _, feed, _ = STREAMS[job]
+    read_input(spark, odd_inputs, feed).write.parquet(f"{inbox}/first")
+    store(warehouse, RAW_CUSTOMERS, CUSTOMERS)
+    run("stream", warehouse.root, job, inbox)
+    applied = warehouse.snapshot()
+    assert not applied.read(STORED_TABLES[target]).isEmpty()
+    run("stream", warehouse.root, job, inbox)
+    assert warehouse.snapshot().version == applied.version

@@ -148,6 +148,28 @@ def test_a_correction_refreshes_the_day_it_leaves_and_the_day_it_enters(spark, l
     assert_rows(loaded.read(RAW_SALES), [offers[0][1:], *SALES[1:]])
 
 
+def test_the_refresh_of_changed_days_finds_late_corrected_and_removed_sales(warehouse):
+    store(warehouse, RAW_SALES, [*SALES, sale(1, "2023-01-01")])
+    refresh_full(warehouse, now=FIRST.replace(tzinfo=UTC))
+    corrected = sale(1002, "2024-02-15 09:10", "31.00", quantity=2, product="mouse")
+    store(warehouse, RAW_SALES, [*SALES[::2], corrected, sale(2, "2023-06-01"), sale(3, None)])
+    expected = [(day("2023-06-01"), 1, 1, SECOND), (day("2024-02-15"), 62, 1, SECOND), *STORED[::2]]
+    for days_written in (2, 0):
+        report = daily_refresh.refresh_changed(warehouse, SECOND.replace(tzinfo=UTC))
+        assert report.rows_written == days_written
+        assert_rows(warehouse.read(DAILY_TOTALS), expected)
+
+
+def test_the_refresh_of_changed_days_drops_a_sale_that_came_and_went(warehouse):
+    store(warehouse, RAW_SALES, SALES)
+    daily_refresh.refresh_changed(warehouse)
+    store(warehouse, RAW_SALES, [*SALES, sale(1, "2024-05-01")])
+    refresh_incremental(warehouse)
+    store(warehouse, RAW_SALES, SALES)
+    daily_refresh.refresh_changed(warehouse)
+    assert_rows(warehouse.read(DAILY_TOTALS).drop("last_loaded_at"), [row[:3] for row in STORED])
+
+
 @given(st.lists(st.tuples(st.integers(-1, 40), st.integers(-3, 9)), min_size=5, max_size=20))
 def test_incremental_equals_full_while_lateness_stays_in_the_overlap(spark, arrivals):
     history = [sale(-number, f"2024-02-{number}") for number in (18, 19, 20)]

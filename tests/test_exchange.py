@@ -8,14 +8,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from tests.shop import ROWS, SALES
-from tests.support import assert_rows, day, frame, listed, moment, money, sale_row
+from tests.support import assert_rows, day, frame, listed, moment, money, sale_row, store
 from tillhouse.errors import ConstraintViolation
 from tillhouse.exchange.export import current_export, export_monthly_revenue, numbered_lines
 from tillhouse.exchange.ingest import ingest_files
+from tillhouse.plans import row_loads
 from tillhouse.sources.embedded import embedded_database
 from tillhouse.sources.inputs import inline_rows
+from tillhouse.sources.jdbc import DatabaseTable
+from tillhouse.sources.load_source import read_source
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import LOADED_ROWS, RAW_SALES, REFUSED_LINES
+from tillhouse.tables import LOADED_ROWS, RAW_SALES, REFUSED_LINES, SOURCE_ROWS
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +98,30 @@ def test_timestamps_are_selected_by_their_day(spark, database):
     assert listed(database.read(RAW_SALES, after=day("2024-02-15"))) == SALES[2:]
 
 
+def test_publishing_recent_days_leaves_the_earlier_ones_alone(spark, database):
+    table = LOADED_ROWS.named("recent")
+    database.publish(table, frame(spark, table, ROWS))
+    changed = [sale_row(1, "2025-09-16", "0.01"), sale_row(4, "2025-09-17", "0.02")]
+    assert database.publish(table, frame(spark, table, changed), since=day("2025-09-17")) == 1
+    assert_rows(database.read(table), [*ROWS[:3], changed[1]])
+
+
+@pytest.mark.parametrize("rule", row_loads.RULES)
+def test_every_row_load_can_read_from_a_database(spark, warehouse, database, rule):
+    database.publish(SOURCE_ROWS, frame(spark, SOURCE_ROWS, ROWS))
+    store(warehouse, LOADED_ROWS, ROWS[:3])
+    row_loads.load_rows(warehouse, DatabaseTable(database, SOURCE_ROWS), rule)
+    assert_rows(warehouse.read(LOADED_ROWS), ROWS)
+
+
+def test_a_load_keeps_the_rows_it_extracted_while_the_database_changes(spark, warehouse, database):
+    database.publish(SOURCE_ROWS, frame(spark, SOURCE_ROWS, ROWS))
+    source, middle_day = DatabaseTable(database, SOURCE_ROWS), day("2025-09-17")
+    extract = read_source(warehouse.snapshot(), source, "fecha", middle_day, middle_day)
+    database.publish(SOURCE_ROWS, frame(spark, SOURCE_ROWS, []))
+    assert_rows(extract, ROWS[3:6])
+
+
 def test_a_failed_publication_keeps_the_old_rows_and_the_constraints(spark, database):
     table = LOADED_ROWS.named("guarded")
     database.publish(table, frame(spark, table, ROWS))

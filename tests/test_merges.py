@@ -35,7 +35,8 @@ def test_new_keys_follow_the_highest_stored_one_in_order_of_arrival(spark, wareh
     dated, undated = sale(None, "2025-01-01")[1:], sale(None, None)[1:]
     early, late = moment("2025-09-14 10:00"), moment("2025-09-14 11:00")
     arrivals = [(late, *dated), (late, *undated), (early, *dated), (late, *dated)]
-    assert append_with_new_keys(warehouse, frame(spark, NEW_SALES, arrivals)) == 4
+    with warehouse.change() as change:
+        assert append_with_new_keys(change, frame(spark, NEW_SALES, arrivals)) == 4
     keyed = [(1004, *dated), (1005, *undated), (1006, *dated), (1007, *dated)]
     assert_rows(warehouse.read(RAW_SALES), SALES + keyed)
 

@@ -7,8 +7,8 @@ import pytest
 from tests.support import day
 from tillhouse.catalog import ready_made_queries
 from tillhouse.models.daily import daily_totals
-from tillhouse.plans.runs import read_source
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.load_source import read_source
 from tillhouse.tables import RAW_SALES
 
 

@@ -95,8 +95,9 @@ def test_upsert_moves_a_row_out_of_its_old_month(request, session):
     moved, corrected = sale_row(20, "2025-09-18"), sale_row(9, "2025-09-18", "5.00")
     new = sale_row(40, "2025-09-18")
     store(warehouse, SOURCE_ROWS, [moved, corrected, new, ROWS[7]])
-    for _ in range(2):
-        row_loads.upsert_recent(warehouse, SOURCE_ROWS)
+    for written in (3, 0):
+        assert row_loads.upsert_recent(warehouse, SOURCE_ROWS).rows_written == written
+        assert warehouse.snapshot().version == 3
         actions = [(moved, "updated"), (corrected, "updated"), (new, "inserted")]
         actions += [(untouched, "kept"), (ROWS[7], "kept")]
         found = with_action(before, warehouse.snapshot(), LOADED_ROWS)

@@ -1,30 +1,51 @@
-"""The versions that each sale went through, from the feed of resent and corrected rows."""
+"""The versions that sales and customers went through, from the messages that were sent for them.
+
+A message starts a version if its values differ from those of the message before, so a resend
+starts none and a return to older values does.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.staging import MESSAGE_ORDER, complete_messages
+from tillhouse.models.staging import MESSAGE_ORDER, cleaned_customer_columns, complete_messages
 from tillhouse.operators.ordered import OrderedRows, following, previous, running_sum
 from tillhouse.tables import LOADED_ROWS
 
 
-def version_history(feed: DataFrame) -> DataFrame:
-    """One row per sale and version, valid from its arrival until the next version's.
+def sale_versions(feed: DataFrame) -> DataFrame:
+    """One row per sale and version, valid from its arrival until the next version's."""
+    return versions(complete_messages(feed), LOADED_ROWS.value_columns, MESSAGE_ORDER)
+
+
+def customer_versions(raw_customers: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per customer and version, with the message numbers that began and ended it.
+
+    These are the changes that the insert-only merge passes over. The stored row is the first
+    version and has no message. Values are compared once cleaned, so letter case changes nothing.
+    """
+    messages = raw_customers.unionByName(offers.dropna(subset="id"), allowMissingColumns=True)
+    cleaned = messages.select("id", "envio_id", *cleaned_customer_columns())
+    return versions(cleaned, ["nombre", "fecha_alta", "canal"], ["envio_id"])
+
+
+def versions(messages: DataFrame, values: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The versions of each `id`, with `valid_from` and `valid_to` from the first column of `order`.
 
-    A message starts a version if its values differ from those of the message before, so a resend
-    starts none and a return to older values does. An id's messages may span many tasks.
+    One id's messages may span many tasks.
     """
-    values = F.struct(*LOADED_ROWS.value_columns)
-    messages = OrderedRows.of(complete_messages(feed), MESSAGE_ORDER, groups=["id"])
-    versions = (
-        messages.with_columns(earlier_values=previous(values))
-        .where(~values.eqNullSafe(F.col("earlier_values")))
-        .with_columns(version_no=running_sum(F.lit(1)), valid_to=following("recibido_en"))
+    state, moment = F.struct(*values), order[0]
+    starts = (
+        OrderedRows.of(messages, order, groups=["id"])
+        .with_columns(earlier_state=previous(state))
+        .where(~state.eqNullSafe(F.col("earlier_state")))
+        .with_columns(version_no=running_sum(F.lit(1)), valid_to=following(moment))
     )
-    return versions.rows.select(
+    return starts.rows.select(
         "id",
         F.col("version_no").cast("int"),
-        *LOADED_ROWS.value_columns,
-        F.col("recibido_en").alias("valid_from"),
+        *values,
+        F.col(moment).alias("valid_from"),
         "valid_to",
     )

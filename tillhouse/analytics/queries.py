@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import customers, history, identity, products, sketches
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import DAILY_BUYERS, RAW_CUSTOMERS, RAW_SALES, ROW_FEED, SOURCE_ROWS
+from tillhouse.tables import (
+    DAILY_BUYERS,
+    OFFERED_CUSTOMERS,
+    RAW_CUSTOMERS,
+    RAW_SALES,
+    ROW_FEED,
+    SOURCE_ROWS,
+)
 
 
 def customer_trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +62,13 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every sale in the feed, and when it was valid."""
-    return history.version_history(read_input(spark, data_dir, ROW_FEED))
+    return history.sale_versions(read_input(spark, data_dir, ROW_FEED))
+
+
+def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every stored or offered customer."""
+    stored, offers = read_inputs(spark, data_dir, RAW_CUSTOMERS, OFFERED_CUSTOMERS)
+    return history.customer_versions(stored, offers)
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,148 +1,65 @@
-"""Command line for running the jobs from a shell or a scheduler."""
+"""Run tillhouse's queries and jobs from a shell or a scheduler."""
 
-import argparse
+import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import ready_made_queries
-from tillhouse.errors import ConstraintViolation
-from tillhouse.exchange.export import export_monthly_revenue
-from tillhouse.exchange.ingest import ingest_files
-from tillhouse.plans import daily_refresh, model_build, row_loads, runs, setup
-from tillhouse.plans.repair import compact, repair_days
+from tillhouse.commands import COMMANDS
+from tillhouse.errors import CheckFailed, ConstraintViolation
 from tillhouse.session import build_session
-from tillhouse.sources.inputs import read_input
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import DAILY_TOTALS, LOADED_ROWS, RAW_SALES, RUN_LOG, SOURCE_ROWS, TableSpec
 
 log = logging.getLogger("tillhouse")
 
-TABLES = {table.name: table for table in setup.CORE_TABLES}
 
-
-def run_setup(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """create the missing tables"""
-    tables = [TABLES[name] for name in options.seed] if options.inputs else []
-    seeds = {table: read_input(warehouse.spark, options.inputs, table) for table in tables}
-    created = setup.ensure_tables(warehouse, seeds=seeds)
-    print("created:", ", ".join(table.name for table in created) or "nothing")
-
-
-def run_daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """refresh the daily totals from raw_ventas"""
-    report = runs.retry_on_conflict(lambda: daily_refresh.refresh(warehouse, mode=options.mode))
-    _finish(warehouse, report, DAILY_TOTALS)
-
-
-def run_backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """recompute the daily totals of a range of days"""
-    report = runs.retry_on_conflict(
-        lambda: daily_refresh.backfill(warehouse, RAW_SALES, options.first, options.last)
-    )
-    _finish(warehouse, report, DAILY_TOTALS)
-
-
-def run_rows(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """load ventas_limpias from ventas_crudas"""
-    report = runs.retry_on_conflict(
-        lambda: row_loads.load_rows(warehouse, SOURCE_ROWS, options.rule)
-    )
-    _finish(warehouse, report, LOADED_ROWS)
-
-
-def run_repair(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """replace the days on which ventas_limpias differs from ventas_crudas"""
-    return repair_days(warehouse, SOURCE_ROWS).orderBy("fecha")
-
-
-def run_compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """merge the small files that many appends have left in a table"""
-    rewritten = runs.retry_on_conflict(lambda: compact(warehouse, TABLES[options.table]))
-    print(f"rewrote {rewritten} rows")
-
-
-def run_ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """load the tills' new text files into raw_ventas"""
-    ingest_files(warehouse, options.folder)
-    _print_size(warehouse, RAW_SALES)
-
-
-def run_export(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """write the monthly revenue as sorted text files and print their folder"""
-    revenue = model_build.VIEWS["int_ingresos_mensuales_v1"](warehouse.snapshot())
-    print(export_monthly_revenue(warehouse, revenue))
-
-
-def run_sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """query the tables and model views with Spark SQL"""
-    model_build.publish_views(warehouse, tables=setup.CORE_TABLES)
-    return warehouse.spark.sql(options.statement)
-
-
-def run_log(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """show the run log"""
-    return runs.log_lines(warehouse.read(RUN_LOG))
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+def build_parser() -> ArgumentParser:
+    """Subcommands for the ready-made queries, and one for each job on a warehouse."""
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--show", type=int, default=20, help="rows of a result to print")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     commands.add_parser("list", help="list the ready-made queries")
+    describe = commands.add_parser("describe", help="say what a ready-made query returns")
     query = commands.add_parser("query", help="run a ready-made query")
-    query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    for named in (describe, query):
+        named.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("inputs", help="folder of input tables")
 
-    def job(run) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__)
-        command.add_argument("warehouse", help="folder of the warehouse")
-        command.set_defaults(run=run, grain="month")
-        return command
-
-    create = job(run_setup)
-    create.add_argument("--grain", choices=["month", "day"], help="partition size, set only once")
-    create.add_argument("--inputs", help="folder of input tables to fill new tables from")
-    create.add_argument("--seed", nargs="+", choices=TABLES, default=["raw_clientes", "raw_ventas"])
-    job(run_daily).add_argument("mode", nargs="?", default="incremental", help="or full")
-    backfill = job(run_backfill)
-    backfill.add_argument("first", type=date.fromisoformat)
-    backfill.add_argument("last", type=date.fromisoformat)
-    rows = job(run_rows)
-    rows.add_argument("rule", nargs="?", default="strict", type=str.lower, choices=row_loads.RULES)
-    job(run_repair)
-    job(run_compact).add_argument("table", choices=TABLES)
-    job(run_ingest).add_argument("folder")
-    job(run_export)
-    job(run_sql).add_argument("statement")
-    job(run_log)
+    for name, command in COMMANDS.items():
+        job = commands.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
+        job.add_argument("warehouse", help="folder of the warehouse")
+        job.set_defaults(grain="month")
+        for argument, settings in command.arguments:
+            job.add_argument(argument, **settings)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a load was refused."""
+    """Run one command. The exit status is 1 if a load was refused or a check failed."""
     options = build_parser().parse_args(arguments)
     if options.command == "list":
         for name, query in ready_made_queries().items():
-            print(f"{name}: {query.__doc__.splitlines()[0]}")
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return 0
+    if options.command == "describe":
+        print(inspect.getdoc(ready_made_queries()[options.name]))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    spark = spark or build_session(f"tillhouse {options.command}")
     try:
-        if options.command == "query":
-            result = ready_made_queries()[options.name](spark, options.inputs)
-        else:
-            result = options.run(Warehouse(spark, options.warehouse, options.grain), options)
+        result = _run(spark or build_session(f"tillhouse {options.command}"), options)
     except ConstraintViolation as refusal:
         log.error("Refused, nothing was changed: %s", refusal)
         return 1
+    except CheckFailed as failure:
+        log.error("Check failed: %s", failure)
+        return 1
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -150,10 +67,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _finish(warehouse: Warehouse, report: runs.LoadReport, target: TableSpec) -> None:
-    runs.record_run(warehouse, report)
-    _print_size(warehouse, target)
-
-
-def _print_size(warehouse: Warehouse, table: TableSpec) -> None:
-    print(f"{table.name} has {warehouse.read(table).count()} rows")
+def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    if options.command == "query":
+        return ready_made_queries()[options.name](spark, options.inputs)
+    warehouse = Warehouse(spark, options.warehouse, options.grain)
+    return COMMANDS[options.command].run(warehouse, options)

@@ -1,4 +1,4 @@
-"""The ways in which a load can be refused."""
+"""The ways in which a load can be refused, or a check can fail."""
 
 from collections.abc import Mapping
 
@@ -17,6 +17,10 @@ class ConcurrentChange(Exception):
     """Another job changed a table that this one used. Nothing was published; run it again."""
 
 
+class CheckFailed(Exception):
+    """Stored tables are not fit to be used by the jobs that depend on them."""
+
+
 def refuse_if_any(table: str, counts: Mapping[str, int]) -> None:
     """Raise a `ConstraintViolation` that names every problem with a count above zero."""
     problems = {problem: count for problem, count in counts.items() if count}

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import money_sum, sale_amount
 
+# An incremental refresh starts this many days before its watermark, to take in late sales.
+OVERLAP_DAYS = 1
+
 
 def daily_totals(raw_sales: DataFrame, *further_keys: str) -> DataFrame:
     """Amount and number of sales per day. Undated sales form a null day; empty days are absent."""

@@ -38,14 +38,18 @@ def staged_sales(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def staged_customers(raw_customers: DataFrame) -> DataFrame:
-    """One row per customer with a title-cased name, the sign-up day and a cleaned channel."""
-    return raw_customers.select(
-        "id",
+def cleaned_customer_columns() -> list[Column]:
+    """A raw customer's title-cased name, sign-up day and cleaned channel."""
+    return [
         title_case("nombre").alias("nombre"),
         day_of("fechaalta").alias("fecha_alta"),
         clean_label("canalorigen").alias("canal"),
-    )
+    ]
+
+
+def staged_customers(raw_customers: DataFrame) -> DataFrame:
+    """One cleaned row per customer."""
+    return raw_customers.select("id", *cleaned_customer_columns())
 
 
 def name_words(raw_customers: DataFrame) -> DataFrame:

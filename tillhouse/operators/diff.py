@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
+from tillhouse.operators.filters import distinct_days
 
 
 def differing_days(left: DataFrame, right: DataFrame, date_column: str) -> list[date]:
     """The days on which two tables with the same columns, and no repeated rows, differ.
 
-    Each row has a 128-bit fingerprint, and rows present on both sides cancel out under XOR. Only
-    one row per task and day is shuffled. A difference goes unnoticed with a chance of 2^-128.
+    Each dated row has a 128-bit fingerprint, and rows present on both sides cancel out under XOR.
+    Only one row per task and day is shuffled. The fingerprint guards against accidents, not against
+    rows that were crafted to collide.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *left.columns)) != 0 for seed in (1, 2)]
+    # The hash passes over nulls, so it is told where they are.
+    values = [*left.columns, *map(F.isnull, left.columns)]
+    high, low = (F.bit_xor(F.xxhash64(F.lit(seed), *values)) != 0 for seed in (1, 2))
     days = (
         left.unionByName(right)
+        .dropna(subset=date_column)
         .groupBy(day_of(date_column).alias("day"))
-        .agg((halves[0] | halves[1]).alias("differs"))
+        .agg((high | low).alias("differs"))
     )
-    return sorted(row.day for row in days.where("differs").collect())
+    return sorted(distinct_days(days.where("differs"), "day"))

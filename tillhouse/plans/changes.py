@@ -14,6 +14,11 @@ def written_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFra
     return after.read_folders(table, sorted({*after.folders(table)} - {*before.folders(table)}))
 
 
+def retired_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
+    """The rows of the partitions that were rewritten or dropped between the two snapshots."""
+    return before.read_folders(table, sorted({*before.folders(table)} - {*after.folders(table)}))
+
+
 def with_action(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
     """The table as stored `after`, with each row's `action`: 'inserted', 'updated' or 'kept'.
 
@@ -25,7 +30,7 @@ def with_action(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFram
         return untouched.unionByName(written.withColumn("action", F.lit("inserted")))
 
     values = F.struct(*table.value_columns)
-    retired = _retired_rows(before, after, table).select(*table.key, values.alias("old"))
+    retired = retired_rows(before, after, table).select(*table.key, values.alias("old"))
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("old") == values, "kept")
@@ -41,7 +46,7 @@ def with_inserted_flag(before: Snapshot, after: Snapshot, table: TableSpec) -> D
     if _only_appended(before, after, table):
         flagged = written.withColumn("inserted", F.lit(True))
     else:
-        known = flag_known(written, _retired_rows(before, after, table), *table.key, "known")
+        known = flag_known(written, retired_rows(before, after, table), *table.key, "known")
         flagged = known.select(*table.columns, (~F.col("known")).alias("inserted"))
     untouched = _untouched_rows(before, after, table)
     return untouched.withColumn("inserted", F.lit(False)).unionByName(flagged)
@@ -53,7 +58,3 @@ def _only_appended(before: Snapshot, after: Snapshot, table: TableSpec) -> bool:
 
 def _untouched_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
     return after.read_folders(table, sorted({*after.folders(table)} & {*before.folders(table)}))
-
-
-def _retired_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
-    return before.read_folders(table, sorted({*before.folders(table)} - {*after.folders(table)}))

@@ -10,6 +10,7 @@ from tillhouse.functions.dates import dated_within
 from tillhouse.operators.reports import labelled, stacked
 from tillhouse.plans import daily_refresh, drills
 from tillhouse.plans.daily_refresh import refresh_full, refresh_incremental, stored_state
+from tillhouse.plans.merges import append_with_new_keys
 from tillhouse.plans.setup import copy_inputs
 from tillhouse.sources.inputs import AS_OF, deliveries, read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
@@ -61,6 +62,16 @@ def daily_refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DAILY_TOTALS)
 
 
+def daily_refresh_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store new sales, then let the refresh find the days that they changed; return all days."""
+    warehouse = copy_inputs(spark, data_dir, RAW_SALES)
+    refresh_full(warehouse, now=FIRST_LOAD)
+    with warehouse.change() as change:
+        append_with_new_keys(change, read_input(spark, data_dir, NEW_SALES))
+    daily_refresh.refresh_changed(warehouse, NEXT_LOAD)
+    return warehouse.read(DAILY_TOTALS)
+
+
 def daily_job_end_to_end(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The whole daily job; return the 20 latest days, the watermark and whether today is there."""
     warehouse = Warehouse.scratch(spark)

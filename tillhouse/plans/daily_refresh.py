@@ -6,21 +6,25 @@ refresh saves is the reading of old sales.
 """
 
 import logging
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import NEVER_LOADED, dated_on, day_of, days_before, utc_now
+from tillhouse.functions.dates import NEVER_LOADED, dated_on, days_before, utc_now
 from tillhouse.functions.money import money_sum
-from tillhouse.models.daily import daily_totals
+from tillhouse.models.daily import OVERLAP_DAYS, daily_totals
+from tillhouse.operators.diff import differing_days
 from tillhouse.operators.filters import distinct_days
 from tillhouse.operators.merge import FRESH, overlaid
+from tillhouse.plans.changes import retired_rows, written_rows
 from tillhouse.plans.merges import accepted_offers, append_with_new_keys, upsert
-from tillhouse.plans.runs import LoadReport, Run, Source, read_source
+from tillhouse.plans.runs import LoadReport, Run
 from tillhouse.plans.setup import ensure_tables
 from tillhouse.plans.watermarks import control_row, move_watermark, set_watermark, stored_watermark
 from tillhouse.session import side_by_side
+from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.tables import CONTROL, DAILY_TOTALS, RAW_SALES, SALES_WITHOUT_ID, UNDATED_SALES
 
@@ -28,7 +32,9 @@ log = logging.getLogger(__name__)
 
 PROCESS = DAILY_TOTALS.name
 SALE_TIME = RAW_SALES.date_column
-OVERLAP_DAYS = 1
+
+# The mark that records when stored sales and totals last agreed on every day.
+IN_STEP = f"sales in step with {DAILY_TOTALS.name}"
 
 
 def write_days(change: Change, totals: DataFrame, now: datetime, kept: DataFrame | None) -> Row:
@@ -57,6 +63,14 @@ def recompute_days(
     return write_days(change, totals, now, kept=change.read(DAILY_TOTALS))
 
 
+def recompute_listed_days(change: Change, days: Collection[date], now: datetime) -> Row:
+    """Replace these days' totals with those of the stored sales, deleting days that have none."""
+    sales = change.read_periods(RAW_SALES, map(change.period_of, days))
+    totals = daily_totals(sales.where(dated_on(SALE_TIME, days)))
+    other_days = change.read(DAILY_TOTALS).where(~dated_on("fecha", days))
+    return write_days(change, totals, now, kept=other_days)
+
+
 def refresh_full(
     warehouse: Warehouse,
     source: Source = RAW_SALES,
@@ -78,6 +92,8 @@ def refresh_full(
             lambda: change.replace(UNDATED_SALES, sales.where(set_aside).to(UNDATED_SALES.schema)),
         )
         set_watermark(change, PROCESS, fresh.last_day, now)
+        if source is RAW_SALES:
+            _mark_in_step(change)
     return run.finish(None, fresh.sales, fresh.days)
 
 
@@ -140,19 +156,46 @@ def apply_corrections(
             lambda: distinct_days(batch.rows, SALE_TIME),
         )
         days = (days_left | days_entered) - {None}
-        if days:
-            sales = change.read_periods(RAW_SALES, map(change.period_of, days))
-            totals = daily_totals(sales.where(dated_on(SALE_TIME, days)))
-            untouched = change.read(DAILY_TOTALS).where(~dated_on("fecha", days))
-            write_days(change, totals, now or utc_now(), kept=untouched)
+        recompute_listed_days(change, days, now or utc_now())
     return sorted(days)
 
 
+def refresh_changed(warehouse: Warehouse, now: datetime | None = None) -> LoadReport:
+    """Recompute the days whose stored sales have changed since the last such or full refresh.
+
+    No sale is too late for this, whichever job added, corrected or removed it. The days are found
+    by comparing only the files that were written and replaced meanwhile, so those must still exist.
+    The watermark is left alone.
+    """
+    run = Run(DAILY_TOTALS, "changed")
+    with warehouse.change() as change:
+        fresh = recompute_listed_days(change, _days_out_of_step(change), now or run.started_at)
+        _mark_in_step(change)
+    return run.finish(None, fresh.sales, fresh.days)
+
+
+def _mark_in_step(change: Change) -> None:
+    change.set_mark(IN_STEP, {"sales": change.version, "totals": change.folders(DAILY_TOTALS)})
+
+
+def _days_out_of_step(change: Change) -> set[date]:
+    """The days whose sales have changed, or whose totals another refresh has written, meanwhile.
+
+    The latter may have counted a sale that came and went again, which leaves no other trace.
+    """
+    then = change.mark(IN_STEP) or {"sales": 0, "totals": []}
+    before = change.warehouse.snapshot(then["sales"])
+    sales = retired_rows(before, change, RAW_SALES), written_rows(before, change, RAW_SALES)
+    totals = change.read_folders(DAILY_TOTALS, then["totals"]), change.read(DAILY_TOTALS)
+    return {*differing_days(*sales, SALE_TIME), *differing_days(*totals, "fecha")}
+
+
 def daily_job(warehouse: Warehouse, history: DataFrame, new_sales: DataFrame) -> None:
     """Set up the tables, refresh in full, take in sales that have no id yet, and refresh again."""
     ensure_tables(warehouse, [RAW_SALES, DAILY_TOTALS, CONTROL], {RAW_SALES: history})
     refresh_full(warehouse)
-    append_with_new_keys(warehouse, new_sales)
+    with warehouse.change() as change:
+        append_with_new_keys(change, new_sales)
     refresh_incremental(warehouse)
 
 

@@ -53,7 +53,7 @@ def upsert(change: Change, batch: Batch) -> set[date | None]:
     old_days = batch.stored_days(change.read(table))
     periods = {change.period_of(day) for day in old_days}
     survivors = batch.unmatched_in(change.read_periods(table, periods))
-    offered = batch.rows.select(*table.columns).hint("rebalance")
+    offered = batch.rows.select(*table.columns)
     change.replace_periods(table, survivors.unionByName(offered), periods, bulk=True)
     return old_days
 
@@ -83,14 +83,10 @@ def merge_offers(
 
 
 def append_with_new_keys(
-    warehouse: Warehouse,
-    rows: DataFrame,
-    table: TableSpec = RAW_SALES,
-    order: Sequence[str] = KEY_ORDER,
+    change: Change, rows: DataFrame, table: TableSpec = RAW_SALES, order: Sequence[str] = KEY_ORDER
 ) -> int:
     """Append rows under consecutive keys after the highest stored one. Old gaps are not filled."""
     (key,) = table.key
     numbered = OrderedRows.of(rows, order).with_columns(_number=position()).rows
-    with warehouse.change() as change:
-        highest = change.read(table).agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-        return change.append(table, numbered.withColumn(key, highest + F.col("_number"))).rows
+    highest = change.read(table).agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    return change.append(table, numbered.withColumn(key, highest + F.col("_number"))).rows

@@ -1,11 +1,11 @@
-"""Upkeep of stored tables: undoing drift from the source, and merging small files."""
+"""Bringing a target that has drifted from its source back in line."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import dated_on, day_of
 from tillhouse.operators.diff import differing_days
-from tillhouse.plans.runs import Source, read_source
+from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LOADED_ROWS, TableSpec
 
@@ -29,18 +29,6 @@ def repair_days(warehouse: Warehouse, source: Source, target: TableSpec = LOADED
     return _rows_exchanged(stored.where(differs), wanted.where(differs), column)
 
 
-def compact(warehouse: Warehouse, table: TableSpec, max_writes: int = 8) -> int:
-    """Rewrite each partition that consists of more than `max_writes` writes; return the rows."""
-    with warehouse.change() as change:
-        if not table.partitioned:
-            scattered = len(change.folders(table)) > max_writes
-            return change.replace(table, change.read(table)).rows if scattered else 0
-        periods = [p for p in change.periods(table) if len(change.folders(table, [p])) > max_writes]
-        if not periods:
-            return 0
-        return change.replace_periods(table, change.read_periods(table, periods), periods).rows
-
-
 def _rows_exchanged(before: DataFrame, after: DataFrame, date_column: str) -> DataFrame:
     """Per day: rows before and after, and how many have no identical row on the other side."""
     sides = before.withColumn("_old", F.lit(True)).unionByName(

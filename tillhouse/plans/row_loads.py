@@ -10,20 +10,25 @@ from datetime import date, datetime
 
 from tillhouse.functions.dates import NEVER_LOADED, date_literal, dated_within, day_of, days_before
 from tillhouse.operators.filters import distinct_days
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.merge import Batch
 from tillhouse.plans.merges import append_new, insert_missing, upsert
-from tillhouse.plans.runs import LoadReport, Run, Source, read_source
+from tillhouse.plans.runs import LoadReport, Run
 from tillhouse.plans.watermarks import move_watermark, stored_watermark, target_watermark
 from tillhouse.session import side_by_side
+from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import FUTURE_ROWS, LOADED_ROWS, TableSpec
 
+# A catch-up load publishes its progress after at most this many days of sales.
+STRETCH_DAYS = 180
+
 
 def load_full(warehouse: Warehouse, source: Source, target: TableSpec = LOADED_ROWS) -> LoadReport:
     """Replace everything in the target with the source."""
     run = Run(target, "full")
     with warehouse.change() as change:
-        rows = read_source(change, source, target.date_column)
+        rows = read_source(change, source, target.date_column, single_pass=True)
         change.keep_folders(target, [])
         written = append_new(change, target, rows, bulk=True)
     return run.finish(None, written, written)
@@ -40,7 +45,7 @@ def append_strict(
     run = Run(target, "strict")
     with warehouse.change() as change:
         watermark = target_watermark(change, target)
-        recent = read_source(change, source, target.date_column, watermark)
+        recent = read_source(change, source, target.date_column, watermark, single_pass=True)
         after_watermark = day_of(target.date_column) > date_literal(watermark)
         inserted = append_new(change, target, recent.where(after_watermark))
     return run.finish(watermark, inserted, inserted)
@@ -76,13 +81,20 @@ def append_missing(
 def upsert_recent(
     warehouse: Warehouse, source: Source, target: TableSpec = LOADED_ROWS, overlap_days: int = 0
 ) -> LoadReport:
-    """Like `append_overlap`, but rows of stored keys are applied as corrections."""
+    """Like `append_overlap`, but rows of stored keys are applied as corrections.
+
+    Rows that are already stored as they are get dropped first, so a rerun rewrites nothing.
+    """
     run = Run(target, "upsert")
     with warehouse.change() as change:
         watermark = target_watermark(change, target)
-        batch = _due(change, source, target, days_before(watermark, overlap_days))
-        upsert(change, batch)
-    return run.finish(watermark, batch.size, batch.size)
+        first = days_before(watermark, overlap_days)
+        due = _due(change, source, target, first).checked()
+        stored = change.read(target, first)
+        differing = join_null_safe(due.rows, stored, target.columns, "left_anti")
+        changes = Batch.staged(differing.hint("rebalance"), target)
+        upsert(change, changes)
+    return run.finish(watermark, due.size, changes.size)
 
 
 def append_controlled(
@@ -143,7 +155,7 @@ class Stretch:
 
 
 def catch_up(
-    warehouse: Warehouse, source: Source, target: TableSpec = LOADED_ROWS, days: int = 180
+    warehouse: Warehouse, source: Source, target: TableSpec = LOADED_ROWS, days: int = STRETCH_DAYS
 ) -> Iterator[Stretch]:
     """Load a long history by the strict rule, `days` at a time, skipping over empty stretches.
 
@@ -152,14 +164,14 @@ def catch_up(
     """
     start = warehouse.snapshot()
     watermark = target_watermark(start, target)
-    backlog = read_source(start, source, target.date_column, watermark)
+    backlog = read_source(start, source, target.date_column, watermark, single_pass=True)
     source_days = distinct_days(backlog, target.date_column)
     while due_days := [day for day in source_days if day > watermark]:
         first = min(due_days)
         last = max(day for day in due_days if (day - first).days < days)
         run = Run(target, "catch-up")
         with warehouse.change() as change:
-            rows = read_source(change, source, target.date_column, first, last)
+            rows = read_source(change, source, target.date_column, first, last, single_pass=True)
             inserted = append_new(change, target, rows, bulk=True)
         run.finish(watermark, inserted, inserted)
         yield Stretch(watermark, first, last, inserted)

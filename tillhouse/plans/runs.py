@@ -1,4 +1,4 @@
-"""What every load has in common: its source, its report, the run log and retries."""
+"""What every load has in common: its report, the run log and retries."""
 
 import logging
 from collections.abc import Callable
@@ -10,32 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentChange
-from tillhouse.functions.dates import dated_within, utc_now
+from tillhouse.functions.dates import utc_now
 from tillhouse.sources.inputs import inline_rows
-from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
+from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import RUN_LOG, TableSpec
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-# A table of the same warehouse, or any DataFrame. Loads read their source more than once, so
-# `stage` a DataFrame first if its rows can change meanwhile, as those of a live database can.
-Source = TableSpec | DataFrame
-
-
-def read_source(
-    snapshot: Snapshot,
-    source: Source,
-    date_column: str,
-    first: date | None = None,
-    last: date | None = None,
-) -> DataFrame:
-    """The source, or its rows dated `first` to `last`."""
-    if isinstance(source, TableSpec):
-        return snapshot.read(source, first, last)
-    return source.where(dated_within(date_column, first, last)) if first or last else source
-
 
 @dataclass(frozen=True)
 class LoadReport:

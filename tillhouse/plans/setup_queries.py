@@ -65,7 +65,8 @@ def assign_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the newly arrived sales under consecutive ids; return them as stored."""
     warehouse = setup.copy_inputs(spark, data_dir, RAW_SALES)
     before = warehouse.snapshot()
-    merges.append_with_new_keys(warehouse, read_input(spark, data_dir, NEW_SALES))
+    with warehouse.change() as change:
+        merges.append_with_new_keys(change, read_input(spark, data_dir, NEW_SALES))
     return written_rows(before, warehouse.snapshot(), RAW_SALES)
 
 

@@ -1,0 +1,45 @@
+"""Housekeeping of stored tables: merging small files, and finding those that are not needed."""
+
+from collections import Counter
+from datetime import timedelta
+
+from tillhouse.functions.dates import utc_now
+from tillhouse.sources.files import SharedFiles
+from tillhouse.sources.warehouse import PERIOD, Warehouse, period_of_folder
+from tillhouse.tables import TableSpec
+
+
+def compact(warehouse: Warehouse, table: TableSpec, max_writes: int = 8) -> int:
+    """Rewrite each partition that consists of more than `max_writes` writes; return the rows."""
+    with warehouse.change() as change:
+        if not table.partitioned:
+            scattered = len(change.folders(table)) > max_writes
+            return change.replace(table, change.read(table)).rows if scattered else 0
+        writes = Counter(map(period_of_folder, change.folders(table)))
+        periods = [period for period, count in writes.items() if count > max_writes]
+        if not periods:
+            return 0
+        return change.replace_periods(table, change.read_periods(table, periods), periods).rows
+
+
+def unused_folders(
+    warehouse: Warehouse, table: TableSpec, idle_for: timedelta = timedelta(days=7)
+) -> list[str]:
+    """The table's folders that no job has had a use for in `idle_for`. Nothing is deleted.
+
+    They hold replaced rows and the leftovers of failed loads. Choose a time longer than any job
+    runs, because a reader keeps the version it began with and a writer publishes only at its end.
+    """
+    cutoff = utc_now() - idle_for
+    history = warehouse.history()
+    current_then = max((version for version in history if history[version] <= cutoff), default=0)
+    recent = [warehouse.snapshot(version) for version in history if version >= current_then]
+    in_use = {folder for snapshot in recent for folder in snapshot.folders(table)}
+
+    pattern = [table.name, "*", f"{PERIOD}=*"] if table.partitioned else [table.name, "*"]
+    files = SharedFiles(warehouse.spark, warehouse.root)
+    return sorted(
+        path
+        for path, written in files.modified("/".join([warehouse.root, *pattern])).items()
+        if written <= cutoff and "/".join(path.split("/")[-len(pattern) :]) not in in_use
+    )

@@ -3,11 +3,13 @@
 Most checks count rows per day first. What follows works on one row per calendar day.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import NEVER_LOADED, dated_on, day_of, latest_or_never
-from tillhouse.functions.money import money_sum, narrowed, sale_amount
+from tillhouse.functions.dates import date_literal, dated_on, latest_or_never
+from tillhouse.functions.money import money_sum
 from tillhouse.operators.bitsets import (
     BLOCK,
     bits_below,
@@ -19,7 +21,7 @@ from tillhouse.operators.bitsets import (
 )
 from tillhouse.operators.diff import differing_days
 from tillhouse.operators.ordered import OrderedRows, previous
-from tillhouse.tables import DAY_TOTAL, LOADED_ROWS
+from tillhouse.tables import LOADED_ROWS
 
 # A day's volume is compared with the same weekday of this many earlier weeks.
 COMPARED_WEEKS = 4
@@ -201,29 +203,39 @@ def volume_alerts(target: DataFrame, weeks: int = COMPARED_WEEKS) -> DataFrame:
     return alerts.dropna(subset="direction")
 
 
-def daily_drift(history: DataFrame, arrivals: DataFrame, overlap_days: int = 1) -> DataFrame:
-    """The days on which an incremental refresh after `arrivals` falls short of a full one."""
-    sale = ["fecha_venta", "cantidad", "precio_unitario"]
-    loaded = F.col("loaded")
-    days = (
-        _both(arrivals, history, *sale)
-        .dropna(subset="fecha_venta")
-        .groupBy(day_of("fecha_venta").alias("fecha"))
-        .agg(
-            F.sum(F.when(loaded, sale_amount())).alias("stored_monto"),
-            F.sum(sale_amount()).alias("true_monto"),
-            F.sum(F.when(loaded, 1)).alias("stored_ventas"),
-            F.count("*").alias("true_ventas"),
-            F.count_if(~loaded).alias("missed_ventas"),
+def load_gate(
+    source: DataFrame, target: DataFrame, today: date, max_days_behind: int = 1
+) -> DataFrame:
+    """The conditions under which the target is fit to be used, each with whether it `passed`.
+
+    One pass over the dates of both tables answers all of them, so it can follow every load. A
+    target without a row up to today fails `days_behind` with nothing `found`.
+    """
+    day, in_source, in_target = F.col("fecha"), F.col("filas_crudas"), F.col("filas_limpias")
+    due = day <= date_literal(today)
+
+    def total(rows: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, rows)), F.lit(0))
+
+    latest = F.max(F.when(due & (in_target > 0), day))
+    conditions = {
+        "days_behind": (F.datediff(date_literal(today), latest), max_days_behind),
+        "days_not_loaded": (F.count_if(due & (in_target == 0)), 0),
+        "rows_lacking": (total(in_source - in_target, due & (in_source > in_target)), 0),
+        "rows_in_excess": (total(in_target - in_source, due & (in_target > in_source)), 0),
+        "future_rows": (total(in_target, ~due), 0),
+    }
+    verdicts = [
+        F.struct(
+            F.lit(name).alias("condition"),
+            found.cast("bigint").alias("found"),
+            F.lit(allowed).cast("bigint").alias("allowed"),
+            F.coalesce(found <= allowed, F.lit(False)).alias("passed"),
         )
-    )
-    stored_day = F.when(F.col("stored_ventas").isNotNull(), F.col("fecha"))
-    watermark = F.coalesce(F.max(stored_day).over(Window.partitionBy()), F.lit(NEVER_LOADED))
-    drifted = days.withColumn("overlap_start", F.date_sub(watermark, overlap_days)).where(
-        (F.col("fecha") < F.col("overlap_start")) & (F.col("missed_ventas") > 0)
-    )
-    amounts = {name: narrowed(F.col(name), DAY_TOTAL) for name in ("stored_monto", "true_monto")}
-    return drifted.withColumns(amounts).drop("overlap_start")
+        for name, (found, allowed) in conditions.items()
+    ]
+    summary = _day_counts(source, target).agg(F.array(*verdicts).alias("verdicts"))
+    return summary.select(F.inline("verdicts"))
 
 
 def _both(source: DataFrame, target: DataFrame, *columns: str) -> DataFrame:

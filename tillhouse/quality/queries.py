@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.reports import labelled, stacked
-from tillhouse.quality import completeness, freshness, keys, values
+from tillhouse.quality import completeness, freshness, keys, lateness, values
 from tillhouse.sources.inputs import AS_OF, read_input, read_inputs
 from tillhouse.tables import (
     CONTROL,
@@ -26,6 +26,11 @@ def check_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.load_summary(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS))
 
 
+def check_load_gate(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """Whether the loaded rows are current and complete enough for the jobs that read them."""
+    return completeness.load_gate(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS), today)
+
+
 def check_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and target row counts per day, newest first."""
     return completeness.rows_per_day(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS))
@@ -58,7 +63,7 @@ def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose totals miss sales that came too late for the incremental refresh."""
-    return completeness.daily_drift(*read_inputs(spark, data_dir, RAW_SALES, NEW_SALES))
+    return lateness.daily_drift(*read_inputs(spark, data_dir, RAW_SALES, NEW_SALES))
 
 
 def check_day_loaded(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
@@ -94,7 +99,12 @@ def watermark_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late sales arrive, as a basis for choosing the overlap of the incremental refresh."""
-    return freshness.lateness_profile(read_input(spark, data_dir, NEW_SALES))
+    return lateness.lateness_profile(read_input(spark, data_dir, NEW_SALES))
+
+
+def overlap_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each overlap of the incremental refresh would cost in rows read and sales missed."""
+    return lateness.overlap_tradeoff(*read_inputs(spark, data_dir, RAW_SALES, NEW_SALES))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Reading and replacing tables of a relational database over JDBC."""
 
+from __future__ import annotations
+
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -10,8 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import refuse_if_any
+from tillhouse.functions.dates import dated_within
 from tillhouse.tables import SHOP_TIME, TEXT, UTC_TIME, Field, TableSpec
 
+ENVIRONMENT_PREFIX = "TILLHOUSE_JDBC_"
+
+DEFAULT_CONNECTIONS = 8
+DEFAULT_TIMESTAMP_TYPE = "TIMESTAMP"
+
 # The width of a text column whose field declares none.
 DEFAULT_TEXT_LENGTH = 4000
 
@@ -28,13 +38,13 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = DEFAULT_CONNECTIONS,
         batch_size: int = 10_000,
-        timestamp_type: str = "TIMESTAMP",
+        timestamp_type: str = DEFAULT_TIMESTAMP_TYPE,
         truncate: bool = False,
     ):
         self.spark = spark
-        self._url = url
+        self.url = url
         self._properties = dict(properties or {})
         self._connections = connections
         self._timestamp_type = timestamp_type
@@ -47,28 +57,51 @@ class Database:
             "preferTimestampNTZ": True,
         }
 
-    def read(self, table: TableSpec, after: date | None = None) -> DataFrame:
-        """The table, or its rows dated after a day, split by key range over the connections.
+    @classmethod
+    def from_environment(cls, spark: SparkSession) -> Database:
+        """The database that the `TILLHOUSE_JDBC_*` variables describe. Only `URL` is required.
+
+        The others are `USER`, `PASSWORD`, `CONNECTIONS` and `TIMESTAMP_TYPE`.
+        """
+        settings = {
+            name.removeprefix(ENVIRONMENT_PREFIX).lower(): value
+            for name, value in os.environ.items()
+            if name.startswith(ENVIRONMENT_PREFIX)
+        }
+        if "url" not in settings:
+            raise LookupError(f"Set {ENVIRONMENT_PREFIX}URL to the database's JDBC URL")
+        return cls(
+            spark,
+            settings["url"],
+            {name: settings[name] for name in ("user", "password") if name in settings},
+            connections=int(settings.get("connections", DEFAULT_CONNECTIONS)),
+            timestamp_type=settings.get("timestamp_type", DEFAULT_TIMESTAMP_TYPE),
+        )
+
+    def read(
+        self,
+        table: TableSpec,
+        first: date | None = None,
+        last: date | None = None,
+        after: date | None = None,
+    ) -> DataFrame:
+        """The table, or its rows dated within some bounds, split by key range over the connections.
 
         The database applies the filter. The ranges are those of the selected rows, so that a
         recent slice of a long table doesn't fall to a single reader.
         """
         (key,) = table.key
-        selected = table.name
-        if after is not None:
-            day = table.date_column
-            if table.schema[day].dataType == SHOP_TIME:
-                day = f"CAST({day} AS DATE)"
-            selected += f" WHERE {day} > {{d '{after.isoformat()}'}}"
+        selected = table.name + _where_dated(table, {">=": first, "<=": last, ">": after})
         bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {selected}"
         low, high = self._load(query=bounds).first()
-        rows = self._load(
-            dbtable=f"(SELECT {', '.join(table.columns)} FROM {selected}) selected",
-            partitionColumn=key,
-            lowerBound=low or 0,
-            upperBound=high or 0,
-            numPartitions=self._connections,
-        )
+        ranges = {
+            "partitionColumn": key,
+            "lowerBound": low,
+            "upperBound": high,
+            "numPartitions": self._connections,
+        }
+        subquery = f"(SELECT {', '.join(table.columns)} FROM {selected}) selected"
+        rows = self._load(dbtable=subquery, **({} if low is None else ranges))
         return rows.select(*(F.col(f.name).cast(f.type).alias(f.name) for f in table.fields))
 
     def ensure_table(self, table: TableSpec) -> bool:
@@ -83,15 +116,23 @@ class Database:
             sql.executeUpdate(f"CREATE TABLE {table.name} ({definition})")
         return True
 
-    def publish(self, table: TableSpec, rows: DataFrame, replace: bool = True) -> int:
+    def publish(
+        self, table: TableSpec, rows: DataFrame, replace: bool = True, since: date | None = None
+    ) -> int:
         """Replace the table's contents with these rows, or add them, and return their number.
 
+        With `since`, the rows dated earlier are left out of it on both sides.
+
         Executors insert batches into a work table. One transaction then moves them over, so readers
         never see half a load, and a broken constraint or a wrong count changes nothing. A task that
         is run again after its commit leaves copies in the work table, which that step drops.
         """
         self.ensure_table(table)
         columns = ", ".join(table.columns)
+        clear = f"{self._empty_table} {table.name}"
+        if since is not None:
+            rows = rows.where(dated_within(table.date_column, since))
+            clear = f"DELETE FROM {table.name}" + _where_dated(table, {">=": since})
         expected = rows.count()
         with self._work_table(table) as work:
             writer = rows.select(*table.columns).repartition(self._connections, *table.key).write
@@ -99,7 +140,7 @@ class Database:
             with self._transaction() as sql:
                 select = "SELECT DISTINCT" if self._count(sql, work) > expected else "SELECT"
                 if replace:
-                    sql.executeUpdate(f"{self._empty_table} {table.name}")
+                    sql.executeLargeUpdate(clear)
                 stored = sql.executeLargeUpdate(
                     f"INSERT INTO {table.name} ({columns}) {select} {columns} FROM {work}"
                 )
@@ -147,7 +188,7 @@ class Database:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self._properties)
-        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection.createStatement()
@@ -155,3 +196,22 @@ class Database:
             except BaseException:
                 connection.rollback()
                 raise
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table of a database, as the source of a load."""
+
+    database: Database
+    table: TableSpec
+
+
+def _where_dated(table: TableSpec, bounds: Mapping[str, date | None]) -> str:
+    """A WHERE clause that compares the table's day with each bound given, or nothing."""
+    literals = {sign: f"{{d '{day.isoformat()}'}}" for sign, day in bounds.items() if day}
+    if not literals:
+        return ""
+    day = table.date_column
+    if table.schema[day].dataType == SHOP_TIME:
+        day = f"CAST({day} AS DATE)"
+    return " WHERE " + " AND ".join(f"{day} {sign} {bound}" for sign, bound in literals.items())

@@ -14,7 +14,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
+from posixpath import basename
 from typing import Any, Literal
 from uuid import uuid4
 
@@ -33,7 +34,8 @@ PERIOD = "period"
 UNDATED = 0
 
 
-def _period_of_folder(folder: str) -> int:
+def period_of_folder(folder: str) -> int:
+    """The period of the rows in a folder of a partitioned table."""
     return int(folder.rpartition("=")[2])
 
 
@@ -72,14 +74,14 @@ class Snapshot:
 
     def periods(self, table: TableSpec) -> list[int]:
         """The partitions of a partitioned table that hold rows, oldest first."""
-        return sorted({_period_of_folder(folder) for folder in self.folders(table)})
+        return sorted({period_of_folder(folder) for folder in self.folders(table)})
 
     def folders(self, table: TableSpec, periods: Collection[int] | None = None) -> list[str]:
         """The table's folders below the root, or those of some of its partitions."""
         folders = self._entry(f"table:{table.name}") or []
         if periods is None:
             return folders
-        return [folder for folder in folders if _period_of_folder(folder) in periods]
+        return [folder for folder in folders if period_of_folder(folder) in periods]
 
     def read_folders(self, table: TableSpec, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -120,12 +122,21 @@ class Change(Snapshot):
         self._used.add(name)
         return self._edits.get(name, super()._entry(name))
 
-    def set_mark(self, name: str, value: str | int | None) -> None:
-        """Publish a small value together with this change's rows."""
+    def set_mark(self, name: str, value: Any) -> None:
+        """Publish a small JSON value together with this change's rows."""
         self._edits[f"mark:{name}"] = value
 
     def keep_folders(self, table: TableSpec, folders: Iterable[str]) -> None:
-        """Make the table consist of these folders. With none, this creates or empties it."""
+        """Make the table consist of these folders. With none, this creates or empties it.
+
+        The declared columns are recorded too. A later declaration may only add to them, and older
+        rows then read as null in the new ones.
+        """
+        declared = {field.name: field.type.simpleString() for field in table.fields}
+        recorded = self._entry(f"columns:{table.name}") or {}
+        lost = recorded.items() - declared.items()
+        refuse_if_any(table.name, {"columns dropped or retyped": len(lost)})
+        self._edits[f"columns:{table.name}"] = declared
         self._edits[f"table:{table.name}"] = list(folders)
 
     def append(
@@ -234,13 +245,18 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def snapshot(self) -> Snapshot:
-        """The latest published version."""
-        path = self._files.last_match(f"{self.root}/_versions/[0-9]*")
-        if path is None:
-            return Snapshot(self, 0, {"grain": self._grain})
-        manifest = self._manifest(path)
-        return Snapshot(self, manifest["version"], manifest["entries"])
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The latest published version, or an earlier one. Version 0 is the empty warehouse."""
+        if version is None:
+            latest = self._files.last_match(f"{self.root}/_versions/[0-9]*")
+            version = int(basename(latest)) if latest else 0
+        entries = self._manifest(version)["entries"] if version else {"grain": self._grain}
+        return Snapshot(self, version, entries)
+
+    def history(self) -> dict[int, datetime]:
+        """When each version was published."""
+        folders = self._files.modified(f"{self.root}/_versions/[0-9]*")
+        return {int(basename(folder)): published for folder, published in folders.items()}
 
     def read(self, table: TableSpec) -> DataFrame:
         """The latest published rows of one table. Use one `snapshot` to read several in step."""
@@ -276,11 +292,13 @@ class Warehouse:
         """
         writer = uuid4().hex
         draft = f"{self.root}/_versions/draft-{writer}"
-        final = f"{self.root}/_versions/{version:010d}"
         manifest = {"version": version, "writer": writer, "entries": entries}
         self._files.create_text(f"{draft}/manifest.json", json.dumps(manifest, indent=1))
-        self._files.rename(draft, final)
-        return self._manifest(final)["writer"] == writer
+        self._files.rename(draft, self._version_folder(version))
+        return self._manifest(version)["writer"] == writer
+
+    def _version_folder(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:010d}"
 
-    def _manifest(self, folder: str) -> dict[str, Any]:
-        return json.loads(self._files.read_text(f"{folder}/manifest.json"))
+    def _manifest(self, version: int) -> dict[str, Any]:
+        return json.loads(self._files.read_text(f"{self._version_folder(version)}/manifest.json"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import money_sum, sale_amount
+from tillhouse.plans.changes import written_rows
 from tillhouse.plans.setup import copy_inputs
+from tillhouse.session import session_for_state
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import rows, totals, traffic
@@ -44,6 +46,15 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LOADED_ROWS)
 
 
+def stream_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the deliveries of new sales into the raw sales; return them with their new ids."""
+    warehouse = copy_inputs(spark, data_dir, RAW_SALES)
+    before = warehouse.snapshot()
+    for stream in replay_deliveries(read_input(spark, data_dir, NEW_SALES), NEW_SALES):
+        rows.number_sales(stream, warehouse).awaitTermination()
+    return written_rows(before, warehouse.snapshot(), RAW_SALES)
+
+
 def stream_validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving sales to staging or quarantine; return totals per delivery and outcome."""
     arrivals, customers = read_inputs(spark, data_dir, NEW_SALES, RAW_CUSTOMERS)
@@ -88,6 +99,7 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into hourly counts of its distinct, incomplete and late messages."""
     warehouse = Warehouse.scratch(spark)
-    for stream in replay_deliveries(read_input(spark, data_dir, ROW_FEED), ROW_FEED):
+    feed = read_input(session_for_state(spark), data_dir, ROW_FEED)
+    for stream in replay_deliveries(feed, ROW_FEED):
         traffic.keep_feed_traffic(stream, warehouse).awaitTermination()
     return warehouse.read(FEED_TRAFFIC)

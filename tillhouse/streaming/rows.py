@@ -10,7 +10,7 @@ from tillhouse.models.staging import MESSAGE_ORDER, cleaned_sale_columns, comple
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.merge import Batch, first_per_key, last_per_key
 from tillhouse.plans.feeds import set_aside_incomplete
-from tillhouse.plans.merges import insert_missing, upsert
+from tillhouse.plans.merges import append_with_new_keys, insert_missing, upsert
 from tillhouse.plans.watermarks import target_watermark
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import deliveries
@@ -57,6 +57,17 @@ def upsert_rows(
     return apply_batches(messages, warehouse, "upsert_rows", _quarantining(apply), interval)
 
 
+def number_sales(
+    arrivals: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Append sales that have no id yet to the raw sales, under consecutive ids.
+
+    No key could tell such a sale from its own repetition, so it is the stream's checkpoint that
+    keeps a restarted job from storing it twice.
+    """
+    return apply_batches(arrivals, warehouse, "number_sales", append_with_new_keys, interval)
+
+
 def validate_sales(
     arrivals: DataFrame, raw_customers: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:

@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import TRAILING_DAYS, dated_within, day_of, days_before, utc_now
 from tillhouse.functions.money import money_sum
-from tillhouse.models.daily import daily_totals
+from tillhouse.models.daily import OVERLAP_DAYS, daily_totals
 from tillhouse.models.marts import best_customers
-from tillhouse.plans.daily_refresh import OVERLAP_DAYS
 from tillhouse.plans.monthly_refresh import add_to_monthly_sales
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.sink import apply_batches
