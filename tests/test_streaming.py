@@ -15,7 +15,6 @@ from tillhouse.streaming import queries, rows, totals, traffic
 from tillhouse.streaming.inbox import read_inbox, replay_deliveries
 from tillhouse.tables import (
     DAILY_TOTALS,
-    FEED_TRAFFIC,
     LOADED_ROWS,
     MONTHLY_SALES,
     NEW_SALES,
@@ -72,7 +71,8 @@ def test_copies_are_still_known_after_the_job_has_died(warehouse, deliver, crash
     crash_and_restart(traffic.keep_feed_traffic, deliver(ROW_FEED, first))
     stream = deliver(ROW_FEED, first, message(2, "2025-09-16 10:59", 2, None))
     traffic.keep_feed_traffic(stream, warehouse).awaitTermination()
-    assert_rows(warehouse.read(FEED_TRAFFIC), [(moment("2025-09-16 10:00"), 2, 1, 1)])
+    hours = traffic.hourly_traffic(warehouse.snapshot())
+    assert_rows(hours, [(moment("2025-09-16 10:00"), 2, 1, 1)])
 
 
 def test_a_stream_refuses_tables_built_with_another_checkpoint(warehouse, deliver):

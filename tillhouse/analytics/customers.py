@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import TRAILING_DAYS, month_of, months_apart
 from tillhouse.functions.money import average_sale, money_sum
-from tillhouse.functions.text import clean_label
+from tillhouse.functions.text import clean_label, has_text
 from tillhouse.models.daily import daily_totals
 from tillhouse.models.monthly import monthly_revenue, monthly_totals
 from tillhouse.models.staging import cleaned_sales, staged_customers
@@ -150,9 +150,9 @@ def product_lists(raw_sales: DataFrame, separator: str = " | ") -> DataFrame:
     """
     first_purchases = (
         _attributed(raw_sales)
+        .where(has_text("producto"))
         .groupBy("cliente_id", clean_label("producto").alias("producto"))
         .agg(F.min("fecha_venta").alias("first_bought"))
-        .where(F.col("producto") != "")
     )
     in_order = F.sort_array(F.collect_list(F.struct("first_bought", "producto")))
     return first_purchases.groupBy("cliente_id").agg(

@@ -27,7 +27,7 @@ def identity_groups(raw_customers: DataFrame, max_days_apart: int = MAX_DAYS_APA
     )
     linkable = F.col("day").isNotNull() & ~F.col("name").isin(*PLACEHOLDER_NAMES)
     nodes = stage(_namesakes(customers.where(linkable), max_days_apart))
-    components = connected_components(_name_links(nodes, max_days_apart))
+    components = connected_components(_name_links(_candidates(nodes), max_days_apart))
     grouped = (
         nodes.join(components, "node", "left")
         .where(F.col("component").isNotNull() | (F.col("run_members") > 1))
@@ -61,6 +61,24 @@ def _namesakes(customers: DataFrame, max_days_apart: int) -> DataFrame:
     )
 
 
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The rows whose name shares its first or its second half with that of another node.
+
+    One edit leaves one half intact, so no link is lost, and four keys rule out a name that would
+    have cost dozens of patterns. Halves are measured on the shorter of two names, so each name
+    offers them for its own length and for one less.
+    """
+    halves = []
+    for length in (F.length("name"), F.length("name") - 1):
+        first, second = F.shiftright(length, 1), F.shiftright(length + 1, 1)
+        halves.append(F.xxhash64(length, F.lit("first"), F.left("name", first)))
+        halves.append(F.xxhash64(length, F.lit("second"), F.right("name", second)))
+    offered = nodes.select("node", "name", "day", F.explode(F.array(*halves)).alias("half"))
+    holders = offered.groupBy("half").agg((F.min("node") != F.max("node")).alias("several"))
+    shared = Lookup(holders.where("several").select("half"), ["half"])
+    return shared.attach(offered, "left_semi").drop("half").distinct()
+
+
 def _name_links(nodes: DataFrame, max_days_apart: int) -> DataFrame:
     """Links `(a, b)` that connect the same nodes as all links would, without comparing pairs.
 

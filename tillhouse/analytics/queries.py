@@ -16,68 +16,118 @@ from tillhouse.tables import (
 
 
 def customer_trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's 90-day revenue as of every day on which they bought."""
+    """Each customer's 90-day revenue as of every day on which they bought.
+
+    The window counts calendar days, not purchases. `days_since_previous` shows the customer's
+    rhythm.
+    """
     return customers.trailing_revenue(read_input(spark, data_dir, RAW_SALES))
 
 
 def customer_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the revenue the largest customers bring."""
+    """How much of the revenue the largest customers bring.
+
+    Known customers are placed from largest to smallest, each with the revenue up to their place and
+    its share of the whole. Returns can take that share above 1 before the end.
+    """
     return customers.revenue_shares(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))
 
 
 def monthly_customer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in revenue, split by new, retained, returning and lapsed customers."""
+    """Each month's change in revenue, split by new, retained, returning and lapsed customers.
+
+    A customer is 'retained' if they also bought the month before, 'returned' after a longer pause,
+    and 'lapsed' in the first month of a pause. Each group has this and the previous month's
+    revenue.
+    """
     return customers.monthly_movements(read_input(spark, data_dir, RAW_SALES))
 
 
 def signup_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the customers of each sign-up month went on to buy."""
+    """What the customers of each sign-up month went on to buy.
+
+    `month_offset` counts the months since signing up, and is negative for earlier sales.
+    `cohort_size` includes the customers who never bought.
+    """
     return customers.cohort_revenue(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))
 
 
 def channel_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, sales, average sale and buyers by sign-up channel and month, with subtotals."""
+    """Revenue, sales, average sale and buyers by sign-up channel and month, with subtotals.
+
+    `level` tells a subtotal from a group whose channel or month is unknown. Every sale counts on
+    every level, and the buyer counts are exact.
+    """
     return customers.channel_totals(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))
 
 
 def customer_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's products in the order in which they first bought them."""
+    """Each customer's products in the order in which they first bought them.
+
+    The cleaned names are joined with ' | '. Undated sales and those without a product are left out.
+    """
     return customers.product_lists(read_input(spark, data_dir, RAW_SALES))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that probably belong to one person."""
+    """Groups of accounts that probably belong to one person.
+
+    Accounts are linked if their names are at most one typing error apart and they were opened
+    within 30 days of each other. Every customer gets their group's lowest id and its size.
+    """
     return identity.identity_groups(read_input(spark, data_dir, RAW_CUSTOMERS))
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the most revenue in each month."""
+    """The ten products with the most revenue in each month.
+
+    Spellings of a product that differ in case or outer spaces count as one. `units` is net of
+    returns.
+    """
     return products.top_products_by_month(read_input(spark, data_dir, RAW_SALES))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that customers buy on the same day, with their lift."""
+    """Pairs of products that customers buy on the same day, with their lift.
+
+    A pair is listed once it has met in two baskets. A lift above 1 means that the two meet more
+    often than their popularity explains.
+    """
     return products.bought_together(read_input(spark, data_dir, SOURCE_ROWS))
 
 
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every sale in the feed, and when it was valid."""
+    """Every version of every sale in the feed, and when it was valid.
+
+    Resending a sale unchanged starts no version. The current one has no `valid_to`.
+    """
     return history.sale_versions(read_input(spark, data_dir, ROW_FEED))
 
 
 def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every stored or offered customer."""
+    """Every version of every stored or offered customer.
+
+    `valid_from` and `valid_to` are message numbers, null for the stored row and for the current
+    one.
+    """
     stored, offers = read_inputs(spark, data_dir, RAW_CUSTOMERS, OFFERED_CUSTOMERS)
     return history.customer_versions(stored, offers)
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per product and month."""
+    """Estimated distinct buyers per product and month.
+
+    The estimates have a standard error below 1%, and the sale counts are exact.
+    """
     return sketches.monthly_buyers(read_input(spark, data_dir, SOURCE_ROWS))
 
 
 def approx_trailing_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a buyer summary per day; return daily and 90-day buyers estimated from those."""
+    """Store a buyer summary per day; return daily and 90-day buyers estimated from those.
+
+    Distinct counts can't be added up over days, but their summaries can be merged. Any window is
+    thus answered without reading the sales again.
+    """
     summaries = sketches.daily_buyer_sketches(read_input(spark, data_dir, RAW_SALES))
     warehouse = Warehouse.scratch(spark)
     with warehouse.change() as change:
@@ -86,10 +136,17 @@ def approx_trailing_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of the sale amount per month."""
+    """The estimated median, 90th and 99th percentile of the sale amount per month.
+
+    A few wholesale orders lift the average far above the usual sale; these show both.
+    """
     return sketches.ticket_quantiles(read_input(spark, data_dir, RAW_SALES))
 
 
 def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with half a percent or more of all sales, with estimated counts."""
+    """The accounts with half a percent or more of all sales, with estimated counts.
+
+    These are the keys that would overload a task in a join by customer. Finding them takes one pass
+    and no shuffle of the sales.
+    """
     return sketches.frequent_customers(read_input(spark, data_dir, RAW_SALES))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.exchange.till_lines import parse_lines
-from tillhouse.operators.filters import within_key_range
 from tillhouse.operators.joins import Lookup
+from tillhouse.operators.merge import Batch
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Change, Warehouse
@@ -31,23 +31,22 @@ def load_lines(change: Change, lines: DataFrame) -> None:
     """
     parsed = stage(parse_lines(lines))
     valid = parsed.where(F.col("reason").isNull())
-    sale = F.struct(*RAW_SALES.columns)
-    versions = valid.select("id", sale.alias("sale"), F.lit(False).alias("stored"))
-    nearby = within_key_range(change.read(RAW_SALES), valid, "id").select("id", sale, F.lit(True))
-    ids = (
-        versions.union(nearby)
-        .groupBy("id")
-        .agg(
-            F.min("sale").alias("sale"),
-            (F.min("sale") == F.max("sale")).alias("agreed"),
-            F.bool_or("stored").alias("stored"),
-        )
+    sale = F.struct(*RAW_SALES.value_columns)
+    per_id = valid.groupBy("id").agg(
+        F.min(sale).alias("sale"), (F.min(sale) == F.max(sale)).alias("agreed")
     )
-    new_sales = ids.where(F.col("agreed") & ~F.col("stored")).select("sale.*")
+    batch = Batch.staged(per_id.select("id", "sale.*", "agreed"), RAW_SALES)
+    stored = change.read(RAW_SALES)
 
-    def quarantine() -> None:
-        disputed = Lookup(ids.where(~F.col("agreed")).select("id"), ["id"])
-        conflicts = disputed.attach(valid, "left_semi").fillna("conflicting_id", "reason")
-        change.append(REFUSED_LINES, parsed.dropna(subset="reason").unionByName(conflicts))
+    def load() -> None:
+        change.append(RAW_SALES, batch.missing_from(stored).where("agreed"))
 
-    side_by_side(change.spark, lambda: change.append(RAW_SALES, new_sales), quarantine)
+    def quarantine() -> None:
+        known = batch.matched_in(stored).select("id", sale.alias("stored_sale"))
+        compared = batch.rows.join(known, "id", "left")
+        disputed = compared.where(~F.col("agreed") | (F.col("stored_sale") != sale)).select("id")
+        conflicts = Lookup(disputed, ["id"]).attach(valid, "left_semi")
+        refused = parsed.dropna(subset="reason").unionByName(conflicts)
+        change.append(REFUSED_LINES, refused.fillna("conflicting_id", "reason"))
+
+    side_by_side(change.spark, load, quarantine)

@@ -16,12 +16,20 @@ from tillhouse.tables import LOADED_ROWS, RAW_SALES, SALE_LINES, SOURCE_ROWS
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty and invalid values per file and column of the tills' exports."""
+    """Empty and invalid values per file and column of the tills' exports.
+
+    It shows which till writes which field wrongly before anything is loaded. Lines without exactly
+    six fields can't be judged and count as `skipped`.
+    """
     return till_lines.column_violations(read_input(spark, data_dir, SALE_LINES))
 
 
 def ingest_sale_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archived till lines to text files, ingest those, and return the loaded sales."""
+    """Write the archived till lines to text files, ingest those, and return the loaded sales.
+
+    A line is loaded if all its fields are well-formed and no other line gives its id other values.
+    The rest go to a quarantine with the reason.
+    """
     folder = scratch_path(spark, "till-files")
     read_input(spark, data_dir, SALE_LINES).select("linea").dropna().write.text(folder)
     warehouse = Warehouse.scratch(spark)
@@ -30,7 +38,11 @@ def ingest_sale_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_monthly_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the monthly revenue per customer; return the written lines with their numbers."""
+    """Export the monthly revenue per customer; return the written lines with their numbers.
+
+    A line reads `customer;month;revenue`, with nulls left empty. Joined in name order, the files
+    are sorted by customer and month.
+    """
     revenue = monthly_revenue(cleaned_sales(read_input(spark, data_dir, RAW_SALES)))
     warehouse = Warehouse.scratch(spark)
     export.export_monthly_revenue(warehouse, revenue)
@@ -38,7 +50,11 @@ def export_monthly_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_extract_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the source rows in a database; return those after the watermark as extracted again."""
+    """Store the source rows in a database; return those after the watermark as extracted again.
+
+    The database applies the date filter, and several connections each read a range of ids into a
+    Parquet folder.
+    """
     source, target = read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS)
     with embedded_database(spark) as database:
         database.publish(SOURCE_ROWS, source)
@@ -46,7 +62,11 @@ def database_extract_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_publish_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the loaded rows to a database twice; return its table as read back."""
+    """Publish the loaded rows to a database twice; return its table as read back.
+
+    The second time replaces the first in one transaction. The table keeps its key and not-null
+    constraints, and the row count is verified before the commit.
+    """
     loaded = read_input(spark, data_dir, LOADED_ROWS)
     with embedded_database(spark) as database:
         database.publish(LOADED_ROWS, loaded)

@@ -9,6 +9,11 @@ def clean_label(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def has_text(text: Column | str) -> Column:
+    """Whether anything is left of a label once it is cleaned."""
+    return F.trim(text) != ""
+
+
 def words(text: Column | str) -> Column:
     """The words of a trimmed text. Doubled spaces give empty words, and so does a null text."""
     return F.split(F.trim(F.coalesce(text, F.lit(""))), " ")

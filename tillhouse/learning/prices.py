@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
+from tillhouse.functions.text import clean_label, has_text
 from tillhouse.models.staging import cleaned_sale_columns
 from tillhouse.operators.joins import Lookup, join_null_safe
 from tillhouse.sources.scratch import stage
@@ -22,19 +23,22 @@ LOWEST_PRICE, HIGHEST_PRICE = Decimal("0.01"), Decimal("9999999999.99")
 
 def estimate_missing_prices(raw_sales: DataFrame) -> DataFrame:
     """An `estimated_price` for each sale without one; null if its product never had a price."""
-    sales = raw_sales.select("id", *cleaned_sale_columns()).withColumn("mes", month_of("fecha"))
-    unpriced = sales.where(F.col("precio_unitario").isNull())
-    estimates = Lookup(monthly_prices(sales), ["producto", "mes"])
-    return estimates.attach(unpriced.select("id", "producto", "fecha", "mes"), "left").drop("mes")
+    unpriced = (
+        raw_sales.where(F.col("precio_unitario").isNull())
+        .select("id", *cleaned_sale_columns())
+        .select("id", "producto", "fecha", month_of("fecha").alias("mes"))
+    )
+    estimates = Lookup(monthly_prices(raw_sales), ["producto", "mes"])
+    return estimates.attach(unpriced, "left").drop("mes")
 
 
-def monthly_prices(sales: DataFrame) -> DataFrame:
+def monthly_prices(raw_sales: DataFrame) -> DataFrame:
     """The likely price of every product in every month in which it was sold.
 
     That is the month's median if it has enough prices. Otherwise it is the product's usual level
     times a price index that all products share. Medians throughout keep mistyped prices out.
     """
-    cells = stage(_monthly_medians(sales))
+    cells = stage(_monthly_medians(raw_sales))
     # A product has one cell per calendar month, and the index has one row per calendar month.
     product, log_price = Window.partitionBy("producto"), F.log("median")
     index = (
@@ -52,18 +56,21 @@ def monthly_prices(sales: DataFrame) -> DataFrame:
     return indexed.select("producto", "mes", estimate.alias("estimated_price"))
 
 
-def _monthly_medians(sales: DataFrame) -> DataFrame:
+def _monthly_medians(raw_sales: DataFrame) -> DataFrame:
     """Per product and month: the number of `prices` above 0, and one from their `median` band."""
     price = F.when(F.col("precio_unitario") > 0, F.col("precio_unitario"))
     band = F.floor(F.log(price) / BAND_WIDTH).alias("band")
-    bands = sales.groupBy("producto", "mes", band).agg(
-        F.count(price).alias("prices"), F.min(price).alias("price")
+    bands = (
+        raw_sales.where(has_text("producto"))
+        .groupBy("producto", month_of("fecha_venta").alias("mes"), band)
+        .agg(F.count(price).alias("prices"), F.min(price).alias("price"))
+        .groupBy(clean_label("producto").alias("producto"), "mes", "band")
+        .agg(F.sum("prices").alias("prices"), F.min("price").alias("price"))
     )
     cell, prices = Window.partitionBy("producto", "mes"), F.sum("prices")
     reaches_half = prices.over(cell.orderBy("band")) * 2 >= prices.over(cell)
     return (
-        bands.where(F.col("producto") != "")
-        .withColumn("upper_half", F.when(reaches_half, F.col("price")))
+        bands.withColumn("upper_half", F.when(reaches_half, F.col("price")))
         .groupBy("producto", "mes")
         .agg(prices.alias("prices"), F.min("upper_half").alias("median"))
     )

@@ -12,21 +12,35 @@ from tillhouse.tables import RAW_CUSTOMERS, RAW_SALES, SOURCE_ROWS
 def forecast_daily_sales(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 8, 14)
 ) -> DataFrame:
-    """Each product's forecast and actual sales on the 28 days after the cutoff."""
+    """Each product's forecast and actual sales on the 28 days after the cutoff.
+
+    The model sees nothing after the cutoff. `baseline_ventas`, the mean of the 28 days before, is
+    the error to beat.
+    """
     return forecast.forecast_sales(read_input(spark, data_dir, SOURCE_ROWS), cutoff)
 
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's predicted and actual return within the last 90 days of the data."""
+    """Each customer's predicted and actual return within the last 90 days of the data.
+
+    Those days are held back from the model, so `probability` can be scored against `bought_again`.
+    """
     sales, customers = read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS)
     return repeat_purchase.predict_repeat_purchase(sales, customers)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's recency, sales and revenue, and one of five segments learned from them."""
+    """Each customer's recency, sales and revenue, and one of five segments learned from them.
+
+    Segments are numbered from 0 by rising revenue.
+    """
     return segments.customer_segments(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))
 
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A likely unit price for every sale that lacks one."""
+    """A likely unit price for every sale that lacks one.
+
+    The models count such sales as 0.00. The estimate follows the product's price in that month, and
+    is null if the product never had a price.
+    """
     return prices.estimate_missing_prices(read_input(spark, data_dir, RAW_SALES))

@@ -5,9 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
 from tillhouse.functions.money import money_sum
 from tillhouse.models.staging import cleaned_sales
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import stage_and_measure
 
 SEGMENTS = 5
 MEASURES = ("recency_days", "cantidad_ventas", "total_ingresos")
@@ -20,19 +21,7 @@ def customer_segments(
 
     Taking logarithms first keeps a few wholesalers from claiming a segment each.
     """
-    sales = cleaned_sales(raw_sales.where(F.col("fecha_venta").isNotNull()))
-    latest = sales.agg(F.max("fecha")).scalar()
-    customers = stage(
-        sales.groupBy("cliente_id")
-        .agg(
-            F.max("fecha").alias("last_sale"),
-            F.count("*").alias("cantidad_ventas"),
-            money_sum("monto").alias("total_ingresos"),
-        )
-        .join(raw_customers.select(F.col("id").alias("cliente_id")), "cliente_id", "left_semi")
-        .withColumn("recency_days", F.datediff(latest, "last_sale"))
-        .select("cliente_id", *MEASURES)
-    )
+    customers = _customer_measures(raw_sales, raw_customers)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     spreads = customers.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
     if not any(deviation for _, deviation in spreads):
@@ -49,3 +38,21 @@ def customer_segments(
     numbers = F.lit([by_revenue.index(cluster) for cluster in range(len(revenues))])
     segment = numbers[F.col("prediction")].alias("segment")
     return model.transform(points).select(*customers.columns, segment)
+
+
+def _customer_measures(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """The `MEASURES` of each known customer. Recency counts from the latest sale of anyone."""
+    known = raw_customers.select(F.col("id").alias("cliente_id"), F.lit(True).alias("known"))
+    buyers, overall = stage_and_measure(
+        cleaned_sales(raw_sales.dropna(subset="fecha_venta"))
+        .groupBy("cliente_id")
+        .agg(
+            F.max("fecha").alias("last_sale"),
+            F.count("*").alias("cantidad_ventas"),
+            money_sum("monto").alias("total_ingresos"),
+        )
+        .join(known, "cliente_id", "left"),
+        latest=F.max("last_sale"),
+    )
+    recency = F.datediff(date_literal(overall["latest"]), "last_sale")
+    return buyers.where("known").withColumn("recency_days", recency).select("cliente_id", *MEASURES)

@@ -10,51 +10,90 @@ from tillhouse.tables import DAY_TOTAL, RAW_CUSTOMERS, RAW_SALES
 
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw sale, cleaned and with its amount."""
+    """Every raw sale, cleaned and with its amount.
+
+    The time is cut to its day, the product is trimmed and lower-cased, and a quantity of 0 is taken
+    as unknown. A sale without quantity or price is worth 0.00. No row is dropped, so later layers
+    add up to the raw table.
+    """
     return staging.staged_sales(read_input(spark, data_dir, RAW_SALES))
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer with a normalized name, sign-up day and channel."""
+    """Every customer with a normalized name, sign-up day and channel.
+
+    Names are trimmed and capitalized word by word, and a missing one becomes ''. Channels are
+    trimmed and lower-cased, so that reports don't split one channel by its spelling.
+    """
     return staging.staged_customers(read_input(spark, data_dir, RAW_CUSTOMERS))
 
 
 def customer_name_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer names word by word, for searching them and for inspecting their cleaning."""
+    """Customer names word by word, for searching them and for inspecting their cleaning.
+
+    Only a space separates words, and doubled spaces give empty ones. Every customer appears, and
+    their words in order of `ordinal` spell the trimmed name again.
+    """
     return staging.name_words(read_input(spark, data_dir, RAW_CUSTOMERS))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per customer and month."""
+    """Revenue per customer and month.
+
+    Sales without a customer or a date are kept under a null key, so no revenue goes missing. This
+    first version stays available for readers that haven't moved to `monthly_revenue_metrics`.
+    """
     return monthly.monthly_revenue(stg_sales(spark, data_dir))
 
 
 def monthly_revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, sale count, average sale and running total per customer and month."""
+    """Revenue, sale count, average sale and running total per customer and month.
+
+    It has the rows of `monthly_revenue` and only adds columns. The average is rounded to cents. The
+    running total starts with the customer's undated sales and ends at their lifetime revenue.
+    """
     return monthly.monthly_metrics(stg_sales(spark, data_dir))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount and number of sales per day, straight from the raw sales and without storing them."""
+    """Amount and number of sales per day, straight from the raw sales and without storing them.
+
+    This is what the stored daily totals should equal, plus a null day for undated sales.
+    """
     totals = daily.daily_totals(read_input(spark, data_dir, RAW_SALES))
     return totals.withColumn("total_monto", narrowed(F.col("total_monto"), DAY_TOTAL))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the most revenue in the 90 days up to the latest sale."""
+    """The ten customers with the most revenue in the 90 days up to the latest sale.
+
+    The window follows the data instead of the clock, so the mart is never empty merely because a
+    load is late. Equal totals share a rank, and at the tenth row the lower id wins. Sales of
+    unknown customers can move the window but take no place.
+    """
     return marts.top_customers(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))
 
 
 def top_customers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best customers of each sign-up channel by trailing revenue."""
+    """The ten best customers of each sign-up channel by trailing revenue.
+
+    All channels share the window of `top_customers`, and each has its own ranks.
+    """
     return marts.top_customers_by_channel(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))
 
 
 def top_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best customers by trailing revenue at the end of every month."""
+    """The ten best customers by trailing revenue at the end of every month.
+
+    `ref_date` is the month's last day with a sale. Its rows are what `top_customers` would have
+    shown that day, had all late sales been known.
+    """
     return marts.top_customers_by_month(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))
 
 
 def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by trailing revenue."""
+    """All customers ranked by trailing revenue.
+
+    This is `top_customers` without the cut: every known customer who bought in the window.
+    """
     return marts.customer_ranking(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))

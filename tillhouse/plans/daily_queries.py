@@ -24,14 +24,22 @@ NEXT_LOAD = datetime(2025, 9, 19, 1, tzinfo=UTC)
 
 
 def load_daily_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the daily totals from all sales; return them with the stored watermark."""
+    """Rebuild the daily totals from all sales; return them with the stored watermark.
+
+    Undated sales go to a quarantine. The watermark becomes the latest day, and the control rows of
+    other loads stay as they are.
+    """
     warehouse = copy_inputs(spark, data_dir, CONTROL)
     refresh_full(warehouse, read_input(spark, data_dir, RAW_SALES), FIRST_LOAD)
     return daily_refresh.totals_with_watermark(warehouse.snapshot())
 
 
 def load_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh in full, let new sales arrive, refresh incrementally; return totals and watermark."""
+    """Refresh in full, let new sales arrive, refresh incrementally; return totals and watermark.
+
+    The second refresh recomputes the watermark day, the day before it and all later days, and
+    `last_loaded_at` shows which those were. Sales that came later than that are not counted.
+    """
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
     warehouse = Warehouse.scratch(spark)
     refresh_full(warehouse, history, FIRST_LOAD)
@@ -45,7 +53,11 @@ def daily_backfill_range(
     first: date = date(2025, 8, 1),
     last: date = date(2025, 9, 10),
 ) -> DataFrame:
-    """Recompute a range of stored days after late sales have arrived; return all stored days."""
+    """Recompute a range of stored days after late sales have arrived; return all stored days.
+
+    This repairs what `daily_drift_audit` finds, at the cost of reading only that range. The days
+    from `first` to `last` get a new load time, and the watermark stays where it is.
+    """
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
     warehouse = Warehouse.scratch(spark)
     refresh_full(warehouse, history, FIRST_LOAD)
@@ -54,7 +66,11 @@ def daily_backfill_range(
 
 
 def daily_refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply new and corrected sales and refresh the days that they touch; return all days."""
+    """Apply new and corrected sales and refresh the days that they touch; return all days.
+
+    Each id's latest message replaces the stored sale. Both the day that a sale leaves and the day
+    that it enters are recomputed, so the totals equal those of a full refresh.
+    """
     warehouse = copy_inputs(spark, data_dir, RAW_SALES)
     refresh_full(warehouse, now=FIRST_LOAD)
     offers = read_input(spark, data_dir, OFFERED_SALES)
@@ -63,7 +79,11 @@ def daily_refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store new sales, then let the refresh find the days that they changed; return all days."""
+    """Store new sales, then let the refresh find the days that they changed; return all days.
+
+    Unlike the watermark refresh this one misses no sale, however late. Only days that received a
+    sale get a new load time.
+    """
     warehouse = copy_inputs(spark, data_dir, RAW_SALES)
     refresh_full(warehouse, now=FIRST_LOAD)
     with warehouse.change() as change:
@@ -73,14 +93,23 @@ def daily_refresh_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_job_end_to_end(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """The whole daily job; return the 20 latest days, the watermark and whether today is there."""
+    """The whole daily job; return the 20 latest days, the watermark and whether today is there.
+
+    It creates the tables, refreshes in full, stores the new sales under fresh ids and refreshes
+    incrementally. `existe_hoy` is 1 once the totals have reached `today`.
+    """
     warehouse = Warehouse.scratch(spark)
     daily_refresh.daily_job(warehouse, *read_inputs(spark, data_dir, RAW_SALES, NEW_SALES))
     return daily_refresh.latest_days(warehouse.snapshot(), today)
 
 
 def daily_refresh_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the refresh in both modes, before and after new sales; return the state after each."""
+    """Call the refresh in both modes, before and after new sales; return the state after each.
+
+    The calls pass no mode, 'FULL', 'incremental' and 'full'. The first leaves no watermark, because
+    only a full refresh creates the control row. The last two differ by the sales that came too late
+    for the overlap.
+    """
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
     everything = _together(history, arrivals)
     calls = [(history,), (history, "FULL"), (everything, "incremental"), (everything, "full")]
@@ -94,7 +123,11 @@ def daily_refresh_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a refresh that undated sales must refuse between two sound ones; return each outcome."""
+    """Run a refresh that undated sales must refuse between two sound ones; return each outcome.
+
+    The second run is told not to quarantine anything, so an undated sale breaks the key of the
+    totals. Its row then shows the same state as the first, and the third needs no clean-up.
+    """
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
     everything = _together(history, arrivals)
     warehouse = Warehouse.scratch(spark)
@@ -117,7 +150,11 @@ def daily_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh after each delivery, halting and restarting the first two; return the totals."""
+    """Refresh after each delivery, halting and restarting the first two; return the totals.
+
+    The first dies in the middle of writing its totals, the second just before it would move the
+    watermark. Each restart knows only what is stored, and the result is as if nothing had happened.
+    """
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
     warehouse = Warehouse.scratch(spark)
     refresh_full(warehouse, history)

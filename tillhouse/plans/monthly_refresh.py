@@ -30,14 +30,15 @@ def add_to_monthly_metrics(warehouse: Warehouse, raw_sales: DataFrame, batch_no:
             return False
         stored = change.read(MONTHLY_METRICS)
         if not change.folders(MONTHLY_METRICS):
-            change.replace(MONTHLY_METRICS, with_running_total(_added_to(stored, raw_sales)))
+            first_load = with_running_total(_added_to(stored, raw_sales))
+            change.replace(MONTHLY_METRICS, first_load, bulk=True)
         elif periods := _periods_of(change, raw_sales):
             stale = [period for period in change.periods(MONTHLY_METRICS) if period >= min(periods)]
             buyers = Lookup(raw_sales.select("cliente_id").distinct(), ["cliente_id"])
             theirs = with_running_total(_added_to(buyers.attach(stored, "left_semi"), raw_sales))
             others = buyers.attach(change.read_periods(MONTHLY_METRICS, stale), "left_anti")
             rewritten = others.unionByName(theirs.where(change.period("mes") >= min(periods)))
-            change.replace_periods(MONTHLY_METRICS, rewritten, stale)
+            change.replace_periods(MONTHLY_METRICS, rewritten, stale, bulk=True)
     return True
 
 

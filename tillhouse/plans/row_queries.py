@@ -24,7 +24,11 @@ log = logging.getLogger(__name__)
 
 
 def load_full_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the target with the source; return it with the ids that are new to it flagged."""
+    """Replace the target with the source; return it with the ids that are new to it flagged.
+
+    This takes over corrections and deletions as well. The old rows stay readable until the new ones
+    are complete and their keys checked.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     before = warehouse.snapshot()
     row_loads.load_full(warehouse, read_input(spark, data_dir, SOURCE_ROWS))
@@ -32,7 +36,11 @@ def load_full_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the rows after the watermark; return the target, unchanged if the load is refused."""
+    """Append the rows after the watermark; return the target, unchanged if the load is refused.
+
+    The watermark is the target's latest date. This is the cheapest rule, and it never sees a sale
+    that arrives for a day already loaded. `inserted` marks the appended rows.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     before = warehouse.snapshot()
     try:
@@ -43,7 +51,11 @@ def load_append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_append_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the new ids from the watermark day onward; return the target with those flagged."""
+    """Append the new ids from the watermark day onward; return the target with those flagged.
+
+    Reading the watermark day again catches the sales that reached the source after the last load on
+    that day. Stored rows are never changed.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     before = warehouse.snapshot()
     row_loads.append_overlap(warehouse, read_input(spark, data_dir, SOURCE_ROWS))
@@ -51,7 +63,10 @@ def load_append_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_append_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every id that the target lacks, however late; return it with those flagged."""
+    """Append every id that the target lacks, however late; return it with those flagged.
+
+    It compares all ids of both tables, so it suits an occasional sweep behind a daily rule.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     before = warehouse.snapshot()
     row_loads.append_missing(warehouse, read_input(spark, data_dir, SOURCE_ROWS))
@@ -59,7 +74,11 @@ def load_append_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the rows from the watermark day onward; return the target with each row's action."""
+    """Upsert the rows from the watermark day onward; return the target with each row's action.
+
+    `action` is 'inserted', 'updated' or 'kept'. A correction may move a sale to another date, and
+    the sale then leaves the old one.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     before = warehouse.snapshot()
     row_loads.upsert_recent(warehouse, read_input(spark, data_dir, SOURCE_ROWS))
@@ -67,7 +86,11 @@ def load_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_append_controlled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load from the control table's watermark; return the appended rows and both watermarks."""
+    """Load from the control table's watermark; return the appended rows and both watermarks.
+
+    A stored watermark can be set back by hand to pick up late rows, which a derived one can't. It
+    moves to the latest date read, together with the rows.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS, CONTROL)
     before = warehouse.snapshot()
     report = row_loads.append_controlled(warehouse, read_input(spark, data_dir, SOURCE_ROWS))
@@ -80,7 +103,11 @@ def load_append_controlled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_future_guard(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Load the new rows up to today and hold back later ones; return both with their status."""
+    """Load the new rows up to today and hold back later ones; return both with their status.
+
+    `status` is 'loaded' or 'held'. Without this guard, one sale typed with the wrong year would
+    become the watermark and stop all further loads.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     before = warehouse.snapshot()
     row_loads.append_until_today(warehouse, read_input(spark, data_dir, SOURCE_ROWS), today=today)
@@ -92,7 +119,11 @@ def append_future_guard(spark: SparkSession, data_dir: str, today: date = AS_OF)
 
 
 def append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load once its latest day is stored, restart it, and sum up the target per day."""
+    """Stop a load once its latest day is stored, restart it, and sum up the target per day.
+
+    A watermark taken from the half-written files would skip all days before that one. The restart
+    instead finishes the same load; `inserted` counts the rows that it added to each day.
+    """
     source = read_input(spark, data_dir, SOURCE_ROWS)
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     before = warehouse.snapshot()
@@ -109,7 +140,11 @@ def append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty target 180 days at a time; return one row per stored stretch."""
+    """Fill an empty target 180 days at a time; return one row per stored stretch.
+
+    A first load of years of sales may not fit into one run. Each stretch is published on its own,
+    so a stop costs only the one in progress.
+    """
     warehouse = Warehouse.scratch(spark)
     stretches = row_loads.catch_up(warehouse, read_input(spark, data_dir, SOURCE_ROWS))
     report = [
@@ -125,7 +160,11 @@ def append_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the feed to the target delivery by delivery; return why each was stored or refused."""
+    """Offer the feed to the target delivery by delivery; return why each was stored or refused.
+
+    A single null, repeated id or id that is already stored refuses its whole delivery, as a
+    database's constraints would. Later deliveries are still tried.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     report = []
     for day, delivery in deliveries(read_input(spark, data_dir, ROW_FEED)):
@@ -140,7 +179,12 @@ def append_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole append job on empty tables; return each run with the tables' state after it."""
+    """The whole append job on empty tables; return each run with the tables' state after it.
+
+    Each delivery's first complete message per id goes into the source, and a strict load follows.
+    The gap between `filas_crudas` and `filas_limpias` is the late rows that this rule leaves
+    behind.
+    """
     warehouse = Warehouse.scratch(spark)
     runs = feeds.append_job(warehouse, read_input(spark, data_dir, ROW_FEED))
     report = []
@@ -159,7 +203,10 @@ def append_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load one target by ever more thorough rules; return what each run read and wrote."""
+    """Load one target by ever more thorough rules; return what each run read and wrote.
+
+    The runs are an overlap load, the same again, a sweep for missing ids and a full load.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     source = read_input(spark, data_dir, SOURCE_ROWS)
     report = []
@@ -171,6 +218,10 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_target_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the target equal to the source; return the days that had to be replaced."""
+    """Make the target equal to the source; return the days that had to be replaced.
+
+    A corrected row counts as removed on its old day and as added on its new one. A day is found
+    even if its row count and sum were right.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     return repair.repair_days(warehouse, read_input(spark, data_dir, SOURCE_ROWS))

@@ -22,7 +22,11 @@ from tillhouse.tables import (
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the set-up twice on a warehouse that has only the row target; list what each run did."""
+    """Run the set-up twice on a warehouse that has only the row target; list what each run did.
+
+    There is a row per run and table. The first run creates five tables and fills the two raw ones.
+    The second finds them all and touches nothing, which is why set-up can precede every job.
+    """
     warehouse = setup.copy_inputs(spark, data_dir, LOADED_ROWS)
     seeds = {table: read_input(spark, data_dir, table) for table in (RAW_CUSTOMERS, RAW_SALES)}
     report = []
@@ -37,14 +41,22 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_sales_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole model job: fill the raw tables, merge offers, publish the views, show the mart."""
+    """The whole model job: fill the raw tables, merge offers, publish the views, show the mart.
+
+    Afterwards the session has the views `stg_ventas`, `stg_clientes`, `int_ingresos_mensuales_v1`,
+    `int_ingresos_mensuales_v2` and `mart_top_clientes`. The result is the last of them.
+    """
     tables = (RAW_CUSTOMERS, RAW_SALES, OFFERED_CUSTOMERS, OFFERED_SALES)
     inputs = read_inputs(spark, data_dir, *tables)
     return model_build.build_models(Warehouse.scratch(spark), *inputs)
 
 
 def merge_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the offered customers that are unknown; return the table with those flagged."""
+    """Insert the offered customers that are unknown; return the table with those flagged.
+
+    A new id is stored from the first message that offers it. Offers never change a stored customer,
+    and those without an id go to a quarantine.
+    """
     warehouse = setup.copy_inputs(spark, data_dir, RAW_CUSTOMERS)
     before = warehouse.snapshot()
     offers = read_input(spark, data_dir, OFFERED_CUSTOMERS)
@@ -53,7 +65,11 @@ def merge_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the offered sales that are unknown; return the table with those flagged."""
+    """Insert the offered sales that are unknown; return the table with those flagged.
+
+    The rules are those of `merge_new_customers`. Dates play no part: a late or undated sale is
+    inserted, and a stored id is recognized under any date.
+    """
     warehouse = setup.copy_inputs(spark, data_dir, RAW_SALES)
     before = warehouse.snapshot()
     offers = read_input(spark, data_dir, OFFERED_SALES)
@@ -62,7 +78,10 @@ def merge_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the newly arrived sales under consecutive ids; return them as stored."""
+    """Append the newly arrived sales under consecutive ids; return them as stored.
+
+    Ids go on from the highest stored one, in order of arrival. Identical rows are separate sales.
+    """
     warehouse = setup.copy_inputs(spark, data_dir, RAW_SALES)
     before = warehouse.snapshot()
     with warehouse.change() as change:
@@ -71,7 +90,12 @@ def assign_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the monthly metrics, add the newly arrived sales, and show how each row changed."""
+    """Store the monthly metrics, add the newly arrived sales, and show how each row changed.
+
+    The result equals `monthly_revenue_metrics` over old and new sales, but the old ones are not
+    read again. `change` is 'inserted', 'updated' or 'kept'; a late sale also updates the customer's
+    later months through their running totals.
+    """
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
     warehouse = Warehouse.scratch(spark)
     monthly_refresh.add_to_monthly_metrics(warehouse, history, batch_no=0)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import money_sum, sale_amount
+from tillhouse.operators.bitsets import flag_known
 from tillhouse.operators.filters import within_key_range
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.merge import Batch, last_per_key
-from tillhouse.operators.reports import labelled
 from tillhouse.tables import LOADED_ROWS, RAW_SALES, TableSpec
 
 
@@ -18,11 +18,13 @@ def key_problems(
     """The keys that would make an append fail, one row per key and problem."""
     (key,) = table.key
     counts = offered.groupBy(key).agg(F.count("*").alias("row_count"))
-    keys = Lookup(counts, [key])
-    known = keys.attach(within_key_range(stored, keys.rows, key).select(key))
-    flaw = F.when(F.col(key).isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key")
-    flawed = labelled(keys.rows, problem=flaw).dropna(subset="problem")
-    return flawed.unionByName(labelled(known, problem="already_loaded"))
+    keys = flag_known(counts, within_key_range(stored, offered, key), key, "stored")
+    problems = F.array(
+        F.when(F.col(key).isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key"),
+        F.when(F.col("stored"), "already_loaded"),
+    )
+    found = keys.select(F.explode(problems).alias("problem"), key, "row_count")
+    return found.dropna(subset="problem")
 
 
 def upsert_preview(offers: DataFrame, stored: DataFrame, table: TableSpec = RAW_SALES) -> DataFrame:

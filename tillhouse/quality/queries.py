@@ -22,52 +22,86 @@ from tillhouse.tables import (
 
 
 def check_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source and target row counts, and the target's date range."""
+    """Source and target row counts, and the target's date range.
+
+    This single row closes a load. Equal counts don't prove equal rows; `reconcile_rows` does.
+    """
     return completeness.load_summary(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS))
 
 
 def check_load_gate(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Whether the loaded rows are current and complete enough for the jobs that read them."""
+    """Whether the loaded rows are current and complete enough for the jobs that read them.
+
+    There is one row per condition, with what was `found`, what is `allowed` and whether it
+    `passed`.
+    """
     return completeness.load_gate(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS), today)
 
 
 def check_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source and target row counts per day, newest first."""
+    """Source and target row counts per day, newest first.
+
+    A positive `shortfall` points to late rows, a negative one to rows that the source has dropped.
+    """
     return completeness.rows_per_day(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS))
 
 
 def check_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of days that the target lacks, with the source's rows on them."""
+    """Runs of days that the target lacks, with the source's rows on them.
+
+    A run without source rows is a closure of the shop. Any other is a hole in the load.
+    """
     return completeness.missing_days(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS))
 
 
 def check_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of ids that the target lacks, with the number that the source could supply."""
+    """Runs of ids that the target lacks, with the number that the source could supply.
+
+    Ids are handed out consecutively, so one that is in neither table was lost or deleted upstream.
+    """
     return completeness.id_gaps(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS))
 
 
 def check_rerun_is_noop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each append rule would insert on a first and a second run, and leave missing."""
+    """What each append rule would insert on a first and a second run, and leave missing.
+
+    Nothing is written. A `second_run` above 0 would mean that a rule is not safe to repeat, and
+    `left_missing` is what only a more thorough rule can load.
+    """
     return completeness.append_dry_run(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS))
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every id on which source and target disagree, and how."""
+    """Every id on which source and target disagree, and how.
+
+    The next load will take the 'pending' rows but not the 'missed' ones, which lie at or before the
+    watermark. 'deleted' and 'changed' rows need a repair.
+    """
     return completeness.reconcile(*read_inputs(spark, data_dir, SOURCE_ROWS, LOADED_ROWS))
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days whose row count suggests a partial or a doubled load."""
+    """Days whose row count suggests a partial or a doubled load.
+
+    A day is 'low' under half, and 'high' over twice, the mean of its weekday in the four weeks
+    before. Days without any row are judged too.
+    """
     return completeness.volume_alerts(read_input(spark, data_dir, LOADED_ROWS))
 
 
 def daily_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days whose totals miss sales that came too late for the incremental refresh."""
+    """Days whose totals miss sales that came too late for the incremental refresh.
+
+    Each row sets what an incremental refresh leaves stored beside what a full one would store.
+    """
     return lateness.daily_drift(*read_inputs(spark, data_dir, RAW_SALES, NEW_SALES))
 
 
 def check_day_loaded(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """Whether each sales table has rows for today, and how far behind it is."""
+    """Whether each sales table has rows for today, and how far behind it is.
+
+    Rows dated in the future are counted apart, so that they can't make a stale table look fresh.
+    """
     report = []
     for table in (RAW_SALES, NEW_SALES, SOURCE_ROWS, LOADED_ROWS):
         state = freshness.day_loaded(read_input(spark, data_dir, table), table.date_column, today)
@@ -76,12 +110,19 @@ def check_day_loaded(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
 
 
 def check_recent_activity(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """The number of sales in the 90 days before today."""
+    """The number of sales in the 90 days before today.
+
+    The mart's window follows the data and looks healthy however old that is. This one doesn't.
+    """
     return freshness.recent_activity(read_input(spark, data_dir, RAW_SALES), today)
 
 
 def watermark_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored or derived watermark, with the source rows and days that wait beyond it."""
+    """Each stored or derived watermark, with the source rows and days that wait beyond it.
+
+    The row load appears twice, by its target and by its control row, so that a lag between the two
+    shows.
+    """
     control, target = read_inputs(spark, data_dir, CONTROL, LOADED_ROWS)
     rows, totals = LOADED_ROWS.name, DAILY_TOTALS.name
     watermarks = [
@@ -98,32 +139,51 @@ def watermark_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late sales arrive, as a basis for choosing the overlap of the incremental refresh."""
+    """How late sales arrive, as a basis for choosing the overlap of the incremental refresh.
+
+    There is a row per delay in days, and `share_within` is the share of sales no later than that.
+    """
     return lateness.lateness_profile(read_input(spark, data_dir, NEW_SALES))
 
 
 def overlap_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each overlap of the incremental refresh would cost in rows read and sales missed."""
+    """What each overlap of the incremental refresh would cost in rows read and sales missed.
+
+    There is a row per overlap from 0 to 90 days, for one refresh after each delivery of new sales.
+    """
     return lateness.overlap_tradeoff(*read_inputs(spark, data_dir, RAW_SALES, NEW_SALES))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's null ids, repeated ids and ids that the target already holds."""
+    """The feed's null ids, repeated ids and ids that the target already holds.
+
+    Any of these would make an append fail, so a sound feed gives no rows.
+    """
     return keys.key_problems(*read_inputs(spark, data_dir, ROW_FEED, LOADED_ROWS))
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What upserting the offered sales would do with each message."""
+    """What upserting the offered sales would do with each message.
+
+    A message is 'rejected' without an id and 'superseded' by a later one for its id. The others are
+    an 'insert', an 'update' or 'unchanged'. Nothing is written to the sales.
+    """
     return keys.upsert_preview(*read_inputs(spark, data_dir, OFFERED_SALES, RAW_SALES))
 
 
 def check_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales whose customer is missing or unknown, per customer."""
+    """Sales whose customer is missing or unknown, per customer.
+
+    No constraint ties a sale to a customer, and reports that join the two silently drop these.
+    """
     return keys.orphan_sales(*read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS))
 
 
 def check_feed_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and column: the rows that break a constraint of the table that they are for."""
+    """Per feed and column: the rows that break a constraint of the table that they are for.
+
+    Values are counted as `missing`, `too_long` or `out_of_range`.
+    """
     feeds = {OFFERED_CUSTOMERS: RAW_CUSTOMERS, OFFERED_SALES: RAW_SALES, ROW_FEED: LOADED_ROWS}
     report = []
     for feed, table in feeds.items():
@@ -133,10 +193,17 @@ def check_feed_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales that were entered more than once under different ids."""
+    """Sales that were entered more than once under different ids.
+
+    Sales are the same if customer, time, cleaned product, quantity and price agree. Each copy is
+    listed with the lowest id of its group and the amount by which it inflates the totals.
+    """
     return values.duplicate_sales(read_input(spark, data_dir, RAW_SALES))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales priced at ten times, or a tenth of, their product's median."""
+    """Sales priced at ten times, or a tenth of, their product's median.
+
+    Those are mostly slipped decimal points. The median is exact and ignores prices of 0 or less.
+    """
     return values.price_outliers(read_input(spark, data_dir, RAW_SALES))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sale_amount
-from tillhouse.functions.text import clean_label
+from tillhouse.functions.text import clean_label, has_text
 from tillhouse.operators.constraints import is_missing, is_out_of_range, is_too_long
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.ordered import OrderedRows, overall_sum, running_sum
@@ -52,22 +52,31 @@ def duplicate_sales(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def price_outliers(raw_sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Sales with a positive price at least `factor` times above or below the product's median.
+
+    Names are cleaned and limits worked out once per spelling, so a sale costs two comparisons.
+    """
+    price, median = F.col("precio_unitario"), F.col("median_price")
+    priced = raw_sales.where((price > 0) & has_text("producto"))
+    sales = priced.select("id", F.col("producto").alias("spelling"), price)
+    limits = median_prices(sales).withColumns(
+        {"high": median * factor, "low": F.floor(median / factor, 2)}
+    )
+    direction = F.when(price >= F.col("high"), "high").when(price <= F.col("low"), "low")
+    compared = Lookup(limits, ["spelling"]).attach(sales).withColumn("direction", direction)
+    return compared.dropna(subset="direction").select("id", "producto", price, median, "direction")
+
+
 def median_prices(sales: DataFrame) -> DataFrame:
-    """Each product's exact lower median price, from the number of sales at each price."""
-    at_price = sales.groupBy("producto", "precio_unitario").agg(F.count("*").alias("sales"))
+    """For each `spelling`: the cleaned product and that product's exact lower median price.
+
+    It is found from the number of sales at each price, and one product's prices may span tasks.
+    """
+    at_price = sales.groupBy("spelling", "precio_unitario").agg(F.count("*").alias("sales"))
+    at_price = at_price.withColumn("producto", clean_label("spelling"))
     ordered = OrderedRows.of(at_price, ["precio_unitario"], groups=["producto"])
     counted = ordered.with_columns(so_far=running_sum("sales"), all=overall_sum("sales")).rows
-    reaches_half = F.col("so_far") * 2 >= F.col("all")
-    starts_below_half = (F.col("so_far") - F.col("sales")) * 2 < F.col("all")
-    middle = counted.where(reaches_half & starts_below_half)
-    return middle.select("producto", F.col("precio_unitario").alias("median_price"))
-
-
-def price_outliers(raw_sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
-    """Sales with a positive price at least `factor` times above or below the product's median."""
-    price, median = F.col("precio_unitario"), F.col("median_price")
-    sales = raw_sales.select("id", clean_label("producto").alias("producto"), price)
-    sales = sales.where((price > 0) & (F.col("producto") != ""))
-    direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
-    compared = Lookup(median_prices(sales), ["producto"]).attach(sales)
-    return compared.withColumn("direction", direction).dropna(subset="direction")
+    in_upper_half = F.when(F.col("so_far") * 2 >= F.col("all"), F.col("precio_unitario"))
+    medians = counted.groupBy("producto").agg(F.min(in_upper_half).alias("median_price"))
+    return ordered.rows.select("spelling", "producto").distinct().join(medians, "producto")

@@ -17,7 +17,6 @@ from tillhouse.streaming import rows, totals, traffic
 from tillhouse.streaming.inbox import replay_deliveries, replay_shuffled
 from tillhouse.tables import (
     DAILY_TOTALS,
-    FEED_TRAFFIC,
     LOADED_ROWS,
     MONTHLY_SALES,
     NEW_SALES,
@@ -31,7 +30,11 @@ from tillhouse.tables import (
 
 
 def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed's deliveries into an empty target; return the target."""
+    """Stream the feed's deliveries into an empty target; return the target.
+
+    This is the continuous form of the overlap load. A delivery's rows count from the target's
+    latest day onward, each id is stored once, and messages with a null are quarantined.
+    """
     warehouse = Warehouse.scratch(spark)
     for stream in replay_deliveries(read_input(spark, data_dir, ROW_FEED), ROW_FEED):
         rows.append_rows(stream, warehouse).awaitTermination()
@@ -39,7 +42,10 @@ def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed out of order into the loaded rows; return each sale's latest version."""
+    """Stream the feed out of order into the loaded rows; return each sale's latest version.
+
+    The message that arrived last wins, in whichever batch it is processed and however old its sale.
+    """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     for stream in replay_shuffled(read_input(spark, data_dir, ROW_FEED), ROW_FEED):
         rows.upsert_rows(stream, warehouse).awaitTermination()
@@ -47,7 +53,10 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the deliveries of new sales into the raw sales; return them with their new ids."""
+    """Stream the deliveries of new sales into the raw sales; return them with their new ids.
+
+    The ids are those that `assign_sale_keys` gives in one go, and no restart stores a sale twice.
+    """
     warehouse = copy_inputs(spark, data_dir, RAW_SALES)
     before = warehouse.snapshot()
     for stream in replay_deliveries(read_input(spark, data_dir, NEW_SALES), NEW_SALES):
@@ -56,7 +65,11 @@ def stream_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route arriving sales to staging or quarantine; return totals per delivery and outcome."""
+    """Route arriving sales to staging or quarantine; return totals per delivery and outcome.
+
+    The outcome is 'staged', or the first of 'no_date', 'no_customer' and 'unknown_customer' that
+    applies. The totals are read from the two stored tables, which together hold every sale once.
+    """
     arrivals, customers = read_inputs(spark, data_dir, NEW_SALES, RAW_CUSTOMERS)
     warehouse = Warehouse.scratch(spark)
     for stream in replay_shuffled(arrivals, NEW_SALES):
@@ -72,7 +85,11 @@ def stream_validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the deliveries of new sales into daily totals that accept one day of lateness."""
+    """Stream the deliveries of new sales into daily totals that accept one day of lateness.
+
+    This is the continuous form of the incremental refresh. Lateness is measured from the latest day
+    of the earlier deliveries.
+    """
     warehouse = Warehouse.scratch(spark)
     for stream in replay_deliveries(read_input(spark, data_dir, NEW_SALES), NEW_SALES):
         totals.keep_daily_totals(stream, warehouse).awaitTermination()
@@ -80,7 +97,10 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales into revenue, sale count and average sale per customer and month."""
+    """Stream all sales into revenue, sale count and average sale per customer and month.
+
+    No sale is too late. Each batch is added to the stored months that it falls into.
+    """
     warehouse = Warehouse.scratch(spark)
     for stream in replay_shuffled(read_input(spark, data_dir, RAW_SALES), RAW_SALES):
         totals.keep_monthly_sales(stream, warehouse).awaitTermination()
@@ -88,7 +108,11 @@ def stream_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all sales into the top-customers mart; return it as last published."""
+    """Stream all sales into the top-customers mart; return it as last published.
+
+    The mart is published after every batch. Its window moves with the latest sale seen, and in the
+    end it equals `top_customers`.
+    """
     sales, customers = read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS)
     warehouse = Warehouse.scratch(spark)
     for stream in replay_shuffled(sales, RAW_SALES):
@@ -97,9 +121,13 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into hourly counts of its distinct, incomplete and late messages."""
+    """Stream the feed into hourly counts of its distinct, incomplete and late messages.
+
+    A missing hour means that the sender was silent. A message is late if its sale is from an
+    earlier day.
+    """
     warehouse = Warehouse.scratch(spark)
     feed = read_input(session_for_state(spark), data_dir, ROW_FEED)
     for stream in replay_deliveries(feed, ROW_FEED):
         traffic.keep_feed_traffic(stream, warehouse).awaitTermination()
-    return warehouse.read(FEED_TRAFFIC)
+    return traffic.hourly_traffic(warehouse.snapshot())

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import dated_within
 from tillhouse.functions.money import sale_amount
 from tillhouse.models.staging import MESSAGE_ORDER, cleaned_sale_columns, complete_messages
+from tillhouse.operators.bitsets import flag_known
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.merge import Batch, first_per_key, last_per_key
 from tillhouse.plans.feeds import set_aside_incomplete
@@ -71,17 +72,22 @@ def number_sales(
 def validate_sales(
     arrivals: DataFrame, raw_customers: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Stage the dated sales of known customers, and quarantine the others with the reason."""
-    known = raw_customers.select(F.col("id").alias("cliente_id"), F.lit(True).alias("known"))
-    customers = Lookup(known, ["cliente_id"])
+    """Stage the dated sales of known customers, and quarantine the others with the reason.
+
+    Only a batch's distinct buyers are looked up. The few unknown ones are then joined back, so the
+    sales themselves need no shuffle by customer.
+    """
+    customers = raw_customers.select(F.col("id").alias("cliente_id"))
     problem = (
         F.when(F.col("fecha_venta").isNull(), "no_date")
         .when(F.col("cliente_id").isNull(), "no_customer")
-        .when(F.col("known").isNull(), "unknown_customer")
+        .when(~F.col("known"), "unknown_customer")
     )
 
     def apply(change: Change, batch: DataFrame) -> None:
-        checked = customers.attach(batch, "left").withColumn("outcome", problem)
+        buyers = flag_known(batch.select("cliente_id").distinct(), customers, "cliente_id", "known")
+        strangers = Lookup(buyers.where(~F.col("known")), ["cliente_id"])
+        checked = strangers.attach(batch, "left").withColumn("outcome", problem)
         sound = F.col("outcome").isNull()
         staged = ["recibido_en", *cleaned_sale_columns(), sale_amount().alias("monto")]
         side_by_side(

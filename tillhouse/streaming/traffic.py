@@ -1,47 +1,63 @@
-"""Watching the row feed hour by hour, so that a silent or broken sender is noticed early."""
+"""Watching the row feed hour by hour, so that a silent or broken sender is noticed early.
 
-from pyspark.sql import DataFrame
+Unlike sale dates, arrival times only move forward. This stream can therefore keep its state in
+Spark and leave it to a watermark to forget the hours that are over.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.nulls import any_null
-from tillhouse.operators.merge import overlaid
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.operators.bitsets import bit_of, block_of
+from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.streaming.sink import apply_batches
 from tillhouse.tables import FEED_TRAFFIC, ROW_FEED
 
+COUNTS = ("messages", "incomplete", "late")
+
 # Spark's watermarks need an instant, so the zone-less arrival time is read as UTC and back.
 AS_INSTANT = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recibido_en))"
 AS_SHOP_TIME = "timestampadd(MICROSECOND, unix_micros(window.start), TIMESTAMP_NTZ '1970-01-01')"
 
 
-def hourly_traffic(messages: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Count a stream's messages, without their copies, by hour of arrival.
+def running_counts(messages: DataFrame, delay: str = "1 day") -> DataFrame:
+    """Count a stream's messages by hour of arrival and block of message numbers.
 
-    Unlike sale dates, arrival times only move forward. Spark's watermark can therefore forget
-    message numbers and hours once they are `delay` old, which keeps the state small.
+    A message is one bit of its block, so its copies count once and merge before the shuffle.
     """
+    number = F.col("envio_id")
+
+    def distinct_messages(condition: Column) -> Column:
+        return F.bit_count(F.bit_or(F.when(condition, bit_of(number)).otherwise(0)))
+
     return (
         messages.withColumn("arrival", F.expr(AS_INSTANT))
         .withWatermark("arrival", delay)
-        .dropDuplicatesWithinWatermark(["envio_id"])
-        .groupBy(F.window("arrival", "1 hour"))
+        .groupBy(F.window("arrival", "1 hour"), block_of(number).alias("block"))
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(any_null(ROW_FEED.columns)).alias("incomplete"),
-            F.count_if(F.col("fecha") < day_of("recibido_en")).alias("late"),
+            distinct_messages(F.lit(True)).alias("messages"),
+            distinct_messages(any_null(ROW_FEED.columns)).alias("incomplete"),
+            distinct_messages(F.col("fecha") < day_of("recibido_en")).alias("late"),
         )
-        .select(F.expr(AS_SHOP_TIME).alias("hora"), *FEED_TRAFFIC.value_columns)
+        .select(F.expr(AS_SHOP_TIME).alias("hora"), "block", *COUNTS)
     )
 
 
 def keep_feed_traffic(
     messages: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the hours that each batch changes."""
+    """Append the counts that each batch raises. Read them with `hourly_traffic`."""
+
+    def apply(change: Change, counts: DataFrame) -> None:
+        change.append(FEED_TRAFFIC, counts)
+
+    return apply_batches(running_counts(messages), warehouse, "feed_traffic", apply, interval)
 
-    def apply(change: Change, hours: DataFrame) -> None:
-        change.replace(FEED_TRAFFIC, overlaid(change.read(FEED_TRAFFIC), hours, FEED_TRAFFIC.key))
 
-    return apply_batches(hourly_traffic(messages), warehouse, "feed_traffic", apply, interval)
+def hourly_traffic(snapshot: Snapshot) -> DataFrame:
+    """The distinct, incomplete and late messages of each hour. A block's highest count is final."""
+    stored = snapshot.read(FEED_TRAFFIC)
+    blocks = stored.groupBy("hora", "block").agg(*(F.max(name).alias(name) for name in COUNTS))
+    return blocks.groupBy("hora").agg(*(F.sum(name).alias(name) for name in COUNTS))

@@ -225,12 +225,13 @@ FEED_TRAFFIC = TableSpec(
     "envios_por_hora",
     (
         Field("hora", SHOP_TIME, required=True),
+        Field("block", BIGINT, required=True),
         Field("messages", BIGINT, required=True),
         Field("incomplete", BIGINT, required=True),
         Field("late", BIGINT, required=True),
     ),
-    key=("hora",),
-    small=True,
+    date_column="hora",
+    partitioned=True,
 )
 APPLIED_MESSAGES = TableSpec("envios_aplicados", (_ID, _ARRIVAL, _MESSAGE))
 
