@@ -106,6 +106,8 @@ def test_totals_go_from_a_database_to_the_warehouse_and_back(spark, run, warehou
         ("validate-sales", "ventas_validadas"),
         ("daily-totals", "totales_diarios"),
         ("monthly-sales", "ventas_mensuales"),
+        ("monthly-metrics", "metricas_mensuales"),
+        ("daily-buyers", "compradores_diarios"),
         ("top-customers", "top_clientes"),
     ],
 )

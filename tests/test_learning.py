@@ -84,6 +84,16 @@ def test_forecast_reproduces_a_steady_weekly_pattern(spark):
         assert forecast == pytest.approx(actual)
 
 
+def test_one_day_with_a_third_of_all_sales_hardly_moves_the_forecast(spark, medium_inputs):
+    rows = read_input(spark, medium_inputs, SOURCE_ROWS)
+    backlog = frame(spark, SOURCE_ROWS, [sale_row(0, "2025-06-02")] * (rows.count() // 2))
+    usual, disturbed = (
+        sum(row[-1] for row in listed(forecast_sales(history, CUTOFF)))
+        for history in (rows, rows.union(backlog))
+    )
+    assert disturbed == pytest.approx(usual, rel=0.02)
+
+
 def test_repeat_purchases_are_predicted_better_than_by_a_constant(spark, inputs):
     data_dir, realistic = inputs
     result = queries.predict_repeat_purchase(spark, data_dir).toArrow()

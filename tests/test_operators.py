@@ -129,7 +129,7 @@ def test_batch_finds_its_keys_at_the_edges_of_blocks_and_of_the_type(request, se
     both = stored.keys() & offered.keys()
 
     assert batch.is_small == (session == "spark")
-    assert batch.key_clashes(target) == {"repeated keys": 0, "keys already stored": len(both)}
+    assert batch.key_clashes(target) == (0, len(both))
     assert batch.stored_days(target) == {stored[key][3] for key in both}
     assert_rows(batch.matched_in(target), [stored[key] for key in both])
     assert_rows(batch.unmatched_in(target), [stored[key] for key in stored.keys() - both])

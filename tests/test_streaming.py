@@ -6,14 +6,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.shop import CUSTOMERS, SALES
-from tests.support import assert_rows, day, frame, listed, message, moment, run_sql, sale
+from tests.support import (
+    assert_rows,
+    day,
+    frame,
+    listed,
+    message,
+    moment,
+    money,
+    run_sql,
+    sale,
+    store,
+)
+from tillhouse.analytics.sketches import trailing_buyers
 from tillhouse.catalog import equivalent_sql
+from tillhouse.plans import drills
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming import queries, rows, totals, traffic
 from tillhouse.streaming.inbox import read_inbox, replay_deliveries
 from tillhouse.tables import (
+    DAILY_BUYERS,
     DAILY_TOTALS,
     LOADED_ROWS,
     MONTHLY_SALES,
@@ -119,6 +133,40 @@ def test_sales_are_staged_clean_or_quarantined_unchanged(spark, warehouse, deliv
     assert_rows(warehouse.read(REFUSED_SALES), [(*stranger, "unknown_customer")])
 
 
+def test_a_running_stream_knows_customers_who_were_stored_after_its_start(warehouse, deliver):
+    arrival = (moment("2025-09-16 10:00"), *sale(None, "2025-09-16 08:00", customer=2)[1:])
+    store(warehouse, RAW_CUSTOMERS, CUSTOMERS[:1])
+    stream = deliver(NEW_SALES, arrival)
+    query = rows.validate_sales(stream, RAW_CUSTOMERS, warehouse, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        store(warehouse, RAW_CUSTOMERS, CUSTOMERS)
+        deliver(NEW_SALES, arrival)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert (warehouse.read(REFUSED_SALES).count(), warehouse.read(STAGED_SALES).count()) == (1, 1)
+
+
+def test_a_batch_starts_over_if_another_job_changes_its_table(warehouse, deliver):
+    rivals_row = (9, day("2024-02-01"), money("1.00"), 1, money("1.00"))
+
+    def interfere_once():
+        if not warehouse.snapshot().has(MONTHLY_SALES):
+            store(warehouse, MONTHLY_SALES, [rivals_row])
+
+    contested = drills.after_writing(warehouse, MONTHLY_SALES, interfere_once)
+    totals.keep_monthly_sales(deliver(RAW_SALES, SALES[0]), contested).awaitTermination()
+    assert_rows(warehouse.read(MONTHLY_SALES), [rivals_row, (1, day("2024-02-01"), 50, 1, 50)])
+
+
+def test_a_buyer_counts_once_a_day_across_batches(warehouse, deliver):
+    for customers in ([1, 2], [2, 3]):
+        sales = [sale(number, "2025-01-01", customer=number) for number in customers]
+        totals.keep_daily_buyers(deliver(RAW_SALES, *sales), warehouse).awaitTermination()
+    assert_rows(trailing_buyers(warehouse.read(DAILY_BUYERS)), [(day("2025-01-01"), 4, 3, 3)])
+
+
 def test_a_running_stream_moves_the_mart_window_and_forgets_old_sales(spark, warehouse, deliver):
     customers = frame(spark, RAW_CUSTOMERS, CUSTOMERS)
     stream = deliver(RAW_SALES, *SALES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers, history, identity, products, sketches
+from tillhouse.plans.buyer_refresh import add_to_daily_buyers
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -128,10 +129,9 @@ def approx_trailing_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct counts can't be added up over days, but their summaries can be merged. Any window is
     thus answered without reading the sales again.
     """
-    summaries = sketches.daily_buyer_sketches(read_input(spark, data_dir, RAW_SALES))
     warehouse = Warehouse.scratch(spark)
     with warehouse.change() as change:
-        change.replace(DAILY_BUYERS, summaries)
+        add_to_daily_buyers(change, read_input(spark, data_dir, RAW_SALES))
     return sketches.trailing_buyers(warehouse.read(DAILY_BUYERS))
 
 

@@ -86,6 +86,8 @@ STREAMS = {
     "validate-sales": (row_streams.validate_sales, tables.NEW_SALES, [RAW_CUSTOMERS]),
     "daily-totals": (totals.keep_daily_totals, tables.NEW_SALES, []),
     "monthly-sales": (totals.keep_monthly_sales, RAW_SALES, []),
+    "monthly-metrics": (totals.keep_monthly_metrics, RAW_SALES, []),
+    "daily-buyers": (totals.keep_daily_buyers, RAW_SALES, []),
     "top-customers": (totals.keep_top_customers, RAW_SALES, [RAW_CUSTOMERS]),
 }
 
@@ -192,7 +194,7 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     """apply the files of an inbox that no earlier run has applied"""
     start, feed, needed = STREAMS[options.job]
     inbox = read_inbox(warehouse.spark, options.inbox, feed)
-    start(inbox, *map(warehouse.read, needed), warehouse, options.every).awaitTermination()
+    start(inbox, *needed, warehouse, options.every).awaitTermination()
 
 
 @command(

@@ -2,12 +2,13 @@
 
 A single product sells too rarely to show a weekly pattern, so the forecast is made for the whole
 shop, as a level times a weekday factor, and divided by each product's share of past sales. All
-three are averages in which a day's weight halves with every half-life of its age.
+three are averages in which a day's weight halves with every half-life of its age. Freak days, such
+as one on which a backlog was entered, are scaled down first.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import stage
@@ -19,6 +20,10 @@ LEVEL_HALF_LIFE = 28
 WEEKDAY_HALF_LIFE = 182
 SHARE_HALF_LIFE = 224
 
+# A day counts for at most this many times the median of its weekday in the weeks around it.
+PEAK_FACTOR = 3
+WEEKS_AROUND = 4
+
 
 def forecast_sales(sale_rows: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the `horizon` days after `cutoff` from the rows dated up to it.
@@ -31,7 +36,7 @@ def forecast_sales(sale_rows: DataFrame, cutoff: date, horizon: int = HORIZON_DA
         .groupBy("producto_id", F.datediff(F.lit(cutoff), "fecha").alias("age"))
         .agg(F.count("*").alias("sales"))
     )
-    past = counts.where(age >= 0)
+    past = _with_damping(counts.where(age >= 0))
     products = past.groupBy("producto_id").agg(
         _faded_sales(SHARE_HALF_LIFE).alias("weight"),
         (F.sum(F.when(age < horizon, F.col("sales")).otherwise(0)) / horizon).alias("baseline"),
@@ -50,10 +55,20 @@ def forecast_sales(sale_rows: DataFrame, cutoff: date, horizon: int = HORIZON_DA
     )
 
 
+def _with_damping(past: DataFrame) -> DataFrame:
+    """Add the factor, 1 on any ordinary day, that keeps a day within the `PEAK_FACTOR`."""
+    weekday = Window.partitionBy(F.pmod("age", 7)).orderBy("age")
+    usual = F.percentile("sales", 0.5).over(weekday.rowsBetween(-WEEKS_AROUND, WEEKS_AROUND))
+    damping = F.least(PEAK_FACTOR * usual / F.col("sales"), F.lit(1.0))
+    # One row per calendar day, however many sales there are.
+    days = past.groupBy("age").agg(F.sum("sales").alias("sales"))
+    return past.join(F.broadcast(days.select("age", damping.alias("damping"))), "age")
+
+
 def _faded_sales(half_life: int) -> Column:
     """Aggregate: sales weighted by age. Summing decimals makes it independent of row order."""
-    weight = F.pow(F.lit(0.5), F.col("age") / half_life).cast("decimal(13,12)")
-    return F.sum(F.col("sales") * weight).cast("double")
+    weight = F.pow(F.lit(0.5), F.col("age") / half_life) * F.col("damping")
+    return F.sum(F.col("sales") * weight.cast("decimal(13,12)")).cast("double")
 
 
 def _shop_sales_per_weight(past: DataFrame) -> list[float]:

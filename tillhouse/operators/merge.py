@@ -119,15 +119,15 @@ class Batch:
         refuse_if_any(self.table.name, problems)
         return self
 
-    def key_clashes(self, target: DataFrame) -> dict[str, int]:
-        """How many rows repeat a key of this batch, and how many of its keys the target holds."""
+    def key_clashes(self, target: DataFrame) -> tuple[int, int]:
+        """How many rows bring no key of their own, and how many of the keys the target holds."""
         stored = self.matched_in(target) if self.is_small else self._in_range(target)
         masks = key_masks(self.key, offered=self.rows, stored=stored)
         offered = F.col("offered")
         distinct, known = masks.agg(
             F.sum(F.bit_count(offered)), F.sum(F.bit_count(offered.bitwiseAND(F.col("stored"))))
         ).first()
-        return {"repeated keys": self.size - (distinct or 0), "keys already stored": known or 0}
+        return self.size - (distinct or 0), known or 0
 
     def stored_days(self, target: DataFrame) -> set[date | None]:
         """The days under which the target holds keys of this batch; None stands for no date."""

@@ -84,7 +84,7 @@ def refresh_full(
     run = Run(DAILY_TOTALS, "full")
     now = now or run.started_at
     with warehouse.change() as change:
-        sales = read_source(change, source, SALE_TIME)
+        sales = read_source(change, source)
         set_aside = F.col(SALE_TIME).isNull() & F.lit(set_aside_undated)
         fresh, _ = side_by_side(
             change.spark,

@@ -30,7 +30,8 @@ def append_new(change: Change, table: TableSpec, rows: DataFrame, bulk: bool = F
     if written.rows:
         new_rows = change.read_folders(table, written.folders)
         batch = Batch(new_rows, table, **{name: written[name] for name in figures})
-        refuse_if_any(table.name, batch.key_clashes(stored))
+        repeated, known = batch.key_clashes(stored)
+        refuse_if_any(table.name, {"repeated keys": repeated, "keys already stored": known})
     return written.rows
 
 

@@ -20,26 +20,33 @@ def add_to_monthly_sales(change: Change, raw_sales: DataFrame) -> None:
 
 
 def add_to_monthly_metrics(warehouse: Warehouse, raw_sales: DataFrame, batch_no: int) -> bool:
-    """Add a numbered batch of sales, however late, to the metrics; false if it already was.
+    """Add a numbered batch of sales, however late, to the metrics; false if it already was."""
+    with warehouse.change() as change:
+        is_new = claim_batch(change, MONTHLY_METRICS.name, batch_no)
+        if is_new:
+            update_monthly_metrics(change, raw_sales)
+    return is_new
+
+
+def update_monthly_metrics(change: Change, raw_sales: DataFrame) -> None:
+    """Add sales to the stored metrics, and carry them into the running totals.
 
     Old sales are not read again: the stored months of the batch's customers stand in for them.
     A late sale changes all later running totals, so months are rewritten from the batch's first.
     """
-    with warehouse.change() as change:
-        if not claim_batch(change, MONTHLY_METRICS.name, batch_no):
-            return False
-        stored = change.read(MONTHLY_METRICS)
-        if not change.folders(MONTHLY_METRICS):
-            first_load = with_running_total(_added_to(stored, raw_sales))
-            change.replace(MONTHLY_METRICS, first_load, bulk=True)
-        elif periods := _periods_of(change, raw_sales):
-            stale = [period for period in change.periods(MONTHLY_METRICS) if period >= min(periods)]
-            buyers = Lookup(raw_sales.select("cliente_id").distinct(), ["cliente_id"])
-            theirs = with_running_total(_added_to(buyers.attach(stored, "left_semi"), raw_sales))
-            others = buyers.attach(change.read_periods(MONTHLY_METRICS, stale), "left_anti")
-            rewritten = others.unionByName(theirs.where(change.period("mes") >= min(periods)))
-            change.replace_periods(MONTHLY_METRICS, rewritten, stale, bulk=True)
-    return True
+    stored = change.read(MONTHLY_METRICS)
+    if not change.folders(MONTHLY_METRICS):
+        change.replace(MONTHLY_METRICS, with_running_total(_added_to(stored, raw_sales)), bulk=True)
+        return
+    first = min(_periods_of(change, raw_sales), default=None)
+    if first is None:
+        return
+    stale = [period for period in change.periods(MONTHLY_METRICS) if period >= first]
+    buyers = Lookup(raw_sales.select("cliente_id").distinct(), ["cliente_id"])
+    theirs = with_running_total(_added_to(buyers.attach(stored, "left_semi"), raw_sales))
+    others = buyers.attach(change.read_periods(MONTHLY_METRICS, stale), "left_anti")
+    rewritten = others.unionByName(theirs.where(change.period("mes") >= first))
+    change.replace_periods(MONTHLY_METRICS, rewritten, stale, bulk=True)
 
 
 def _periods_of(change: Change, raw_sales: DataFrame) -> list[int]:

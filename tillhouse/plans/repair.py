@@ -18,7 +18,7 @@ def repair_days(warehouse: Warehouse, source: Source, target: TableSpec = LOADED
     """
     column = target.date_column
     with warehouse.change() as change:
-        wanted = read_source(change, source, column).select(*target.columns)
+        wanted = read_source(change, source).select(*target.columns)
         days = differing_days(wanted, change.read(target), column)
         differs = dated_on(column, days)
         periods = {change.period_of(day) for day in days}

@@ -28,7 +28,7 @@ def load_full(warehouse: Warehouse, source: Source, target: TableSpec = LOADED_R
     """Replace everything in the target with the source."""
     run = Run(target, "full")
     with warehouse.change() as change:
-        rows = read_source(change, source, target.date_column, single_pass=True)
+        rows = read_source(change, source, single_pass=True)
         change.keep_folders(target, [])
         written = append_new(change, target, rows, bulk=True)
     return run.finish(None, written, written)

@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    # Adaptive execution sizes the output files and splits heavy months between writers.
+    # Adaptive execution sizes the output files and splits heavy days between writers.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loads repeat many short steps: skip the call site of each expression, keep compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Writes report their figures through Spark's event queue, so it must not overflow.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -18,12 +18,12 @@ Source = TableSpec | DatabaseTable | DataFrame
 def read_source(
     snapshot: Snapshot,
     source: Source,
-    date_column: str,
+    date_column: str | None = None,
     first: date | None = None,
     last: date | None = None,
     single_pass: bool = False,
 ) -> DataFrame:
-    """The source, or its rows dated `first` to `last`.
+    """The source, or its rows whose `date_column` lies from `first` to `last`.
 
     A database goes on changing. Its rows are therefore extracted first, so that all steps of a
     load see the same ones, unless the caller makes only a `single_pass` over them.

@@ -15,6 +15,7 @@ from tillhouse.plans.merges import append_with_new_keys, insert_missing, upsert
 from tillhouse.plans.watermarks import target_watermark
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import deliveries
+from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.sink import BatchStep, apply_batches
 from tillhouse.tables import APPLIED_MESSAGES, LOADED_ROWS, REFUSED_SALES, STAGED_SALES
@@ -70,14 +71,13 @@ def number_sales(
 
 
 def validate_sales(
-    arrivals: DataFrame, raw_customers: DataFrame, warehouse: Warehouse, interval: str | None = None
+    arrivals: DataFrame, raw_customers: Source, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Stage the dated sales of known customers, and quarantine the others with the reason.
 
     Only a batch's distinct buyers are looked up. The few unknown ones are then joined back, so the
-    sales themselves need no shuffle by customer.
+    sales themselves need no shuffle by customer. The customers are read anew for every batch.
     """
-    customers = raw_customers.select(F.col("id").alias("cliente_id"))
     problem = (
         F.when(F.col("fecha_venta").isNull(), "no_date")
         .when(F.col("cliente_id").isNull(), "no_customer")
@@ -85,6 +85,7 @@ def validate_sales(
     )
 
     def apply(change: Change, batch: DataFrame) -> None:
+        customers = read_source(change, raw_customers).select(F.col("id").alias("cliente_id"))
         buyers = flag_known(batch.select("cliente_id").distinct(), customers, "cliente_id", "known")
         strangers = Lookup(buyers.where(~F.col("known")), ["cliente_id"])
         checked = strangers.attach(batch, "left").withColumn("outcome", problem)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.runs import claim_batch
+from tillhouse.plans.runs import claim_batch, retry_on_conflict
 from tillhouse.sources.warehouse import Change, Warehouse
 
 BatchStep = Callable[[Change, DataFrame], None]
@@ -23,6 +23,7 @@ def apply_batches(
     It runs every `interval`, such as '5 minutes', or without one until it has caught up. After a
     stop Spark offers the last batch again; its number is published with its rows, so a batch that
     was already applied is skipped. The checkpoint is kept in the warehouse, with those numbers.
+    If another job changes one of the tables meanwhile, the batch starts over.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
@@ -34,9 +35,12 @@ def apply_batches(
                 # Stateful operators save their state only if the batch is computed.
                 batch.write.format("noop").mode("overwrite").save()
 
+    def apply_with_retries(batch: DataFrame, batch_no: int) -> None:
+        retry_on_conflict(lambda: apply_once(batch, batch_no))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply_once)
+        stream.writeStream.foreachBatch(apply_with_retries)
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
         .trigger(**trigger)

@@ -14,7 +14,9 @@ from tillhouse.functions.dates import TRAILING_DAYS, dated_within, day_of, days_
 from tillhouse.functions.money import money_sum
 from tillhouse.models.daily import OVERLAP_DAYS, daily_totals
 from tillhouse.models.marts import best_customers
-from tillhouse.plans.monthly_refresh import add_to_monthly_sales
+from tillhouse.plans.buyer_refresh import add_to_daily_buyers
+from tillhouse.plans.monthly_refresh import add_to_monthly_sales, update_monthly_metrics
+from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.sink import apply_batches
 from tillhouse.tables import DAILY_TOTALS, TOP_CUSTOMERS, WINDOW_SALES
@@ -59,9 +61,23 @@ def keep_monthly_sales(
     return apply_batches(raw_sales, warehouse, "monthly_sales", add_to_monthly_sales, interval)
 
 
+def keep_monthly_metrics(
+    raw_sales: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Like `keep_monthly_sales`, with running totals. A late sale also rewrites later months."""
+    return apply_batches(raw_sales, warehouse, "monthly_metrics", update_monthly_metrics, interval)
+
+
+def keep_daily_buyers(
+    raw_sales: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Add every sale, however late, to its day's summary of buyers."""
+    return apply_batches(raw_sales, warehouse, "daily_buyers", add_to_daily_buyers, interval)
+
+
 def keep_top_customers(
     raw_sales: DataFrame,
-    raw_customers: DataFrame,
+    raw_customers: Source,
     warehouse: Warehouse,
     interval: str | None = None,
     days: int = TRAILING_DAYS,
@@ -85,7 +101,7 @@ def keep_top_customers(
         sums = sums.withColumnRenamed("total_monto", "monto")
         expired = [old for old in change.periods(WINDOW_SALES) if old < change.period_of(start)]
         change.replace_periods(WINDOW_SALES, sums, expired)
-        mart = best_customers(change.read(WINDOW_SALES, start), raw_customers)
+        mart = best_customers(change.read(WINDOW_SALES, start), read_source(change, raw_customers))
         change.replace(TOP_CUSTOMERS, mart)
 
     return apply_batches(raw_sales, warehouse, "top_customers", apply, interval)
