@@ -86,11 +86,27 @@ def test_the_check_fails_until_the_target_has_caught_up(spark, run, warehouse):
     assert "passed" in run(*check)
     assert main([*check, "--max-days-behind", "0"], spark) == 1
 
+    store(warehouse, SOURCE_ROWS, [*ROWS, sale_row(10, "1900-01-01")])
+    assert main(check, spark) == 1
+    assert "passed" in run(*check, "--since", "2025-01-01")
+
+
+def test_a_missing_warehouse_or_database_is_explained(spark, run, warehouse, monkeypatch, caplog):
+    assert main(["daily", warehouse.root], spark) == 2
+    assert "run setup first" in caplog.text
+    assert warehouse.snapshot().version == 0
+
+    run("setup", warehouse.root)
+    monkeypatch.delenv("TILLHOUSE_JDBC_URL", raising=False)
+    assert main(["daily", warehouse.root, "--from-database"], spark) == 2
+    assert "Set TILLHOUSE_JDBC_URL" in caplog.text
+
 
 def test_totals_go_from_a_database_to_the_warehouse_and_back(spark, run, warehouse, monkeypatch):
     with embedded_database(spark) as database:
         database.publish(RAW_SALES, frame(spark, RAW_SALES, SALES))
         monkeypatch.setenv("TILLHOUSE_JDBC_URL", database.url)
+        run("setup", warehouse.root)
         assert "has 3 rows" in run("daily", warehouse.root, "full", "--from-database")
         assert "published 3 rows" in run("publish", warehouse.root, "totales_diarios")
         assert_rows(database.read(DAILY_TOTALS), listed(warehouse.read(DAILY_TOTALS)))

@@ -1,13 +1,19 @@
-"""Every query with an exact result returns what its plain SQL statement does."""
+"""Every query returns its documented columns, and the rows of its plain SQL if it has any."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_rows, listed, run_sql
 from tillhouse.catalog import equivalent_sql, ready_made_queries
 
-EXACT = {name: query for name, query in ready_made_queries().items() if equivalent_sql(query)}
+QUERIES = ready_made_queries()
+EXACT = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+
+QUERY_LIST = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \|.*\| `(.*)` \|$", QUERY_LIST, re.MULTILINE))
 
 
 @pytest.fixture(scope="module")
@@ -18,16 +24,15 @@ def results(request, spark):
         # No result may depend on the session's zone, so use one with an offset and summer time.
         session = spark.newSession()
         session.conf.set("spark.sql.session.timeZone", "America/New_York")
-        return EXACT[name](session, data_dir).toArrow()
+        result = QUERIES[name](session, data_dir)
+        return result.toArrow(), result.dtypes
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
+    cases = [(item.callspec.params["name"], item.callspec.params["inputs"]) for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {
-            (case["name"], case["inputs"]): pool.submit(
-                run, case["name"], request.getfixturevalue(case["inputs"])
-            )
-            for case in cases
+            (name, inputs): pool.submit(run, name, request.getfixturevalue(inputs))
+            for name, inputs in dict.fromkeys(cases)
         }
         pool.shutdown(cancel_futures=True)
 
@@ -35,7 +40,14 @@ def results(request, spark):
 @pytest.mark.parametrize("inputs", ["small_inputs", "odd_inputs", "empty_inputs"])
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_its_sql(request, results, name, inputs):
-    found = results[name, inputs].result()
-    expected = run_sql(request.getfixturevalue(inputs), equivalent_sql(EXACT[name]))
+    found, _ = results[name, inputs].result()
+    expected = run_sql(request.getfixturevalue(inputs), equivalent_sql(QUERIES[name]))
     assert found.column_names == expected.column_names
     assert_rows(found, listed(expected))
+
+
+@pytest.mark.parametrize("inputs", ["odd_inputs", "empty_inputs"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_documented_columns(results, name, inputs):
+    _, columns = results[name, inputs].result()
+    assert ", ".join(map(" ".join, columns)) == DOCUMENTED_COLUMNS[name]

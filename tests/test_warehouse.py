@@ -97,12 +97,13 @@ def test_reading_a_date_range_opens_only_its_partitions(spark, grain, files):
     assert_rows(snapshot.read(RAW_SALES), SALES + others)
 
 
-def test_a_heavy_month_is_written_by_several_tasks(spark):
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_a_heavy_day_is_written_by_several_tasks(spark, grain):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     values = zip(LOADED_ROWS.value_columns, ROWS[0][1:], strict=True)
     rows = session.range(40_000, numPartitions=8).withColumns({c: F.lit(v) for c, v in values})
-    with Warehouse.scratch(session).change() as change:
+    with Warehouse(session, scratch_path(spark, "warehouse"), grain).change() as change:
         assert change.append(LOADED_ROWS, rows).rows == 40_000
     assert len(change.read(LOADED_ROWS).inputFiles()) > 4
 

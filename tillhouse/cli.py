@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import ready_made_queries
 from tillhouse.commands import COMMANDS
-from tillhouse.errors import CheckFailed, ConstraintViolation
+from tillhouse.errors import CheckFailed, ConstraintViolation, NotSetUp
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a load was refused or a check failed."""
+    """Run one command. The status is 1 for a refused load or failed check, 2 for a wrong call."""
     options = build_parser().parse_args(arguments)
     if options.command == "list":
         for name, query in ready_made_queries().items():
@@ -60,6 +60,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except CheckFailed as failure:
         log.error("Check failed: %s", failure)
         return 1
+    except NotSetUp as missing:
+        log.error("%s", missing)
+        return 2
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -71,4 +74,6 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame | None:
     if options.command == "query":
         return ready_made_queries()[options.name](spark, options.inputs)
     warehouse = Warehouse(spark, options.warehouse, options.grain)
+    if options.command != "setup" and warehouse.snapshot().version == 0:
+        raise NotSetUp(f"There is no warehouse at {warehouse.root}; run setup first")
     return COMMANDS[options.command].run(warehouse, options)

@@ -65,6 +65,7 @@ def argument(name: str, **settings: Any) -> Argument:
 
 TABLE = argument("table", choices=STORED_TABLES, metavar="table")
 FOLDER = argument("folder")
+TODAY = argument("--today", type=date.fromisoformat, help="by default this machine's date")
 FROM_DATABASE = argument(
     "--from-database",
     action="store_true",
@@ -198,20 +199,21 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
 
 
 @command(
-    argument("--today", type=date.fromisoformat, help="by default this machine's date"),
+    TODAY,
+    argument("--since", type=date.fromisoformat, help="read and judge no earlier days"),
     argument("--max-days-behind", type=int, default=1),
 )
 def check(warehouse: Warehouse, options: Namespace) -> None:
     """fail unless ventas_limpias is current and complete"""
     stored = warehouse.snapshot()
-    source, target = stored.read(SOURCE_ROWS), stored.read(LOADED_ROWS)
+    source, target = (stored.read(table, options.since) for table in (SOURCE_ROWS, LOADED_ROWS))
     gate = load_gate(source, target, options.today or date.today(), options.max_days_behind)
     if failed := gate.where("NOT passed").collect():
         raise CheckFailed(", ".join(f"{row.condition} is {row.found}" for row in failed))
     print("all checks passed")
 
 
-@command(argument("--today", type=date.fromisoformat, help="by default this machine's date"))
+@command(TODAY)
 def latest(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """show the latest daily totals, the watermark and whether today is there"""
     today = options.today or date.today()

@@ -1,4 +1,4 @@
-"""The ways in which a load can be refused, or a check can fail."""
+"""The ways in which a job can be refused or a check can fail."""
 
 from collections.abc import Mapping
 
@@ -21,6 +21,10 @@ class CheckFailed(Exception):
     """Stored tables are not fit to be used by the jobs that depend on them."""
 
 
+class NotSetUp(RuntimeError):
+    """A setting or a warehouse that the job needs is missing. The message says what to do."""
+
+
 def refuse_if_any(table: str, counts: Mapping[str, int]) -> None:
     """Raise a `ConstraintViolation` that names every problem with a count above zero."""
     problems = {problem: count for problem, count in counts.items() if count}

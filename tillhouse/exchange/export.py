@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import SEQUENCE, SLICE, OrderedRows, position
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Warehouse
 
 EXPORT = "ingresos_mensuales_texto"
+ORDER = ("cliente_id", "mes")
+
+# Spark pads file numbers to five digits, so more files would not sort by name.
+MAX_FILES = 100_000
 
 
 def export_monthly_revenue(warehouse: Warehouse, revenue: DataFrame) -> str:
@@ -26,7 +31,8 @@ def export_monthly_revenue(warehouse: Warehouse, revenue: DataFrame) -> str:
     line = F.array_join(F.array(*fields), ";", null_replacement="")
     folder = f"{EXPORT}/{uuid4().hex}"
     with warehouse.change() as change:
-        revenue.orderBy("cliente_id", "mes").select(line).write.text(f"{warehouse.root}/{folder}")
+        writer = _in_order(revenue).select(line).write.option("maxRecordsPerFile", 0)
+        writer.text(f"{warehouse.root}/{folder}")
         change.set_mark(EXPORT, folder)
     return f"{warehouse.root}/{folder}"
 
@@ -46,3 +52,9 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias(SEQUENCE),
     )
     return OrderedRows(stage(lines)).with_columns(line_no=position()).rows.select("line_no", "line")
+
+
+def _in_order(revenue: DataFrame) -> DataFrame:
+    if shuffle_partitions(revenue.sparkSession) <= MAX_FILES:
+        return revenue.orderBy(*ORDER)
+    return revenue.repartitionByRange(MAX_FILES, *ORDER).sortWithinPartitions(*ORDER)

@@ -31,10 +31,10 @@ def after_writing(
     """
 
     class RiggedChange(Change):
-        def _write(self, table: TableSpec, rows: DataFrame, *details: Any) -> Row:
+        def write(self, table: TableSpec, rows: DataFrame, *details: Any) -> Row:
             if table == watched and latest_day_only:
                 rows = trailing_days(rows, table.date_column, days=0)
-            written = super()._write(table, rows, *details)
+            written = super().write(table, rows, *details)
             if table == watched:
                 incident()
             return written

@@ -16,7 +16,7 @@ def add_to_monthly_sales(change: Change, raw_sales: DataFrame) -> None:
     """Add sales to the stored customer months. Only the months of these sales are rewritten."""
     periods = _periods_of(change, raw_sales) if change.folders(MONTHLY_SALES) else []
     merged = _added_to(change.read_periods(MONTHLY_SALES, periods), raw_sales)
-    change.replace_periods(MONTHLY_SALES, merged, periods)
+    change.replace_periods(MONTHLY_SALES, merged, periods, bulk=True)
 
 
 def add_to_monthly_metrics(warehouse: Warehouse, raw_sales: DataFrame, batch_no: int) -> bool:

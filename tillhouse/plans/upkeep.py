@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.sources.files import SharedFiles
-from tillhouse.sources.warehouse import PERIOD, Warehouse, period_of_folder
+from tillhouse.sources.warehouse import PERIOD, Warehouse, period_of_folder, rebalanced_by_day
 from tillhouse.tables import TableSpec
 
 
@@ -19,7 +19,8 @@ def compact(warehouse: Warehouse, table: TableSpec, max_writes: int = 8) -> int:
         periods = [period for period, count in writes.items() if count > max_writes]
         if not periods:
             return 0
-        return change.replace_periods(table, change.read_periods(table, periods), periods).rows
+        rows = rebalanced_by_day(change.read_periods(table, periods), table)
+        return change.replace_periods(table, rows, periods, bulk=True).rows
 
 
 def unused_folders(

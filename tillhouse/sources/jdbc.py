@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import refuse_if_any
+from tillhouse.errors import NotSetUp, refuse_if_any
 from tillhouse.functions.dates import dated_within
 from tillhouse.tables import SHOP_TIME, TEXT, UTC_TIME, Field, TableSpec
 
@@ -69,7 +69,7 @@ class Database:
             if name.startswith(ENVIRONMENT_PREFIX)
         }
         if "url" not in settings:
-            raise LookupError(f"Set {ENVIRONMENT_PREFIX}URL to the database's JDBC URL")
+            raise NotSetUp(f"Set {ENVIRONMENT_PREFIX}URL to the database's JDBC URL")
         return cls(
             spark,
             settings["url"],

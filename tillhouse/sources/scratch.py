@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillhouse.errors import NotSetUp
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -22,7 +24,7 @@ def scratch_root(spark: SparkSession) -> str:
     if shared:
         return shared.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        raise NotSetUp(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return local_folder().name
 
 

@@ -39,6 +39,11 @@ def period_of_folder(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def rebalanced_by_day(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """The rows in tasks of even size, each with a few light days or a part of a heavy one."""
+    return rows.withColumn("_day", day_of(table.date_column)).hint("rebalance", "_day").drop("_day")
+
+
 class Snapshot:
     """All tables of a warehouse as of one version."""
 
@@ -148,22 +153,22 @@ class Change(Snapshot):
         as `figures`. Set `bulk` for rows that are most of what their scan reads, as in a copy: they
         fill their files as they are, and need no shuffle.
         """
-        return self._write(table, rows, self.folders(table), bulk, figures)
+        return self.write(table, rows, self.folders(table), bulk, figures)
 
     def replace(
         self, table: TableSpec, rows: DataFrame, *, bulk: bool = False, **figures: Column
     ) -> Row:
         """Make these rows the whole table."""
-        return self._write(table, rows, [], bulk, figures)
+        return self.write(table, rows, [], bulk, figures)
 
     def replace_periods(
         self, table: TableSpec, rows: DataFrame, periods: Iterable[int], *, bulk: bool = False
     ) -> Row:
         """Drop some partitions and add rows, which may fall into those partitions or any other."""
         others = set(self.periods(table)) - set(periods)
-        return self._write(table, rows, self.folders(table, others), bulk, {})
+        return self.write(table, rows, self.folders(table, others), bulk, {})
 
-    def _write(
+    def write(
         self,
         table: TableSpec,
         rows: DataFrame,
@@ -171,7 +176,10 @@ class Change(Snapshot):
         bulk: bool,
         figures: dict[str, Column],
     ) -> Row:
-        """Write to a new folder, counting broken not-null and range rules in the same pass."""
+        """Make the table its `kept` folders and a new one with these rows.
+
+        Broken not-null and range rules are counted in the same pass, and refuse the write.
+        """
         folder = f"{table.name}/{uuid4().hex}"
         rules = enforced_rules(table, rows.schema)
         figures = {"rows": F.count("*"), **figures}
@@ -205,15 +213,13 @@ class Change(Snapshot):
     def _dealt_to_writers(self, table: TableSpec, rows: DataFrame, bulk: bool) -> DataFrame:
         """Shuffle the rows if they would otherwise end up in many tiny files.
 
-        A task writes one file per partition that it has rows for. In a bulk write those are a few
-        months, but they can be hundreds of days. Rebalancing by day keeps a day's rows together
-        for later scans, merges light days, and spreads a heavy one over as many tasks as it needs.
+        A task writes one file per partition that it has rows for. Months are few, so the rows are
+        dealt out evenly, however skewed their dates. Days are many, so each is kept together, and
+        Spark spreads a heavy one over as many tasks as it needs.
         """
-        if table.small or (bulk and self._grain == "month"):
-            return rows
-        if table.partitioned:
-            return rows.withColumn("_day", day_of(table.date_column)).hint("rebalance", "_day")
-        return rows.hint("rebalance")
+        if table.partitioned and self._grain == "day":
+            return rebalanced_by_day(rows, table)
+        return rows if bulk or table.small else rows.hint("rebalance")
 
     def publish(self) -> None:
         """Show all writes at once, unless another job has changed a table that this one used."""

@@ -252,10 +252,27 @@ REFUSED_LINES = TableSpec("lineas_rechazadas", (*SALE_LINES.fields, _REASON))
 STORED_TABLES = {
     table.name: table
     for table in (
-        *(RAW_CUSTOMERS, RAW_SALES, SOURCE_ROWS, LOADED_ROWS, STAGED_SALES),
-        *(DAILY_TOTALS, DAILY_BUYERS, MONTHLY_SALES, MONTHLY_METRICS, WINDOW_SALES, TOP_CUSTOMERS),
-        *(CONTROL, RUN_LOG, FEED_TRAFFIC, APPLIED_MESSAGES),
-        *(UNDATED_SALES, CUSTOMERS_WITHOUT_ID, SALES_WITHOUT_ID, FUTURE_ROWS),
-        *(REFUSED_MESSAGES, REFUSED_SALES, REFUSED_LINES),
+        RAW_CUSTOMERS,
+        RAW_SALES,
+        SOURCE_ROWS,
+        LOADED_ROWS,
+        DAILY_TOTALS,
+        DAILY_BUYERS,
+        MONTHLY_SALES,
+        MONTHLY_METRICS,
+        WINDOW_SALES,
+        TOP_CUSTOMERS,
+        STAGED_SALES,
+        CONTROL,
+        RUN_LOG,
+        FEED_TRAFFIC,
+        APPLIED_MESSAGES,
+        UNDATED_SALES,
+        CUSTOMERS_WITHOUT_ID,
+        SALES_WITHOUT_ID,
+        FUTURE_ROWS,
+        REFUSED_MESSAGES,
+        REFUSED_SALES,
+        REFUSED_LINES,
     )
 }
