@@ -20,16 +20,18 @@ from tests.support import (
 )
 from tillhouse.analytics.sketches import trailing_buyers
 from tillhouse.catalog import equivalent_sql
+from tillhouse.models.queries import monthly_revenue_metrics
 from tillhouse.plans import drills
-from tillhouse.sources.inputs import read_input
+from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming import queries, rows, totals, traffic
-from tillhouse.streaming.inbox import read_inbox, replay_deliveries
+from tillhouse.streaming.inbox import read_inbox, replay_deliveries, replay_shuffled
 from tillhouse.tables import (
     DAILY_BUYERS,
     DAILY_TOTALS,
     LOADED_ROWS,
+    MONTHLY_METRICS,
     MONTHLY_SALES,
     NEW_SALES,
     RAW_CUSTOMERS,
@@ -113,6 +115,24 @@ def test_deliveries_that_pile_up_give_the_same_result(
     assert_rows(warehouse.read(target).select(expected.column_names), listed(expected))
 
 
+def test_sales_in_no_order_give_the_same_aggregates(spark, warehouse, odd_inputs):
+    sales, customers = read_inputs(spark, odd_inputs, RAW_SALES, RAW_CUSTOMERS)
+    for stream in replay_shuffled(sales, RAW_SALES):
+        running = [
+            totals.keep_monthly_sales(stream, warehouse),
+            totals.keep_monthly_metrics(stream, warehouse),
+            totals.keep_top_customers(stream, customers, warehouse),
+        ]
+        for query in running:
+            query.awaitTermination()
+    for table, query in [
+        (MONTHLY_SALES, queries.stream_monthly_metrics),
+        (MONTHLY_METRICS, monthly_revenue_metrics),
+        (TOP_CUSTOMERS, queries.stream_top_customers),
+    ]:
+        assert_rows(warehouse.read(table), listed(run_sql(odd_inputs, equivalent_sql(query))))
+
+
 def test_an_older_message_never_undoes_a_newer_one(warehouse, deliver):
     newer = message(2, "2025-09-16 10:00", 1, "2025-09-16", "2.00")
     older = message(1, "2025-09-16 10:00", 1, "2025-08-01", "1.00")

@@ -21,6 +21,14 @@ def replay_deliveries(rows: DataFrame, table: TableSpec) -> Iterator[DataFrame]:
     return replay(rows, table, F.unix_date(day_of("recibido_en")))
 
 
+def replay_by_key(rows: DataFrame, table: TableSpec, batches: int = 3) -> Iterator[DataFrame]:
+    """Replay a stored table in rising ranges of its key, which is about how it was filled."""
+    key = F.col(*table.key).cast("double")
+    lowest, highest = map(F.lit, rows.agg(F.min(key), F.max(key)).first())
+    key_range = F.width_bucket(key, lowest, highest, batches)
+    return replay(rows, table, F.least(key_range, F.lit(batches)))
+
+
 def replay_shuffled(rows: DataFrame, table: TableSpec, batches: int = 3) -> Iterator[DataFrame]:
     """Replay a stored table in batches that follow no order of time or key."""
     return replay(rows, table, F.pmod(F.xxhash64(*table.columns), F.lit(batches)))

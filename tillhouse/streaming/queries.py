@@ -14,7 +14,7 @@ from tillhouse.session import session_for_state
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import rows, totals, traffic
-from tillhouse.streaming.inbox import replay_deliveries, replay_shuffled
+from tillhouse.streaming.inbox import replay_by_key, replay_deliveries, replay_shuffled
 from tillhouse.tables import (
     DAILY_TOTALS,
     LOADED_ROWS,
@@ -102,7 +102,7 @@ def stream_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     No sale is too late. Each batch is added to the stored months that it falls into.
     """
     warehouse = Warehouse.scratch(spark)
-    for stream in replay_shuffled(read_input(spark, data_dir, RAW_SALES), RAW_SALES):
+    for stream in replay_by_key(read_input(spark, data_dir, RAW_SALES), RAW_SALES):
         totals.keep_monthly_sales(stream, warehouse).awaitTermination()
     return warehouse.read(MONTHLY_SALES)
 
@@ -115,7 +115,7 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales, customers = read_inputs(spark, data_dir, RAW_SALES, RAW_CUSTOMERS)
     warehouse = Warehouse.scratch(spark)
-    for stream in replay_shuffled(sales, RAW_SALES):
+    for stream in replay_by_key(sales, RAW_SALES):
         totals.keep_top_customers(stream, customers, warehouse).awaitTermination()
     return warehouse.read(TOP_CUSTOMERS).orderBy("ranking_top", "cliente_id")
 
