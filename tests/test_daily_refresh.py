@@ -99,6 +99,13 @@ def test_a_full_refresh_of_nothing_empties_totals_and_watermark(loaded, source):
     assert_rows(loaded.read(UNDATED_SALES), [sale(1, None)])
 
 
+def test_a_full_refresh_of_the_stored_sales_sets_the_undated_ones_aside(warehouse):
+    store(warehouse, RAW_SALES, [*SALES, sale(1, None)])
+    refresh_full(warehouse, now=FIRST.replace(tzinfo=UTC))
+    assert_rows(warehouse.read(DAILY_TOTALS), STORED)
+    assert_rows(warehouse.read(UNDATED_SALES), [sale(1, None)])
+
+
 def test_refused_refreshes_change_nothing(loaded, source):
     with pytest.raises(ConstraintViolation, match="null fecha"):
         refresh_full(loaded, source(*SALES, sale(1, None)), set_aside_undated=False)

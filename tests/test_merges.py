@@ -41,6 +41,15 @@ def test_new_keys_follow_the_highest_stored_one_in_order_of_arrival(spark, wareh
     assert_rows(warehouse.read(RAW_SALES), SALES + keyed)
 
 
+@pytest.mark.parametrize("others", [SALES, []], ids=["beside newer ones", "alone"])
+def test_the_highest_key_may_belong_to_an_undated_sale(spark, warehouse, others):
+    store(warehouse, RAW_SALES, [*others, sale(5000, None)])
+    new = sale(5001, "2025-09-14")
+    with warehouse.change() as change:
+        append_with_new_keys(change, frame(spark, NEW_SALES, [(moment("2025-09-14"), *new[1:])]))
+    assert_rows(warehouse.read(RAW_SALES), [*others, sale(5000, None), new])
+
+
 @pytest.mark.parametrize("session", ["spark", "wide_spark"])
 def test_a_late_batch_carries_into_later_months_once(request, session):
     spark = request.getfixturevalue(session)

@@ -115,6 +115,28 @@ def test_deliveries_that_pile_up_give_the_same_result(
     assert_rows(warehouse.read(target).select(expected.column_names), listed(expected))
 
 
+def test_a_delivery_that_comes_in_parts_keeps_one_watermark_for_the_rows(warehouse, deliver):
+    parts = [
+        message(1, "2025-09-15 10:00", 1, "2025-09-10"),
+        message(2, "2025-09-16 10:00", 2, "2025-09-16"),
+        message(3, "2025-09-16 11:00", 3, "2025-09-10"),
+        message(4, "2025-09-16 12:00", 4, "2025-09-09"),
+        message(5, "2025-09-17 10:00", 5, "2025-09-10"),
+    ]
+    for part in parts:
+        rows.append_rows(deliver(ROW_FEED, part), warehouse).awaitTermination()
+    assert_rows(warehouse.read(LOADED_ROWS), [part[2:] for part in parts[:3]])
+
+
+def test_a_delivery_that_comes_in_parts_keeps_one_watermark_for_the_totals(warehouse, deliver):
+    counted = [("15", "10"), ("15", "01"), ("16", "16"), ("16", "09")]
+    for arrived, sold in [*counted, ("16", "08"), ("17", "14")]:
+        arrival = (moment(f"2025-09-{arrived}"), *sale(None, f"2025-09-{sold}")[1:])
+        totals.keep_daily_totals(deliver(NEW_SALES, arrival), warehouse).awaitTermination()
+    expected = [(day(f"2025-09-{sold}"), 1, 1) for _, sold in counted]
+    assert_rows(warehouse.read(DAILY_TOTALS).drop("last_loaded_at"), expected)
+
+
 def test_sales_in_no_order_give_the_same_aggregates(spark, warehouse, odd_inputs):
     sales, customers = read_inputs(spark, odd_inputs, RAW_SALES, RAW_CUSTOMERS)
     for stream in replay_shuffled(sales, RAW_SALES):

@@ -97,6 +97,15 @@ def test_reading_a_date_range_opens_only_its_partitions(spark, grain, files):
     assert_rows(snapshot.read(RAW_SALES), SALES + others)
 
 
+@pytest.mark.parametrize(("grain", "kept"), [("month", 3), ("day", 2)])
+def test_reading_the_newest_days_leaves_older_partitions_closed(spark, grain, kept):
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), grain)
+    times = ["2024-03-02", "2024-02-29", "2024-02-28", "2024-01-31", None]
+    sales = [sale(number, when) for number, when in enumerate(times)]
+    store(warehouse, RAW_SALES, sales)
+    assert_rows(warehouse.snapshot().read_newest(RAW_SALES, days=2), sales[:kept])
+
+
 @pytest.mark.parametrize("grain", ["month", "day"])
 def test_a_heavy_day_is_written_by_several_tasks(spark, grain):
     session = spark.newSession()

@@ -25,7 +25,7 @@ from tillhouse.plans.setup import ensure_tables
 from tillhouse.plans.watermarks import control_row, move_watermark, set_watermark, stored_watermark
 from tillhouse.session import side_by_side
 from tillhouse.sources.load_source import Source, read_source
-from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
+from tillhouse.sources.warehouse import UNDATED, Change, Snapshot, Warehouse
 from tillhouse.tables import CONTROL, DAILY_TOTALS, RAW_SALES, SALES_WITHOUT_ID, UNDATED_SALES
 
 log = logging.getLogger(__name__)
@@ -86,10 +86,12 @@ def refresh_full(
     with warehouse.change() as change:
         sales = read_source(change, source)
         set_aside = F.col(SALE_TIME).isNull() & F.lit(set_aside_undated)
+        suspects = change.read_periods(RAW_SALES, [UNDATED]) if source is RAW_SALES else sales
+        undated = suspects.where(set_aside).to(UNDATED_SALES.schema)
         fresh, _ = side_by_side(
             change.spark,
             lambda: write_days(change, daily_totals(sales.where(~set_aside)), now, kept=None),
-            lambda: change.replace(UNDATED_SALES, sales.where(set_aside).to(UNDATED_SALES.schema)),
+            lambda: change.replace(UNDATED_SALES, undated),
         )
         set_watermark(change, PROCESS, fresh.last_day, now)
         if source is RAW_SALES:

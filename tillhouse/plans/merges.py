@@ -89,5 +89,8 @@ def append_with_new_keys(
     """Append rows under consecutive keys after the highest stored one. Old gaps are not filled."""
     (key,) = table.key
     numbered = OrderedRows.of(rows, order).with_columns(_number=position()).rows
-    highest = change.read(table).agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    # The newest partition gives a bound by which the scan skips nearly all of the others.
+    bound = change.read_newest(table).agg(F.max(key)).scalar()
+    contenders = change.read(table).where(F.col(key) >= bound)
+    highest = contenders.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     return change.append(table, numbered.withColumn(key, highest + F.col("_number"))).rows

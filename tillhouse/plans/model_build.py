@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import TRAILING_DAYS
 from tillhouse.models.marts import top_customers
 from tillhouse.models.monthly import monthly_metrics, monthly_revenue
 from tillhouse.models.staging import staged_customers, staged_sales
@@ -27,7 +28,9 @@ VIEWS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "stg_clientes": lambda tables: staged_customers(tables.read(RAW_CUSTOMERS)),
     "int_ingresos_mensuales_v1": lambda tables: monthly_revenue(VIEWS["stg_ventas"](tables)),
     "int_ingresos_mensuales_v2": lambda tables: monthly_metrics(VIEWS["stg_ventas"](tables)),
-    MART_VIEW: lambda tables: top_customers(tables.read(RAW_SALES), tables.read(RAW_CUSTOMERS)),
+    MART_VIEW: lambda tables: top_customers(
+        tables.read_newest(RAW_SALES, TRAILING_DAYS), tables.read(RAW_CUSTOMERS)
+    ),
 }
 
 

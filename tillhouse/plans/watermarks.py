@@ -40,7 +40,7 @@ def move_watermark(change: Change, process: str, day: date | None, now: datetime
 
 
 def target_watermark(snapshot: Snapshot, target: TableSpec, until: date | None = None) -> date:
-    """The target's latest date, not counting those after `until`, or `NEVER_LOADED`.
+    """A partitioned target's latest date, not counting those after `until`, or `NEVER_LOADED`.
 
     Only the newest partition that qualifies is read. The files of an unfinished load are not part
     of the table, so they can't raise the watermark past rows that are still missing.

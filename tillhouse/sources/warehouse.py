@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentChange, refuse_if_any
-from tillhouse.functions.dates import dated_within, day_of
+from tillhouse.functions.dates import dated_within, day_of, days_before
 from tillhouse.operators.constraints import conform, enforced_rules
 from tillhouse.sources.files import SharedFiles
 from tillhouse.sources.scratch import scratch_path
@@ -113,6 +113,14 @@ class Snapshot:
         folders = self.folders(table, periods if table.partitioned else None)
         return self.read_folders(table, folders).where(dated_within(table.date_column, first, last))
 
+    def read_newest(self, table: TableSpec, days: int = 0) -> DataFrame:
+        """The partitions that can hold rows dated within `days` of the table's latest date."""
+        periods = self.periods(table)
+        if periods and periods[-1] != UNDATED:
+            oldest = self.period_of(days_before(date.fromisoformat(f"{periods[-1]:08}"), days))
+            periods = [period for period in periods if period >= oldest]
+        return self.read_periods(table, periods)
+
 
 class Change(Snapshot):
     """Writes on top of a snapshot that only this object can read until they are published."""

@@ -12,7 +12,7 @@ from tillhouse.tables import TableSpec
 
 
 def read_inbox(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
-    """Stream the files below a folder. Move each delivery in as one subfolder to keep it whole."""
+    """Stream the files below a folder. Write them elsewhere and move them in when complete."""
     return spark.readStream.schema(table.schema).parquet(folder, recursiveFileLookup=True)
 
 

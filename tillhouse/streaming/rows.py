@@ -17,6 +17,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import deliveries
 from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.streaming.open_delivery import OpenDelivery
 from tillhouse.streaming.sink import BatchStep, apply_batches
 from tillhouse.tables import APPLIED_MESSAGES, LOADED_ROWS, REFUSED_SALES, STAGED_SALES
 
@@ -27,12 +28,16 @@ def append_rows(
     """Append each new id once, dropping rows dated before the target's latest day.
 
     The watermark is taken per delivery from the target, not from Spark's event time, so the result
-    is the same whether deliveries come one per batch or pile up while the job is down.
+    is the same whether deliveries come one per batch, trickle in, or pile up while the job is down.
     """
 
     def apply(change: Change, complete: DataFrame) -> None:
-        for _, delivery in deliveries(complete):
-            timely = delivery.where(dated_within("fecha", target_watermark(change, LOADED_ROWS)))
+        current = OpenDelivery.of(change, LOADED_ROWS)
+        for day, delivery in deliveries(complete):
+            if day != current.day:
+                current = OpenDelivery(day, target_watermark(change, LOADED_ROWS))
+                current.record(change, LOADED_ROWS)
+            timely = delivery.where(dated_within("fecha", current.watermark))
             firsts = first_per_key(timely, LOADED_ROWS.key, MESSAGE_ORDER)
             insert_missing(change, Batch.staged(firsts, LOADED_ROWS))
 

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import TRAILING_DAYS, dated_within, day_of, days_before, utc_now
+from tillhouse.functions.dates import (
+    TRAILING_DAYS,
+    date_literal,
+    dated_within,
+    day_of,
+    days_before,
+    utc_now,
+)
 from tillhouse.functions.money import money_sum
 from tillhouse.models.daily import OVERLAP_DAYS, daily_totals
 from tillhouse.models.marts import best_customers
@@ -18,6 +25,7 @@ from tillhouse.plans.buyer_refresh import add_to_daily_buyers
 from tillhouse.plans.monthly_refresh import add_to_monthly_sales, update_monthly_metrics
 from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.streaming.open_delivery import OpenDelivery
 from tillhouse.streaming.sink import apply_batches
 from tillhouse.tables import DAILY_TOTALS, TOP_CUSTOMERS, WINDOW_SALES
 
@@ -31,29 +39,44 @@ def keep_daily_totals(
     """Add sales to their days, unless they lie over `overlap_days` behind earlier deliveries."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        dated = batch.where(dated_within("fecha_venta"))
-        delivered = dated.withColumn("delivery", F.unix_date(day_of("recibido_en")))
-        added = daily_totals(delivered, "delivery").withColumn("last_loaded_at", F.lit(utc_now()))
-        # Stored days have no delivery and sort first. There is one row per delivery and day.
-        days = added.unionByName(change.read(DAILY_TOTALS), allowMissingColumns=True)
-        earlier = Window.orderBy("delivery").rangeBetween(Window.unboundedPreceding, -1)
-        behind = F.coalesce(F.datediff(F.max("fecha").over(earlier), "fecha"), F.lit(0))
-        counts = F.col("delivery").isNull() | (behind <= overlap_days)
+        days = _with_watermarks(change, batch)
+        late = F.datediff("watermark", "fecha") > overlap_days
         totals = (
-            days.withColumn("counts", counts)
-            .where("counts")
+            days.where(F.col("watermark").isNull() | ~late)
             .groupBy("fecha")
             .agg(
                 money_sum("total_monto").alias("total_monto"),
                 F.sum("cantidad_ventas").alias("cantidad_ventas"),
                 F.max("last_loaded_at").alias("last_loaded_at"),
+                F.max(F.struct("delivery", "watermark")).alias("last_added"),
             )
         )
-        change.replace(DAILY_TOTALS, totals)
+        last = F.max("last_added")
+        written = change.replace(DAILY_TOTALS, totals, day=last.delivery, watermark=last.watermark)
+        if written.day:
+            OpenDelivery(written.day, written.watermark).record(change, DAILY_TOTALS)
 
     return apply_batches(arrivals, warehouse, "daily_totals", apply, interval)
 
 
+def _with_watermarks(change: Change, batch: DataFrame) -> DataFrame:
+    """The stored days and the batch's totals per `delivery` and day, with their `watermark`.
+
+    That is the latest day of the earlier deliveries. Stored days have neither, and sort first.
+    """
+    dated = batch.where(dated_within("fecha_venta")).withColumn("delivery", day_of("recibido_en"))
+    added = daily_totals(dated, "delivery").withColumn("last_loaded_at", F.lit(utc_now()))
+    days = added.unionByName(change.read(DAILY_TOTALS), allowMissingColumns=True)
+
+    begun = OpenDelivery.of(change, DAILY_TOTALS)
+    delivery = F.col("delivery")
+    earlier = Window.orderBy(F.unix_date(delivery)).rangeBetween(Window.unboundedPreceding, -1)
+    watermark = F.when(delivery == date_literal(begun.day), date_literal(begun.watermark)).when(
+        delivery.isNotNull(), F.max("fecha").over(earlier)
+    )
+    return days.withColumn("watermark", watermark)
+
+
 def keep_monthly_sales(
     raw_sales: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
