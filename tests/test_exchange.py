@@ -93,6 +93,13 @@ def test_extreme_values_survive_the_database(spark, database):
     assert_rows(recent, [rows[1], *ROWS[6:]])
 
 
+def test_a_similar_name_or_another_schema_does_not_pass_for_the_table(database):
+    for lookalike in ("tienda1norte", "archivo.tienda_norte"):
+        database.ensure_table(LOADED_ROWS.named(lookalike))
+    table = LOADED_ROWS.named("tienda_norte")
+    assert [database.ensure_table(table), database.ensure_table(table)] == [True, False]
+
+
 def test_timestamps_are_selected_by_their_day(spark, database):
     database.publish(RAW_SALES, frame(spark, RAW_SALES, SALES))
     assert listed(database.read(RAW_SALES, after=day("2024-02-15"))) == SALES[2:]

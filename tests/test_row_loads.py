@@ -161,6 +161,17 @@ def test_repair_makes_the_target_equal_to_the_source(loaded, source):
     assert loaded.snapshot().version == 2
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [[sale_row(10, "2020-01-01")] * 2, [sale_row(1, "2020-01-01")]],
+    ids=["exact copies", "in another month"],
+)
+def test_repair_is_refused_if_the_source_repeats_a_key(loaded, source, extra):
+    with pytest.raises(ConstraintViolation, match="keys"):
+        repair_days(loaded, source(*ROWS, *extra))
+    assert_rows(loaded.read(LOADED_ROWS), ROWS)
+
+
 def test_a_delivery_is_stored_whole_or_not_at_all(loaded, source):
     sound = sale_row(10, "2020-01-01")
     flawed = source(sound, ROWS[0], ROWS[0], sale_row(11, None))

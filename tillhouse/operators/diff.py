@@ -10,19 +10,20 @@ from tillhouse.operators.filters import distinct_days
 
 
 def differing_days(left: DataFrame, right: DataFrame, date_column: str) -> list[date]:
-    """The days on which two tables with the same columns, and no repeated rows, differ.
+    """The days on which two tables with the same columns differ. One of them may repeat rows.
 
     Each dated row has a 128-bit fingerprint, and rows present on both sides cancel out under XOR.
-    Only one row per task and day is shuffled. The fingerprint guards against accidents, not against
-    rows that were crafted to collide.
+    So do two copies on one side, which the row counts give away. Only one row per task and day is
+    shuffled. The fingerprint guards against accidents, not against rows crafted to collide.
     """
     # The hash passes over nulls, so it is told where they are.
     values = [*left.columns, *map(F.isnull, left.columns)]
     high, low = (F.bit_xor(F.xxhash64(F.lit(seed), *values)) != 0 for seed in (1, 2))
     days = (
-        left.unionByName(right)
+        left.withColumn("_side", F.lit(1))
+        .unionByName(right.withColumn("_side", F.lit(-1)))
         .dropna(subset=date_column)
         .groupBy(day_of(date_column).alias("day"))
-        .agg((high | low).alias("differs"))
+        .agg((high | low | (F.sum("_side") != 0)).alias("differs"))
     )
     return sorted(distinct_days(days.where("differs"), "day"))

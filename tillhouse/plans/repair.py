@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import dated_on, day_of
 from tillhouse.operators.diff import differing_days
+from tillhouse.plans.merges import append_new
 from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LOADED_ROWS, TableSpec
@@ -14,7 +15,7 @@ def repair_days(warehouse: Warehouse, source: Source, target: TableSpec = LOADED
     """Replace the days on which the target differs from the source, and report them.
 
     This takes in late rows, corrections and deletions of any age. Partitions without such a day
-    are not rewritten. The source's keys must be unique and its rows dated.
+    are not rewritten. A null or a repeated key among the source's dated rows refuses the repair.
     """
     column = target.date_column
     with warehouse.change() as change:
@@ -25,7 +26,8 @@ def repair_days(warehouse: Warehouse, source: Source, target: TableSpec = LOADED
         stored = change.read_periods(target, periods)
         if days:
             repaired = stored.where(~differs).unionByName(wanted.where(differs))
-            change.replace_periods(target, repaired, periods, bulk=True)
+            change.drop_periods(target, periods)
+            append_new(change, target, repaired, bulk=True)
     return _rows_exchanged(stored.where(differs), wanted.where(differs), column)
 
 

@@ -12,6 +12,9 @@ class SharedFiles:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def last_match(self, pattern: str) -> str | None:
         """The last path in name order that matches a glob."""
         matches = self._fs.globStatus(self._path(pattern))

@@ -165,10 +165,16 @@ class Database:
 
     @staticmethod
     def _exists(sql: Any, name: str) -> bool:
-        catalogue = sql.getConnection().getMetaData()
+        """Whether the connection's own schema has the table. JDBC reads '_' as any character."""
+        connection = sql.getConnection()
+        catalogue = connection.getMetaData()
         stored_name = name.upper() if catalogue.storesUpperCaseIdentifiers() else name
-        with closing(catalogue.getTables(None, None, stored_name, None)) as matches:
-            return matches.next()
+        place = connection.getCatalog(), connection.getSchema()
+        with closing(catalogue.getTables(*place, stored_name, None)) as matches:
+            while matches.next():
+                if matches.getString("TABLE_NAME").lower() == name.lower():
+                    return True
+        return False
 
     @contextmanager
     def _work_table(self, table: TableSpec) -> Iterator[str]:

@@ -169,12 +169,18 @@ class Change(Snapshot):
         """Make these rows the whole table."""
         return self.write(table, rows, [], bulk, figures)
 
+    def drop_periods(self, table: TableSpec, periods: Iterable[int]) -> None:
+        """Take some partitions out of the table."""
+        self.keep_folders(table, self._folders_outside(table, periods))
+
     def replace_periods(
         self, table: TableSpec, rows: DataFrame, periods: Iterable[int], *, bulk: bool = False
     ) -> Row:
         """Drop some partitions and add rows, which may fall into those partitions or any other."""
-        others = set(self.periods(table)) - set(periods)
-        return self.write(table, rows, self.folders(table, others), bulk, {})
+        return self.write(table, rows, self._folders_outside(table, periods), bulk, {})
+
+    def _folders_outside(self, table: TableSpec, periods: Iterable[int]) -> list[str]:
+        return self.folders(table, set(self.periods(table)) - set(periods))
 
     def write(
         self,
@@ -252,6 +258,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._grain = grain
         self._files = SharedFiles(spark, root)
+        self._last_seen = 0
         self._views: dict[str, Callable[[Snapshot], DataFrame]] = {}
 
     @classmethod
@@ -262,8 +269,7 @@ class Warehouse:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest published version, or an earlier one. Version 0 is the empty warehouse."""
         if version is None:
-            latest = self._files.last_match(f"{self.root}/_versions/[0-9]*")
-            version = int(basename(latest)) if latest else 0
+            version = self._latest_version()
         entries = self._manifest(version)["entries"] if version else {"grain": self._grain}
         return Snapshot(self, version, entries)
 
@@ -311,6 +317,17 @@ class Warehouse:
         self._files.rename(draft, self._version_folder(version))
         return self._manifest(version)["writer"] == writer
 
+    def _latest_version(self) -> int:
+        """List the versions only once, so that a stream doesn't slow down as they pile up."""
+        version = self._last_seen
+        if not version:
+            latest = self._files.last_match(f"{self.root}/_versions/[0-9]*")
+            version = int(basename(latest)) if latest else 0
+        while self._files.exists(self._version_folder(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
+
     def _version_folder(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}"
 
