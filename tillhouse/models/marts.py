@@ -7,7 +7,7 @@ before any ranking, and names are title-cased only for the rows that are returne
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import TRAILING_DAYS, month_of
@@ -17,6 +17,7 @@ from tillhouse.models.staging import cleaned_sales
 from tillhouse.operators.filters import trailing_days
 from tillhouse.operators.ordered import OrderedRows, dense_rank
 from tillhouse.operators.ranking import top_ranked
+from tillhouse.sources.scratch import stage
 
 TOP_ROWS = 10
 WINDOW_TOTAL = "total_ult_90_dias"
@@ -47,14 +48,31 @@ def top_customers_by_channel(
 def top_customers_by_month(
     raw_sales: DataFrame, raw_customers: DataFrame, days: int = TRAILING_DAYS, k: int = TOP_ROWS
 ) -> DataFrame:
-    """The mart as it stood on each month's last day with a sale."""
+    """The mart as it stood on each month's last day with a sale.
+
+    A day lies in several windows. Sales are therefore summed per stretch of days that share the
+    same ones, and only those sums, once they are with their customer, are copied to each window.
+    """
     sales = cleaned_sales(raw_sales.where(F.col("fecha_venta").isNotNull()))
     month_ends = sales.groupBy(month_of("fecha")).agg(F.max("fecha").alias("ref_date"))
     # `days + 1` rows per calendar month, however many sales there are.
     window_days = month_ends.select(
         "ref_date", F.explode(F.sequence(F.date_sub("ref_date", days), "ref_date")).alias("fecha")
     )
-    in_windows = sales.join(F.broadcast(window_days), "fecha")
+    windows_of_day = Window.partitionBy("fecha")
+    stretch = {
+        "first_window": F.min("ref_date").over(windows_of_day),
+        "last_window": F.max("ref_date").over(windows_of_day),
+    }
+    calendar = stage(window_days.withColumns(stretch))
+    days_to_stretches = calendar.where(F.col("ref_date") == F.col("first_window")).drop("ref_date")
+    in_windows = (
+        sales.join(F.broadcast(days_to_stretches), "fecha")
+        .groupBy("cliente_id", *stretch)
+        .agg(F.sum("monto").alias("monto"))
+        .repartition("cliente_id")
+        .join(F.broadcast(calendar.drop("fecha").distinct()), list(stretch))
+    )
     return _best(_customer_totals(in_windows, raw_customers, "ref_date"), k, ["ref_date"])
 
 

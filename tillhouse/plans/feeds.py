@@ -37,8 +37,11 @@ def append_whole(
     """Append all rows of a delivery, or none if any has a null or a repeated or stored id."""
     with warehouse.change() as change:
         batch = Batch.of(delivery, target)
-        _, known = batch.key_clashes(change.read(target))
-        repeated = repeated_keys(delivery, target.key).count() if batch.surplus_rows else 0
+        (_, known), repeated = side_by_side(
+            change.spark,
+            lambda: batch.key_clashes(change.read(target)),
+            lambda: repeated_keys(delivery, target.key).count() if batch.surplus_rows else 0,
+        )
         sound = not (batch.null_rows or repeated or known)
         if sound:
             change.append(target, delivery)

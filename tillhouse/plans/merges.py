@@ -10,7 +10,7 @@ from tillhouse.errors import refuse_if_any
 from tillhouse.operators.merge import Batch, first_per_key, last_per_key
 from tillhouse.operators.ordered import OrderedRows, position
 from tillhouse.session import side_by_side
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.tables import RAW_SALES, TableSpec
 
 # The order in which sales without an id are numbered. It covers every column, so only identical
@@ -86,11 +86,21 @@ def merge_offers(
 def append_with_new_keys(
     change: Change, rows: DataFrame, table: TableSpec = RAW_SALES, order: Sequence[str] = KEY_ORDER
 ) -> int:
-    """Append rows under consecutive keys after the highest stored one. Old gaps are not filled."""
+    """Append rows under consecutive keys after the highest stored one. Old gaps are not filled.
+
+    The sorted slices are even already and are written as they are, so each file holds a narrow
+    range of keys that later searches can skip.
+    """
+    ordered, highest = side_by_side(
+        change.spark, lambda: OrderedRows.of(rows, order), lambda: _highest_key(change, table)
+    )
+    numbered = ordered.with_columns(_number=position()).rows
+    keyed = numbered.withColumn(*table.key, F.try_add(F.lit(highest), "_number"))
+    return change.append(table, keyed, bulk=True).rows
+
+
+def _highest_key(snapshot: Snapshot, table: TableSpec) -> int:
+    """The highest stored key, or 0. The newest partition's lets the scan skip most of the rest."""
     (key,) = table.key
-    numbered = OrderedRows.of(rows, order).with_columns(_number=position()).rows
-    # The newest partition gives a bound by which the scan skips nearly all of the others.
-    bound = change.read_newest(table).agg(F.max(key)).scalar()
-    contenders = change.read(table).where(F.col(key) >= bound)
-    highest = contenders.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    return change.append(table, numbered.withColumn(key, highest + F.col("_number"))).rows
+    bound = snapshot.read_newest(table).agg(F.max(key)).scalar()
+    return snapshot.read(table).where(F.col(key) >= bound).agg(F.max(key)).first()[0] or 0
