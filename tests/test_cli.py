@@ -78,6 +78,19 @@ def test_offered_sales_are_merged_corrected_and_carried_into_the_totals(spark, r
     assert "period=20240201" in run("unused", root, "raw_ventas", "--idle-days", "0")
 
 
+def test_a_longer_overlap_or_an_earlier_watermark_takes_in_late_sales(run, warehouse):
+    root = warehouse.root
+    store(warehouse, RAW_SALES, SALES[2:])
+    run("daily", root, "full")
+    store(warehouse, RAW_SALES, SALES)
+    assert "has 1 rows" in run("daily", root)
+    assert "has 2 rows" in run("daily", root, "--overlap-days", "5")
+    run("watermark", root, "totales_diarios", "2024-02-02")
+    assert "has 3 rows" in run("daily", root)
+    assert "wrote 2 customer months" in run("monthly", root)
+    assert "released 0 sales" in run("release", root)
+
+
 def test_the_check_fails_until_the_target_has_caught_up(spark, run, warehouse):
     store(warehouse, SOURCE_ROWS, ROWS)
     check = ["check", warehouse.root, "--today", "2025-09-19"]

@@ -4,10 +4,11 @@ import pytest
 
 from tests.shop import CUSTOMERS, SALES
 from tests.support import assert_rows, day, frame, listed, moment, sale, store
+from tillhouse.errors import ConstraintViolation
 from tillhouse.models.monthly import monthly_metrics
 from tillhouse.models.staging import staged_sales
 from tillhouse.plans.merges import append_with_new_keys, merge_offers
-from tillhouse.plans.monthly_refresh import add_to_monthly_metrics
+from tillhouse.plans.monthly_refresh import add_to_monthly_metrics, refresh_changed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CUSTOMERS_WITHOUT_ID,
@@ -50,6 +51,13 @@ def test_the_highest_key_may_belong_to_an_undated_sale(spark, warehouse, others)
     assert_rows(warehouse.read(RAW_SALES), [*others, sale(5000, None), new])
 
 
+def test_keys_that_run_out_refuse_the_append(spark, warehouse):
+    store(warehouse, RAW_SALES, [sale(2**63 - 1, None)])
+    arrivals = frame(spark, NEW_SALES, [(moment("2025-09-14"), *SALES[0][1:])])
+    with pytest.raises(ConstraintViolation), warehouse.change() as change:
+        append_with_new_keys(change, arrivals)
+
+
 @pytest.mark.parametrize("session", ["spark", "wide_spark"])
 def test_a_late_batch_carries_into_later_months_once(request, session):
     spark = request.getfixturevalue(session)
@@ -65,3 +73,33 @@ def test_a_late_batch_carries_into_later_months_once(request, session):
     assert_rows(after.read(MONTHLY_METRICS), listed(rebuilt))
     november = [after.period_of(day("2023-11-01"))]
     assert after.folders(MONTHLY_METRICS, november) == before.folders(MONTHLY_METRICS, november)
+
+
+def assert_metrics_match_the_sales(warehouse):
+    rebuilt = monthly_metrics(staged_sales(warehouse.read(RAW_SALES)))
+    assert_rows(warehouse.read(MONTHLY_METRICS), listed(rebuilt))
+
+
+@pytest.mark.parametrize("session", ["spark", "wide_spark"])
+def test_metrics_follow_corrected_moved_and_deleted_sales(request, session):
+    warehouse = Warehouse.scratch(request.getfixturevalue(session))
+    oldest = sale(1, "2023-11-05", "3.00")
+    store(warehouse, RAW_SALES, [oldest, sale(2, "2024-04-01", None, customer=None), *SALES])
+    assert refresh_changed(warehouse) == 4
+    before = warehouse.snapshot()
+
+    repriced, moved = sale(1001, "2024-02-01", "0.01"), sale(1003, "2024-03-01", customer=1)
+    store(warehouse, RAW_SALES, [oldest, repriced, SALES[1], moved])
+    assert [refresh_changed(warehouse), refresh_changed(warehouse)] == [2, 0]
+    assert_metrics_match_the_sales(warehouse)
+    november = before.folders(MONTHLY_METRICS, [before.period_of(day("2023-11-01"))])
+    assert {*november} < {*warehouse.snapshot().folders(MONTHLY_METRICS)}
+
+
+def test_metrics_that_another_job_wrote_to_are_built_anew(spark, warehouse):
+    store(warehouse, RAW_SALES, SALES[:2])
+    refresh_changed(warehouse)
+    store(warehouse, RAW_SALES, SALES)
+    add_to_monthly_metrics(warehouse, frame(spark, RAW_SALES, SALES[2:]), batch_no=0)
+    refresh_changed(warehouse)
+    assert_metrics_match_the_sales(warehouse)

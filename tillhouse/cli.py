@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import ready_made_queries
 from tillhouse.commands import COMMANDS
-from tillhouse.errors import CheckFailed, ConstraintViolation, NotSetUp
+from tillhouse.errors import CheckFailed, ConcurrentChange, ConstraintViolation, NotSetUp
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -57,6 +57,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except ConstraintViolation as refusal:
         log.error("Refused, nothing was changed: %s", refusal)
         return 1
+    except ConcurrentChange as conflict:
+        log.error("Gave up, because other jobs kept changing %s", conflict)
+        return 1
     except CheckFailed as failure:
         log.error("Check failed: %s", failure)
         return 1

@@ -4,6 +4,7 @@ from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,20 @@ from tillhouse import tables
 from tillhouse.errors import CheckFailed
 from tillhouse.exchange.export import export_monthly_revenue
 from tillhouse.exchange.ingest import ingest_files
-from tillhouse.plans import daily_refresh, merges, model_build, row_loads, runs, upkeep
+from tillhouse.models.daily import OVERLAP_DAYS
+from tillhouse.plans import (
+    daily_refresh,
+    merges,
+    model_build,
+    monthly_refresh,
+    row_loads,
+    runs,
+    upkeep,
+)
 from tillhouse.plans.repair import repair_days
 from tillhouse.plans.setup import CORE_TABLES, ensure_tables
+from tillhouse.plans.validation import release_sales
+from tillhouse.plans.watermarks import reset_watermark
 from tillhouse.quality.completeness import load_gate
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.jdbc import Database, DatabaseTable
@@ -136,11 +148,22 @@ def ingest(warehouse: Warehouse, options: Namespace) -> None:
     _print_size(warehouse, RAW_SALES)
 
 
-@command(argument("mode", nargs="?", default="incremental", help="or full"), FROM_DATABASE)
+@command()
+def release(warehouse: Warehouse, options: Namespace) -> None:
+    """stage the quarantined sales whose customer has become known"""
+    print(f"released {runs.retry_on_conflict(lambda: release_sales(warehouse))} sales")
+
+
+@command(
+    argument("mode", nargs="?", default="incremental", help="or full"),
+    argument("--overlap-days", type=int, default=OVERLAP_DAYS, help="how late a sale may be"),
+    FROM_DATABASE,
+)
 def daily(warehouse: Warehouse, options: Namespace) -> None:
     """refresh the daily totals from raw_ventas"""
     source = _source(warehouse, options, RAW_SALES)
-    _load(warehouse, lambda: daily_refresh.refresh(warehouse, source, options.mode))
+    refresh = partial(daily_refresh.refresh, mode=options.mode, overlap_days=options.overlap_days)
+    _load(warehouse, lambda: refresh(warehouse, source))
 
 
 @command()
@@ -160,6 +183,23 @@ def backfill(warehouse: Warehouse, options: Namespace) -> None:
     _load(warehouse, lambda: daily_refresh.backfill(warehouse, source, options.first, options.last))
 
 
+@command()
+def monthly(warehouse: Warehouse, options: Namespace) -> None:
+    """bring the stored monthly metrics in step with raw_ventas"""
+    written = runs.retry_on_conflict(lambda: monthly_refresh.refresh_changed(warehouse))
+    print(f"wrote {written} customer months")
+
+
+@command(
+    argument("process", choices=[LOADED_ROWS.name, DAILY_TOTALS.name]),
+    argument("day", type=date.fromisoformat),
+)
+def watermark(warehouse: Warehouse, options: Namespace) -> None:
+    """set a watermark in etl_control, for instance back, so that the next run takes late rows"""
+    runs.retry_on_conflict(lambda: reset_watermark(warehouse, options.process, options.day))
+    print(f"the watermark of {options.process} is {options.day}")
+
+
 @command(
     argument("rule", nargs="?", default="strict", type=str.lower, choices=row_loads.RULES),
     FROM_DATABASE,

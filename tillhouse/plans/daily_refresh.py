@@ -124,13 +124,14 @@ def refresh(
     source: Source = RAW_SALES,
     mode: str = "incremental",
     now: datetime | None = None,
+    overlap_days: int = OVERLAP_DAYS,
 ) -> LoadReport:
     """Refresh in full if the mode is 'full', in any letter case, and incrementally otherwise."""
     if mode.lower() == "full":
         return refresh_full(warehouse, source, now)
     if mode.lower() != "incremental":
         log.warning("Unknown mode %r; refreshing incrementally", mode)
-    return refresh_incremental(warehouse, source, now)
+    return refresh_incremental(warehouse, source, now, overlap_days)
 
 
 def backfill(

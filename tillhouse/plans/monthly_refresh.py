@@ -1,4 +1,8 @@
-"""Keeping the stored monthly models current by adding each batch of sales to them."""
+"""Keeping the stored monthly models current without summing the old sales again.
+
+Revenue and sale count are sums, so every change of the sales is a contribution to them: positive
+for a sale that is added, and negative for one that is replaced or removed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,16 +11,22 @@ from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import money_sum, sale_amount
 from tillhouse.models.monthly import with_average_sale, with_running_total
 from tillhouse.operators.joins import Lookup
+from tillhouse.plans.changes import retired_rows, written_rows
 from tillhouse.plans.runs import claim_batch
-from tillhouse.sources.warehouse import Change, Warehouse
-from tillhouse.tables import MONTHLY_METRICS, MONTHLY_SALES
+from tillhouse.sources.scratch import stage
+from tillhouse.sources.warehouse import Change, Snapshot, Warehouse, rebalanced_by_day
+from tillhouse.tables import MONTHLY_METRICS, MONTHLY_SALES, RAW_SALES, TableSpec
+
+# The mark that records when stored sales and metrics last agreed.
+IN_STEP = f"sales in step with {MONTHLY_METRICS.name}"
 
 
 def add_to_monthly_sales(change: Change, raw_sales: DataFrame) -> None:
     """Add sales to the stored customer months. Only the months of these sales are rewritten."""
-    periods = _periods_of(change, raw_sales) if change.folders(MONTHLY_SALES) else []
-    merged = _added_to(change.read_periods(MONTHLY_SALES, periods), raw_sales)
-    change.replace_periods(MONTHLY_SALES, merged, periods, bulk=True)
+    added = _contributions(raw_sales)
+    periods = _periods_of(change, added) if change.folders(MONTHLY_SALES) else []
+    merged = _added_to(change.read_periods(MONTHLY_SALES, periods), added)
+    _replace_months(change, MONTHLY_SALES, merged, periods)
 
 
 def add_to_monthly_metrics(warehouse: Warehouse, raw_sales: DataFrame, batch_no: int) -> bool:
@@ -29,46 +39,86 @@ def add_to_monthly_metrics(warehouse: Warehouse, raw_sales: DataFrame, batch_no:
 
 
 def update_monthly_metrics(change: Change, raw_sales: DataFrame) -> None:
-    """Add sales to the stored metrics, and carry them into the running totals.
+    """Add sales to the stored metrics, and carry them into the running totals."""
+    _carry_into_metrics(change, _contributions(raw_sales))
+
+
+def refresh_changed(warehouse: Warehouse) -> int:
+    """Bring the metrics in step with the stored sales, and return the number of rows written.
+
+    Whichever job added, corrected or removed sales, only the files that were written and replaced
+    since the last such refresh are read, so those must still exist. The metrics are built anew the
+    first time, and whenever another job has written to them.
+    """
+    with warehouse.change() as change:
+        then = change.mark(IN_STEP)
+        if then and then["metrics"] == change.folders(MONTHLY_METRICS):
+            due = stage(_net_contributions(warehouse.snapshot(then["sales"]), change))
+        else:
+            change.keep_folders(MONTHLY_METRICS, [])
+            due = _contributions(change.read(RAW_SALES))
+        written = _carry_into_metrics(change, due)
+        now = {"sales": change.version, "metrics": change.folders(MONTHLY_METRICS)}
+        change.set_mark(IN_STEP, now)
+    return written
+
+
+def _carry_into_metrics(change: Change, contributions: DataFrame) -> int:
+    """Apply contributions to the metrics, and return the number of rows written.
 
-    Old sales are not read again: the stored months of the batch's customers stand in for them.
-    A late sale changes all later running totals, so months are rewritten from the batch's first.
+    The stored months of the customers concerned stand in for their old sales. A late sale changes
+    all later running totals, so months are rewritten from the earliest contribution on.
     """
     stored = change.read(MONTHLY_METRICS)
     if not change.folders(MONTHLY_METRICS):
-        change.replace(MONTHLY_METRICS, with_running_total(_added_to(stored, raw_sales)), bulk=True)
-        return
-    first = min(_periods_of(change, raw_sales), default=None)
+        metrics = with_running_total(_added_to(stored, contributions))
+        return _replace_months(change, MONTHLY_METRICS, metrics, [])
+    first = min(_periods_of(change, contributions), default=None)
     if first is None:
-        return
+        return 0
     stale = [period for period in change.periods(MONTHLY_METRICS) if period >= first]
-    buyers = Lookup(raw_sales.select("cliente_id").distinct(), ["cliente_id"])
-    theirs = with_running_total(_added_to(buyers.attach(stored, "left_semi"), raw_sales))
+    buyers = Lookup(contributions.select("cliente_id").distinct(), ["cliente_id"])
+    theirs = with_running_total(_added_to(buyers.attach(stored, "left_semi"), contributions))
     others = buyers.attach(change.read_periods(MONTHLY_METRICS, stale), "left_anti")
     rewritten = others.unionByName(theirs.where(change.period("mes") >= first))
-    change.replace_periods(MONTHLY_METRICS, rewritten, stale, bulk=True)
+    return _replace_months(change, MONTHLY_METRICS, rewritten, stale)
 
 
-def _periods_of(change: Change, raw_sales: DataFrame) -> list[int]:
-    months = raw_sales.select(month_of("fecha_venta").alias("mes"))
-    return months.agg(F.collect_set(change.period("mes"))).first()[0]
+def _replace_months(change: Change, table: TableSpec, rows: DataFrame, periods: list[int]) -> int:
+    """Write rows regrouped by month. Spread by customer, each task would open a file per month."""
+    return change.replace_periods(table, rebalanced_by_day(rows, table), periods, bulk=True).rows
 
 
-def _added_to(stored: DataFrame, raw_sales: DataFrame) -> DataFrame:
-    """Stored customer months plus raw sales, summed in a single shuffle."""
-    sales = raw_sales.select(
+def _periods_of(change: Change, contributions: DataFrame) -> list[int]:
+    return contributions.agg(F.collect_set(change.period("mes"))).first()[0]
+
+
+def _contributions(raw_sales: DataFrame, sign: int = 1) -> DataFrame:
+    """What each sale adds to its customer's month, or with a `sign` of -1 takes from it."""
+    return raw_sales.select(
         "cliente_id",
         month_of("fecha_venta").alias("mes"),
-        sale_amount().alias("total_ingresos"),
-        F.lit(1).alias("cantidad_ventas"),
+        (sale_amount() if sign > 0 else -sale_amount()).alias("total_ingresos"),
+        F.lit(sign).alias("cantidad_ventas"),
     )
-    totals = (
-        stored.select(*sales.columns)
-        .unionByName(sales)
-        .groupBy("cliente_id", "mes")
-        .agg(
-            money_sum("total_ingresos").alias("total_ingresos"),
-            F.sum("cantidad_ventas").alias("cantidad_ventas"),
-        )
+
+
+def _net_contributions(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The customer months that differ between two snapshots. Sales merely rewritten cancel out."""
+    gained = _contributions(written_rows(before, after, RAW_SALES))
+    lost = _contributions(retired_rows(before, after, RAW_SALES), sign=-1)
+    net = _summed(gained.unionByName(lost))
+    return net.where((F.col("total_ingresos") != 0) | (F.col("cantidad_ventas") != 0))
+
+
+def _added_to(stored: DataFrame, contributions: DataFrame) -> DataFrame:
+    """Stored customer months plus contributions, in one shuffle. Those left without sales go."""
+    totals = _summed(stored.select(*contributions.columns).unionByName(contributions))
+    return with_average_sale(totals.where(F.col("cantidad_ventas") > 0))
+
+
+def _summed(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("cliente_id", "mes").agg(
+        money_sum("total_ingresos").alias("total_ingresos"),
+        F.sum("cantidad_ventas").alias("cantidad_ventas"),
     )
-    return with_average_sale(totals)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import money_sum
 from tillhouse.operators.reports import labelled, stacked
-from tillhouse.plans import merges, model_build, monthly_refresh, setup
+from tillhouse.plans import merges, model_build, monthly_refresh, setup, validation
 from tillhouse.plans.changes import with_action, with_inserted_flag, written_rows
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
@@ -18,6 +19,7 @@ from tillhouse.tables import (
     RAW_CUSTOMERS,
     RAW_SALES,
     SALES_WITHOUT_ID,
+    STAGED_SALES,
 )
 
 
@@ -103,3 +105,41 @@ def monthly_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     monthly_refresh.add_to_monthly_metrics(warehouse, arrivals, batch_no=1)
     metrics = with_action(before, warehouse.snapshot(), MONTHLY_METRICS)
     return metrics.withColumnRenamed("action", "change")
+
+
+def monthly_metrics_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert new and corrected sales, let the stored monthly metrics follow, and return those.
+
+    A correction takes a sale out of one customer's month and may put it into another's. Only that
+    difference is applied, and a month left without sales is deleted. The result equals
+    `monthly_revenue_metrics` over the corrected sales.
+    """
+    warehouse = setup.copy_inputs(spark, data_dir, RAW_SALES)
+    monthly_refresh.refresh_changed(warehouse)
+    offers = read_input(spark, data_dir, OFFERED_SALES)
+    with warehouse.change() as change:
+        latest = merges.accepted_offers(change, offers, RAW_SALES, SALES_WITHOUT_ID, latest=True)
+        merges.upsert(change, latest)
+    monthly_refresh.refresh_changed(warehouse)
+    return warehouse.read(MONTHLY_METRICS)
+
+
+def release_quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the held sales of customers who were merged in later; sum them up per customer.
+
+    Arriving sales are validated first, which quarantines those of unknown customers. Once the
+    offered customers are in, theirs are released. `held_since` is when the first of them arrived.
+    """
+    arrivals, offers = read_inputs(spark, data_dir, NEW_SALES, OFFERED_CUSTOMERS)
+    warehouse = setup.copy_inputs(spark, data_dir, RAW_CUSTOMERS)
+    with warehouse.change() as change:
+        validation.route_sales(change, arrivals)
+    merges.merge_offers(warehouse, offers, RAW_CUSTOMERS, CUSTOMERS_WITHOUT_ID)
+    before = warehouse.snapshot()
+    validation.release_sales(warehouse)
+    released = written_rows(before, warehouse.snapshot(), STAGED_SALES)
+    return released.groupBy("cliente_id").agg(
+        F.count("*").alias("cantidad_ventas"),
+        money_sum("monto").alias("total_monto"),
+        F.min("recibido_en").alias("held_since"),
+    )

@@ -5,9 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import NEVER_LOADED, dated_within, day_of
+from tillhouse.functions.dates import NEVER_LOADED, dated_within, day_of, utc_now
 from tillhouse.sources.inputs import inline_rows
-from tillhouse.sources.warehouse import Change, Snapshot
+from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.tables import CONTROL, TableSpec
 
 
@@ -29,6 +29,12 @@ def set_watermark(change: Change, process: str, day: date | None, now: datetime)
     change.replace(CONTROL, others.unionByName(own))
 
 
+def reset_watermark(warehouse: Warehouse, process: str, day: date) -> None:
+    """Make the process's next incremental run start from this day, creating its control row."""
+    with warehouse.change() as change:
+        set_watermark(change, process, day, utc_now())
+
+
 def move_watermark(change: Change, process: str, day: date | None, now: datetime) -> None:
     """Update the process's control row. Without a row, or without a day, nothing happens."""
     if day is None or not change.folders(CONTROL):

@@ -1,25 +1,25 @@
 """Streams that store sales row by row."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import dated_within
-from tillhouse.functions.money import sale_amount
-from tillhouse.models.staging import MESSAGE_ORDER, cleaned_sale_columns, complete_messages
-from tillhouse.operators.bitsets import flag_known
-from tillhouse.operators.joins import Lookup
+from tillhouse.models.staging import MESSAGE_ORDER, complete_messages
 from tillhouse.operators.merge import Batch, first_per_key, last_per_key
 from tillhouse.plans.feeds import set_aside_incomplete
 from tillhouse.plans.merges import append_with_new_keys, insert_missing, upsert
+from tillhouse.plans.validation import route_sales
 from tillhouse.plans.watermarks import target_watermark
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import deliveries
-from tillhouse.sources.load_source import Source, read_source
+from tillhouse.sources.load_source import Source
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.open_delivery import OpenDelivery
 from tillhouse.streaming.sink import BatchStep, apply_batches
-from tillhouse.tables import APPLIED_MESSAGES, LOADED_ROWS, REFUSED_SALES, STAGED_SALES
+from tillhouse.tables import APPLIED_MESSAGES, LOADED_ROWS
 
 
 def append_rows(
@@ -80,28 +80,9 @@ def validate_sales(
 ) -> StreamingQuery:
     """Stage the dated sales of known customers, and quarantine the others with the reason.
 
-    Only a batch's distinct buyers are looked up. The few unknown ones are then joined back, so the
-    sales themselves need no shuffle by customer. The customers are read anew for every batch.
+    The customers are read anew for every batch.
     """
-    problem = (
-        F.when(F.col("fecha_venta").isNull(), "no_date")
-        .when(F.col("cliente_id").isNull(), "no_customer")
-        .when(~F.col("known"), "unknown_customer")
-    )
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        customers = read_source(change, raw_customers).select(F.col("id").alias("cliente_id"))
-        buyers = flag_known(batch.select("cliente_id").distinct(), customers, "cliente_id", "known")
-        strangers = Lookup(buyers.where(~F.col("known")), ["cliente_id"])
-        checked = strangers.attach(batch, "left").withColumn("outcome", problem)
-        sound = F.col("outcome").isNull()
-        staged = ["recibido_en", *cleaned_sale_columns(), sale_amount().alias("monto")]
-        side_by_side(
-            change.spark,
-            lambda: change.append(STAGED_SALES, checked.where(sound).select(*staged)),
-            lambda: change.append(REFUSED_SALES, checked.where(~sound)),
-        )
-
+    apply = partial(route_sales, raw_customers=raw_customers)
     return apply_batches(arrivals, warehouse, "validate_sales", apply, interval)
 
 
