@@ -58,6 +58,23 @@ def test_identity_groups_of_crowded_names(spark):
     assert_rows(found, groups_by_brute_force(customers))
 
 
+def test_an_edit_is_found_wherever_it_lies_in_the_name(spark):
+    # Made-up names. Each pair signs up long after the one before, so only its own link can join it.
+    pairs = [
+        (name, name[:place] + "#" + name[place + replaced :])
+        for name in ("abcdefghijk"[:length] for length in range(1, 12))
+        for place in range(len(name) + 1)
+        for replaced in (0, 1)
+    ]
+    customers = [
+        (2 * number + side, name, datetime(1990, 1, 1) + timedelta(40 * number), None)
+        for number, pair in enumerate(pairs)
+        for side, name in enumerate(pair)
+    ]
+    found = identity_groups(frame(spark, RAW_CUSTOMERS, customers))
+    assert_rows(found, [(number, number - number % 2, 2) for number, *_ in customers])
+
+
 def test_baskets_cut_into_shelves_give_the_same_pairs(spark, medium_inputs):
     found = bought_together(read_input(spark, medium_inputs, SOURCE_ROWS), shelf_products=100)
     expected = run_sql(medium_inputs, equivalent_sql(queries.products_bought_together))
@@ -75,6 +92,7 @@ def test_baskets_cut_into_shelves_give_the_same_pairs(spark, medium_inputs):
         "merge_preview",
         "price_outliers",
         "sale_version_history",
+        "top_customers_by_month",
     ],
 )
 def test_results_hold_with_many_slices_and_without_broadcasts(wide_spark, odd_inputs, name):

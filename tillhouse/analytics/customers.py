@@ -146,7 +146,8 @@ def channel_totals(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
 def product_lists(raw_sales: DataFrame, separator: str = " | ") -> DataFrame:
     """Each customer's distinct products as one string, in order of first purchase.
 
-    Repeat purchases are merged first, so a list is never longer than the product catalogue.
+    Repeat purchases are merged first, so a list is never longer than the product catalogue. The
+    products are then brought to their customer as plain rows, which shuffle faster than lists.
     """
     first_purchases = (
         _attributed(raw_sales)
@@ -155,7 +156,8 @@ def product_lists(raw_sales: DataFrame, separator: str = " | ") -> DataFrame:
         .agg(F.min("fecha_venta").alias("first_bought"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("first_bought", "producto")))
-    return first_purchases.groupBy("cliente_id").agg(
+    per_customer = first_purchases.repartition("cliente_id").groupBy("cliente_id")
+    return per_customer.agg(
         F.count("*").alias("product_count"),
         F.array_join(in_order["producto"], separator).alias("products"),
     )

@@ -15,6 +15,9 @@ PLACEHOLDER_NAMES = ("", "sin nombre")
 
 MAX_DAYS_APART = 30
 
+# Names are cut into this many parts to find out cheaply where an edit could be.
+NAME_PARTS = 4
+
 
 def identity_groups(raw_customers: DataFrame, max_days_apart: int = MAX_DAYS_APART) -> DataFrame:
     """Each customer's group: its lowest id and its size.
@@ -62,24 +65,33 @@ def _namesakes(customers: DataFrame, max_days_apart: int) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """The rows whose name shares its first or its second half with that of another node.
+    """Per row, each `part` of its name outside of which it equals the name of another node.
 
-    One edit leaves one half intact, so no link is lost, and four keys rule out a name that would
-    have cost dozens of patterns. Halves are measured on the shorter of two names, so each name
-    offers them for its own length and for one less.
+    One edit leaves all that lies before and after its part intact, so no link is lost, and a few
+    keys rule out a name that would have cost dozens of patterns. Parts are measured on the shorter
+    of two names, so each name offers them for its own length and for one less.
     """
-    halves = []
-    for length in (F.length("name"), F.length("name") - 1):
-        first, second = F.shiftright(length, 1), F.shiftright(length + 1, 1)
-        halves.append(F.xxhash64(length, F.lit("first"), F.left("name", first)))
-        halves.append(F.xxhash64(length, F.lit("second"), F.right("name", second)))
-    offered = nodes.select("node", "name", "day", F.explode(F.array(*halves)).alias("half"))
-    holders = offered.groupBy("half").agg((F.min("node") != F.max("node")).alias("several"))
-    shared = Lookup(holders.where("several").select("half"), ["half"])
-    return shared.attach(offered, "left_semi").drop("half").distinct()
-
-
-def _name_links(nodes: DataFrame, max_days_apart: int) -> DataFrame:
+    part, surplus = F.col("part"), F.col("surplus")
+    length = F.length("name") - surplus
+    start, end = (F.floor(length * cut / NAME_PARTS).cast("int") for cut in (part, part + 1))
+    around = F.xxhash64(length, part, F.left("name", start), F.right("name", length - end))
+    offered = (
+        nodes.select("node", "name", "day", F.explode(F.lit([0, 1])).alias("surplus"))
+        .withColumn("part", F.explode(F.lit(list(range(NAME_PARTS)))))
+        .withColumns({"around": around, "first_slot": start * 2, "last_slot": end * 2 + surplus})
+    )
+    holders = offered.groupBy("around").agg((F.min("node") != F.max("node")).alias("several"))
+    shared = Lookup(holders.where("several").select("around"), ["around"])
+    # A fixed number of tasks, because each of these few rows is about to become many.
+    return (
+        shared.attach(offered, "left_semi")
+        .repartition(shuffle_partitions(nodes.sparkSession), "node")
+        .groupBy("node", "name", "day", "part")
+        .agg(F.min("first_slot").alias("first_slot"), F.max("last_slot").alias("last_slot"))
+    )
+
+
+def _name_links(candidates: DataFrame, max_days_apart: int) -> DataFrame:
     """Links `(a, b)` that connect the same nodes as all links would, without comparing pairs.
 
     A pattern is a name with a slot, which either replaces one of its code points or lies between
@@ -88,9 +100,7 @@ def _name_links(nodes: DataFrame, max_days_apart: int) -> DataFrame:
     time. Patterns travel as 128-bit hashes, so a long name costs no more per pattern.
     """
     # Slot 2i lies before code point i, and slot 2i + 1 replaces it.
-    slotted = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node").withColumn(
-        "slot", F.explode(F.sequence(F.lit(0), F.length("name") * 2))
-    )
+    slotted = candidates.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
     head = F.left("name", F.shiftright("slot", 1))
     tail = F.substr("name", F.shiftright(F.col("slot") + 1, 1) + 1)
     patterns = slotted.select(

@@ -1,6 +1,6 @@
 """Joins of many rows to one row per key, where a single key may hold a third of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +18,18 @@ How = Literal["inner", "left", "left_semi", "left_anti"]
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: How) -> DataFrame:
     """An equi-join in which a null key matches a null key, as it does in a grouping."""
+    return _join(left, right, keys, how, nullable=keys)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: How, nullable: Collection[str]
+) -> DataFrame:
+    """Match nulls only in the `nullable` keys, because Spark hashes each of those as two."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = [
+        F.col(key).eqNullSafe(F.col(other)) if key in nullable else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -31,15 +41,19 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows, size = stage_and_measure(rows, count=F.count("*"), bytes=F.sum(_row_bytes(rows)))
+        filled = {f"with {key}": F.count(key) for key in keys}
+        self.rows, found = stage_and_measure(
+            rows, count=F.count("*"), bytes=F.sum(_row_bytes(rows)), **filled
+        )
         self.keys = list(keys)
-        self.size: int = size["count"]
-        self._bytes: int = size["bytes"] or 0
+        self.size: int = found["count"]
+        self._bytes: int = found["bytes"] or 0
+        self._nullable = [key for key in keys if found[f"with {key}"] < self.size]
 
     def attach(self, facts: DataFrame, how: How = "inner") -> DataFrame:
         """Join `facts` to their key's row. Null keys match each other."""
         if fits_broadcast(facts.sparkSession, self._bytes):
-            return join_null_safe(facts, F.broadcast(self.rows), self.keys, how)
+            return _join(facts, F.broadcast(self.rows), self.keys, how, self._nullable)
         return join_salted(facts, self.rows, self.keys, how)
 
 
