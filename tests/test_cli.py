@@ -75,6 +75,8 @@ def test_offered_sales_are_merged_corrected_and_carried_into_the_totals(spark, r
     assert "refreshed 2 days" in run("correct", root, f"{root}-offers")
     assert "7.77" in run("latest", root)
     assert "rewrote 0 rows" in run("compact", root, "raw_ventas")
+    assert "period=20240201" not in run("unused", root, "raw_ventas", "--idle-days", "0")
+    run("daily-changed", root)
     assert "period=20240201" in run("unused", root, "raw_ventas", "--idle-days", "0")
 
 
@@ -88,6 +90,8 @@ def test_a_longer_overlap_or_an_earlier_watermark_takes_in_late_sales(run, wareh
     run("watermark", root, "totales_diarios", "2024-02-02")
     assert "has 3 rows" in run("daily", root)
     assert "wrote 2 customer months" in run("monthly", root)
+    assert "wrote 0 customer months" in run("monthly", root)
+    assert "wrote 2 customer months" in run("monthly", root, "--rebuild")
     assert "released 0 sales" in run("release", root)
 
 

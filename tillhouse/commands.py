@@ -183,11 +183,11 @@ def backfill(warehouse: Warehouse, options: Namespace) -> None:
     _load(warehouse, lambda: daily_refresh.backfill(warehouse, source, options.first, options.last))
 
 
-@command()
+@command(argument("--rebuild", action="store_true", help="sum all sales again"))
 def monthly(warehouse: Warehouse, options: Namespace) -> None:
     """bring the stored monthly metrics in step with raw_ventas"""
-    written = runs.retry_on_conflict(lambda: monthly_refresh.refresh_changed(warehouse))
-    print(f"wrote {written} customer months")
+    refresh = partial(monthly_refresh.refresh_changed, warehouse, options.rebuild)
+    print(f"wrote {runs.retry_on_conflict(refresh)} customer months")
 
 
 @command(

@@ -43,15 +43,15 @@ def update_monthly_metrics(change: Change, raw_sales: DataFrame) -> None:
     _carry_into_metrics(change, _contributions(raw_sales))
 
 
-def refresh_changed(warehouse: Warehouse) -> int:
+def refresh_changed(warehouse: Warehouse, rebuild: bool = False) -> int:
     """Bring the metrics in step with the stored sales, and return the number of rows written.
 
     Whichever job added, corrected or removed sales, only the files that were written and replaced
     since the last such refresh are read, so those must still exist. The metrics are built anew the
-    first time, and whenever another job has written to them.
+    first time, whenever another job has written to them, and if `rebuild` is set.
     """
     with warehouse.change() as change:
-        then = change.mark(IN_STEP)
+        then = None if rebuild else change.mark(IN_STEP)
         if then and then["metrics"] == change.folders(MONTHLY_METRICS):
             due = stage(_net_contributions(warehouse.snapshot(then["sales"]), change))
         else:

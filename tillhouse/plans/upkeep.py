@@ -4,9 +4,10 @@ from collections import Counter
 from datetime import timedelta
 
 from tillhouse.functions.dates import utc_now
+from tillhouse.plans import daily_refresh, monthly_refresh
 from tillhouse.sources.files import SharedFiles
 from tillhouse.sources.warehouse import PERIOD, Warehouse, period_of_folder, rebalanced_by_day
-from tillhouse.tables import TableSpec
+from tillhouse.tables import RAW_SALES, TableSpec
 
 
 def compact(warehouse: Warehouse, table: TableSpec, max_writes: int = 8) -> int:
@@ -30,12 +31,14 @@ def unused_folders(
 
     They hold replaced rows and the leftovers of failed loads. Choose a time longer than any job
     runs, because a reader keeps the version it began with and a writer publishes only at its end.
+    Folders that a refresh has yet to compare with their replacements are never listed.
     """
     cutoff = utc_now() - idle_for
     history = warehouse.history()
     current_then = max((version for version in history if history[version] <= cutoff), default=0)
     recent = [warehouse.snapshot(version) for version in history if version >= current_then]
     in_use = {folder for snapshot in recent for folder in snapshot.folders(table)}
+    in_use |= _awaited_folders(warehouse)
 
     pattern = [table.name, "*", f"{PERIOD}=*"] if table.partitioned else [table.name, "*"]
     files = SharedFiles(warehouse.spark, warehouse.root)
@@ -44,3 +47,13 @@ def unused_folders(
         for path, written in files.modified("/".join([warehouse.root, *pattern])).items()
         if written <= cutoff and "/".join(path.split("/")[-len(pattern) :]) not in in_use
     )
+
+
+def _awaited_folders(warehouse: Warehouse) -> set[str]:
+    """The sales and totals as the refreshes that follow changes last saw them."""
+    latest, awaited = warehouse.snapshot(), set()
+    for mark in (daily_refresh.IN_STEP, monthly_refresh.IN_STEP):
+        if then := latest.mark(mark):
+            awaited.update(warehouse.snapshot(then["sales"]).folders(RAW_SALES))
+            awaited.update(then.get("totals", []))
+    return awaited
