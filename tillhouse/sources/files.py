@@ -33,13 +33,17 @@ class SharedFiles:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
+    def create(self, path: str, content: bytes) -> str:
+        """Write a new file and return its full URI; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
