@@ -15,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In every pass each node moves to the neighbour with the lowest hash, and links that end up
     inside one node vanish. That shrinks the graph by a constant factor whatever its shape, so even
-    one long chain takes only logarithmically many passes. Nodes without a link to another node
-    are left out.
+    one long chain takes only logarithmically many passes. The first pass goes by the nodes' own
+    order, which at once finishes every group that is linked to its smallest member. Nodes without
+    a link to another node are left out.
     """
     moves: list[Lookup] = []
     edges, remaining = _both_directions(links)
@@ -45,7 +46,7 @@ def _both_directions(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> Lookup:
-    own, other = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
+    own, other = (F.xxhash64(end, F.lit(seed)) if seed else F.col(end) for end in "ab")
     nearer = F.when(other < own, F.col("b")).otherwise(F.col("a"))
     lowest = F.min_by(nearer, F.least(own, other))
     return Lookup(edges.groupBy(F.col("a").alias("node")).agg(lowest.alias("to")), ["node"])
