@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import NotSetUp
+from tillhouse.llm.bottom_k import BottomK
 from tillhouse.llm.decontamination import find_contamination
-from tillhouse.llm.documents import read_table
+from tillhouse.llm.documents import read_table, valid_text
 from tillhouse.llm.exact_dedup import find_copies
 from tillhouse.llm.language import identify_languages, learn_languages
+from tillhouse.llm.near_dedup import find_near_copies
 from tillhouse.llm.pieces import PieceModel, encode_and_verify
+from tillhouse.llm.quality import co_train, page_views, score_quality
+from tillhouse.llm.sharding import assign_shards, equal_text_links
+from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.token_counts import PrefixCounter, count_tokens
+from tillhouse.llm.toxicity import learn_toxicity, score_toxicity
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -25,6 +31,21 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected severity of each document, from 0 for harmless to 3, and whether it is toxic.
+
+    The labels only say yes or no, so their toxic examples are refined into three grades.
+    """
+    documents, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return score_toxicity(documents, learn_toxicity(documents, labels, refine_into=3))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, by its content, by its page and by both."""
+    pages = page_views(read_table(spark, data_dir, "documents"))
+    return score_quality(pages, co_train(pages, read_table(spark, data_dir, "labels")))
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 13-word passage of the benchmark, and of which items.
 
@@ -54,6 +75,31 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(read_table(spark, data_dir, "documents"), counter, limit=512)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 13-word passages of earlier ones, and what is left."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of 16 shards of equally many rows, with equal texts together."""
+    documents = read_table(spark, data_dir, "documents")
+    rows = documents.select(
+        "doc_id",
+        (F.octet_length(valid_text()).cast("long") + 1).alias("size"),
+        F.crc32(valid_text()).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    assigned = assign_shards(rows, equal_text_links(documents), shards=16)
+    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links need 80 % of two documents' word pairs in common."""
+    rule = BottomK(shingle_words=2, min_percent=80)
+    return find_near_copies(read_table(spark, data_dir, "documents"), rule).drop("text_hash")
+
+
 def sentencepiece(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The piece ids of each document, and whether they decode to the same text."""
     model = PieceModel.load(vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
