@@ -91,6 +91,16 @@ def test_copies_are_still_known_after_the_job_has_died(warehouse, deliver, crash
     assert_rows(hours, [(moment("2025-09-16 10:00"), 2, 1, 1)])
 
 
+def test_traffic_counts_messages_in_any_order_and_of_any_age(warehouse, deliver):
+    arrivals = ["2025-09-18 10:30", "2025-09-18 10:31", "2025-09-15 09:59", "1900-01-01 00:00"]
+    for number, arrival in enumerate(arrivals):
+        stream = deliver(ROW_FEED, message(number, arrival, number, "2025-09-18"))
+        traffic.keep_feed_traffic(stream, warehouse).awaitTermination()
+    hours = {"2025-09-18 10:00": 2, "2025-09-15 09:00": 1, "1900-01-01 00:00": 1}
+    expected = [(moment(hour), messages, 0, 0) for hour, messages in hours.items()]
+    assert_rows(traffic.hourly_traffic(warehouse.snapshot()), expected)
+
+
 def test_a_stream_refuses_tables_built_with_another_checkpoint(warehouse, deliver):
     with warehouse.change() as change:
         change.set_mark("checkpoint of monthly_sales", "an earlier query")

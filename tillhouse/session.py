@@ -31,21 +31,6 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
-def session_for_state(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a stream that keeps state in Spark.
-
-    Such a stream has a store per shuffle partition and saves every one of them after every batch.
-    It therefore gets a partition per core, and runs no batches just to evict old state.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    return session
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,6 @@ from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import money_sum, sale_amount
 from tillhouse.plans.changes import written_rows
 from tillhouse.plans.setup import copy_inputs
-from tillhouse.session import session_for_state
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import rows, totals, traffic
@@ -124,10 +123,9 @@ def stream_feed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into hourly counts of its distinct, incomplete and late messages.
 
     A missing hour means that the sender was silent. A message is late if its sale is from an
-    earlier day.
+    earlier day. Every message counts, in whatever order the files are picked up.
     """
     warehouse = Warehouse.scratch(spark)
-    feed = read_input(session_for_state(spark), data_dir, ROW_FEED)
-    for stream in replay_deliveries(feed, ROW_FEED):
+    for stream in replay_shuffled(read_input(spark, data_dir, ROW_FEED), ROW_FEED):
         traffic.keep_feed_traffic(stream, warehouse).awaitTermination()
     return traffic.hourly_traffic(warehouse.snapshot())

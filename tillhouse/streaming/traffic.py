@@ -1,7 +1,8 @@
 """Watching the row feed hour by hour, so that a silent or broken sender is noticed early.
 
-Unlike sale dates, arrival times only move forward. This stream can therefore keep its state in
-Spark and leave it to a watermark to forget the hours that are over.
+A message is one bit in a mask for its hour of arrival and its block of message numbers. Each batch
+stores its masks, and a reader ORs them. Copies therefore count once, and no message is too late or
+too far out of order to count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,51 +14,39 @@ from tillhouse.functions.nulls import any_null
 from tillhouse.operators.bitsets import bit_of, block_of
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 from tillhouse.streaming.sink import apply_batches
-from tillhouse.tables import FEED_TRAFFIC, ROW_FEED
+from tillhouse.tables import FEED_TRAFFIC, ROW_FEED, SHOP_TIME
 
-COUNTS = ("messages", "incomplete", "late")
-
-# Spark's watermarks need an instant, so the zone-less arrival time is read as UTC and back.
-AS_INSTANT = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recibido_en))"
-AS_SHOP_TIME = "timestampadd(MICROSECOND, unix_micros(window.start), TIMESTAMP_NTZ '1970-01-01')"
-
-
-def running_counts(messages: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Count a stream's messages by hour of arrival and block of message numbers.
-
-    A message is one bit of its block, so its copies count once and merge before the shuffle.
-    """
-    number = F.col("envio_id")
-
-    def distinct_messages(condition: Column) -> Column:
-        return F.bit_count(F.bit_or(F.when(condition, bit_of(number)).otherwise(0)))
-
-    return (
-        messages.withColumn("arrival", F.expr(AS_INSTANT))
-        .withWatermark("arrival", delay)
-        .groupBy(F.window("arrival", "1 hour"), block_of(number).alias("block"))
-        .agg(
-            distinct_messages(F.lit(True)).alias("messages"),
-            distinct_messages(any_null(ROW_FEED.columns)).alias("incomplete"),
-            distinct_messages(F.col("fecha") < day_of("recibido_en")).alias("late"),
-        )
-        .select(F.expr(AS_SHOP_TIME).alias("hora"), "block", *COUNTS)
-    )
+MASKS = ("messages", "incomplete", "late")
 
 
 def keep_feed_traffic(
     messages: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the counts that each batch raises. Read them with `hourly_traffic`."""
+    """Append the masks of each batch. Read them with `hourly_traffic`."""
 
-    def apply(change: Change, counts: DataFrame) -> None:
-        change.append(FEED_TRAFFIC, counts)
+    def apply(change: Change, batch: DataFrame) -> None:
+        change.append(FEED_TRAFFIC, _masks(batch))
 
-    return apply_batches(running_counts(messages), warehouse, "feed_traffic", apply, interval)
+    return apply_batches(messages, warehouse, "feed_traffic", apply, interval)
 
 
 def hourly_traffic(snapshot: Snapshot) -> DataFrame:
-    """The distinct, incomplete and late messages of each hour. A block's highest count is final."""
-    stored = snapshot.read(FEED_TRAFFIC)
-    blocks = stored.groupBy("hora", "block").agg(*(F.max(name).alias(name) for name in COUNTS))
-    return blocks.groupBy("hora").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    """The distinct, incomplete and late messages of each hour."""
+    counts = (F.bit_count(F.bit_or(name)).alias(name) for name in MASKS)
+    blocks = snapshot.read(FEED_TRAFFIC).groupBy("hora", "block").agg(*counts)
+    return blocks.groupBy("hora").agg(*(F.sum(name).alias(name) for name in MASKS))
+
+
+def _masks(messages: DataFrame) -> DataFrame:
+    number, day = F.col("envio_id"), day_of("recibido_en")
+    # `date_trunc` would go through the session's time zone.
+    hour = F.timestamp_add("HOUR", F.hour("recibido_en"), day.cast(SHOP_TIME))
+
+    def mask_of(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, bit_of(number)).otherwise(0))
+
+    return messages.groupBy(hour.alias("hora"), block_of(number).alias("block")).agg(
+        mask_of(F.lit(True)).alias("messages"),
+        mask_of(any_null(ROW_FEED.columns)).alias("incomplete"),
+        mask_of(F.col("fecha") < day).alias("late"),
+    )
