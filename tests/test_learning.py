@@ -94,6 +94,40 @@ def test_one_day_with_a_third_of_all_sales_hardly_moves_the_forecast(spark, medi
     assert disturbed == pytest.approx(usual, rel=0.02)
 
 
+def shop_forecast(spark, sales_by_age):
+    rows = [sale_row(0, str(CUTOFF - timedelta(a))) for a, n in sales_by_age for _ in range(n)]
+    return [row[-1] for row in listed(forecast_sales(frame(spark, SOURCE_ROWS, rows), CUTOFF))]
+
+
+def test_a_placeholder_date_does_not_make_the_years_since_count_as_days_without_sales(spark):
+    history = [*((age, 9) for age in range(42)), ((CUTOFF - date(1900, 1, 1)).days, 1)]
+    assert shop_forecast(spark, history) == pytest.approx([9] * 28)
+
+
+def test_a_lasting_tenfold_rise_is_forecast_in_full(spark):
+    history = [(age, 50 if age < 28 else 5) for age in range(70)]
+    assert shop_forecast(spark, history) == pytest.approx([50] * 28, rel=0.02)
+
+
+def test_a_short_history_still_fits_a_model(spark, medium_inputs, caplog):
+    sales, customers = read_inputs(spark, medium_inputs, RAW_SALES, RAW_CUSTOMERS)
+    recent = sales.where("fecha_venta > DATE '2025-09-14' - 170")
+    result = predict_repeat_purchase(recent, customers).toArrow()
+    recency, bought, probability = (column.to_numpy() for column in result.columns[1:])
+    assert "base rate" not in caplog.text
+    assert len(set(probability)) > len(set(recency))
+    assert ((probability - bought) ** 2).mean() < bought.var()
+    assert area_under_curve(probability, bought) >= area_under_curve(-recency, bought) - 0.03
+
+
+def test_with_one_outcome_to_learn_from_the_smoothed_base_rate_is_used_and_logged(spark, caplog):
+    sales = [sale(n, "2024-01-01", customer=n) for n in (1, 2)] + [sale(3, "2025-01-01")]
+    customers = frame(spark, RAW_CUSTOMERS, [(number, None, None, None) for number in (1, 2)])
+    result = predict_repeat_purchase(frame(spark, RAW_SALES, sales), customers)
+    assert_rows(result.drop("recency_days"), [(1, True, 0.25), (2, False, 0.25)])
+    assert "base rate: 0 of 2" in caplog.text
+
+
 def test_repeat_purchases_are_predicted_better_than_by_a_constant(spark, inputs):
     data_dir, realistic = inputs
     result = queries.predict_repeat_purchase(spark, data_dir).toArrow()

@@ -1,14 +1,15 @@
 """Forecasting each product's daily number of sales.
 
 A single product sells too rarely to show a weekly pattern, so the forecast is made for the whole
-shop, as a level times a weekday factor, and divided by each product's share of past sales. All
-three are averages in which a day's weight halves with every half-life of its age. Freak days, such
-as one on which a backlog was entered, are scaled down first.
+shop, as a level times a weekday pattern, and divided by each product's share of a usual day. A
+day's weight halves with every half-life of its age. Level and pattern are medians, so a freak day,
+such as one on which a backlog was entered, hardly moves them, while a lasting rise does in full.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import stage
@@ -20,9 +21,8 @@ LEVEL_HALF_LIFE = 28
 WEEKDAY_HALF_LIFE = 182
 SHARE_HALF_LIFE = 224
 
-# A day counts for at most this many times the median of its weekday in the weeks around it.
-PEAK_FACTOR = 3
-WEEKS_AROUND = 4
+# A longer pause between two sales means that the shop was not trading, not that it sold nothing.
+LONGEST_LULL_DAYS = 28
 
 
 def forecast_sales(sale_rows: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -36,12 +36,16 @@ def forecast_sales(sale_rows: DataFrame, cutoff: date, horizon: int = HORIZON_DA
         .groupBy("producto_id", F.datediff(F.lit(cutoff), "fecha").alias("age"))
         .agg(F.count("*").alias("sales"))
     )
-    past = _with_damping(counts.where(age >= 0))
+    # One row per calendar day, however many sales there are.
+    days = counts.where(age >= 0).groupBy("age").agg(F.sum("sales").alias("day_sales"))
+    # Summing decimals makes the weights independent of row order.
+    faded_share = F.pow(F.lit(0.5), age / SHARE_HALF_LIFE) * F.col("sales") / F.col("day_sales")
+    past = counts.join(F.broadcast(days), "age")
     products = past.groupBy("producto_id").agg(
-        _faded_sales(SHARE_HALF_LIFE).alias("weight"),
+        F.sum(faded_share.cast("decimal(18,17)")).cast("double").alias("weight"),
         (F.sum(F.when(age < horizon, F.col("sales")).otherwise(0)) / horizon).alias("baseline"),
     )
-    per_weight = F.lit(_shop_sales_per_weight(past))[F.pmod(age, 7)]
+    per_weight = F.lit(_shop_sales_per_weight(dict(days.collect())))[F.pmod(age, 7)]
     return (
         products.withColumn("age", F.explode(F.sequence(F.lit(-1), F.lit(-horizon))))
         .join(counts.where(age < 0), ["producto_id", "age"], "left")
@@ -55,43 +59,47 @@ def forecast_sales(sale_rows: DataFrame, cutoff: date, horizon: int = HORIZON_DA
     )
 
 
-def _with_damping(past: DataFrame) -> DataFrame:
-    """Add the factor, 1 on any ordinary day, that keeps a day within the `PEAK_FACTOR`."""
-    weekday = Window.partitionBy(F.pmod("age", 7)).orderBy("age")
-    usual = F.percentile("sales", 0.5).over(weekday.rowsBetween(-WEEKS_AROUND, WEEKS_AROUND))
-    damping = F.least(PEAK_FACTOR * usual / F.col("sales"), F.lit(1.0))
-    # One row per calendar day, however many sales there are.
-    days = past.groupBy("age").agg(F.sum("sales").alias("sales"))
-    return past.join(F.broadcast(days.select("age", damping.alias("damping"))), "age")
+def _shop_sales_per_weight(sales_by_age: dict[int, int]) -> list[float]:
+    """The shop's forecast for each weekday, by age modulo 7, per unit of product weight."""
+    all_weight = sum(0.5 ** (age / SHARE_HALF_LIFE) for age in sorted(sales_by_age))
+    if not all_weight:
+        return [0.0] * 7
+    ages = _trading_days(np.array(sorted(sales_by_age)))
+    sales = np.array([sales_by_age.get(age, 0) for age in ages.tolist()])
 
+    def usual(days: np.ndarray) -> float:
+        return _median_ratio(sales[days], 1, 0.5 ** (ages[days] / WEEKDAY_HALF_LIFE))
 
-def _faded_sales(half_life: int) -> Column:
-    """Aggregate: sales weighted by age. Summing decimals makes it independent of row order."""
-    weight = F.pow(F.lit(0.5), F.col("age") / half_life) * F.col("damping")
-    return F.sum(F.col("sales") * weight.cast("decimal(13,12)")).cast("double")
+    # A weekday that the history is too short for is taken to be like all the others.
+    weekdays = [ages % 7 == weekday for weekday in range(7)]
+    pattern = np.array([usual(days if days.any() else ~days) for days in weekdays])
+    expected = pattern[ages % 7]
+    level = _median_ratio(sales, expected, expected * 0.5 ** (ages / LEVEL_HALF_LIFE))
+    return (level * pattern / all_weight).tolist()
 
 
-def _shop_sales_per_weight(past: DataFrame) -> list[float]:
-    """The shop's forecast for each weekday, by age modulo 7, per unit of product weight."""
-    weekdays = past.groupBy(F.pmod("age", 7).alias("weekday")).agg(
-        _faded_sales(LEVEL_HALF_LIFE).alias("recent"),
-        _faded_sales(WEEKDAY_HALF_LIFE).alias("usual"),
-        _faded_sales(SHARE_HALF_LIFE).alias("weight"),
-        F.max("age").alias("oldest"),
-    )
-    rows = sorted(weekdays.collect())
-    forecast = [0.0] * 7
-    if not any(row.recent for row in rows):
-        return forecast
-    history = max(row.oldest for row in rows) + 1
-
-    def faded_days(weekday: int, half_life: int) -> float:
-        return sum(0.5 ** (age / half_life) for age in range(weekday, history, 7))
-
-    pattern = {row.weekday: row.usual / faded_days(row.weekday, WEEKDAY_HALF_LIFE) for row in rows}
-    by_pattern = sum(usual * faded_days(day, LEVEL_HALF_LIFE) for day, usual in pattern.items())
-    level = sum(row.recent for row in rows) / by_pattern
-    all_weight = sum(row.weight for row in rows)
-    for weekday, usual in pattern.items():
-        forecast[weekday] = level * usual / all_weight
-    return forecast
+def _trading_days(ages_with_sales: np.ndarray) -> np.ndarray:
+    """The ages of the days with sales, of short lulls between them, and of all days since."""
+    lengths = np.diff(ages_with_sales, append=ages_with_sales[-1] + 1)
+    lengths[lengths > LONGEST_LULL_DAYS + 1] = 1
+    stretches = (np.arange(age, age + length) for age, length in zip(ages_with_sales, lengths))
+    return np.concatenate([np.arange(ages_with_sales[0]), *stretches])
+
+
+def _median_ratio(counts: np.ndarray, per: np.ndarray | float, weights: np.ndarray) -> float:
+    """The weighted median of `counts / per`.
+
+    A count stands for the range of half a sale around it, so that a quiet shop's median need not
+    be a whole number. The median is where the weights above and below balance.
+    """
+
+    def surplus(ratio: float) -> float:
+        return weights @ np.clip(counts - ratio * per, -0.5, 0.5)
+
+    low, high = 0.0, 1.0
+    while surplus(high) > 0:
+        high *= 2
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if surplus(middle) > 0 else (low, middle)
+    return low

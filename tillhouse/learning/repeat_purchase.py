@@ -1,5 +1,7 @@
 """Predicting which customers will buy again."""
 
+import logging
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,9 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import TRAILING_DAYS, day_of, days_before, latest_or_never
+from tillhouse.functions.dates import NEVER_LOADED, TRAILING_DAYS, day_of, days_before
 from tillhouse.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 
 def predict_repeat_purchase(
     raw_sales: DataFrame, raw_customers: DataFrame, days: int = TRAILING_DAYS
@@ -17,30 +21,43 @@ def predict_repeat_purchase(
     """Each customer's probability of buying in the last `days` of the data, and whether they did.
 
     Those days are held back. A logistic regression learns from the same question one period
-    earlier, whose answers were all known at the cutoff. One scan yields both sets of features.
+    earlier, whose answers were all known at the cutoff. On a short history that period is shorter,
+    and the odds are scaled up in proportion. One scan yields both sets of features.
     """
-    day = day_of("fecha_venta")
-    (latest,) = raw_sales.agg(latest_or_never(day)).first()
-    cutoff = days_before(latest, days)
-    then, now = _as_of(days_before(cutoff, days), days), _as_of(cutoff, days)
+    per_day = dict(raw_sales.groupBy(day_of("fecha_venta").alias("day")).count().dropna().collect())
+    cutoff = days_before(max(per_day, default=NEVER_LOADED), days)
+    period = _training_period(per_day, cutoff, days)
+    then, now = _as_of(days_before(cutoff, period), period, period), _as_of(cutoff, period, days)
     customers = stage(
         raw_sales.groupBy("cliente_id")
         .agg(then.alias("then"), now.alias("now"))
         .join(raw_customers.select(F.col("id").alias("cliente_id")), "cliente_id", "left_semi")
     )
     has_bought = F.col("sales") > 0
-    probability = _learn(customers.select("then.*").where(has_bought), days)
+    probability = _learn(customers.select("then.*").where(has_bought), stretch=days / period)
     cases = customers.select("cliente_id", "now.*").where(has_bought)
     return cases.select(
         "cliente_id", "recency_days", "bought_again", probability.alias("probability")
     )
 
 
-def _learn(examples: DataFrame, days: int) -> Column:
-    """The fitted model as a plain expression over the columns of `_as_of`."""
-    if not examples.agg(F.min("bought_again") != F.max("bought_again")).first()[0]:
-        # Too short a history to learn from: let the odds fall with the time since the last sale.
-        return days / (F.col("recency_days") + days)
+def _training_period(sales_per_day: dict[date, int], cutoff: date, days: int) -> int:
+    """Up to `days`, but leaving half of the sales before the cutoff to draw features from."""
+    past = sorted((day, sales) for day, sales in sales_per_day.items() if day <= cutoff)
+    wanted = sum(sales for _, sales in past) / 2
+    for day, sales in past:
+        wanted -= sales
+        if wanted <= 0:
+            return max(min((cutoff - day).days, days), 1)
+    return days
+
+
+def _learn(examples: DataFrame, stretch: float) -> Column:
+    """The model for a period `stretch` times the examples', over the columns of `_as_of`."""
+    cases, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
+    if returned in (0, cases):
+        log.warning("Predicting the base rate: %d of %d earlier buyers returned", returned, cases)
+        return F.lit((returned + 1) / (cases + 2))
     features = [F.log1p(name) for name in ("recency_days", "tenure_days", "sales", "recent_sales")]
     features.append(F.sqrt("recency_days"))
     training = examples.select(
@@ -49,10 +66,10 @@ def _learn(examples: DataFrame, days: int) -> Column:
     )
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
     terms = (float(weight) * x for weight, x in zip(model.coefficients, features, strict=True))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept + math.log(stretch)))))
 
 
-def _as_of(cutoff: date, days: int) -> Column:
+def _as_of(cutoff: date, recent_days: int, days: int) -> Column:
     """Aggregate: what was known of a customer at `cutoff`, and whether they bought in `days`."""
     age = F.datediff(F.lit(cutoff), day_of("fecha_venta"))
     past_age = F.when(age >= 0, age)
@@ -60,6 +77,6 @@ def _as_of(cutoff: date, days: int) -> Column:
         F.min(past_age).alias("recency_days"),
         F.max(past_age).alias("tenure_days"),
         F.count(past_age).alias("sales"),
-        F.count_if(past_age < days).alias("recent_sales"),
+        F.count_if(past_age < recent_days).alias("recent_sales"),
         (F.count_if(age.between(-days, -1)) > 0).alias("bought_again"),
     )
