@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
+from operator import ge, le
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ NEVER_LOADED = date(1900, 1, 1)
 # Trailing windows reach this many days back and include both ends, so they span 91 dates.
 TRAILING_DAYS = 90
 
+# The days on either side of the ten that Java's old calendar lacks. Spark hands dates to Parquet
+# filters in that calendar, which would move a bound between these two.
+BEFORE_REFORM, AFTER_REFORM = date(1582, 10, 4), date(1582, 10, 15)
+
 
 def utc_now() -> datetime:
     """The time with which a run stamps what it writes."""
@@ -53,11 +58,12 @@ def dated_within(column: str, first: date | None = None, last: date | None = Non
 
     The bounds are literals, so they reach the Parquet or JDBC scan.
     """
-    within = F.col(column).isNotNull()
-    if first is not None:
-        within &= day_of(column) >= date_literal(first)
-    if last is not None:
-        within &= day_of(column) <= date_literal(last)
+    within, day = F.col(column).isNotNull(), day_of(column)
+    for bound, holds, wider in ((first, ge, BEFORE_REFORM), (last, le, AFTER_REFORM)):
+        if bound is not None and BEFORE_REFORM < bound < AFTER_REFORM:
+            within &= holds(day, date_literal(wider)) & holds(F.unix_date(day), _unix_date(bound))
+        elif bound is not None:
+            within &= holds(day, date_literal(bound))
     return within
 
 
@@ -65,5 +71,10 @@ def dated_on(column: str, days: Collection[date]) -> Column:
     """Whether a row is dated on one of the days, with a range around them for the scan to use."""
     if not days:
         return F.lit(False)
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return dated_within(column, min(days), max(days)) & F.expr(f"date(`{column}`) IN ({listed})")
+    listed = ", ".join(str(_unix_date(day)) for day in days)
+    on_a_listed_day = F.expr(f"unix_date(date(`{column}`)) IN ({listed})")
+    return dated_within(column, min(days), max(days)) & on_a_listed_day
+
+
+def _unix_date(day: date) -> int:
+    return (day - date(1970, 1, 1)).days

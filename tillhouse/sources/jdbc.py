@@ -1,4 +1,7 @@
-"""Reading and replacing tables of a relational database over JDBC."""
+"""Reading and replacing tables of a relational database over JDBC.
+
+Dates travel as ISO text, because JDBC's own date type lacks ten days of October 1582.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +10,15 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import NotSetUp, refuse_if_any
 from tillhouse.functions.dates import dated_within
-from tillhouse.tables import SHOP_TIME, TEXT, UTC_TIME, Field, TableSpec
+from tillhouse.tables import DATE, SHOP_TIME, TEXT, UTC_TIME, Field, TableSpec
 
 ENVIRONMENT_PREFIX = "TILLHOUSE_JDBC_"
 
@@ -24,6 +27,13 @@ DEFAULT_TIMESTAMP_TYPE = "TIMESTAMP"
 
 # The width of a text column whose field declares none.
 DEFAULT_TEXT_LENGTH = 4000
+ISO_DATE = "CHAR(10)"
+
+
+class _KeyRange(NamedTuple):
+    low: int
+    high: int
+    rows: int
 
 
 class Database:
@@ -87,21 +97,22 @@ class Database:
     ) -> DataFrame:
         """The table, or its rows dated within some bounds, split by key range over the connections.
 
-        The database applies the filter. The ranges are those of the selected rows, so that a
-        recent slice of a long table doesn't fall to a single reader.
+        The database applies the filter. The ranges hold about equally many of the selected rows, so
+        neither a recent slice of a long table nor an outlying key leaves all to a single reader.
         """
         (key,) = table.key
-        selected = table.name + _where_dated(table, {">=": first, "<=": last, ">": after})
-        bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {selected}"
-        low, high = self._load(query=bounds).first()
-        ranges = {
-            "partitionColumn": key,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": self._connections,
-        }
-        subquery = f"(SELECT {', '.join(table.columns)} FROM {selected}) selected"
-        rows = self._load(dbtable=subquery, **({} if low is None else ranges))
+        dated = self._where_dated(table, {">=": first, "<=": last, ">": after})
+        columns = ", ".join(
+            f"CAST({f.name} AS {ISO_DATE}) AS {f.name}" if f.type == DATE else f.name
+            for f in table.fields
+        )
+        selected = f"(SELECT {columns} FROM {table.name}{dated}) selected"
+        cuts = self._even_cuts(selected, key)
+        lower = ["1 = 1", *(f"{key} >= {cut}" for cut in cuts)]
+        upper = [*(f"({key} < {cut} OR {key} IS NULL)" for cut in cuts), "1 = 1"]
+        ranges = [f"{low} AND {high}" for low, high in zip(lower, upper, strict=True)]
+        properties = {name: str(value) for name, value in self._options.items()}
+        rows = self.spark.read.jdbc(self.url, selected, predicates=ranges, properties=properties)
         return rows.select(*(F.col(f.name).cast(f.type).alias(f.name) for f in table.fields))
 
     def ensure_table(self, table: TableSpec) -> bool:
@@ -132,23 +143,64 @@ class Database:
         clear = f"{self._empty_table} {table.name}"
         if since is not None:
             rows = rows.where(dated_within(table.date_column, since))
-            clear = f"DELETE FROM {table.name}" + _where_dated(table, {">=": since})
+            clear = f"DELETE FROM {table.name}" + self._where_dated(table, {">=": since})
         expected = rows.count()
         with self._work_table(table) as work:
-            writer = rows.select(*table.columns).repartition(self._connections, *table.key).write
+            writer = rows.select(*map(_as_sent, table.fields)).repartition(self._connections, *table.key).write
             writer.format("jdbc").options(**self._options, dbtable=work).mode("append").save()
             with self._transaction() as sql:
-                select = "SELECT DISTINCT" if self._count(sql, work) > expected else "SELECT"
+                (written,) = self._numbers(sql, f"SELECT COUNT(*) FROM {work}")
+                select = "SELECT DISTINCT" if written > expected else "SELECT"
                 if replace:
                     sql.executeLargeUpdate(clear)
-                stored = sql.executeLargeUpdate(
-                    f"INSERT INTO {table.name} ({columns}) {select} {columns} FROM {work}"
-                )
+                moved = f"{select} {', '.join(map(self._as_stored, table.fields))} FROM {work}"
+                stored = sql.executeLargeUpdate(f"INSERT INTO {table.name} ({columns}) {moved}")
                 refuse_if_any(table.name, {"rows repeated or lost": abs(expected - stored)})
         return stored
 
-    def _load(self, **options: Any) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+    def _even_cuts(self, selected: str, key: str) -> list[int]:
+        """Keys that divide the rows evenly. The database counts ranges, and full ones are halved."""
+
+        def measure(where: str = "") -> _KeyRange:
+            statement = f"SELECT MIN({key}), MAX({key}), COUNT({key}) FROM {selected} {where}"
+            return _KeyRange(*self._numbers(sql, statement))
+
+        def divide(keys: _KeyRange) -> list[_KeyRange]:
+            if keys.rows * 4 * self._connections <= whole.rows or keys.low == keys.high:
+                return [keys]
+            middle = (keys.low + keys.high) // 2
+            halves = (keys.low, middle), (middle + 1, keys.high)
+            measured = (measure(f"WHERE {key} BETWEEN {low} AND {high}") for low, high in halves)
+            return [part for half in measured for part in divide(half)]
+
+        with self._transaction() as sql:
+            whole = measure()
+            parts = divide(whole)
+        cuts, before = [], 0
+        for part in parts:
+            if before and before * self._connections >= (len(cuts) + 1) * whole.rows:
+                cuts.append(part.low)
+            before += part.rows
+        return cuts
+
+    def _where_dated(self, table: TableSpec, bounds: Mapping[str, date | None]) -> str:
+        """A WHERE clause that compares the table's day with each bound given, or nothing."""
+        literals = {sign: self._date(f"'{day.isoformat()}'") for sign, day in bounds.items() if day}
+        if not literals:
+            return ""
+        day = table.date_column
+        if table.schema[day].dataType == SHOP_TIME:
+            day = f"CAST({day} AS DATE)"
+        return " WHERE " + " AND ".join(f"{day} {sign} {bound}" for sign, bound in literals.items())
+
+    def _as_stored(self, field: Field) -> str:
+        """SQL that undoes `_as_sent`."""
+        return self._date(field.name) if field.type == DATE else field.name
+
+    def _date(self, text: str) -> str:
+        """SQL for the date in an ISO text, if any. Derby's CAST goes through JDBC's date type."""
+        text = f"NULLIF({text}, '')"
+        return f"DATE({text})" if self.url.startswith("jdbc:derby") else f"CAST({text} AS DATE)"
 
     def _column(self, field: Field) -> str:
         if field.type == TEXT:
@@ -158,10 +210,11 @@ class Database:
         return f"{field.name} {field.type.simpleString().upper()}"
 
     @staticmethod
-    def _count(sql: Any, name: str) -> int:
-        with closing(sql.executeQuery(f"SELECT COUNT(*) FROM {name}")) as result:
+    def _numbers(sql: Any, statement: str) -> list[int]:
+        """The integers in the one row of a query, with 0 for null."""
+        with closing(sql.executeQuery(statement)) as result:
             result.next()
-            return result.getLong(1)
+            return [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]
 
     @staticmethod
     def _exists(sql: Any, name: str) -> bool:
@@ -180,8 +233,9 @@ class Database:
     def _work_table(self, table: TableSpec) -> Iterator[str]:
         """A new table without constraints, which is dropped again afterwards."""
         name = f"work_{uuid4().hex[:16]}"
+        columns = (f"{f.name} {ISO_DATE}" if f.type == DATE else self._column(f) for f in table.fields)
         with self._transaction() as sql:
-            sql.executeUpdate(f"CREATE TABLE {name} ({', '.join(map(self._column, table.fields))})")
+            sql.executeUpdate(f"CREATE TABLE {name} ({', '.join(columns)})")
         try:
             yield name
         finally:
@@ -212,12 +266,7 @@ class DatabaseTable:
     table: TableSpec
 
 
-def _where_dated(table: TableSpec, bounds: Mapping[str, date | None]) -> str:
-    """A WHERE clause that compares the table's day with each bound given, or nothing."""
-    literals = {sign: f"{{d '{day.isoformat()}'}}" for sign, day in bounds.items() if day}
-    if not literals:
-        return ""
-    day = table.date_column
-    if table.schema[day].dataType == SHOP_TIME:
-        day = f"CAST({day} AS DATE)"
-    return " WHERE " + " AND ".join(f"{day} {sign} {bound}" for sign, bound in literals.items())
+def _as_sent(field: Field) -> Column:
+    """A value for the work table, in which a date is text and an empty text is no date."""
+    value = F.col(field.name)
+    return F.concat_ws("", value.cast(TEXT)).alias(field.name) if field.type == DATE else value
