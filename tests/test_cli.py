@@ -46,7 +46,7 @@ def test_jobs_share_one_warehouse(run, warehouse, inputs):
     assert "2025" not in run("repair", root)
     assert "Juan P." in run("sql", root, "SELECT * FROM mart_top_clientes")
     assert "9 read, 9 written" in run("log", root)
-    (exported,) = Path(run("export", root).strip()).glob("part-*")
+    (exported,) = Path(run("export", root, f"{root}-exports").strip()).glob("part-*")
     assert exported.read_text() == "1;2024-02-01;110.00\n2;2024-02-01;200.00\n"
 
 

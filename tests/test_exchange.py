@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.shop import ROWS, SALES
 from tests.support import assert_rows, day, frame, listed, moment, money, sale_row, store
@@ -15,7 +16,7 @@ from tillhouse.exchange.ingest import ingest_files
 from tillhouse.plans import row_loads
 from tillhouse.sources.embedded import embedded_database
 from tillhouse.sources.inputs import inline_rows
-from tillhouse.sources.jdbc import DatabaseTable
+from tillhouse.sources.jdbc import Database, DatabaseTable
 from tillhouse.sources.load_source import read_source
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LOADED_ROWS, RAW_SALES, REFUSED_LINES, SOURCE_ROWS
@@ -54,15 +55,24 @@ def test_ingest_loads_good_lines_once_and_explains_the_others(tmp_path, warehous
     assert_rows(newest, [("1;;;;;", "conflicting_id")])
 
 
-def test_export_is_sorted_across_its_files_and_replaces_the_earlier_one(wide_spark):
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_line_with_a_byte_order_mark_is_refused_wherever_it_stands(tmp_path, warehouse, step):
+    lines = ["\ufeff1;;;;;", "2;;;;;"]
+    (tmp_path / "caja 1 ñ.txt").write_text("\n".join(lines[::step]), "utf-8")
+    ingest_files(warehouse, str(tmp_path))
+    assert_rows(warehouse.read(RAW_SALES).select("id"), [(2,)])
+    assert_rows(warehouse.read(REFUSED_LINES).drop("archivo"), [(lines[0], "invalid_id")])
+
+
+def test_export_is_sorted_across_its_files_and_replaces_the_earlier_one(wide_spark, tmp_path):
     schema = "cliente_id bigint, mes date, total_ingresos decimal(38,2)"
     rows = [(customer, day("2025-03-01"), money("-0.50")) for customer in range(200, 0, -1)]
-    warehouse = Warehouse.scratch(wide_spark)
-    export_monthly_revenue(warehouse, inline_rows(wide_spark, rows[:1], schema))
+    export_monthly_revenue(inline_rows(wide_spark, rows[:1], schema), str(tmp_path))
     revenue = inline_rows(wide_spark, [*rows, (None, None, money("0"))], schema)
-    folder = export_monthly_revenue(warehouse, revenue)
+    folder = export_monthly_revenue(revenue, str(tmp_path))
 
-    assert current_export(warehouse) == folder
+    assert folder == str(max(tmp_path.iterdir())) == f"{tmp_path}/export-0000000002"
+    assert current_export(wide_spark, str(tmp_path)).endswith(folder)
     files = sorted(Path(folder).glob("part-*"))
     lines = [line for file in files for line in file.read_text().splitlines()]
     assert len(files) > 1
@@ -93,6 +103,24 @@ def test_extreme_values_survive_the_database(spark, database):
     assert_rows(recent, [rows[1], *ROWS[6:]])
 
 
+def test_the_days_of_the_calendar_reform_survive_the_database(spark, database):
+    table = LOADED_ROWS.named("reform")
+    rows = [sale_row(number, f"1582-10-{number:02}") for number in range(3, 17)]
+    database.publish(table, frame(spark, table, rows))
+    assert_rows(database.read(table), rows)
+    assert_rows(database.read(table, after=day("1582-10-12")), rows[-4:])
+
+
+def test_an_outlying_id_does_not_leave_all_rows_to_one_reader(spark, database):
+    table = LOADED_ROWS.named("outlier")
+    rows = [sale_row(number, "2025-01-01") for number in [*range(800), 2**62]]
+    database.publish(table, frame(spark, table, rows))
+    read = Database(spark, database.url, connections=8).read(table)
+    readers = listed(read.groupBy(F.spark_partition_id()).count())
+    assert sum(count for _, count in readers) == 801
+    assert len(readers) == 8 and max(count for _, count in readers) < 130
+
+
 def test_a_similar_name_or_another_schema_does_not_pass_for_the_table(database):
     for lookalike in ("tienda1norte", "archivo.tienda_norte"):
         database.ensure_table(LOADED_ROWS.named(lookalike))

@@ -14,6 +14,8 @@ from tillhouse.errors import CheckFailed
 from tillhouse.exchange.export import export_monthly_revenue
 from tillhouse.exchange.ingest import ingest_files
 from tillhouse.models.daily import OVERLAP_DAYS
+from tillhouse.models.monthly import monthly_revenue
+from tillhouse.models.staging import cleaned_sales
 from tillhouse.plans import (
     daily_refresh,
     merges,
@@ -273,11 +275,11 @@ def log(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return runs.log_lines(warehouse.read(tables.RUN_LOG))
 
 
-@command()
+@command(FOLDER)
 def export(warehouse: Warehouse, options: Namespace) -> None:
-    """write the monthly revenue as sorted text files and print their folder"""
-    revenue = model_build.VIEWS["int_ingresos_mensuales_v1"](warehouse.snapshot())
-    print(export_monthly_revenue(warehouse, revenue))
+    """write the monthly revenue as sorted text files, as the next numbered export of a folder"""
+    revenue = monthly_revenue(cleaned_sales(warehouse.read(RAW_SALES)))
+    print(export_monthly_revenue(revenue, options.folder))
 
 
 @command(

@@ -1,46 +1,51 @@
-"""Exporting monthly revenue as sorted text files."""
+"""Exporting monthly revenue as sorted text files.
+
+A destination folder holds numbered exports, and the last in name order replaces all earlier ones:
+
+    <destination>/export-0000000007/part-*.txt
+
+An export appears there only when it is complete. The earlier ones are left for readers who are
+still at work on them, and for the folder's owner to delete.
+"""
 
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import ConcurrentChange
 from tillhouse.operators.ordered import SEQUENCE, SLICE, OrderedRows, position
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.files import SharedFiles
 from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Warehouse
 
-EXPORT = "ingresos_mensuales_texto"
 ORDER = ("cliente_id", "mes")
 
 # Spark pads file numbers to five digits, so more files would not sort by name.
 MAX_FILES = 100_000
 
 
-def export_monthly_revenue(warehouse: Warehouse, revenue: DataFrame) -> str:
+def export_monthly_revenue(revenue: DataFrame, destination: str) -> str:
     """Write lines such as `7;2025-03-01;-0.50` by customer and month, and return their folder.
 
-    Each task writes one range of the order, so the files read in name order are sorted too. The new
-    export replaces the earlier one as the `current_export` only once it is complete.
+    Each task writes one range of the order, so the files read in name order are sorted too.
     """
-    fields = [
-        F.col("cliente_id").cast("string"),
-        F.col("mes").cast("string"),
-        F.col("total_ingresos").cast("string"),
-    ]
+    fields = [F.col(name).cast("string") for name in (*ORDER, "total_ingresos")]
     line = F.array_join(F.array(*fields), ";", null_replacement="")
-    folder = f"{EXPORT}/{uuid4().hex}"
-    with warehouse.change() as change:
-        writer = _in_order(revenue).select(line).write.option("maxRecordsPerFile", 0)
-        writer.text(f"{warehouse.root}/{folder}")
-        change.set_mark(EXPORT, folder)
-    return f"{warehouse.root}/{folder}"
-
-
-def current_export(warehouse: Warehouse) -> str | None:
-    """The folder of the latest complete export."""
-    folder = warehouse.snapshot().mark(EXPORT)
-    return f"{warehouse.root}/{folder}" if folder else None
+    draft = f"{destination}/_draft-{uuid4().hex}"
+    _in_order(revenue).select(line).write.option("maxRecordsPerFile", 0).text(draft)
+
+    earlier = current_export(revenue.sparkSession, destination)
+    number = int(earlier.rpartition("-")[2]) + 1 if earlier else 1
+    folder, files = f"{destination}/export-{number:010d}", SharedFiles(revenue.sparkSession, draft)
+    if files.exists(folder) or not files.rename(draft, folder):
+        raise ConcurrentChange(destination)
+    return folder
+
+
+def current_export(spark: SparkSession, destination: str) -> str | None:
+    """The folder of the latest export."""
+    return SharedFiles(spark, destination).last_match(f"{destination}/export-[0-9]*")
 
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

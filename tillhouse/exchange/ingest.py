@@ -7,11 +7,14 @@ from tillhouse.exchange.till_lines import parse_lines
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.merge import Batch
 from tillhouse.session import side_by_side
+from tillhouse.sources.files import SharedFiles
 from tillhouse.sources.scratch import stage
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.sink import apply_batches
 from tillhouse.tables import RAW_SALES, REFUSED_LINES
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def ingest_files(warehouse: Warehouse, folder: str) -> None:
     """Load the UTF-8 text files below a folder that no earlier run has loaded.
@@ -19,17 +22,38 @@ def ingest_files(warehouse: Warehouse, folder: str) -> None:
     Spark's file stream remembers which files it has read, so they are not even opened again.
     """
     files = warehouse.spark.readStream.schema("linea string").text(folder, recursiveFileLookup=True)
-    lines = files.select(F.col("_metadata.file_path").alias("archivo"), "linea")
-    apply_batches(lines, warehouse, "ingest_files", load_lines).awaitTermination()
+    lines = files.select(
+        F.col("_metadata.file_path").alias("archivo"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "linea",
+    )
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        parsed = stage(parse_lines(batch.withColumn("place", F.monotonically_increasing_id())))
+        load_lines(change, _with_marks_restored(parsed, SharedFiles(change.spark, folder)))
+
+    apply_batches(lines, warehouse, "ingest_files", apply).awaitTermination()
+
+
+def _with_marks_restored(parsed: DataFrame, files: SharedFiles) -> DataFrame:
+    """Refuse a first line that begins with U+FEFF, like any other such line.
+
+    Spark's reader drops that character from the start of a file, so the files themselves are asked.
+    """
+    firsts = parsed.groupBy("archivo").agg(F.min_by("place", F.struct("split", "place"))).collect()
+    mark = BYTE_ORDER_MARK.encode()
+    marked = F.col("place").isin([place for file, place in firsts if files.starts_with(file, mark)])
+    lines = parsed.where(marked).drop(*RAW_SALES.columns, "reason")
+    restored = parse_lines(lines.withColumn("linea", F.concat(F.lit(BYTE_ORDER_MARK), "linea")))
+    return parsed.where(~marked).unionByName(restored)
 
 
-def load_lines(change: Change, lines: DataFrame) -> None:
-    """Append the valid lines to the raw sales, and quarantine the others with a reason.
+def load_lines(change: Change, parsed: DataFrame) -> None:
+    """Append the valid ones of some parsed lines to the raw sales, and quarantine the others.
 
     Lines with the same typed values count once, and not at all if that sale is stored. If the lines
     of one id disagree with each other or with the stored sale, all of them are refused.
     """
-    parsed = stage(parse_lines(lines))
     valid = parsed.where(F.col("reason").isNull())
     sale = F.struct(*RAW_SALES.value_columns)
     per_id = valid.groupBy("id").agg(

@@ -37,16 +37,19 @@ def ingest_sale_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RAW_SALES)
 
 
-def export_monthly_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_monthly_sorted(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Export the monthly revenue per customer; return the written lines with their numbers.
 
     A line reads `customer;month;revenue`, with nulls left empty. Joined in name order, the files
-    are sorted by customer and month.
+    are sorted by customer and month. They become the current export of `destination`, by default
+    a scratch folder.
     """
     revenue = monthly_revenue(cleaned_sales(read_input(spark, data_dir, RAW_SALES)))
-    warehouse = Warehouse.scratch(spark)
-    export.export_monthly_revenue(warehouse, revenue)
-    return export.numbered_lines(spark, export.current_export(warehouse))
+    destination = destination or scratch_path(spark, "exports")
+    export.export_monthly_revenue(revenue, destination)
+    return export.numbered_lines(spark, export.current_export(spark, destination))
 
 
 def database_extract_increment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ class SharedFiles:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._uri = spark._jvm.java.net.URI
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -33,6 +34,14 @@ class SharedFiles:
         finally:
             stream.close()
 
+    def starts_with(self, uri: str, prefix: bytes) -> bool:
+        """Whether a file, named as in Spark's `_metadata.file_path`, begins with these bytes."""
+        stream = self._fs.open(self._path(self._uri(uri)))
+        try:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
     def create(self, path: str, content: bytes) -> str:
         """Write a new file and return its full URI; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)
