@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.reports import labelled, stacked
 from tillhouse.quality import completeness, freshness, keys, lateness, values
-from tillhouse.sources.inputs import AS_OF, read_input, read_inputs
+from tillhouse.sources.inputs import AS_OF, read_as_stored, read_input, read_inputs
 from tillhouse.tables import (
     CONTROL,
     DAILY_TOTALS,
@@ -182,12 +182,13 @@ def check_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_feed_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and column: the rows that break a constraint of the table that they are for.
 
-    Values are counted as `missing`, `too_long` or `out_of_range`.
+    Values are counted as `missing`, `too_long` or `out_of_range`. The last concerns senders who
+    write wider types than the table has.
     """
     feeds = {OFFERED_CUSTOMERS: RAW_CUSTOMERS, OFFERED_SALES: RAW_SALES, ROW_FEED: LOADED_ROWS}
     report = []
     for feed, table in feeds.items():
-        violations = values.constraint_violations(read_input(spark, data_dir, feed), table)
+        violations = values.constraint_violations(read_as_stored(spark, data_dir, feed), table)
         report.append(labelled(violations, feed=feed.name))
     return stacked(report)
 

@@ -21,6 +21,11 @@ def read_input(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFram
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """Read an input table in the types of its files, which may be wider than those declared."""
+    return spark.read.parquet(f"{data_dir}/{table.name}.parquet")
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *tables: TableSpec) -> list[DataFrame]:
     """Read several input tables."""
     return [read_input(spark, data_dir, table) for table in tables]
