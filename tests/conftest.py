@@ -52,13 +52,20 @@ def warehouse(spark):
 
 
 @pytest.fixture(scope="session")
-def small_inputs():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_inputs():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_inputs(sample_tables):
+    return str(sample_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_inputs(sample_tables):
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")
