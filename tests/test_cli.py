@@ -74,10 +74,17 @@ def test_offered_sales_are_merged_corrected_and_carried_into_the_totals(spark, r
     assert "7.77" not in run("latest", root)
     assert "refreshed 2 days" in run("correct", root, f"{root}-offers")
     assert "7.77" in run("latest", root)
-    assert "rewrote 0 rows" in run("compact", root, "raw_ventas")
-    assert "period=20240201" not in run("unused", root, "raw_ventas", "--idle-days", "0")
-    run("daily-changed", root)
-    assert "period=20240201" in run("unused", root, "raw_ventas", "--idle-days", "0")
+
+
+def test_a_night_runs_once_and_shows_in_the_published_views(spark, run, warehouse, tmp_path):
+    offers = {OFFERED_SALES: [(1, *sale(1, "2024-02-20", "100.00"))]}
+    folder = write_inputs(tmp_path, {RAW_CUSTOMERS: CUSTOMERS, RAW_SALES: SALES, **offers})
+    run("setup", warehouse.root, "--inputs", folder)
+    assert "mart_top_clientes" in run("views", warehouse.root, "--database", "tienda")
+    assert "is published" in run("night", warehouse.root, folder, "1")
+    assert "was published before" in run("night", warehouse.root, folder, "1")
+    assert "210.00" in run("sql", warehouse.root, "SELECT * FROM top_clientes")
+    assert listed(spark.newSession().table("tienda.mart_top_clientes"))[0] == (1, "Ana", 210, 1)
 
 
 def test_a_longer_overlap_or_an_earlier_watermark_takes_in_late_sales(run, warehouse):

@@ -11,7 +11,6 @@ from tillhouse.errors import ConstraintViolation
 from tillhouse.functions.dates import NEVER_LOADED
 from tillhouse.plans import row_loads
 from tillhouse.plans.repair import repair_days
-from tillhouse.plans.upkeep import compact
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LOADED_ROWS, SOURCE_ROWS
@@ -53,7 +52,8 @@ def edited(source, today, rng):
 
 @pytest.mark.parametrize("grain", ["month", "day"])
 @pytest.mark.parametrize("session", ["spark", "wide_spark"])
-def test_any_sequence_of_loads_leaves_what_their_rules_say(request, session, grain):
+def test_any_sequence_of_loads_leaves_what_their_rules_say(request, monkeypatch, session, grain):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_FOLDERS", 2)
     spark, rng = request.getfixturevalue(session), random.Random(f"{session} {grain}")
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), grain)
     source, target = {}, {}
@@ -65,5 +65,3 @@ def test_any_sequence_of_loads_leaves_what_their_rules_say(request, session, gra
             LOADS[rule](warehouse, SOURCE_ROWS)
         target = target if expected is None else expected
         assert_rows(warehouse.read(LOADED_ROWS), target.values())
-    compact(warehouse, LOADED_ROWS, max_writes=1)
-    assert_rows(warehouse.read(LOADED_ROWS), target.values())

@@ -9,6 +9,7 @@ from tillhouse.models.monthly import monthly_metrics
 from tillhouse.models.staging import staged_sales
 from tillhouse.plans.merges import append_with_new_keys, merge_offers
 from tillhouse.plans.monthly_refresh import add_to_monthly_metrics, refresh_changed
+from tillhouse.plans.revisions import current_rows
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CUSTOMERS_WITHOUT_ID,
@@ -70,14 +71,14 @@ def test_a_late_batch_carries_into_later_months_once(request, session):
         assert add_to_monthly_metrics(warehouse, frame(spark, RAW_SALES, late), 1) is applied
     rebuilt = monthly_metrics(staged_sales(frame(spark, RAW_SALES, history + late)))
     after = warehouse.snapshot()
-    assert_rows(after.read(MONTHLY_METRICS), listed(rebuilt))
+    assert_rows(current_rows(after, MONTHLY_METRICS), listed(rebuilt))
     november = [after.period_of(day("2023-11-01"))]
     assert after.folders(MONTHLY_METRICS, november) == before.folders(MONTHLY_METRICS, november)
 
 
 def assert_metrics_match_the_sales(warehouse):
     rebuilt = monthly_metrics(staged_sales(warehouse.read(RAW_SALES)))
-    assert_rows(warehouse.read(MONTHLY_METRICS), listed(rebuilt))
+    assert_rows(current_rows(warehouse.snapshot(), MONTHLY_METRICS), listed(rebuilt))
 
 
 @pytest.mark.parametrize("session", ["spark", "wide_spark"])
@@ -90,7 +91,8 @@ def test_metrics_follow_corrected_moved_and_deleted_sales(request, session):
 
     repriced, moved = sale(1001, "2024-02-01", "0.01"), sale(1003, "2024-03-01", customer=1)
     store(warehouse, RAW_SALES, [oldest, repriced, SALES[1], moved])
-    assert [refresh_changed(warehouse), refresh_changed(warehouse)] == [2, 0]
+    # Two customer months get new values, and two are marked as deleted.
+    assert [refresh_changed(warehouse), refresh_changed(warehouse)] == [4, 0]
     assert_metrics_match_the_sales(warehouse)
     november = before.folders(MONTHLY_METRICS, [before.period_of(day("2023-11-01"))])
     assert {*november} < {*warehouse.snapshot().folders(MONTHLY_METRICS)}

@@ -24,6 +24,7 @@ from tillhouse.tables import (
     ROW_FEED,
     RUN_LOG,
     SOURCE_ROWS,
+    STORED_TABLES,
 )
 
 
@@ -194,4 +195,14 @@ def test_append_job_quarantines_logs_and_can_be_run_again(spark, warehouse):
     )
     (newest,), _ = listed(log_lines(warehouse.read(RUN_LOG)))
     assert "| ventas_limpias | strict | watermark 1900-01-01 | 1 read, 1 written" in newest
+
+    before = warehouse.snapshot()
     assert [load.rows_written for _, load in feeds.append_job(warehouse, feed)] == [0, 0]
+    after = warehouse.snapshot()
+    changed = [t for t in STORED_TABLES.values() if before.folders(t) != after.folders(t)]
+    assert changed == [RUN_LOG]
+
+    straggler = message(0, "2025-09-16 08:00", 2, "2025-09-17")
+    grown = feed.union(frame(spark, ROW_FEED, [straggler]))
+    assert [load.rows_written for _, load in feeds.append_job(warehouse, grown)] == [0, 1]
+    assert warehouse.read(REFUSED_MESSAGES).count() == 3

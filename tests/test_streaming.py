@@ -22,6 +22,7 @@ from tillhouse.analytics.sketches import trailing_buyers
 from tillhouse.catalog import equivalent_sql
 from tillhouse.models.queries import monthly_revenue_metrics
 from tillhouse.plans import drills
+from tillhouse.plans.revisions import current_rows
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Change
@@ -79,7 +80,8 @@ def crash_and_restart(request, monkeypatch, warehouse):
 def test_a_batch_counts_once_if_the_job_dies(warehouse, deliver, crash_and_restart):
     totals.keep_monthly_sales(deliver(RAW_SALES, SALES[0]), warehouse).awaitTermination()
     crash_and_restart(totals.keep_monthly_sales, deliver(RAW_SALES, SALES[1]))
-    assert_rows(warehouse.read(MONTHLY_SALES), [(1, day("2024-02-01"), 110, 2, 55)])
+    months = current_rows(warehouse.snapshot(), MONTHLY_SALES)
+    assert_rows(months, [(1, day("2024-02-01"), 110, 2, 55)])
 
 
 def test_copies_are_still_known_after_the_job_has_died(warehouse, deliver, crash_and_restart):
@@ -162,7 +164,8 @@ def test_sales_in_no_order_give_the_same_aggregates(spark, warehouse, odd_inputs
         (MONTHLY_METRICS, monthly_revenue_metrics),
         (TOP_CUSTOMERS, queries.stream_top_customers),
     ]:
-        assert_rows(warehouse.read(table), listed(run_sql(odd_inputs, equivalent_sql(query))))
+        expected = listed(run_sql(odd_inputs, equivalent_sql(query)))
+        assert_rows(current_rows(warehouse.snapshot(), table), expected)
 
 
 def test_an_older_message_never_undoes_a_newer_one(warehouse, deliver):
@@ -205,11 +208,12 @@ def test_a_batch_starts_over_if_another_job_changes_its_table(warehouse, deliver
 
     def interfere_once():
         if not warehouse.snapshot().has(MONTHLY_SALES):
-            store(warehouse, MONTHLY_SALES, [rivals_row])
+            store(warehouse, MONTHLY_SALES, [(*rivals_row, 0, False)])
 
     contested = drills.after_writing(warehouse, MONTHLY_SALES, interfere_once)
     totals.keep_monthly_sales(deliver(RAW_SALES, SALES[0]), contested).awaitTermination()
-    assert_rows(warehouse.read(MONTHLY_SALES), [rivals_row, (1, day("2024-02-01"), 50, 1, 50)])
+    months = current_rows(warehouse.snapshot(), MONTHLY_SALES)
+    assert_rows(months, [rivals_row, (1, day("2024-02-01"), 50, 1, 50)])
 
 
 def test_a_buyer_counts_once_a_day_across_batches(warehouse, deliver):

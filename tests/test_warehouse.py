@@ -1,26 +1,23 @@
 """Changes are atomic, readers are isolated, and writers don't undo each other."""
 
-from dataclasses import replace
-from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.shop import ROWS, SALES
 from tests.support import assert_rows, day, frame, money, sale, sale_row, store
 from tillhouse.errors import ConcurrentChange, ConstraintViolation
-from tillhouse.functions.dates import utc_now
 from tillhouse.plans.merges import append_new
 from tillhouse.plans.runs import retry_on_conflict
 from tillhouse.plans.setup import ensure_tables
-from tillhouse.plans.upkeep import compact, unused_folders
-from tillhouse.session import side_by_side
+from tillhouse.session import observed, side_by_side
 from tillhouse.sources.inputs import inline_rows
 from tillhouse.sources.scratch import scratch_path, scratch_root, stage
 from tillhouse.sources.warehouse import Change, Warehouse
-from tillhouse.tables import FUTURE_ROWS, LOADED_ROWS, RAW_SALES, SOURCE_ROWS, TEXT, Field
+from tillhouse.tables import FUTURE_ROWS, LOADED_ROWS, RAW_SALES, SOURCE_ROWS
 
 
 def test_writes_appear_together_and_only_when_published(spark, warehouse):
@@ -118,35 +115,28 @@ def test_a_heavy_day_is_written_by_several_tasks(spark, grain):
 
 
 @pytest.mark.parametrize("table", [LOADED_ROWS, FUTURE_ROWS], ids=["partitioned", "flat"])
-def test_compaction_merges_appends_and_keeps_the_rows(spark, warehouse, table):
+def test_small_appends_are_merged_and_the_large_one_stays(spark, warehouse, monkeypatch, table):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MAX_FOLDERS", 2)
+    many = [sale_row(number, "2025-09-01") for number in range(100, 900)]
+    store(warehouse, table, many)
+    (large,) = warehouse.snapshot().folders(table)
     with warehouse.change() as change:
         for start in (0, 3, 6):
             change.append(table, frame(spark, table, ROWS[start : start + 3]))
-    assert [compact(warehouse, table, max_writes) for max_writes in (3, 2, 2)] == [0, 9, 0]
-    assert len(warehouse.read(table).inputFiles()) == 1
-    assert_rows(warehouse.read(table), ROWS)
+    folders = warehouse.snapshot().folders(table)
+    assert len(folders) == 2 and large in folders
+    assert_rows(warehouse.read(table), many + ROWS)
 
 
-@pytest.mark.parametrize("table", [LOADED_ROWS, FUTURE_ROWS], ids=["partitioned", "flat"])
-def test_only_folders_that_no_recent_job_could_use_are_listed_as_unused(spark, warehouse, table):
-    def unused(idle_for):
-        folders = unused_folders(warehouse, table, idle_for)
-        return {folder.partition(f"{warehouse.root}/")[2] for folder in folders}
-
-    store(warehouse, table, ROWS)
-    (replaced,) = warehouse.snapshot().folders(table)
-    (abandoned,) = warehouse.begin().append(table, frame(spark, table, ROWS)).folders
-    job_began = utc_now()
-    (in_progress,) = warehouse.begin().append(table, frame(spark, table, ROWS)).folders
-    store(warehouse, table, ROWS[:1])
-
-    assert unused(timedelta(days=1)) == set()
-    assert unused(utc_now() - job_began) == {abandoned}
-    assert unused(timedelta(0)) == {replaced, abandoned, in_progress}
+def test_figures_that_never_arrive_fail_the_step_instead_of_hanging(spark):
+    never_run = Observation()
+    spark.range(1).observe(never_run, F.count("*").alias("rows"))
+    with pytest.raises(TimeoutError, match="eventqueue"):
+        observed(never_run, patience_seconds=0.05)
 
 
-@pytest.mark.parametrize("bulk", [True, False])
-def test_tasks_that_die_half_way_store_and_count_each_row_once(spark, warehouse, bulk):
+@pytest.mark.parametrize("arranged", [True, False])
+def test_tasks_that_die_half_way_store_and_count_each_row_once(spark, warehouse, arranged):
     def die_at_the_end_of_the_first_attempt(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
@@ -159,21 +149,10 @@ def test_tasks_that_die_half_way_store_and_count_each_row_once(spark, warehouse,
         .withColumns({column: F.lit(value) for column, value in values})
     )
     with warehouse.change() as change:
-        assert append_new(change, FUTURE_ROWS, rows, bulk) == 60_000
+        assert append_new(change, FUTURE_ROWS, rows, arranged) == 60_000
     assert warehouse.read(FUTURE_ROWS).count() == 60_000
 
 
-def test_a_table_can_gain_columns_but_not_lose_them(warehouse):
-    wider = replace(LOADED_ROWS, fields=(*LOADED_ROWS.fields, Field("caja", TEXT)))
-    store(warehouse, LOADED_ROWS, ROWS[:1])
-    with warehouse.change() as change:
-        change.append(wider, frame(change.spark, wider, [(*ROWS[1], "norte")]))
-    assert_rows(warehouse.read(wider), [(*ROWS[0], None), (*ROWS[1], "norte")])
-    assert_rows(warehouse.read(LOADED_ROWS), ROWS[:2])
-    with pytest.raises(ConstraintViolation, match="dropped or retyped"):
-        store(warehouse, LOADED_ROWS, ROWS)
-
-
 def test_set_up_can_refuse_a_seed_that_repeats_a_key(spark, warehouse):
     seeds = {RAW_SALES: frame(spark, RAW_SALES, [*SALES, SALES[0]])}
     with pytest.raises(ConstraintViolation, match="repeated keys"):

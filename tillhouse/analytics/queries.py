@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import customers, history, identity, products, sketches
+from tillhouse.analytics import customers, history, identity, products, returns, sketches
 from tillhouse.plans.buyer_refresh import add_to_daily_buyers
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
@@ -97,6 +97,16 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.bought_together(read_input(spark, data_dir, SOURCE_ROWS))
 
 
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the customer's latest purchase of that product up to then.
+
+    The revenue models book a return in the month in which it comes back; this shows which month's
+    sale it undoes. Of simultaneous purchases the highest id is taken. A return without a customer,
+    time or product has no original.
+    """
+    return returns.match_returns(read_input(spark, data_dir, RAW_SALES))
+
+
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every sale in the feed, and when it was valid.
 

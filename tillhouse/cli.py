@@ -33,7 +33,7 @@ def build_parser() -> ArgumentParser:
     for name, command in COMMANDS.items():
         job = commands.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
         job.add_argument("warehouse", help="folder of the warehouse")
-        job.set_defaults(grain="month")
+        job.set_defaults(grain="day")
         for argument, settings in command.arguments:
             job.add_argument(argument, **settings)
     return parser

@@ -3,7 +3,7 @@
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 from typing import Any
 
@@ -16,21 +16,24 @@ from tillhouse.exchange.ingest import ingest_files
 from tillhouse.models.daily import OVERLAP_DAYS
 from tillhouse.models.monthly import monthly_revenue
 from tillhouse.models.staging import cleaned_sales
+from tillhouse.models.views import VIEWS
 from tillhouse.plans import (
     daily_refresh,
     merges,
     model_build,
     monthly_refresh,
+    nightly,
     row_loads,
     runs,
-    upkeep,
 )
 from tillhouse.plans.repair import repair_days
+from tillhouse.plans.revisions import current_rows
 from tillhouse.plans.setup import CORE_TABLES, ensure_tables
 from tillhouse.plans.validation import release_sales
 from tillhouse.plans.watermarks import reset_watermark
 from tillhouse.quality.completeness import load_gate
-from tillhouse.sources.inputs import read_input
+from tillhouse.session import new_session
+from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.jdbc import Database, DatabaseTable
 from tillhouse.sources.load_source import Source
 from tillhouse.sources.warehouse import Warehouse
@@ -77,7 +80,6 @@ def argument(name: str, **settings: Any) -> Argument:
     return name, settings
 
 
-TABLE = argument("table", choices=STORED_TABLES, metavar="table")
 FOLDER = argument("folder")
 TODAY = argument("--today", type=date.fromisoformat, help="by default this machine's date")
 FROM_DATABASE = argument(
@@ -108,7 +110,7 @@ STREAMS = {
 
 
 @command(
-    argument("--grain", choices=["month", "day"], help="partition size, set only once"),
+    argument("--grain", choices=["day", "month"], help="partition size, set only once"),
     argument("--inputs", help="folder of input tables to fill new tables from"),
     argument(
         "--seed",
@@ -143,6 +145,15 @@ def correct(warehouse: Warehouse, options: Namespace) -> None:
     print(f"refreshed {len(days)} days")
 
 
+@command(FOLDER, argument("number", type=int, help="rises from night to night, as 20250918 does"))
+def night(warehouse: Warehouse, options: Namespace) -> None:
+    """take in a folder's three feeds, and publish daily totals, monthly metrics and the mart"""
+    shapes = tables.OFFERED_CUSTOMERS, tables.OFFERED_SALES, tables.NEW_SALES
+    feeds = read_inputs(warehouse.spark, options.folder, *shapes)
+    is_new = runs.retry_on_conflict(lambda: nightly.run_night(warehouse, *feeds, options.number))
+    print(f"night {options.number}", "is published" if is_new else "was published before")
+
+
 @command(FOLDER)
 def ingest(warehouse: Warehouse, options: Namespace) -> None:
     """load the tills' new text files into raw_ventas"""
@@ -262,11 +273,24 @@ def latest(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return daily_refresh.latest_days(warehouse.snapshot(), today, options.show)
 
 
+@command(argument("--database", default="default", help="of Spark's catalog"))
+def views(warehouse: Warehouse, options: Namespace) -> None:
+    """publish the models as views that other sessions can read"""
+    model_build.publish_views(warehouse, options.database)
+    print("published:", ", ".join(VIEWS))
+
+
 @command(argument("statement"))
 def sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """query the tables and model views with Spark SQL"""
-    model_build.publish_views(warehouse, tables=STORED_TABLES.values())
-    return warehouse.spark.sql(options.statement)
+    """query one version of the tables and models with Spark SQL"""
+    session = new_session(warehouse.spark)
+    stored = Warehouse(session, warehouse.root).snapshot()
+    for name, table in STORED_TABLES.items():
+        current_rows(stored, table).createTempView(name)
+    for name, query in VIEWS.items():
+        model = session.sql(query.format(sales=RAW_SALES.name, customers=RAW_CUSTOMERS.name))
+        model.createTempView(name)
+    return session.sql(options.statement)
 
 
 @command()
@@ -293,21 +317,6 @@ def publish(warehouse: Warehouse, options: Namespace) -> None:
     print(f"published {database.publish(table, stored, since=options.since)} rows")
 
 
-@command(TABLE)
-def compact(warehouse: Warehouse, options: Namespace) -> None:
-    """merge the small files that many appends have left in a table"""
-    table = STORED_TABLES[options.table]
-    print(f"rewrote {runs.retry_on_conflict(lambda: upkeep.compact(warehouse, table))} rows")
-
-
-@command(TABLE, argument("--idle-days", type=float, default=7))
-def unused(warehouse: Warehouse, options: Namespace) -> None:
-    """list a table's folders that are safe to delete"""
-    idle_for = timedelta(days=options.idle_days)
-    for folder in upkeep.unused_folders(warehouse, STORED_TABLES[options.table], idle_for):
-        print(folder)
-
-
 def _source(warehouse: Warehouse, options: Namespace, table: TableSpec) -> Source:
     if options.from_database:
         return DatabaseTable(Database.from_environment(warehouse.spark), table)

@@ -28,6 +28,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _split(lines).select(*lines.columns, *RAW_SALES.columns, reason.alias("reason"))
 
 
+def readable_sales(lines: DataFrame) -> DataFrame:
+    """Each `linea` of six fields as a sale, with nulls for what is malformed and its text whole."""
+    texts = {f.name: F.nullif(_text(f), F.lit("")) for f in RAW_SALES.fields if f.type == TEXT}
+    return _split(lines).where("six_fields").withColumns(texts).select("linea", *RAW_SALES.columns)
+
+
 def column_violations(lines: DataFrame) -> DataFrame:
     """Per `archivo` and column: the lines checked and skipped, and the empty and invalid values."""
     checked = F.col("six_fields")

@@ -31,9 +31,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.where(F.col("_rows") > 1).select(*key)
 
 
+def length_rules(table: TableSpec) -> dict[str, Column]:
+    """The table's limits on text lengths, by name."""
+    return {f"{f.name} too long": is_too_long(f) for f in table.fields if f.max_length}
+
+
 def enforced_rules(table: TableSpec, offered: StructType) -> dict[str, Column]:
-    """The not-null and range rules that rows of the `offered` schema could break, by name."""
-    rules = {}
+    """The rules that refuse a write and that rows of the `offered` schema could break, by name."""
+    rules = length_rules(table) if table.enforce_lengths else {}
     for field in table.fields:
         if field.required:
             rules[f"null {field.name}"] = is_missing(field)

@@ -1,5 +1,7 @@
 """What a load did to a table, from the snapshots before and after it."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ def retired_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFra
     return before.read_folders(table, sorted({*before.folders(table)} - {*after.folders(table)}))
 
 
+def exchanged_rows(
+    snapshot: Snapshot, table: TableSpec, earlier_folders: Collection[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that were retired, and those that were written, since the table had these folders."""
+    then, now = {*earlier_folders}, {*snapshot.folders(table)}
+    return tuple(snapshot.read_folders(table, sorted(side)) for side in (then - now, now - then))
+
+
 def with_action(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
     """The table as stored `after`, with each row's `action`: 'inserted', 'updated' or 'kept'.
 
@@ -28,16 +38,19 @@ def with_action(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFram
     written = written_rows(before, after, table)
     if _only_appended(before, after, table):
         return untouched.unionByName(written.withColumn("action", F.lit("inserted")))
+    return untouched.unionByName(compared(written, retired_rows(before, after, table), table.key))
+
 
-    values = F.struct(*table.value_columns)
-    retired = retired_rows(before, after, table).select(*table.key, values.alias("old"))
+def compared(new: DataFrame, old: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows, each with the `action` that leads to it from the old ones."""
+    values = F.struct(*(name for name in new.columns if name not in key))
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("old") == values, "kept")
         .otherwise("updated")
     )
-    compared = join_null_safe(written, retired, table.key, "left")
-    return untouched.unionByName(compared.select(*table.columns, action.alias("action")))
+    paired = join_null_safe(new, old.select(*key, values.alias("old")), key, "left")
+    return paired.select(*new.columns, action.alias("action"))
 
 
 def with_inserted_flag(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:

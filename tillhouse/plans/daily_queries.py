@@ -5,13 +5,15 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.errors import ConcurrentChange, ConstraintViolation
+from tillhouse.errors import CheckFailed, ConstraintViolation
 from tillhouse.functions.dates import dated_within
 from tillhouse.operators.reports import labelled, stacked
 from tillhouse.plans import daily_refresh, drills
 from tillhouse.plans.daily_refresh import refresh_full, refresh_incremental, stored_state
 from tillhouse.plans.merges import append_with_new_keys
+from tillhouse.plans.runs import retry_on_conflict
 from tillhouse.plans.setup import copy_inputs
+from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import AS_OF, deliveries, read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import CONTROL, DAILY_TOTALS, NEW_SALES, OFFERED_SALES, RAW_SALES
@@ -69,9 +71,10 @@ def daily_refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply new and corrected sales and refresh the days that they touch; return all days.
 
     Each id's latest message replaces the stored sale. Both the day that a sale leaves and the day
-    that it enters are recomputed, so the totals equal those of a full refresh.
+    that it enters are recomputed, so the totals equal those of a full refresh. The sales are kept by
+    day, so no other day is rewritten.
     """
-    warehouse = copy_inputs(spark, data_dir, RAW_SALES)
+    warehouse = copy_inputs(spark, data_dir, RAW_SALES, grain="day")
     refresh_full(warehouse, now=FIRST_LOAD)
     offers = read_input(spark, data_dir, OFFERED_SALES)
     daily_refresh.apply_corrections(warehouse, offers, NEXT_LOAD)
@@ -99,7 +102,8 @@ def daily_job_end_to_end(spark: SparkSession, data_dir: str, today: date = AS_OF
     incrementally. `existe_hoy` is 1 once the totals have reached `today`.
     """
     warehouse = Warehouse.scratch(spark)
-    daily_refresh.daily_job(warehouse, *read_inputs(spark, data_dir, RAW_SALES, NEW_SALES))
+    history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
+    daily_refresh.daily_job(warehouse, history, arrivals, batch_no=today.toordinal())
     return daily_refresh.latest_days(warehouse.snapshot(), today)
 
 
@@ -172,34 +176,31 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let a full refresh overtake an incremental one; return what readers see at each step.
+    """Refresh in both modes at once while a third job reads; return totals and watermark.
 
-    Totals and watermark agree throughout. The overtaken refresh is refused instead of undoing the
-    other's work, and is run again. All steps are read only at the end, from the snapshot taken at
-    the time, which shows that a reader is not disturbed by later changes either.
+    The jobs share only the warehouse's folder. Whichever refresh publishes second is refused and
+    starts over. The reader fails the run if it ever sees a watermark without its totals.
     """
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
-    everything = _together(history, arrivals)
     warehouse = copy_inputs(spark, data_dir, CONTROL)
     refresh_full(warehouse, history)
-    seen = {"first refresh published": warehouse.snapshot()}
-
-    def overtake() -> None:
-        seen["slow refresh half done"] = warehouse.snapshot()
-        refresh_full(Warehouse(spark, warehouse.root), everything)
-        seen["rival refresh published"] = warehouse.snapshot()
-
-    try:
-        refresh_incremental(drills.after_writing(warehouse, DAILY_TOTALS, overtake), everything)
-    except ConcurrentChange as conflict:
-        log.warning("Starting over, because another job changed %s", conflict)
-        refresh_incremental(warehouse, everything)
-    seen["slow refresh finished"] = warehouse.snapshot()
-
-    return stacked(
-        labelled(stored_state(snapshot), step_no=step_no, step=step)
-        for step_no, (step, snapshot) in enumerate(seen.items(), start=1)
-    )
+    running = {"full", "incremental"}
+
+    def refresh(mode: str) -> None:
+        own, sales = Warehouse(spark, warehouse.root), _together(history, arrivals)
+        try:
+            retry_on_conflict(lambda: daily_refresh.refresh(own, sales, mode))
+        finally:
+            running.remove(mode)
+
+    def read() -> None:
+        while running:
+            seen = stored_state(Warehouse(spark, warehouse.root).snapshot()).first()
+            if seen.last_day != seen.watermark:
+                raise CheckFailed(f"totals end on {seen.last_day}, not on {seen.watermark}")
+
+    side_by_side(spark, read, lambda: refresh("full"), lambda: refresh("incremental"))
+    return daily_refresh.totals_with_watermark(warehouse.snapshot()).drop("last_loaded_at")
 
 
 def _together(history: DataFrame, arrivals: DataFrame) -> DataFrame:

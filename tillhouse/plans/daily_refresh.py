@@ -18,9 +18,9 @@ from tillhouse.models.daily import OVERLAP_DAYS, daily_totals
 from tillhouse.operators.diff import differing_days
 from tillhouse.operators.filters import distinct_days
 from tillhouse.operators.merge import FRESH, overlaid
-from tillhouse.plans.changes import retired_rows, written_rows
+from tillhouse.plans.changes import exchanged_rows
 from tillhouse.plans.merges import accepted_offers, append_with_new_keys, upsert
-from tillhouse.plans.runs import LoadReport, Run
+from tillhouse.plans.runs import LoadReport, Run, claim_batch
 from tillhouse.plans.setup import ensure_tables
 from tillhouse.plans.watermarks import control_row, move_watermark, set_watermark, stored_watermark
 from tillhouse.session import side_by_side
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 PROCESS = DAILY_TOTALS.name
 SALE_TIME = RAW_SALES.date_column
 
-# The mark that records when stored sales and totals last agreed on every day.
+# The mark with the folders of stored sales and totals when they last agreed on every day.
 IN_STEP = f"sales in step with {DAILY_TOTALS.name}"
 
 
@@ -172,13 +172,20 @@ def refresh_changed(warehouse: Warehouse, now: datetime | None = None) -> LoadRe
     """
     run = Run(DAILY_TOTALS, "changed")
     with warehouse.change() as change:
-        fresh = recompute_listed_days(change, _days_out_of_step(change), now or run.started_at)
-        _mark_in_step(change)
+        fresh = follow_sales(change, now or run.started_at)
     return run.finish(None, fresh.sales, fresh.days)
 
 
+def follow_sales(change: Change, now: datetime) -> Row:
+    """`refresh_changed` as a step of a larger change."""
+    fresh = recompute_listed_days(change, _days_out_of_step(change), now)
+    _mark_in_step(change)
+    return fresh
+
+
 def _mark_in_step(change: Change) -> None:
-    change.set_mark(IN_STEP, {"sales": change.version, "totals": change.folders(DAILY_TOTALS)})
+    folders = {"sales": change.folders(RAW_SALES), "totals": change.folders(DAILY_TOTALS)}
+    change.set_mark(IN_STEP, folders)
 
 
 def _days_out_of_step(change: Change) -> set[date]:
@@ -186,19 +193,26 @@ def _days_out_of_step(change: Change) -> set[date]:
 
     The latter may have counted a sale that came and went again, which leaves no other trace.
     """
-    then = change.mark(IN_STEP) or {"sales": 0, "totals": []}
-    before = change.warehouse.snapshot(then["sales"])
-    sales = retired_rows(before, change, RAW_SALES), written_rows(before, change, RAW_SALES)
+    then = change.mark(IN_STEP) or {"sales": [], "totals": []}
+    sales = exchanged_rows(change, RAW_SALES, then["sales"])
     totals = change.read_folders(DAILY_TOTALS, then["totals"]), change.read(DAILY_TOTALS)
     return {*differing_days(*sales, SALE_TIME), *differing_days(*totals, "fecha")}
 
 
-def daily_job(warehouse: Warehouse, history: DataFrame, new_sales: DataFrame) -> None:
-    """Set up the tables, refresh in full, take in sales that have no id yet, and refresh again."""
+def daily_job(
+    warehouse: Warehouse, history: DataFrame, new_sales: DataFrame, batch_no: int
+) -> None:
+    """Set up tables and totals if needed, take in sales that have no id yet, and refresh.
+
+    Each day's `new_sales` come with a higher `batch_no`. Under the same one they are stored once,
+    wherever the job was stopped and however often it is run again.
+    """
     ensure_tables(warehouse, [RAW_SALES, DAILY_TOTALS, CONTROL], {RAW_SALES: history})
-    refresh_full(warehouse)
+    if control_row(warehouse.snapshot(), PROCESS).isEmpty():
+        refresh_full(warehouse)
     with warehouse.change() as change:
-        append_with_new_keys(change, new_sales)
+        if claim_batch(change, "daily job", batch_no):
+            append_with_new_keys(change, new_sales)
     refresh_incremental(warehouse)
 
 

@@ -17,7 +17,14 @@ from tillhouse.plans.setup import ensure_tables
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import deliveries
 from tillhouse.sources.warehouse import Change, Warehouse
-from tillhouse.tables import LOADED_ROWS, REFUSED_MESSAGES, ROW_FEED, SOURCE_ROWS, TableSpec
+from tillhouse.tables import (
+    LOADED_ROWS,
+    REFUSED_MESSAGES,
+    ROW_FEED,
+    SEEN_MESSAGES,
+    SOURCE_ROWS,
+    TableSpec,
+)
 
 
 @dataclass(frozen=True)
@@ -54,19 +61,25 @@ def set_aside_incomplete(change: Change, messages: DataFrame) -> None:
     change.append(REFUSED_MESSAGES, _refusals(incomplete))
 
 
-def take_in(warehouse: Warehouse, delivery: DataFrame, table: TableSpec = SOURCE_ROWS) -> int:
-    """Append each new id's first complete message, and quarantine all other messages."""
-    firsts = first_per_key(complete_messages(delivery), table.key, MESSAGE_ORDER)
+def take_in(warehouse: Warehouse, day: date, delivery: DataFrame) -> None:
+    """Append each new id's first complete message of a day, and quarantine all other messages.
+
+    The messages' numbers are noted in the same change, and those noted before are passed over. A
+    delivery can therefore be offered again, also after it has grown.
+    """
     with warehouse.change() as change:
-        taken = Batch.staged(firsts, table).missing_from(change.read(table))
-        offered = delivery.withColumn("copies", F.lit(1))
+        seen = change.read(SEEN_MESSAGES, day, day).select("envio_id")
+        unseen = delivery.join(seen, "envio_id", "left_anti")
+        firsts = first_per_key(complete_messages(unseen), SOURCE_ROWS.key, MESSAGE_ORDER)
+        taken = Batch.staged(firsts, SOURCE_ROWS).missing_from(change.read(SOURCE_ROWS))
+        offered = unseen.withColumn("copies", F.lit(1))
         not_taken = offered.unionByName(taken.withColumn("copies", F.lit(-1)))
-        written, _ = side_by_side(
+        side_by_side(
             change.spark,
-            lambda: change.append(table, taken),
+            lambda: change.append(SOURCE_ROWS, taken),
             lambda: change.append(REFUSED_MESSAGES, _refusals(not_taken)),
+            lambda: change.append(SEEN_MESSAGES, unseen.select(*SEEN_MESSAGES.columns).distinct()),
         )
-    return written.rows
 
 
 def append_job(warehouse: Warehouse, feed: DataFrame) -> Iterator[tuple[date | None, LoadReport]]:
@@ -80,7 +93,7 @@ def append_job(warehouse: Warehouse, feed: DataFrame) -> Iterator[tuple[date | N
     ensure_tables(warehouse, [SOURCE_ROWS, LOADED_ROWS])
     yield None, logged_load()
     for day, delivery in deliveries(feed):
-        take_in(warehouse, delivery)
+        take_in(warehouse, day, delivery)
         yield day, logged_load()
 
 

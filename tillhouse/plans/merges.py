@@ -18,7 +18,7 @@ from tillhouse.tables import RAW_SALES, TableSpec
 KEY_ORDER = ("recibido_en", "fecha_venta", "cliente_id", "producto", "cantidad", "precio_unitario")
 
 
-def append_new(change: Change, table: TableSpec, rows: DataFrame, bulk: bool = False) -> int:
+def append_new(change: Change, table: TableSpec, rows: DataFrame, arranged: bool = False) -> int:
     """Append rows, refusing all of them for a null, a repeated key or a key that is stored.
 
     The keys are checked in the written files, before those are published. The source is thus read
@@ -26,7 +26,7 @@ def append_new(change: Change, table: TableSpec, rows: DataFrame, bulk: bool = F
     """
     stored = change.read(table)
     figures = Batch.figures(table)
-    written = change.append(table, rows, bulk=bulk, **figures)
+    written = change.append(table, rows, arranged=arranged, **figures)
     if written.rows:
         new_rows = change.read_folders(table, written.folders)
         batch = Batch(new_rows, table, **{name: written[name] for name in figures})
@@ -55,7 +55,7 @@ def upsert(change: Change, batch: Batch) -> set[date | None]:
     periods = {change.period_of(day) for day in old_days}
     survivors = batch.unmatched_in(change.read_periods(table, periods))
     offered = batch.rows.select(*table.columns)
-    change.replace_periods(table, survivors.unionByName(offered), periods, bulk=True)
+    change.replace_periods(table, survivors.unionByName(offered), periods)
     return old_days
 
 
@@ -96,7 +96,7 @@ def append_with_new_keys(
     )
     numbered = ordered.with_columns(_number=position()).rows
     keyed = numbered.withColumn(*table.key, F.try_add(F.lit(highest), "_number"))
-    return change.append(table, keyed, bulk=True).rows
+    return change.append(table, keyed, arranged=True).rows
 
 
 def _highest_key(snapshot: Snapshot, table: TableSpec) -> int:

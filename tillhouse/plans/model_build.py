@@ -1,45 +1,38 @@
 """The model job: keep the raw tables filled, and publish every model layer as a view."""
 
-from collections.abc import Callable, Iterable
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from tillhouse.functions.dates import TRAILING_DAYS
-from tillhouse.models.marts import top_customers
-from tillhouse.models.monthly import monthly_metrics, monthly_revenue
-from tillhouse.models.staging import staged_customers, staged_sales
+from tillhouse.functions.money import money_sum
+from tillhouse.models.views import MART_VIEW, VIEWS
+from tillhouse.operators.reports import labelled, stacked
 from tillhouse.plans.merges import merge_offers
 from tillhouse.plans.setup import ensure_tables
 from tillhouse.session import side_by_side
-from tillhouse.sources.warehouse import Snapshot, Warehouse
-from tillhouse.tables import (
-    CUSTOMERS_WITHOUT_ID,
-    RAW_CUSTOMERS,
-    RAW_SALES,
-    SALES_WITHOUT_ID,
-    TableSpec,
-)
-
-MART_VIEW = "mart_top_clientes"
-
-VIEWS: dict[str, Callable[[Snapshot], DataFrame]] = {
-    "stg_ventas": lambda tables: staged_sales(tables.read(RAW_SALES)),
-    "stg_clientes": lambda tables: staged_customers(tables.read(RAW_CUSTOMERS)),
-    "int_ingresos_mensuales_v1": lambda tables: monthly_revenue(VIEWS["stg_ventas"](tables)),
-    "int_ingresos_mensuales_v2": lambda tables: monthly_metrics(VIEWS["stg_ventas"](tables)),
-    MART_VIEW: lambda tables: top_customers(
-        tables.read_newest(RAW_SALES, TRAILING_DAYS), tables.read(RAW_CUSTOMERS)
-    ),
-}
-
-
-def publish_views(warehouse: Warehouse, tables: Iterable[TableSpec] = ()) -> None:
-    """Offer the `VIEWS`, and any `tables`, to SQL. Views store nothing and follow their tables."""
-    for table in tables:
-        warehouse.register_view(table.name, partial(Snapshot.read, table=table))
-    for name, model in VIEWS.items():
-        warehouse.register_view(name, model)
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import CUSTOMERS_WITHOUT_ID, RAW_CUSTOMERS, RAW_SALES, SALES_WITHOUT_ID, TOTAL
+
+AMOUNT_COLUMNS = ("monto", "total_ingresos", "total_ult_90_dias")
+
+
+def publish_views(warehouse: Warehouse, database: str = "default") -> None:
+    """Put the `VIEWS` into a database of Spark's catalog, where they outlive this job.
+
+    They store nothing, and show every later change that a job with the same catalog publishes.
+    """
+    sales, customers = warehouse.expose(database, RAW_SALES, RAW_CUSTOMERS)
+    for name, query in VIEWS.items():
+        definition = query.format(sales=sales, customers=customers)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")
+
+
+def merge_all_offers(warehouse: Warehouse, customers: DataFrame, sales: DataFrame) -> None:
+    """Insert the unknown ids among offered customers and sales."""
+    side_by_side(
+        warehouse.spark,
+        lambda: merge_offers(warehouse, customers, RAW_CUSTOMERS, CUSTOMERS_WITHOUT_ID),
+        lambda: merge_offers(warehouse, sales, RAW_SALES, SALES_WITHOUT_ID),
+    )
 
 
 def build_models(
@@ -48,14 +41,22 @@ def build_models(
     sales: DataFrame,
     offered_customers: DataFrame,
     offered_sales: DataFrame,
+    database: str = "default",
 ) -> DataFrame:
     """Create the raw tables if missing, insert unknown ids, publish the views, return the mart."""
     seeds = {RAW_CUSTOMERS: customers, RAW_SALES: sales}
     ensure_tables(warehouse, seeds.keys(), seeds)
-    side_by_side(
-        warehouse.spark,
-        lambda: merge_offers(warehouse, offered_customers, RAW_CUSTOMERS, CUSTOMERS_WITHOUT_ID),
-        lambda: merge_offers(warehouse, offered_sales, RAW_SALES, SALES_WITHOUT_ID),
-    )
-    publish_views(warehouse)
-    return warehouse.spark.table(MART_VIEW)
+    merge_all_offers(warehouse, offered_customers, offered_sales)
+    publish_views(warehouse, database)
+    return warehouse.spark.table(f"{database}.{MART_VIEW}")
+
+
+def view_totals(spark: SparkSession, database: str = "default") -> DataFrame:
+    """The rows of each published view, and the amount that they cover if it has one."""
+    report = []
+    for name in VIEWS:
+        view = spark.table(f"{database}.{name}")
+        sums = (money_sum(column) for column in view.columns if column in AMOUNT_COLUMNS)
+        total = next(sums, F.lit(None).cast(TOTAL)).alias("total_monto")
+        report.append(labelled(view.agg(F.count("*").alias("row_count"), total), view_name=name))
+    return stacked(report)

@@ -1,32 +1,31 @@
 """Keeping the stored monthly models current without summing the old sales again.
 
 Revenue and sale count are sums, so every change of the sales is a contribution to them: positive
-for a sale that is added, and negative for one that is replaced or removed.
+for a sale that is added, and negative for one that is replaced or removed. Only the customer months
+that change are written; read the tables with `revisions.current_rows`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import money_sum, sale_amount
 from tillhouse.models.monthly import with_average_sale, with_running_total
 from tillhouse.operators.joins import Lookup
-from tillhouse.plans.changes import retired_rows, written_rows
+from tillhouse.plans.changes import exchanged_rows
+from tillhouse.plans.revisions import newest_rows, revise, start_over
 from tillhouse.plans.runs import claim_batch
-from tillhouse.sources.scratch import stage
-from tillhouse.sources.warehouse import Change, Snapshot, Warehouse, rebalanced_by_day
-from tillhouse.tables import MONTHLY_METRICS, MONTHLY_SALES, RAW_SALES, TableSpec
+from tillhouse.sources.scratch import stage_and_measure
+from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.tables import DELETED, MONTHLY_METRICS, MONTHLY_SALES, RAW_SALES, TableSpec
 
-# The mark that records when stored sales and metrics last agreed.
+# The mark with the folders of the sales that the metrics were last in step with.
 IN_STEP = f"sales in step with {MONTHLY_METRICS.name}"
 
 
 def add_to_monthly_sales(change: Change, raw_sales: DataFrame) -> None:
-    """Add sales to the stored customer months. Only the months of these sales are rewritten."""
-    added = _contributions(raw_sales)
-    periods = _periods_of(change, added) if change.folders(MONTHLY_SALES) else []
-    merged = _added_to(change.read_periods(MONTHLY_SALES, periods), added)
-    _replace_months(change, MONTHLY_SALES, merged, periods)
+    """Add sales to the stored customer months."""
+    _apply(change, MONTHLY_SALES, _contributions(raw_sales))
 
 
 def add_to_monthly_metrics(warehouse: Warehouse, raw_sales: DataFrame, batch_no: int) -> bool:
@@ -40,57 +39,57 @@ def add_to_monthly_metrics(warehouse: Warehouse, raw_sales: DataFrame, batch_no:
 
 def update_monthly_metrics(change: Change, raw_sales: DataFrame) -> None:
     """Add sales to the stored metrics, and carry them into the running totals."""
-    _carry_into_metrics(change, _contributions(raw_sales))
+    _apply(change, MONTHLY_METRICS, _contributions(raw_sales))
+    change.set_mark(IN_STEP, None)
 
 
 def refresh_changed(warehouse: Warehouse, rebuild: bool = False) -> int:
+    """`follow_sales` as a job of its own."""
+    with warehouse.change() as change:
+        return follow_sales(change, rebuild)
+
+
+def follow_sales(change: Change, rebuild: bool = False) -> int:
     """Bring the metrics in step with the stored sales, and return the number of rows written.
 
     Whichever job added, corrected or removed sales, only the files that were written and replaced
     since the last such refresh are read, so those must still exist. The metrics are built anew the
-    first time, whenever another job has written to them, and if `rebuild` is set.
+    first time, whenever sales were added to them directly, and if `rebuild` is set.
     """
-    with warehouse.change() as change:
-        then = None if rebuild else change.mark(IN_STEP)
-        if then and then["metrics"] == change.folders(MONTHLY_METRICS):
-            due = stage(_net_contributions(warehouse.snapshot(then["sales"]), change))
-        else:
-            change.keep_folders(MONTHLY_METRICS, [])
-            due = _contributions(change.read(RAW_SALES))
-        written = _carry_into_metrics(change, due)
-        now = {"sales": change.version, "metrics": change.folders(MONTHLY_METRICS)}
-        change.set_mark(IN_STEP, now)
-    return written
-
-
-def _carry_into_metrics(change: Change, contributions: DataFrame) -> int:
-    """Apply contributions to the metrics, and return the number of rows written.
-
-    The stored months of the customers concerned stand in for their old sales. A late sale changes
-    all later running totals, so months are rewritten from the earliest contribution on.
-    """
-    stored = change.read(MONTHLY_METRICS)
-    if not change.folders(MONTHLY_METRICS):
-        metrics = with_running_total(_added_to(stored, contributions))
-        return _replace_months(change, MONTHLY_METRICS, metrics, [])
-    first = min(_periods_of(change, contributions), default=None)
-    if first is None:
-        return 0
-    stale = [period for period in change.periods(MONTHLY_METRICS) if period >= first]
-    buyers = Lookup(contributions.select("cliente_id").distinct(), ["cliente_id"])
-    theirs = with_running_total(_added_to(buyers.attach(stored, "left_semi"), contributions))
-    others = buyers.attach(change.read_periods(MONTHLY_METRICS, stale), "left_anti")
-    rewritten = others.unionByName(theirs.where(change.period("mes") >= first))
-    return _replace_months(change, MONTHLY_METRICS, rewritten, stale)
+    then = None if rebuild else change.mark(IN_STEP)
+    if then is None:
+        change.keep_folders(MONTHLY_METRICS, [])
+    lost, gained = exchanged_rows(change, RAW_SALES, then or [])
+    change.set_mark(IN_STEP, change.folders(RAW_SALES))
+    return _apply(change, MONTHLY_METRICS, _contributions(gained).union(_contributions(lost, -1)))
 
 
-def _replace_months(change: Change, table: TableSpec, rows: DataFrame, periods: list[int]) -> int:
-    """Write rows regrouped by month. Spread by customer, each task would open a file per month."""
-    return change.replace_periods(table, rebalanced_by_day(rows, table), periods, bulk=True).rows
+def _apply(change: Change, table: TableSpec, contributions: DataFrame) -> int:
+    """Apply contributions to either table, and return the number of rows written.
 
+    The stored months of the customers concerned stand in for their old sales.
+    """
+    running = table is MONTHLY_METRICS
+    finish = with_running_total if running else lambda months: months
+    # Sales that were merely rewritten cancel out.
+    net = _summed(contributions).where("total_ingresos != 0 OR cantidad_ventas != 0")
+    if not change.folders(table):
+        return start_over(change, table, finish(with_average_sale(net)))
+
+    due, found = stage_and_measure(net, periods=F.collect_set(change.period("mes")))
+    if not found["periods"]:
+        return 0
+    stored = change.read(table) if running else change.read_periods(table, found["periods"])
+    buyers = Lookup(due.select("cliente_id").distinct(), ["cliente_id"])
+    theirs = newest_rows(change, table, buyers.attach(stored, "left_semi")).select(due.columns)
+    both = due.withColumn("added", F.col("total_ingresos")).unionByName(theirs, True)
+    months = finish(with_average_sale(_summed(both, F.sum("added").alias("added"))))
 
-def _periods_of(change: Change, contributions: DataFrame) -> list[int]:
-    return contributions.agg(F.collect_set(change.period("mes"))).first()[0]
+    differs = F.col("added").isNotNull()
+    if running:
+        differs |= F.sum("added").over(Window.partitionBy("cliente_id").orderBy("mes")) != 0
+    changed = months.withColumns({"differs": differs, DELETED: F.col("cantidad_ventas") == 0})
+    return revise(change, table, changed.where("differs"))
 
 
 def _contributions(raw_sales: DataFrame, sign: int = 1) -> DataFrame:
@@ -103,22 +102,9 @@ def _contributions(raw_sales: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
-def _net_contributions(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The customer months that differ between two snapshots. Sales merely rewritten cancel out."""
-    gained = _contributions(written_rows(before, after, RAW_SALES))
-    lost = _contributions(retired_rows(before, after, RAW_SALES), sign=-1)
-    net = _summed(gained.unionByName(lost))
-    return net.where((F.col("total_ingresos") != 0) | (F.col("cantidad_ventas") != 0))
-
-
-def _added_to(stored: DataFrame, contributions: DataFrame) -> DataFrame:
-    """Stored customer months plus contributions, in one shuffle. Those left without sales go."""
-    totals = _summed(stored.select(*contributions.columns).unionByName(contributions))
-    return with_average_sale(totals.where(F.col("cantidad_ventas") > 0))
-
-
-def _summed(contributions: DataFrame) -> DataFrame:
+def _summed(contributions: DataFrame, *further: Column) -> DataFrame:
     return contributions.groupBy("cliente_id", "mes").agg(
         money_sum("total_ingresos").alias("total_ingresos"),
         F.sum("cantidad_ventas").alias("cantidad_ventas"),
+        *further,
     )

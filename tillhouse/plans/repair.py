@@ -27,7 +27,7 @@ def repair_days(warehouse: Warehouse, source: Source, target: TableSpec = LOADED
         if days:
             repaired = stored.where(~differs).unionByName(wanted.where(differs))
             change.drop_periods(target, periods)
-            append_new(change, target, repaired, bulk=True)
+            append_new(change, target, repaired)
     return _rows_exchanged(stored.where(differs), wanted.where(differs), column)
 
 

@@ -30,7 +30,7 @@ def load_full(warehouse: Warehouse, source: Source, target: TableSpec = LOADED_R
     with warehouse.change() as change:
         rows = read_source(change, source, single_pass=True)
         change.keep_folders(target, [])
-        written = append_new(change, target, rows, bulk=True)
+        written = append_new(change, target, rows)
     return run.finish(None, written, written)
 
 
@@ -172,7 +172,7 @@ def catch_up(
         run = Run(target, "catch-up")
         with warehouse.change() as change:
             rows = read_source(change, source, target.date_column, first, last, single_pass=True)
-            inserted = append_new(change, target, rows, bulk=True)
+            inserted = append_new(change, target, rows)
         run.finish(watermark, inserted, inserted)
         yield Stretch(watermark, first, last, inserted)
         watermark = last

@@ -13,12 +13,13 @@ from tillhouse.functions.money import money_sum
 from tillhouse.operators.reports import labelled, stacked
 from tillhouse.plans import drills, feeds, repair, row_loads
 from tillhouse.plans.changes import with_action, with_inserted_flag, written_rows
+from tillhouse.plans.runs import record_run, run_history
 from tillhouse.plans.setup import copy_inputs
 from tillhouse.plans.watermarks import stored_watermark
 from tillhouse.quality.completeness import load_summary
 from tillhouse.sources.inputs import AS_OF, deliveries, inline_rows, read_input
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CONTROL, FUTURE_ROWS, LOADED_ROWS, ROW_FEED, SOURCE_ROWS
+from tillhouse.tables import CONTROL, FUTURE_ROWS, LOADED_ROWS, ROW_FEED, RUN_LOG, SOURCE_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -77,9 +78,10 @@ def load_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the rows from the watermark day onward; return the target with each row's action.
 
     `action` is 'inserted', 'updated' or 'kept'. A correction may move a sale to another date, and
-    the sale then leaves the old one.
+    the sale then leaves the old one. The target is kept by day, and only the days that hold a
+    corrected row are rewritten.
     """
-    warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
+    warehouse = copy_inputs(spark, data_dir, LOADED_ROWS, grain="day")
     before = warehouse.snapshot()
     row_loads.upsert_recent(warehouse, read_input(spark, data_dir, SOURCE_ROWS))
     return with_action(before, warehouse.snapshot(), LOADED_ROWS)
@@ -203,18 +205,16 @@ def append_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load one target by ever more thorough rules; return what each run read and wrote.
+    """Load one target by ever more thorough rules; return the stored log of these runs.
 
-    The runs are an overlap load, the same again, a sweep for missing ids and a full load.
+    The runs are an overlap load, the same again, a sweep for missing ids and a full load. The log
+    has the watermark of each, the rows that it read and wrote, and how long it took.
     """
     warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
     source = read_input(spark, data_dir, SOURCE_ROWS)
-    report = []
-    for run_no, rule in enumerate(("overlap", "overlap", "missing", "full"), start=1):
-        load = row_loads.load_rows(warehouse, source, rule)
-        report.append((run_no, load.rule, load.watermark, load.rows_read, load.rows_written))
-    schema = "run_no int, rule string, watermark date, rows_read bigint, rows_written bigint"
-    return inline_rows(spark, report, schema)
+    for rule in ("overlap", "overlap", "missing", "full"):
+        record_run(warehouse, row_loads.load_rows(warehouse, source, rule))
+    return run_history(warehouse.read(RUN_LOG), LOADED_ROWS)
 
 
 def repair_target_days(spark: SparkSession, data_dir: str) -> DataFrame:

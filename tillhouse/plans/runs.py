@@ -6,7 +6,7 @@ from dataclasses import astuple, dataclass
 from datetime import date, datetime
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentChange
@@ -61,6 +61,14 @@ def record_run(warehouse: Warehouse, report: LoadReport) -> None:
     retry_on_conflict(append)
 
 
+def run_history(run_log: DataFrame, table: TableSpec) -> DataFrame:
+    """The logged loads of one table, numbered from 1 in the order in which they started."""
+    number = F.row_number().over(Window.partitionBy("proceso").orderBy("started_at"))
+    return run_log.where(F.col("proceso") == table.name).select(
+        number.alias("run_no"), "rule", "watermark", "rows_read", "rows_written", "seconds"
+    )
+
+
 def log_lines(run_log: DataFrame) -> DataFrame:
     """The run log as readable lines, newest first, with times in the session's zone."""
     line = F.concat_ws(

@@ -9,7 +9,7 @@ from tillhouse.errors import refuse_if_any
 from tillhouse.operators.constraints import repeated_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Change, Grain, Warehouse
 from tillhouse.tables import (
     CONTROL,
     DAILY_TOTALS,
@@ -37,7 +37,7 @@ def ensure_tables(
     seeds = seeds or {}
 
     def fill(change: Change, table: TableSpec) -> None:
-        change.replace(table, seeds[table], bulk=True)
+        change.replace(table, seeds[table])
         if check_keys:
             repeated = repeated_keys(change.read(table), table.key).count()
             refuse_if_any(table.name, {"repeated keys": repeated})
@@ -51,9 +51,11 @@ def ensure_tables(
     return missing
 
 
-def copy_inputs(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
+def copy_inputs(
+    spark: SparkSession, data_dir: str, *tables: TableSpec, grain: Grain = "month"
+) -> Warehouse:
     """A new scratch warehouse with copies of some input tables, which jobs are free to change."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, grain)
     seeds = {table: read_input(spark, data_dir, table) for table in tables}
     ensure_tables(warehouse, tables, seeds)
     return warehouse

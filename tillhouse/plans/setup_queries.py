@@ -1,13 +1,22 @@
 """Set-up and merge jobs, run on scratch copies of a folder of input tables."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.exchange.till_lines import readable_sales
 from tillhouse.functions.money import money_sum
+from tillhouse.models.views import VIEWS
+from tillhouse.operators.merge import first_per_key
 from tillhouse.operators.reports import labelled, stacked
-from tillhouse.plans import merges, model_build, monthly_refresh, setup, validation
-from tillhouse.plans.changes import with_action, with_inserted_flag, written_rows
-from tillhouse.sources.inputs import read_input, read_inputs
+from tillhouse.plans import merges, model_build, monthly_refresh, nightly, setup, validation
+from tillhouse.plans.changes import compared, with_inserted_flag, written_rows
+from tillhouse.plans.revisions import current_rows
+from tillhouse.plans.text_lengths import insert_within_lengths
+from tillhouse.session import new_session
+from tillhouse.sources.inputs import inline_rows, read_input, read_inputs
+from tillhouse.sources.scratch import scratch_database
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CUSTOMERS_WITHOUT_ID,
@@ -16,8 +25,11 @@ from tillhouse.tables import (
     NEW_SALES,
     OFFERED_CUSTOMERS,
     OFFERED_SALES,
+    OVERLONG_CUSTOMERS,
+    OVERLONG_SALES,
     RAW_CUSTOMERS,
     RAW_SALES,
+    SALE_LINES,
     SALES_WITHOUT_ID,
     STAGED_SALES,
 )
@@ -42,15 +54,82 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(report)
 
 
-def build_sales_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_sales_models(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
     """The whole model job: fill the raw tables, merge offers, publish the views, show the mart.
 
-    Afterwards the session has the views `stg_ventas`, `stg_clientes`, `int_ingresos_mensuales_v1`,
-    `int_ingresos_mensuales_v2` and `mart_top_clientes`. The result is the last of them.
+    The views are `stg_ventas`, `stg_clientes`, `int_ingresos_mensuales_v1` and `_v2`, and
+    `mart_top_clientes`, which is the result. They go to `database`, by default a scratch one, and
+    this session also knows them by their bare names.
+    """
+    database = database or scratch_database(spark)
+    inputs = read_inputs(spark, data_dir, RAW_CUSTOMERS, RAW_SALES, OFFERED_CUSTOMERS, OFFERED_SALES)
+    mart = model_build.build_models(Warehouse.scratch(spark), *inputs, database)
+    for name in VIEWS:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {database}.{name}")
+    return mart
+
+
+def lasting_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model views once; sum them up from new sessions, before and after a merge.
+
+    Publisher, readers and the merging job each have a session of their own, and share only the
+    catalog and the warehouse's folder. The second reader sees the merged rows all the same.
     """
-    tables = (RAW_CUSTOMERS, RAW_SALES, OFFERED_CUSTOMERS, OFFERED_SALES)
-    inputs = read_inputs(spark, data_dir, *tables)
-    return model_build.build_models(Warehouse.scratch(spark), *inputs)
+    database, publisher, merger = scratch_database(spark), new_session(spark), new_session(spark)
+    warehouse = setup.copy_inputs(spark, data_dir, RAW_CUSTOMERS, RAW_SALES)
+    model_build.publish_views(Warehouse(publisher, warehouse.root), database)
+
+    def read(read_no: int) -> list[tuple]:
+        totals = model_build.view_totals(new_session(spark), database)
+        return [(read_no, *view) for view in totals.collect()]
+
+    before = read(1)
+    offers = read_inputs(merger, data_dir, OFFERED_CUSTOMERS, OFFERED_SALES)
+    model_build.merge_all_offers(Warehouse(merger, warehouse.root), *offers)
+    schema = "read_no int, view_name string, row_count bigint, total_monto decimal(38,2)"
+    return inline_rows(spark, before + read(2), schema)
+
+
+def warehouse_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly job; return the stored daily totals, monthly revenue and mart.
+
+    New customers, corrections and new sales go into the raw tables, and only what they change is
+    carried into the three layers. These are published together, and only if they agree.
+    """
+    warehouse = Warehouse.scratch(spark, grain="day")
+    nightly.set_up(warehouse, *read_inputs(spark, data_dir, RAW_CUSTOMERS, RAW_SALES))
+    feeds = read_inputs(spark, data_dir, OFFERED_CUSTOMERS, OFFERED_SALES, NEW_SALES)
+    nightly.run_night(warehouse, *feeds, night_no=1)
+    return nightly.stored_layers(warehouse.snapshot())
+
+
+def enforce_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert three feeds under the raw tables' text lengths; return every attempt.
+
+    Each unknown id is offered from its first message, or from its lowest till line. A feed with a
+    text that is too long is refused whole, and then loaded again with those rows in a quarantine.
+    """
+    warehouse = setup.copy_inputs(spark, data_dir, RAW_CUSTOMERS, RAW_SALES)
+    customers, sales, lines = read_inputs(spark, data_dir, OFFERED_CUSTOMERS, OFFERED_SALES, SALE_LINES)
+    feeds = {
+        OFFERED_CUSTOMERS.name: (customers, "envio_id", RAW_CUSTOMERS, OVERLONG_CUSTOMERS),
+        OFFERED_SALES.name: (sales, "envio_id", RAW_SALES, OVERLONG_SALES),
+        SALE_LINES.name: (readable_sales(lines), "linea", RAW_SALES, OVERLONG_SALES),
+    }
+    report = []
+    for feed, (rows, order, table, quarantine) in feeds.items():
+        offers = first_per_key(rows.dropna(subset="id"), ["id"], [order])
+        attempts = insert_within_lengths(warehouse, offers, table, quarantine)
+        for number, attempt in enumerate(attempts, start=1):
+            report.append((feed, number, *astuple(attempt), warehouse.read(table).count()))
+    return inline_rows(
+        spark,
+        report,
+        "feed string, attempt int, offered bigint, too_long bigint, committed boolean,"
+        " target_rows bigint",
+    )
 
 
 def merge_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +180,10 @@ def monthly_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     history, arrivals = read_inputs(spark, data_dir, RAW_SALES, NEW_SALES)
     warehouse = Warehouse.scratch(spark)
     monthly_refresh.add_to_monthly_metrics(warehouse, history, batch_no=0)
-    before = warehouse.snapshot()
+    before = current_rows(warehouse.snapshot(), MONTHLY_METRICS)
     monthly_refresh.add_to_monthly_metrics(warehouse, arrivals, batch_no=1)
-    metrics = with_action(before, warehouse.snapshot(), MONTHLY_METRICS)
-    return metrics.withColumnRenamed("action", "change")
+    after = current_rows(warehouse.snapshot(), MONTHLY_METRICS)
+    return compared(after, before, MONTHLY_METRICS.key).withColumnRenamed("action", "change")
 
 
 def monthly_metrics_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +193,14 @@ def monthly_metrics_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     difference is applied, and a month left without sales is deleted. The result equals
     `monthly_revenue_metrics` over the corrected sales.
     """
-    warehouse = setup.copy_inputs(spark, data_dir, RAW_SALES)
+    warehouse = setup.copy_inputs(spark, data_dir, RAW_SALES, grain="day")
     monthly_refresh.refresh_changed(warehouse)
     offers = read_input(spark, data_dir, OFFERED_SALES)
     with warehouse.change() as change:
         latest = merges.accepted_offers(change, offers, RAW_SALES, SALES_WITHOUT_ID, latest=True)
         merges.upsert(change, latest)
     monthly_refresh.refresh_changed(warehouse)
-    return warehouse.read(MONTHLY_METRICS)
+    return current_rows(warehouse.snapshot(), MONTHLY_METRICS)
 
 
 def release_quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The Spark session: the settings that the jobs are tuned for, and sharing it between steps."""
 
+import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+
+EVENT_QUEUE_SETTING = "spark.scheduler.listenerbus.eventqueue.capacity"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,8 +19,10 @@ SETTINGS = {
     # Loads repeat many short steps: skip the call site of each expression, keep compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table kept by day has hundreds of folders. Listing them needs no task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Writes report their figures through Spark's event queue, so it must not overflow.
-    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
+    EVENT_QUEUE_SETTING: "200000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -31,6 +36,15 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def new_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that shares nothing else but the cluster and the catalog."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,6 +58,16 @@ def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
     return measured_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def observed(observation: Observation, patience_seconds: float = 300) -> dict[str, Any]:
+    """The figures of a finished action. They come through a queue that drops events when full."""
+    deadline = time.monotonic() + patience_seconds
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"Spark did not report a step's figures; raise {EVENT_QUEUE_SETTING}")
+        time.sleep(0.002)
+    return observation.get
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once, so that a small one doesn't leave the cluster idle.
 

@@ -1,7 +1,5 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +19,9 @@ class SharedFiles:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def modified(self, pattern: str) -> dict[str, datetime]:
-        """The paths that match a glob, with the time of their last change."""
-        matches = self._fs.globStatus(self._path(pattern)) or []
-        millis = {match.getPath().toString(): match.getModificationTime() for match in matches}
-        return {path: datetime.fromtimestamp(time / 1000, UTC) for path, time in millis.items()}
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.errors import NotSetUp
+from tillhouse.session import observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,4 +49,11 @@ def stage_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, di
     """Stage rows, and compute some aggregates over them in the same pass."""
     observation = Observation()
     measured = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-    return stage(measured), observation.get
+    return stage(measured), observed(observation)
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """A new database in Spark's catalog, for views that must not replace anybody else's."""
+    name = f"scratch_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_path(spark, 'database')}'")
+    return name

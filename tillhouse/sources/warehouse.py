@@ -12,11 +12,15 @@ keeps seeing the version that it started with.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Iterator
+import zlib
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date, datetime
-from posixpath import basename
+from dataclasses import replace
+from datetime import date
+from posixpath import abspath, basename
 from typing import Any, Literal
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import ConcurrentChange, refuse_if_any
 from tillhouse.functions.dates import dated_within, day_of, days_before
 from tillhouse.operators.constraints import conform, enforced_rules
+from tillhouse.session import observed
 from tillhouse.sources.files import SharedFiles
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.tables import TableSpec
@@ -33,17 +38,17 @@ from tillhouse.tables import TableSpec
 PERIOD = "period"
 UNDATED = 0
 
+# A partition, or a table without any, is published with at most so many folders.
+MAX_FOLDERS = 16
+
+Grain = Literal["month", "day"]
+
 
 def period_of_folder(folder: str) -> int:
     """The period of the rows in a folder of a partitioned table."""
     return int(folder.rpartition("=")[2])
 
 
-def rebalanced_by_day(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """The rows in tasks of even size, each with a few light days or a part of a heavy one."""
-    return rows.withColumn("_day", day_of(table.date_column)).hint("rebalance", "_day").drop("_day")
-
-
 class Snapshot:
     """All tables of a warehouse as of one version."""
 
@@ -121,6 +126,14 @@ class Snapshot:
             periods = [period for period in periods if period >= oldest]
         return self.read_periods(table, periods)
 
+    def as_sql(self, table: TableSpec) -> str:
+        """A Spark SQL query for the table's rows."""
+        if folders := self.folders(table):
+            files = f"{self.warehouse.root}/{{{','.join(folders)}}}".replace("`", "``")
+            return f"SELECT {', '.join(table.columns)} FROM parquet.`{files}`"
+        nulls = (f"CAST(NULL AS {f.type.simpleString()}) AS {f.name}" for f in table.fields)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
 
 class Change(Snapshot):
     """Writes on top of a snapshot that only this object can read until they are published."""
@@ -130,6 +143,7 @@ class Change(Snapshot):
         self.base = base
         self._edits: dict[str, Any] = {}
         self._used: set[str] = set()
+        self._written: dict[str, TableSpec] = {}
 
     def _entry(self, name: str) -> Any:
         self._used.add(name)
@@ -140,44 +154,31 @@ class Change(Snapshot):
         self._edits[f"mark:{name}"] = value
 
     def keep_folders(self, table: TableSpec, folders: Iterable[str]) -> None:
-        """Make the table consist of these folders. With none, this creates or empties it.
-
-        The declared columns are recorded too. A later declaration may only add to them, and older
-        rows then read as null in the new ones.
-        """
-        declared = {field.name: field.type.simpleString() for field in table.fields}
-        recorded = self._entry(f"columns:{table.name}") or {}
-        lost = recorded.items() - declared.items()
-        refuse_if_any(table.name, {"columns dropped or retyped": len(lost)})
-        self._edits[f"columns:{table.name}"] = declared
+        """Make the table consist of these folders. With none, this creates or empties it."""
+        self._written[table.name] = table
         self._edits[f"table:{table.name}"] = list(folders)
 
     def append(
-        self, table: TableSpec, rows: DataFrame, *, bulk: bool = False, **figures: Column
+        self, table: TableSpec, rows: DataFrame, *, arranged: bool = False, **figures: Column
     ) -> Row:
         """Add rows to the table.
 
         Every write returns the number of `rows` written, their `folders`, and any aggregates given
-        as `figures`. Set `bulk` for rows that are most of what their scan reads, as in a copy: they
-        fill their files as they are, and need no shuffle.
+        as `figures`. Rows that are `arranged` in even tasks already are written as they are.
         """
-        return self.write(table, rows, self.folders(table), bulk, figures)
+        return self.write(table, rows, self.folders(table), arranged, figures)
 
-    def replace(
-        self, table: TableSpec, rows: DataFrame, *, bulk: bool = False, **figures: Column
-    ) -> Row:
+    def replace(self, table: TableSpec, rows: DataFrame, **figures: Column) -> Row:
         """Make these rows the whole table."""
-        return self.write(table, rows, [], bulk, figures)
+        return self.write(table, rows, [], False, figures)
 
     def drop_periods(self, table: TableSpec, periods: Iterable[int]) -> None:
         """Take some partitions out of the table."""
         self.keep_folders(table, self._folders_outside(table, periods))
 
-    def replace_periods(
-        self, table: TableSpec, rows: DataFrame, periods: Iterable[int], *, bulk: bool = False
-    ) -> Row:
+    def replace_periods(self, table: TableSpec, rows: DataFrame, periods: Iterable[int]) -> Row:
         """Drop some partitions and add rows, which may fall into those partitions or any other."""
-        return self.write(table, rows, self._folders_outside(table, periods), bulk, {})
+        return self.write(table, rows, self._folders_outside(table, periods), False, {})
 
     def _folders_outside(self, table: TableSpec, periods: Iterable[int]) -> list[str]:
         return self.folders(table, set(self.periods(table)) - set(periods))
@@ -187,7 +188,7 @@ class Change(Snapshot):
         table: TableSpec,
         rows: DataFrame,
         kept: list[str],
-        bulk: bool,
+        arranged: bool,
         figures: dict[str, Column],
     ) -> Row:
         """Make the table its `kept` folders and a new one with these rows.
@@ -203,7 +204,7 @@ class Change(Snapshot):
 
         # Measuring after the last shuffle counts each row once, even if a stage is run again.
         audit = Observation()
-        rows = self._dealt_to_writers(table, rows, bulk)
+        rows = self._dealt_to_writers(table, rows, arranged)
         if table.partitioned:
             writer = (
                 rows.withColumn(PERIOD, self.period(table.date_column))
@@ -215,7 +216,7 @@ class Change(Snapshot):
             writer = rows.observe(audit, *measures).select(*columns).write
         writer.parquet(f"{self.warehouse.root}/{folder}")
 
-        found = audit.get
+        found = observed(audit)
         refuse_if_any(table.name, {problem: found[problem] for problem in rules})
         if table.partitioned:
             added = [f"{folder}/{PERIOD}={period}" for period in sorted(found["periods"])]
@@ -224,60 +225,72 @@ class Change(Snapshot):
         self.keep_folders(table, kept + added)
         return Row(folders=added, **{name: found[name] for name in figures})
 
-    def _dealt_to_writers(self, table: TableSpec, rows: DataFrame, bulk: bool) -> DataFrame:
-        """Shuffle the rows if they would otherwise end up in many tiny files.
+    def _dealt_to_writers(self, table: TableSpec, rows: DataFrame, arranged: bool) -> DataFrame:
+        """Shuffle the rows, so that they don't end up in many tiny files.
 
-        A task writes one file per partition that it has rows for. Months are few, so the rows are
-        dealt out evenly, however skewed their dates. Days are many, so each is kept together, and
-        Spark spreads a heavy one over as many tasks as it needs.
+        A task writes one file per partition that it has rows for. Each partition is therefore kept
+        together, and Spark spreads a heavy one over as many tasks as it needs.
         """
-        if table.partitioned and self._grain == "day":
-            return rebalanced_by_day(rows, table)
-        return rows if bulk or table.small else rows.hint("rebalance")
+        if table.small or arranged and not (table.partitioned and self._grain == "day"):
+            return rows
+        if not table.partitioned:
+            return rows.hint("rebalance")
+        return rows.withColumn(PERIOD, self.period(table.date_column)).hint("rebalance", PERIOD)
+
+    def _merge_small_folders(self, table: TableSpec) -> None:
+        """Rewrite the smaller folders of each crowded partition as one. The large ones stay."""
+        partitions, small = defaultdict(list), []
+        for folder in self.folders(table):
+            partitions[period_of_folder(folder) if table.partitioned else None].append(folder)
+        for folders in partitions.values():
+            if len(folders) > MAX_FOLDERS:
+                small += sorted(folders, key=self.warehouse.size_of)[: -MAX_FOLDERS // 2]
+        if small:
+            kept = sorted({*self.folders(table)} - {*small})
+            unchecked = replace(table, enforce_lengths=False)
+            self.write(unchecked, self.read_folders(table, small), kept, False, {})
 
     def publish(self) -> None:
         """Show all writes at once, unless another job has changed a table that this one used."""
+        for table in list(self._written.values()):
+            self._merge_small_folders(table)
         edits = {name: new for name, new in self._edits.items() if new != self._entries.get(name)}
-        if not edits:
-            return
         latest = self.base
-        while not self.warehouse.add_version(latest.version + 1, latest._entries | edits):
+        while edits and not self.warehouse.add_version(latest.version + 1, latest._entries | edits):
             latest = self.warehouse.snapshot()
             used = sorted(self._used | edits.keys())
             changed = [name for name in used if latest._entry(name) != self.base._entry(name)]
             if changed:
                 raise ConcurrentChange(", ".join(changed))
-        self.warehouse.refresh_views()
+        for table in self._written.values():
+            for view in latest.mark(f"views of {table.name}") or []:
+                self.warehouse.point_view(view, table)
 
 
 class Warehouse:
-    """A folder of tables. `grain` sets the partition size of a new one and is fixed after that."""
+    """A folder of tables. `grain` sets the partition size of a new one and is fixed after that.
 
-    def __init__(self, spark: SparkSession, root: str, grain: Literal["month", "day"] = "month"):
+    A correction rewrites the partition of its sale, so choose days where sales get corrected.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = "month"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if urlparse(root).scheme else abspath(root)
         self._grain = grain
         self._files = SharedFiles(spark, root)
         self._last_seen = 0
-        self._views: dict[str, Callable[[Snapshot], DataFrame]] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, grain: Grain = "month") -> Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        return cls(spark, scratch_path(spark, "warehouse"), grain)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The latest published version, or an earlier one. Version 0 is the empty warehouse."""
-        if version is None:
-            version = self._latest_version()
+    def snapshot(self) -> Snapshot:
+        """The latest published version. Version 0 is the empty warehouse."""
+        version = self._latest_version()
         entries = self._manifest(version)["entries"] if version else {"grain": self._grain}
         return Snapshot(self, version, entries)
 
-    def history(self) -> dict[int, datetime]:
-        """When each version was published."""
-        folders = self._files.modified(f"{self.root}/_versions/[0-9]*")
-        return {int(basename(folder)): published for folder, published in folders.items()}
-
     def read(self, table: TableSpec) -> DataFrame:
         """The latest published rows of one table. Use one `snapshot` to read several in step."""
         return self.snapshot().read(table)
@@ -293,17 +306,31 @@ class Warehouse:
         yield change
         change.publish()
 
-    def register_view(self, name: str, model: Callable[[Snapshot], DataFrame]) -> None:
-        """Offer a model to SQL as a session view that follows this object's later changes."""
-        self._views[name] = model
-        model(self.snapshot()).createOrReplaceTempView(name)
-
-    def refresh_views(self) -> None:
-        """Point the views at the latest version. Call it to see what other processes published."""
-        if self._views:
-            latest = self.snapshot()
-            for name, model in self._views.items():
-                model(latest).createOrReplaceTempView(name)
+    def size_of(self, folder: str) -> int:
+        return self._files.size(f"{self.root}/{folder}")
+
+    def expose(self, database: str, *tables: TableSpec) -> list[str]:
+        """Give tables a view each in Spark's catalog, which every later change of them updates.
+
+        Returns the views' names. These end in a hash of the root, so warehouses never share one.
+        """
+        views = [f"{database}.{table.name}_{zlib.crc32(self.root.encode()):08x}" for table in tables]
+        with self.change() as change:
+            for table, view in zip(tables, views):
+                mark = f"views of {table.name}"
+                change.set_mark(mark, sorted({*(change.mark(mark) or []), view}))
+        for table, view in zip(tables, views):
+            self.point_view(view, table)
+        return views
+
+    def point_view(self, view: str, table: TableSpec) -> None:
+        """Make a view read the table's latest folders, again if a faster job changed them."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
+        shown = None
+        while (latest := self.snapshot().as_sql(table)) != shown:
+            verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW"
+            self.spark.sql(f"{verb} {view} AS {latest}")
+            shown = latest
 
     def add_version(self, version: int, entries: dict[str, Any]) -> bool:
         """Claim a version number; false if another writer was first.

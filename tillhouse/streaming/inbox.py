@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
+from tillhouse.session import observed
 from tillhouse.sources.files import SharedFiles
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.tables import TableSpec
@@ -47,7 +48,7 @@ def replay(rows: DataFrame, table: TableSpec, batch_no: Column) -> Iterator[Data
     )
     files = SharedFiles(spark, folder)
     files.make_folder(f"{folder}/inbox")
-    for batch in sorted(found.get["batches"]):
+    for batch in sorted(observed(found)["batches"]):
         if not files.rename(f"{folder}/waiting/batch={batch}", f"{folder}/inbox/{batch}"):
             raise OSError(f"Could not move batch {batch} into {folder}/inbox")
         yield read_inbox(spark, f"{folder}/inbox", table)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import money_sum, sale_amount
 from tillhouse.plans.changes import written_rows
+from tillhouse.plans.revisions import current_rows
 from tillhouse.plans.setup import copy_inputs
 from tillhouse.sources.inputs import read_input, read_inputs
 from tillhouse.sources.warehouse import Warehouse
@@ -44,8 +45,9 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed out of order into the loaded rows; return each sale's latest version.
 
     The message that arrived last wins, in whichever batch it is processed and however old its sale.
+    The target is kept by day, so a batch rewrites only the days that hold one of its ids.
     """
-    warehouse = copy_inputs(spark, data_dir, LOADED_ROWS)
+    warehouse = copy_inputs(spark, data_dir, LOADED_ROWS, grain="day")
     for stream in replay_shuffled(read_input(spark, data_dir, ROW_FEED), ROW_FEED):
         rows.upsert_rows(stream, warehouse).awaitTermination()
     return warehouse.read(LOADED_ROWS)
@@ -98,12 +100,12 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all sales into revenue, sale count and average sale per customer and month.
 
-    No sale is too late. Each batch is added to the stored months that it falls into.
+    No sale is too late. Each batch writes only the customer months that it changes.
     """
     warehouse = Warehouse.scratch(spark)
     for stream in replay_by_key(read_input(spark, data_dir, RAW_SALES), RAW_SALES):
         totals.keep_monthly_sales(stream, warehouse).awaitTermination()
-    return warehouse.read(MONTHLY_SALES)
+    return current_rows(warehouse.snapshot(), MONTHLY_SALES)
 
 
 def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:

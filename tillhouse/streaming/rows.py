@@ -1,5 +1,6 @@
 """Streams that store sales row by row."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -49,7 +50,7 @@ def upsert_rows(
 ) -> StreamingQuery:
     """Keep each sale at its latest version, in whatever order its messages come.
 
-    A side table remembers which messages were applied, so an older one never undoes a newer one.
+    A side table has the last message of each sale, so an older one never undoes a newer one.
     """
 
     def apply(change: Change, complete: DataFrame) -> None:
@@ -58,7 +59,7 @@ def upsert_rows(
         side_by_side(
             change.spark,
             lambda: upsert(change, newer),
-            lambda: change.append(APPLIED_MESSAGES, newer.rows),
+            lambda: upsert(change, replace(newer, table=APPLIED_MESSAGES)),
         )
 
     return apply_batches(messages, warehouse, "upsert_rows", _quarantining(apply), interval)
@@ -87,7 +88,7 @@ def validate_sales(
 
 
 def _not_outdated(messages: Batch, change: Change) -> Batch:
-    """The messages that were sent after every message applied to the same sale."""
+    """The messages that were sent after the one last applied to the same sale."""
     sent = F.struct(*MESSAGE_ORDER)
     applied = messages.matched_in(change.read(APPLIED_MESSAGES))
     applied = applied.select(F.col("id").alias("sale"), sent.alias("applied"))

@@ -21,13 +21,15 @@ from tillhouse.functions.dates import (
 from tillhouse.functions.money import money_sum
 from tillhouse.models.daily import OVERLAP_DAYS, daily_totals
 from tillhouse.models.marts import best_customers
+from tillhouse.operators.joins import Lookup
 from tillhouse.plans.buyer_refresh import add_to_daily_buyers
 from tillhouse.plans.monthly_refresh import add_to_monthly_sales, update_monthly_metrics
+from tillhouse.plans.revisions import current_rows, newest_rows, revise, start_over
 from tillhouse.sources.load_source import Source, read_source
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.streaming.open_delivery import OpenDelivery
 from tillhouse.streaming.sink import apply_batches
-from tillhouse.tables import DAILY_TOTALS, TOP_CUSTOMERS, WINDOW_SALES
+from tillhouse.tables import DAILY_TOTALS, DELETED, TOP_CUSTOMERS, WINDOW_SALES, WINDOW_TOTALS
 
 
 def keep_daily_totals(
@@ -87,7 +89,7 @@ def keep_monthly_sales(
 def keep_monthly_metrics(
     raw_sales: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Like `keep_monthly_sales`, with running totals. A late sale also rewrites later months."""
+    """Like `keep_monthly_sales`, with running totals. A late sale also revises later months."""
     return apply_batches(raw_sales, warehouse, "monthly_metrics", update_monthly_metrics, interval)
 
 
@@ -105,9 +107,10 @@ def keep_top_customers(
     interval: str | None = None,
     days: int = TRAILING_DAYS,
 ) -> StreamingQuery:
-    """Publish the mart after every batch, from stored sums per customer and day.
+    """Publish the mart after every batch, from a stored total per customer.
 
-    The window only moves forward, so partitions that fall out of it are dropped for good.
+    A batch adds its own sales to the totals and takes out the days that leave the window, for which
+    sums per customer and day are kept. The window only moves forward, so those are then dropped.
     """
     mark = f"window start of {TOP_CUSTOMERS.name}"
 
@@ -115,16 +118,36 @@ def keep_top_customers(
         (latest,) = batch.agg(day_of(F.max("fecha_venta"))).first()
         if latest is None:
             return
-        start = days_before(latest, days)
-        if earlier_start := change.mark(mark):
-            start = max(start, date.fromisoformat(earlier_start))
+        old_start = date.fromisoformat(change.mark(mark) or date.min.isoformat())
+        start = max(days_before(latest, days), old_start)
         change.set_mark(mark, start.isoformat())
 
+        leaving = change.read(WINDOW_SALES, old_start, start).where(~dated_within("fecha", start))
         sums = daily_totals(batch.where(dated_within("fecha_venta", start)), "cliente_id")
         sums = sums.withColumnRenamed("total_monto", "monto")
         expired = [old for old in change.periods(WINDOW_SALES) if old < change.period_of(start)]
-        change.replace_periods(WINDOW_SALES, sums, expired)
-        mart = best_customers(change.read(WINDOW_SALES, start), read_source(change, raw_customers))
-        change.replace(TOP_CUSTOMERS, mart)
+        written = change.replace_periods(WINDOW_SALES, sums, expired)
+        _move_totals(change, change.read_folders(WINDOW_SALES, written.folders), leaving)
+        totals = current_rows(change, WINDOW_TOTALS)
+        change.replace(TOP_CUSTOMERS, best_customers(totals, read_source(change, raw_customers)))
 
     return apply_batches(raw_sales, warehouse, "top_customers", apply, interval)
+
+
+def _move_totals(change: Change, entering: DataFrame, leaving: DataFrame) -> None:
+    """Revise the totals of the customers concerned. One without summands has left the window."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = money_sum("monto").alias("monto"), F.sum("summands").alias("summands")
+        return rows.groupBy("cliente_id").agg(*sums)
+
+    moves = entering.selectExpr("cliente_id", "monto", "1 AS summands").union(
+        leaving.selectExpr("cliente_id", "-monto", "-1")
+    )
+    if not change.folders(WINDOW_TOTALS):
+        start_over(change, WINDOW_TOTALS, summed(moves))
+        return
+    due = Lookup(summed(moves), ["cliente_id"])
+    theirs = newest_rows(change, WINDOW_TOTALS, due.attach(change.read(WINDOW_TOTALS), "left_semi"))
+    totals = summed(theirs.unionByName(due.rows))
+    revise(change, WINDOW_TOTALS, totals.withColumn(DELETED, F.col("summands") == 0))

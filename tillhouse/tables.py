@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -31,10 +32,13 @@ SALE_AMOUNT = DecimalType(14, 2)
 DAY_TOTAL = DecimalType(18, 2)
 TOTAL = DecimalType(38, 2)
 
+# The bookkeeping columns of tables that store changed rows beside the older ones.
+REVISION, DELETED = "revision", "deleted"
+
 
 @dataclass(frozen=True)
 class Field:
-    """One column. Loads enforce `required` and the type's range; checks report `max_length`."""
+    """One column. Every write enforces `required` and the type's range."""
 
     name: str
     type: DataType
@@ -47,7 +51,7 @@ class TableSpec:
     """A table's columns, its key and the date by which it is loaded.
 
     A `partitioned` table is stored by that date. A `small` one has a size that doesn't depend on
-    the number of sales.
+    the number of sales. With `enforce_lengths`, a text beyond its `max_length` refuses a write.
     """
 
     name: str
@@ -56,6 +60,7 @@ class TableSpec:
     date_column: str | None = None
     partitioned: bool = False
     small: bool = False
+    enforce_lengths: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -113,8 +118,9 @@ _CUSTOMER_MONTH = (
     Field("mes", DATE),
     Field("total_ingresos", TOTAL, required=True),
     _SALE_COUNT,
-    Field("ticket_promedio", SALE_AMOUNT, required=True),
+    Field("ticket_promedio", SALE_AMOUNT),
 )
+_REVISED = (Field(REVISION, INT, required=True), Field(DELETED, BooleanType(), required=True))
 
 # Raw tables and the feeds that fill them.
 RAW_CUSTOMERS = TableSpec("raw_clientes", (_ID, *_CUSTOMER), key=("id",))
@@ -155,7 +161,7 @@ DAILY_BUYERS = TableSpec(
 )
 MONTHLY_SALES = TableSpec(
     "ventas_mensuales",
-    _CUSTOMER_MONTH,
+    (*_CUSTOMER_MONTH, *_REVISED),
     key=("cliente_id", "mes"),
     date_column="mes",
     partitioned=True,
@@ -163,7 +169,7 @@ MONTHLY_SALES = TableSpec(
 MONTHLY_METRICS = replace(
     MONTHLY_SALES,
     name="metricas_mensuales",
-    fields=(*_CUSTOMER_MONTH, Field("acumulado_cliente", TOTAL, required=True)),
+    fields=(*_CUSTOMER_MONTH, Field("acumulado_cliente", TOTAL, required=True), *_REVISED),
 )
 WINDOW_SALES = TableSpec(
     "ventas_en_ventana",
@@ -171,6 +177,16 @@ WINDOW_SALES = TableSpec(
     date_column="fecha",
     partitioned=True,
 )
+WINDOW_TOTALS = TableSpec(
+    "totales_en_ventana",
+    (
+        Field("cliente_id", BIGINT),
+        Field("monto", TOTAL, required=True),
+        Field("summands", BIGINT, required=True),
+        *_REVISED,
+    ),
+    key=("cliente_id",),
+)
 TOP_CUSTOMERS = TableSpec(
     "top_clientes",
     (
@@ -233,7 +249,12 @@ FEED_TRAFFIC = TableSpec(
     date_column="hora",
     partitioned=True,
 )
-APPLIED_MESSAGES = TableSpec("envios_aplicados", (_ID, _ARRIVAL, _MESSAGE))
+APPLIED_MESSAGES = replace(
+    LOADED_ROWS, name="envios_aplicados", fields=(_ID, _DAY, _ARRIVAL, _MESSAGE)
+)
+SEEN_MESSAGES = TableSpec(
+    "envios_vistos", (_MESSAGE, _ARRIVAL), date_column="recibido_en", partitioned=True
+)
 
 # Quarantines: rows that a job set aside, kept for someone to look at.
 UNDATED_SALES = TableSpec("ventas_sin_fecha", (_OFFERED_ID, *_SALE))
@@ -247,6 +268,8 @@ REFUSED_SALES = TableSpec(
     "ventas_rechazadas", (*NEW_SALES.fields, Field("outcome", TEXT, required=True))
 )
 REFUSED_LINES = TableSpec("lineas_rechazadas", (*SALE_LINES.fields, _REASON))
+OVERLONG_CUSTOMERS = TableSpec("clientes_demasiado_largos", (*RAW_CUSTOMERS.fields, _REASON))
+OVERLONG_SALES = TableSpec("ventas_demasiado_largas", (*RAW_SALES.fields, _REASON))
 
 # Everything that a warehouse can hold, by name.
 STORED_TABLES = {
@@ -261,12 +284,14 @@ STORED_TABLES = {
         MONTHLY_SALES,
         MONTHLY_METRICS,
         WINDOW_SALES,
+        WINDOW_TOTALS,
         TOP_CUSTOMERS,
         STAGED_SALES,
         CONTROL,
         RUN_LOG,
         FEED_TRAFFIC,
         APPLIED_MESSAGES,
+        SEEN_MESSAGES,
         UNDATED_SALES,
         CUSTOMERS_WITHOUT_ID,
         SALES_WITHOUT_ID,
@@ -274,5 +299,7 @@ STORED_TABLES = {
         REFUSED_MESSAGES,
         REFUSED_SALES,
         REFUSED_LINES,
+        OVERLONG_CUSTOMERS,
+        OVERLONG_SALES,
     )
 }
