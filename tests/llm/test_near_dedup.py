@@ -71,6 +71,25 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_rows(result.select("doc_id", "text"), kept)
 
 
+def test_a_tile_finds_the_same_links_as_comparing_pair_by_pair():
+    texts = [edited(prose("base", 2500), 20 * (seed % 9), seed) for seed in range(24)]
+    texts, rule = ["Short", *texts, "short", "short one"], BottomK(shingle_words=2)
+    pairs = [(a, b) for a in range(10) for b in range(10, len(texts))]
+    expected = [(a, b) for a, b in pairs if rule.linked(texts[a].encode(), texts[b].encode())]
+    assert list(zip(*rule.links_between(pa.array(texts), left=10))) == expected
+    assert 20 < len(expected) < len(pairs) - 20
+
+
+def test_a_group_without_a_centre_is_connected_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.near_dedup.TILE_MEMBERS", 16)
+    monkeypatch.setattr("tillhouse.llm.near_dedup.TILE_SHINGLES", 4000)
+    # Two texts are linked if they differ in one of their six parts.
+    parts, chance = [numbered(1000 * part, 10) for part in range(14)], random.Random(1)
+    texts = [" ".join([numbered(-30, 30), *chance.sample(parts, 6)]) for _ in range(150)]
+    found = find_near_copies(documents(spark, list(enumerate(texts))), BottomK(shingle_words=1))
+    assert_rows(found.drop("text_hash"), brute_force(list(enumerate(texts)), size=1))
+
+
 def test_a_sketch_is_the_start_of_every_larger_one():
     small, large = (BottomK(k=k).sketch(pa.array([prose(1, 900)]))[1][0].as_py() for k in (64, 999))
     assert small == sorted(large)[:64] and len(large) == 896

@@ -15,6 +15,7 @@ from tillhouse.llm.words import spaced_words
 
 # A signature has four bits for each value of a sketch.
 SIGNATURE_BITS_PER_VALUE = 4
+MATRIX_COLUMNS = 1024
 
 
 @dataclass(frozen=True)
@@ -77,19 +78,32 @@ class BottomK:
         return sets.lengths, sketches.to_lists(), signatures.to_lists()
 
     def needed_overlap(self, size: Column) -> Column:
-        """How many values the sketch of a set of this size shares with that of any partner."""
-        partners_are_whole = size * 100 <= self.k * self.min_percent
-        estimated = F.ceil(F.least(size, F.lit(self.k)) * self.least_shared / self.k)
-        return F.when(partners_are_whole, F.ceil(size * self.min_percent / 100)).otherwise(estimated)
+        """How many values the sketch of a set of this size shares with that of any partner.
+
+        That is the greater of what the estimate asks for and what is certain: a sketch loses no more
+        values than one of the sets has to itself.
+        """
+        values = F.least(size, F.lit(self.k))
+        estimated = F.ceil(values * self.least_shared / self.k)
+        certain = values - F.floor(size * (100 - self.min_percent) / self.min_percent)
+        whole = F.when(self._has_whole_partners(size), F.ceil(size * self.min_percent / 100))
+        return F.greatest(estimated, certain, whole)
+
+    def needed_by_larger(self, size: Column) -> Column:
+        """`needed_overlap` for the partners that are at least as large."""
+        whole = F.when(self._has_whole_partners(size), self._least_intersection(size, size))
+        return F.greatest(whole, self.needed_overlap(size))
 
     def may_overlap(self, a: Column, b: Column) -> Column:
         """Whether the `size` and `signature` of two sets leave room for the needed overlap."""
         small, large = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
         words = [(a["signature"][i], b["signature"][i]) for i in range(self.signature_words)]
         differing = sum(F.bit_count(x.bitwiseXOR(y)) for x, y in words)
-        values = F.least(small, F.lit(self.k)) + F.least(large, F.lit(self.k))
+        fewer, more = F.least(small, F.lit(self.k)), F.least(large, F.lit(self.k))
+        certain = more - (large - self._least_intersection(small, large))
+        overlap = F.greatest(certain, F.ceil(more * self.least_shared / self.k))
         comparable = 100 * small >= self.min_percent * large
-        return comparable & (differing <= values - 2 * self.needed_overlap(large))
+        return comparable & (differing <= fewer + more - 2 * overlap)
 
     def passes_estimate(self, a: Column, b: Column) -> Column:
         """Whether enough values of the sketch of the union are in both of these sketches."""
@@ -103,6 +117,42 @@ class BottomK:
         shared = len(first & second)
         return 100 * shared >= self.min_percent * (len(first) + len(second) - shared)
 
+    def links_between(self, batch: pa.Array, left: int) -> tuple[np.ndarray, np.ndarray]:
+        """`linked` for each of the first `left` texts with each of the rest: the rows of all pairs.
+
+        The intersections are a matrix product over the shingles that occur on both sides.
+        """
+        words = spaced_words(batch, lower=True)
+        numbered = words.by_text(words.spellings.distinct()[1])
+        widths = np.minimum(words.counts, self.shingle_words)
+        counts = words.counts - widths + 1
+        shingles = numbered.slices(ranges(numbered.starts, counts), np.repeat(widths, counts))
+        owners = np.repeat(np.arange(len(batch)), counts)
+        cells = np.sort(shingles.distinct()[1].astype(np.int64) * len(batch) + owners)
+        shingle, row = np.divmod(cells[run_starts(cells)], len(batch))
+        sizes = np.bincount(row)
+
+        first = run_starts(shingle)
+        on_both_sides = (row[first] < left) & (row[np.roll(first, -1)] >= left)
+        common = on_both_sides[shingle]
+        column, row = np.cumsum(on_both_sides)[shingle[common]], row[common]
+        shared = np.zeros((left, len(batch) - left), np.int64)
+        cuts = np.flatnonzero(run_starts(column // MATRIX_COLUMNS))[1:]
+        for rows, columns in zip(np.split(row, cuts), np.split(column % MATRIX_COLUMNS, cuts)):
+            matrix = np.zeros((len(batch), MATRIX_COLUMNS), np.float32)
+            matrix[rows, columns] = 1
+            shared += (matrix[:left] @ matrix[left:].T).astype(np.int64)
+        unions = sizes[:left, None] + sizes[left:] - shared
+        a, b = np.nonzero(100 * shared >= self.min_percent * unions)
+        return a, b + left
+
+    def _has_whole_partners(self, size: Column) -> Column:
+        """Whether even the largest partner's sketch is its whole set."""
+        return size * 100 <= self.k * self.min_percent
+
+    def _least_intersection(self, size: Column, other: Column) -> Column:
+        return F.ceil((size + other) * self.min_percent / (100 + self.min_percent))
+
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words))))))

@@ -2,36 +2,43 @@
 
 Equal texts are first reduced to one representative. Inverted lists of the sketches' values then
 propose pairs, the sketch of each pair's union estimates its similarity, and the whole shingle sets
-confirm it. Two things keep that from growing with the square of anything, and neither loses a link:
+confirm it. Three things keep the pairs few, and none of them loses a link:
 
 - Sketches that overlap enough share one of their rarest values, so only those are listed. A shingle
   that a third of all documents have stays out of the lists.
-- A few probes of each list are compared with its other members and then leave it. Members that are
-  already connected are never compared, and a list ends when all of its members are. Each pass takes
-  more probes, until no list is left.
+- A long list pairs its members only with the most typical one. That connects most of a large group.
+- Whoever is then still outside the largest component of such a list is compared exactly with the
+  other members, in tiles of a bounded size. No row is made for a pair of those.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bottom_k import BottomK
 from tillhouse.llm.documents import KEY, one_row_each, text_hash, texts
-from tillhouse.llm.tasks import Columns, join_counted, map_partitions, map_texts, settle
+from tillhouse.llm.tasks import Columns, join_counted, map_groups, map_partitions, map_texts, settle
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import Lookup
 
-# Lists up to this length are finished in the first pass; of a longer one it takes a single probe.
+# In a list up to this length every member is a probe; in a longer one only the most typical is.
 SHORT_LIST = 8
-PROBE_GROWTH = 32
-# A list is divided between tasks in blocks of about so many members.
-BLOCK_MEMBERS = 256
+# Each side of a tile has about so many members of a list, or so many shingles of whole texts.
+TILE_MEMBERS = 4096
+TILE_SHINGLES = 1 << 18
+# What a text weighs in a tile besides its shingles, which bounds the number of short ones.
+TEXT_WEIGHT = 256
+# So many Arrow batches of links are simplified together.
+STAR_BATCHES = 100
+
+LINKS = "a long, b long"
+MEMBER = ["node", "size", "signature", "core"]
 
 
 def find_near_copies(documents: DataFrame, rule: BottomK = BottomK()) -> DataFrame:
@@ -88,37 +95,49 @@ def _grouped(documents: DataFrame, rule: BottomK) -> DataFrame:
 
 
 def _postings(nodes: DataFrame, rule: BottomK) -> DataFrame:
-    """The inverted lists: a `value`, a `node` that has it among its rarest, and its `outline`.
+    """The inverted lists: a `value`, a `node` that has it among its rarest, and about that node.
 
     If two sketches share n values, the rarest of these is not among the n - 1 most common values of
-    either. A value that only one sketch has needs no list.
+    either. The smaller of two sets must share more of its values, so that one lies in its `core`,
+    which is rarer still. A value that only one sketch has needs no list.
     """
     values = nodes.select("node", "size", F.explode("sketch").alias("value"))
     frequencies = settle(values.groupBy("value").count().where("count > 1"))
     shared = join_counted(values, frequencies, "value", size="count", spread="node")
-    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "value"))
-    rare = shared.withColumn("rank", commonness).where(F.col("rank") >= rule.needed_overlap(F.col("size")))
-    outlines = nodes.select("node", F.struct("size", "signature").alias("outline"))
-    return settle(rare.select("value", "node").join(outlines, "node"))
+    by_commonness = Window.partitionBy("node").orderBy(F.desc("count"), "value")
+    ranked = shared.withColumn("rank", F.row_number().over(by_commonness))
+    rank, size = F.col("rank"), F.col("size")
+    rare = ranked.where(rank >= rule.needed_overlap(size)).select(
+        "value",
+        "node",
+        (rank >= rule.needed_by_larger(size)).alias("core"),
+        F.sum(F.log("count")).over(Window.partitionBy("node")).cast("float").alias("typicality"),
+    )
+    return settle(rare.join(nodes.select("node", "size", "signature"), "node"))
 
 
 def _components(
     postings: DataFrame, rows: DataFrame, whole_texts: DataFrame, rule: BottomK
 ) -> DataFrame:
     """The `component` of each `node` that has a link."""
-    components = postings.select("node", F.col("node").alias("component")).limit(0)
-    members = postings.withColumn("component", F.col("node"))
-    for number in count():
-        lists = settle(_open_lists(members))
-        if lists.isEmpty():
-            break
-        listed = join_counted(members, lists, "value", size="length", spread="node")
-        members = settle(listed.withColumn("probe", _is_probe(number)))
-        links = settle(_confirmed(_overlaps(members, rule), rows, whole_texts, rule))
-        if not links.isEmpty():
-            components = connected_components(links.union(components))
-        members = _labelled(members.where("NOT probe").select(postings.columns), components)
-    return components
+    lists = postings.groupBy("value").agg(
+        F.count("*").alias("length"),
+        F.max_by("node", "typicality").alias("typical"),
+        F.bool_or("core").alias("has_core"),
+    )
+    lists = settle(lists.where("length > 1 AND has_core"))
+    probe = (F.col("length") <= SHORT_LIST) | (F.col("node") == F.col("typical"))
+    listed = join_counted(postings, lists, "value", size="length", spread="node")
+    members = settle(listed.select("value", *MEMBER, "length", probe.alias("probe")))
+    pairs = settle(_overlaps(members, rule))
+    waiting = members.where("NOT probe").select("value", *MEMBER)
+    sides = settle(_sides(pairs, waiting, rows, whole_texts))
+    components = _connected(_confirmed(pairs, sides, rule))
+
+    crowds = settle(_crowds(_labelled(waiting, components), rule))
+    if crowds.isEmpty():
+        return components
+    return _connected(_crowd_links(crowds, sides, rule).union(components))
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -126,69 +145,136 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _open_lists(members: DataFrame) -> DataFrame:
-    """The lists with several components: `length`, `first` node and `largest` component."""
-    parts = members.groupBy("value", "component").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    lists = parts.groupBy("value").agg(
-        F.sum("n").alias("length"),
-        (F.sum("n") - F.max("n")).alias("outsiders"),
-        F.min("node").alias("first"),
-        F.max_by("component", "n").alias("largest"),
-    )
-    return lists.where("outsiders > 0")
+def _overlaps(members: DataFrame, rule: BottomK) -> DataFrame:
+    """Pairs of nodes `a` < `b` in which a probe meets a promising member of one of its lists."""
+    blocks = F.ceil(F.col("length") / TILE_MEMBERS)
+    probes, others = _tiles(members, F.col("probe"), F.lit(1), blocks)
+    once = ~F.col("y.probe") | (F.col("x.node") < F.col("y.node"))
+    met = probes.alias("x").join(others.alias("y"), once & _promising(rule))
+    return met.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
 
 
-def _is_probe(number: int) -> Column:
-    """Every pair that is not connected has a member outside its list's largest component."""
-    if number == 0:
-        return (F.col("length") <= SHORT_LIST) | (F.col("node") == F.col("first"))
-    lot = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2**40)) / 2**40
-    drawn = lot * F.col("outsiders") < float(PROBE_GROWTH**number)
-    return drawn & (F.col("component") != F.col("largest"))
+def _tiles(
+    rows: DataFrame, is_probe: Column, probe_blocks: Column, blocks: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The probes, and all rows, copied so that each of the one meets each of the other in a `tile`."""
 
+    def own(count: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), count)
 
-def _overlaps(members: DataFrame, rule: BottomK) -> DataFrame:
-    """Pairs of nodes `a` < `b` in which a probe meets a promising member of one of its lists."""
-    blocks = F.ceil(F.col("length") / BLOCK_MEMBERS)
-    member = F.struct("node", "component", "probe", "outline")
-    others = members.select("value", F.pmod(F.xxhash64("node"), blocks).alias("block"), member.alias("y"))
-    probes = members.where("probe").select(
-        "value", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), member.alias("x")
-    )
-    met = (
-        probes.join(others, ["value", "block"])
-        .where("x.component != y.component AND (NOT y.probe OR x.node < y.node)")
-        .where(rule.may_overlap(F.col("x.outline"), F.col("y.outline")))
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    probes = rows.where(is_probe).withColumn("tile", every(blocks))
+    others = rows.withColumn("tile", every(probe_blocks))
+    return (
+        probes.withColumn("tile", own(probe_blocks) * blocks + F.col("tile")),
+        others.withColumn("tile", F.col("tile") * blocks + own(blocks)),
     )
-    return met.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
 
 
-def _confirmed(pairs: DataFrame, rows: DataFrame, whole_texts: DataFrame, rule: BottomK) -> DataFrame:
-    """The pairs that pass the union-sketch estimate and then the comparison of their whole sets."""
+def _promising(rule: BottomK) -> Column:
+    """Whether members `x` and `y` meet in a list's tile, and their sketches may overlap enough."""
+    meet = F.expr("x.value = y.value AND x.tile = y.tile AND (x.core OR y.core)")
+    outlines = (F.struct(f"{side}.size", f"{side}.signature") for side in "xy")
+    return meet & rule.may_overlap(*outlines)
+
+
+def _sides(
+    pairs: DataFrame, waiting: DataFrame, rows: DataFrame, whole_texts: DataFrame
+) -> DataFrame:
+    """The `sketch` and `text` of every `node` that is in a pair or waits in a long list."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    needed = paired.union(waiting.select("node")).distinct()
     key = F.struct(*KEY).alias("key")
-    sketches = rows.select("node", F.struct(key, "sketch").alias("side"))
-    estimated = _with_sides(pairs, F.array("a", "b"), sketches, "node")
-    sketch = F.col("sides.sketch")
-    likely = estimated.where(rule.passes_estimate(sketch[0], sketch[1]))
-    contents = whole_texts.select(key, F.col("text").cast("binary").alias("side"))
+    sketches = rows.join(needed, "node", "left_semi").select("node", "sketch", key)
+    found = sketches.join(whole_texts.select(key, F.col("text").cast("binary")), "key")
+    return found.drop("key").dropDuplicates(["node"])
+
+
+def _confirmed(pairs: DataFrame, sides: DataFrame, rule: BottomK) -> DataFrame:
+    """The pairs that pass the union-sketch estimate and then the comparison of their whole sets."""
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        # A probe can be an end of very many pairs. Adaptive execution splits its share of the join.
+        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+        joined = ends.join(sides.select("node", column), "node")
+        return joined.groupBy("a", "b").agg(F.collect_list(column).alias("both"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            linked = [rule.linked(*sides.as_py()) for sides in batch["sides"]]
+            linked = [rule.linked(*both.as_py()) for both in batch["both"]]
             yield batch.select(["a", "b"]).filter(linked).columns
 
-    compared = _with_sides(likely, F.col("sides.key"), contents, "key")
-    return map_partitions(compared, verify, "a long, b long")
+    both = F.col("both")
+    likely = with_both(pairs, "sketch").where(rule.passes_estimate(both[0], both[1]))
+    return map_partitions(with_both(likely, "text"), verify, LINKS)
 
 
-def _with_sides(pairs: DataFrame, ends: Column, table: DataFrame, key: str) -> DataFrame:
-    """Fetch the `side` of both ends of each pair, as `sides`, reading `table` only once.
+def _crowds(members: DataFrame, rule: BottomK) -> DataFrame:
+    """The nodes that have a promising partner in another component, in one `crowd` with it.
 
-    A probe can be an end of very many pairs, so each end's pairs are dealt out in blocks.
+    One of any such two is outside their list's largest component. The lists of one group are nearly
+    alike, so all that have the same largest component make one crowd, which is named after it.
     """
-    wanted = settle(pairs.select("a", "b", F.explode(ends).alias(key)))
-    uses = settle(wanted.groupBy(key).count())
-    fetched = settle(table.join(uses, key).dropDuplicates([key]))
-    dealt = wanted.withColumn("pair", F.xxhash64("a", "b"))
-    joined = join_counted(dealt, fetched, key, size="count", spread="pair")
-    return joined.groupBy("a", "b").agg(F.collect_list("side").alias("sides"))
+    members = settle(members)
+    parts = members.groupBy("value", "component").count()
+    lists = parts.groupBy("value").agg(
+        F.sum("count").alias("length"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.max(F.struct("count", "component"))["component"].alias("crowd"),
+    )
+    lists = settle(lists.where("outsiders > 0"))
+    listed = settle(join_counted(members, lists, "value", size="length", spread="node"))
+    blocks = (F.ceil(F.col(count) / TILE_MEMBERS) for count in ("outsiders", "length"))
+    outsiders, others = _tiles(listed, F.expr("component != crowd"), *blocks)
+    unconnected = F.expr("x.component != y.component") & _promising(rule)
+
+    def with_partner(these: DataFrame, those: DataFrame) -> DataFrame:
+        matched = these.alias("x").join(those.alias("y"), unconnected, "left_semi")
+        return matched.select("crowd", "node", "component", "size")
+
+    return with_partner(outsiders, others).union(with_partner(others, outsiders)).distinct()
+
+
+def _crowd_links(crowds: DataFrame, sides: DataFrame, rule: BottomK) -> DataFrame:
+    """Links between components, from the whole sets of each crowd's outsiders and all its members."""
+    outside, weight = F.expr("component != crowd"), F.col("size") + TEXT_WEIGHT
+    sizes = crowds.groupBy("crowd").agg(
+        F.count("*").alias("members"),
+        F.ceil(F.sum(F.when(outside, weight)) / TILE_SHINGLES).alias("outsider_blocks"),
+        F.ceil(F.sum(weight) / TILE_SHINGLES).alias("blocks"),
+    )
+    sized = join_counted(crowds, settle(sizes), "crowd", size="members", spread="node")
+    whole = sized.join(sides.select("node", "text"), "node")
+    outsiders, others = _tiles(whole, outside, F.col("outsider_blocks"), F.col("blocks"))
+    both = outsiders.withColumn("side", F.lit(0)).union(others.withColumn("side", F.lit(1)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        tile = pa.concat_batches(list(batches)).sort_by("side")
+        linked = rule.links_between(tile["text"], left=tile["side"].to_pylist().count(0))
+        yield _stars(tile["component"].to_numpy()[np.stack(linked)])
+
+    tiles = both.select(F.xxhash64("crowd", "tile").alias("tile"), "side", "component", "text")
+    return map_groups(tiles, "tile", compare, LINKS)
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """Connected components, which take fewer passes once each task has joined up its own links."""
+
+    def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        while portion := list(islice(batches, STAR_BATCHES)):
+            yield _stars(np.stack([end.to_numpy() for end in pa.concat_batches(portion).columns]))
+
+    return connected_components(settle(map_partitions(links.hint("rebalance"), simplify, LINKS)))
+
+
+def _stars(links: np.ndarray) -> Columns:
+    """Replace two rows of link ends by a link from each node to the smallest that it can reach."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, root = ends.reshape(links.shape), np.arange(len(nodes))
+    while np.ptp(root[ends], axis=0).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return nodes, nodes[root]
