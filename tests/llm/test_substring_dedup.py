@@ -3,13 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, listed
-from tillhouse.llm.substring_dedup import prefix_groups, remove_repeats
+from tillhouse.llm.prefix_plan import PrefixPlan
+from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.suffix_tree import deep_nodes
+from tillhouse.llm.words import spaced_words
 
 
 def brute_force(rows, window):
@@ -54,12 +56,11 @@ def test_spans_are_maximal_and_twelve_words_are_too_few(spark):
 
 
 def test_common_prefixes_are_extended_until_the_groups_are_even(spark):
-    suffixes = spark.range(30_000).selectExpr(
-        "concat(if(id % 3 = 0, 'of the', concat('w', id % 1000, ' x')), ' ', id, ' end') AS suffix"
-    )
-    grouped = suffixes.withColumn("group", prefix_groups(suffixes, window=4, group_suffixes=500))
-    assert grouped.groupBy("group").count().agg(F.max("count")).first()[0] < 1000
-    assert grouped.where("suffix LIKE 'w7 %'").select("group").distinct().count() == 1
+    texts = [f"w{n % 1000} x {n} end" if n % 3 else f"of the {n} end" for n in range(30_000)]
+    plan = PrefixPlan.of(documents(spark, enumerate(texts)), window=4, group_suffixes=500)
+    groups = plan.groups_of(spaced_words(pa.array(texts)))
+    assert np.bincount(groups).max() < 1000
+    assert len({group for group, text in zip(groups, texts) if text.startswith("w7 ")}) == 1
 
 
 def test_deep_nodes_of_banana():

@@ -126,11 +126,6 @@ class Ragged:
         """New rows that are cut from anywhere in the values."""
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
-    def slices_as_binary(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """`slices` as Arrow bytes, a portion at a time, for many that overlap."""
-        portions = [slice(at, at + 10_000) for at in range(0, len(starts) + 1, 10_000)]
-        return pa.concat_arrays([self.slices(starts[p], lengths[p]).to_binary() for p in portions])
-
     def sums(self) -> np.ndarray:
         """The sum of each row of integers or flags."""
         return np.diff(offsets_of(self.values)[self.offsets])

@@ -16,23 +16,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, mix, ranges, rolling_hashes, run_starts
+from tillhouse.llm.arrays import Ragged, mix, rolling_hashes, run_starts
 from tillhouse.llm.documents import texts
+from tillhouse.llm.prefix_plan import PrefixPlan
 from tillhouse.llm.suffix_tree import deep_nodes
 from tillhouse.llm.tasks import Columns, map_chunks, map_groups, map_partitions, settle
 from tillhouse.llm.words import SPANS, Words, spaced_words
-from tillhouse.session import shuffle_partitions
 
 GROUP_SUFFIXES = 100_000
-# Prefixes are counted in so many cells, which bounds what the plan of the groups holds.
-PREFIX_CELLS = 1 << 18
 
 # A place is a stretch of a document's words. `version` tells apart texts that share an id.
 DOCUMENT = ["doc_id", "version"]
-PLACE = "doc_id long, version int, start int, length int"
+PLACE = np.dtype([("doc_id", "i8"), ("version", "i4"), ("start", "i4"), ("length", "i4")])
+PLACES = "doc_id long, version int, start int, length int"
+# The suffixes that one chunk has for one group. A block without texts has places that repeat.
+BLOCKS = "group long, places binary, texts binary"
 
 
 def remove_repeats(
@@ -46,57 +48,26 @@ def remove_repeats(
     other, and a row without an id neither loses nor removes anything.
     """
     rows = texts(documents, F.hash("text").alias("version"))
-    candidates = settle(_sieve(rows.dropna(subset="doc_id"), window))
-    passages = map_chunks(
-        rows.join(candidates, DOCUMENT),
-        partial(_passages, window=window),
-        "doc_id long, version int, start int, text binary, likeness long",
-    )
-    # Similar passages meet in one task and settle most of their repeats there, so that a passage
-    # with many copies ships few suffixes. Spark splits a task that this would overload.
-    leaves = settle(
-        map_chunks(
-            passages.hint("rebalance", "likeness"),
-            partial(_combine, window=window),
-            f"{PLACE}, suffix binary",
-        )
-    )
-    suffixes = leaves.dropna(subset="suffix")
-    grouped = suffixes.withColumn("group", prefix_groups(suffixes, window, group_suffixes))
+    candidates = rows.join(settle(_sieve(rows.dropna(subset="doc_id"), window)), DOCUMENT)
+    schema = "doc_id long, version int, start int, text binary, likeness long"
+    passages = map_chunks(candidates, partial(_passages, window=window), schema)
+    # Similar passages are put side by side. A chunk then settles most of their repeats before the
+    # shuffle, so that a passage ships its suffixes about once, however many copies it has.
+    passages = settle(passages.hint("rebalance", "likeness").sortWithinPartitions("likeness"))
+
+    plan = PrefixPlan.of(passages, window, group_suffixes)
+    blocks = map_chunks(passages, partial(_blocks, plan=plan), BLOCKS)
     subtrees = partial(_subtree_repeats, window=window, capacity=2 * group_suffixes)
-    repeats = map_groups(grouped, "group", subtrees, PLACE)
-    removed = settle(_spans(repeats.union(leaves.where(F.isnull("suffix")).drop("suffix"))))
+    removed = settle(_spans(map_groups(blocks, "group", subtrees, PLACES)))
     schema = f"doc_id long, n_words long, n_removed long, removed_spans {SPANS}, text string"
     return map_chunks(rows.join(removed, DOCUMENT, "left"), _cut, schema)
 
 
-def prefix_groups(suffixes: DataFrame, window: int, group_suffixes: int) -> Column:
-    """The group of each `suffix`: that of its shortest prefix that is rare enough.
-
-    Prefixes have 1, 2, 4, ... words, up to the whole window. Equal windows have equal prefixes, so
-    no deep node is divided between groups. Prefixes that share a cell only get longer than needed.
-    """
-    tasks = shuffle_partitions(suffixes.sparkSession)
-    total = suffixes.count()
-    groups = max(total // group_suffixes + 1, 4 * tasks)
-    lengths = [1 << step for step in range((window - 1).bit_length())] or [window]
-    prefixes = [F.xxhash64(F.substring_index("suffix", " ", length)) for length in lengths]
-    cells = [F.pmod(prefix, F.lit(PREFIX_CELLS)).cast("int") for prefix in prefixes]
-
-    counts = suffixes.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count()
-    too_many = F.col("count") > max(total // groups // 4, 1)
-    crowded = np.zeros(PREFIX_CELLS, np.uint8)
-    crowded[counts.where(too_many).toArrow()["cell"].to_numpy()] = 1
-    flags = F.lit(crowded.tobytes())
-    rare = [F.substring(flags, cell + 1, F.lit(1)) == F.lit(b"\0") for cell in cells]
-    return F.pmod(F.coalesce(*map(F.when, rare, prefixes), F.xxhash64("suffix")), F.lit(groups))
-
-
 def _sieve(rows: DataFrame, window: int) -> DataFrame:
     """The `spans` of each document that hold every window that another document may have."""
-    anchors = map_chunks(rows, partial(_anchors, window=window), f"anchor long, {PLACE}")
+    anchors = map_chunks(rows, partial(_anchors, window=window), f"anchor long, {PLACES}")
     ordered = anchors.repartition("anchor").sortWithinPartitions("anchor")
-    return _spans(map_partitions(ordered, _shared_anchors, PLACE))
+    return _spans(map_partitions(ordered, _shared_anchors, PLACES))
 
 
 def _anchors(chunk: pa.RecordBatch, window: int) -> Columns:
@@ -110,10 +81,10 @@ def _anchors(chunk: pa.RecordBatch, window: int) -> Columns:
     hashes = rolling_hashes(words.spellings.hashes(), phrase).view(np.int64)
     for _ in range(window - phrase):
         hashes = np.minimum(hashes[:-1], hashes[1:])
-    rows, starts = _windows(words, window)
-    anchors = hashes[words.offsets[rows] + starts]
+    rows, at = words.windows(window)
+    starts = at - words.offsets[rows]
 
-    anchors, rows, starts, ends = _united(anchors, rows, starts, starts + window)
+    anchors, rows, starts, ends = _united(hashes[at], rows, starts, starts + window)
     order = np.argsort(anchors, kind="stable")
     anchors, rows, starts, ends = _united(anchors[order], rows[order], starts[order], ends[order])
 
@@ -122,8 +93,8 @@ def _anchors(chunk: pa.RecordBatch, window: int) -> Columns:
     first = run_starts(anchors)
     shared = np.flatnonzero(~(first & np.roll(first, -1)))
     sent = np.concatenate([np.flatnonzero(first), shared])
-    keys = np.concatenate([anchors[first], mix(anchors[shared] + anchors.sum()).view(np.int64)])
-    return keys, *_places(chunk, rows[sent], starts[sent], ends[sent])
+    keys = np.concatenate([anchors[first], mix(anchors[shared] + _salt(chunk)).view(np.int64)])
+    return keys, *_columns(_places(chunk, rows, starts, ends - starts)[sent])
 
 
 def _united(
@@ -152,30 +123,29 @@ def _passages(chunk: pa.RecordBatch, window: int) -> Columns:
     passages = words.joined(inside, ends - starts)
 
     cut = spaced_words(passages)
-    numbers, offsets = _windows(cut, window)
-    hashes = rolling_hashes(cut.spellings.hashes(), window)[cut.offsets[numbers] + offsets]
-    likeness = np.minimum.reduceat(hashes, np.flatnonzero(offsets == 0)).view(np.int64)
+    numbers, at = cut.windows(window)
+    hashes = rolling_hashes(cut.spellings.hashes(), window)[at]
+    likeness = np.minimum.reduceat(hashes, np.flatnonzero(run_starts(numbers))).view(np.int64)
     named = chunk.select(DOCUMENT).take(rows).columns
     return *named, starts - words.offsets[rows], passages, likeness
 
 
-def _combine(chunk: pa.RecordBatch, window: int) -> Columns:
-    """Places that repeat within the chunk, without a suffix, and then all other suffixes."""
-    words = spaced_words(chunk["text"])
-    rows, offsets = _windows(words, window)
-    starts = chunk["start"].to_numpy()[rows] + offsets
-    leaves = _leaves(_places(chunk, rows, starts, starts + window))
-    at = words.offsets[rows] + offsets
-    repeated = _repeats_earlier(words, at, leaves, window)
-
-    # A passage has one space between words, so a word's place in its text follows from its number.
-    first, spaces = at[~repeated], (at - rows)[~repeated]
-    letters = words.spellings.offsets
-    sizes = letters[first + window] - letters[first] + window - 1
-    suffixes = Ragged.from_binary(chunk["text"]).slices_as_binary(letters[first] + spaces, sizes)
-    settled = _chained(leaves.filter(repeated))
-    places = pa.concat_batches([settled, leaves.filter(~repeated)]).columns
-    return *places, pa.concat_arrays([pa.nulls(len(settled), pa.binary()), suffixes])
+def _blocks(chunk: pa.RecordBatch, plan: PrefixPlan) -> Columns:
+    """Pack the places that repeat within a chunk, and all other suffixes by their group."""
+    words, window = spaced_words(chunk["text"]), plan.window
+    rows, at = words.windows(window)
+    starts = chunk["start"].to_numpy()[rows] + at - words.offsets[rows]
+    places, groups = _places(chunk, rows, starts, window), plan.groups_of(words)
+    repeated = _repeats_earlier(words, at, places, window)
+    pack = zstandard.ZstdCompressor(level=1).compress
+    blocks = [(_salt(chunk) % plan.groups, pack(_chained(places[repeated]).tobytes()), None)]
+
+    others = np.flatnonzero(~repeated)
+    others, spaced = others[np.argsort(groups[others], kind="stable")], _spaced(words)
+    for members in np.split(others, np.flatnonzero(run_starts(groups[others]))[1:]):
+        suffixes = _phrases(spaced, at[members], window)
+        blocks.append((groups[members[0]], pack(places[members].tobytes()), pack(suffixes)))
+    return [list(column) for column in zip(*blocks)]
 
 
 def _subtree_repeats(
@@ -186,40 +156,45 @@ def _subtree_repeats(
     No prefix can divide a single window, so one that is very common could overfill its group. The
     tree is then grown early, which leaves only the first document's leaves below each node.
     """
-    held: list[pa.RecordBatch] = []
-
-    def grow() -> Columns:
-        leaves = pa.concat_batches(held)
-        words = spaced_words(leaves["suffix"])
-        repeated = _repeats_earlier(words, words.offsets[:-1], leaves, window)
-        held[:] = [leaves.filter(~repeated)]
-        return _chained(leaves.filter(repeated)).columns
-
-    for batch in batches:
-        if sum(map(len, held[1:])) > capacity:
-            yield grow()
-        held.append(batch)
-    yield grow()
-
-
-def _repeats_earlier(
-    words: Words, starts: np.ndarray, leaves: pa.RecordBatch, window: int
-) -> np.ndarray:
+    leaves, suffixes, added = [np.zeros(0, PLACE)], [], 0
+
+    def grow() -> tuple[np.ndarray, Words, np.ndarray]:
+        places, words = np.concatenate(leaves), spaced_words(pa.array([b"".join(suffixes)]))
+        starts = window * np.arange(len(places))
+        return places, words, _repeats_earlier(words, starts, places, window)
+
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        places = np.frombuffer(zstandard.decompress(block["places"]), PLACE)
+        if block["texts"] is None:
+            yield _columns(places)
+            continue
+        leaves.append(places)
+        suffixes.append(zstandard.decompress(block["texts"]))
+        if (added := added + len(places)) > capacity:
+            places, words, repeated = grow()
+            yield _columns(_chained(places[repeated]))
+            firsts = _phrases(_spaced(words), window * np.flatnonzero(~repeated), window)
+            leaves, suffixes, added = [places[~repeated]], [firsts], 0
+    places, _, repeated = grow()
+    yield _columns(_chained(places[repeated]))
+
+
+def _repeats_earlier(words: Words, starts: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
     """Mark the leaves that hang below a deep node beside one of a smaller document id."""
     nodes = deep_nodes(words.spellings.distinct()[1], starts, window)
-    doc_ids = leaves["doc_id"].to_numpy()
     repeated = np.zeros(len(starts), bool)
-    repeated[nodes.leaves] = doc_ids[nodes.leaves] > nodes.minima(doc_ids)
+    repeated[nodes.leaves] = places["doc_id"][nodes.leaves] > nodes.minima(places["doc_id"])
     return repeated
 
 
-def _chained(leaves: pa.RecordBatch) -> pa.RecordBatch:
+def _chained(windows: np.ndarray) -> np.ndarray:
     """Unite each document's windows that overlap or touch into maximal stretches."""
-    doc_ids, versions, starts, lengths = (column.to_numpy() for column in leaves.columns[:4])
-    order = np.lexsort([starts, versions, doc_ids])
-    starts, ends = starts[order], (starts + lengths)[order]
-    first = run_starts(doc_ids[order], versions[order]) | (starts > np.roll(ends, 1))
-    return _leaves(_places(leaves, order[first], starts[first], ends[np.roll(first, -1)]))
+    windows = windows[np.lexsort([windows["start"], windows["version"], windows["doc_id"]])]
+    ends = windows["start"] + windows["length"]
+    first = run_starts(windows["doc_id"], windows["version"]) | (windows["start"] > np.roll(ends, 1))
+    stretches = windows[first]
+    stretches["length"] = ends[np.roll(first, -1)] - stretches["start"]
+    return stretches
 
 
 def _cut(chunk: pa.RecordBatch) -> Columns:
@@ -230,19 +205,36 @@ def _cut(chunk: pa.RecordBatch) -> Columns:
     return chunk["doc_id"], words.counts, counts, words.spans_of(removed), left
 
 
-def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row of every window, and the word of that row at which it starts."""
-    counts = np.maximum(words.counts - window + 1, 0)
-    return np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+def _spaced(words: Words) -> Ragged:
+    """Each word with a space after it."""
+    offsets = words.spellings.offsets
+    values = np.insert(words.spellings.values, offsets[1:], ord(" "))
+    return Ragged(values, offsets + np.arange(len(offsets)))
+
 
+def _phrases(spaced: Ragged, starts: np.ndarray, window: int) -> bytes:
+    """The text of the windows from these words on, one after the other."""
+    first = spaced.offsets[starts]
+    return spaced.slices(first, spaced.offsets[starts + window] - first).values.tobytes()
 
-def _places(named: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
-    bounds = starts.astype(np.int32), (ends - starts).astype(np.int32)
-    return [*named.select(DOCUMENT).take(rows).columns, *bounds]
+
+def _salt(chunk: pa.RecordBatch) -> np.int64:
+    """A number that differs from chunk to chunk, and is the same if a task is run again."""
+    return mix(chunk["doc_id"].to_numpy()).view(np.int64).sum()
+
+
+def _places(
+    chunk: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int
+) -> np.ndarray:
+    places = np.empty(len(rows), PLACE)
+    for name in DOCUMENT:
+        places[name] = chunk[name].to_numpy()[rows]
+    places["start"], places["length"] = starts, lengths
+    return places
 
 
-def _leaves(places: Columns) -> pa.RecordBatch:
-    return pa.record_batch(places, names=[*DOCUMENT, "start", "length"])
+def _columns(places: np.ndarray) -> Columns:
+    return [np.ascontiguousarray(places[name]) for name in PLACE.names]
 
 
 def _spans(places: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import Ragged, covered, offsets_of
+from tillhouse.llm.arrays import Ragged, covered, offsets_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -41,6 +41,11 @@ class Words:
         """Arrange one value per word in one row per text."""
         return Ragged(values, self.offsets)
 
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every `size` consecutive words of a text: that text, and the first word's number."""
+        counts = np.maximum(self.counts - size + 1, 0)
+        return np.repeat(np.arange(len(counts)), counts), ranges(self.offsets[:-1], counts)
+
     def joined(self, keep: np.ndarray, counts: np.ndarray) -> pa.Array:
         """Deal the kept words into rows of so many words, each joined by single spaces."""
         kept = self.spellings.to_binary().filter(keep)
