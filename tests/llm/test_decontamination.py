@@ -38,7 +38,8 @@ def two_letter_texts(seed, count, longest):
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 700])
 def test_hits_equal_brute_force_in_one_block_or_several(spark, block_bytes):
-    items = two_letter_texts(1, 12, 25) + [(20, None), (21, "..."), (None, "梦"), (2, prose("again"))]
+    items = two_letter_texts(1, 12, 25)
+    items += [(20, None), (21, "..."), (None, "梦"), (2, prose("again"))]
     items += [(22, "same " * 15)] * 2
     rows = two_letter_texts(2, 60, 120) + odd_rows() + [(70, "Same! " * 5000), (71, "SAME " * 12)]
     found = find_contamination(
@@ -56,7 +57,8 @@ def test_removal_starts_at_a_twentieth_of_the_words(spark):
     rows = documents(spark, [*rows, (1, "a namesake"), (None, None)])
     kept = drop_contaminated(rows, documents(spark, [(1, passage)], ITEMS))
     assert kept.columns == rows.columns
-    assert_rows(kept.selectExpr("doc_id", "length(text) > 99"), [(2, True), (1, False), (None, None)])
+    expected = [(2, True), (1, False), (None, None)]
+    assert_rows(kept.selectExpr("doc_id", "length(text) > 99"), expected)
 
 
 def test_a_match_never_runs_on_into_the_next_document(spark):

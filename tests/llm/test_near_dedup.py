@@ -47,7 +47,8 @@ def test_components_equal_brute_force(wide_spark, size):
     chain = [numbered(10 * step, 100) for step in range(25)]
     texts = [*loose_crowd, *chain, "Word", " word\n", "É", "é", "a b", "a b a b a b", "b a b"]
     ids = random.Random(1).sample(range(len(texts)), len(texts))
-    rows = [*zip(ids, texts), *odd_rows(), (8000, prose("nameless")), (8001, prose("other").upper())]
+    rows = [*zip(ids, texts), *odd_rows()]
+    rows += [(8000, prose("nameless")), (8001, prose("other").upper())]
     found = find_near_copies(documents(wide_spark, rows), BottomK(shingle_words=size))
     assert_rows(found.drop("text_hash"), brute_force(rows, size))
 

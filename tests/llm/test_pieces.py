@@ -53,7 +53,8 @@ def test_unigram_ids_equal_the_librarys():
     own, theirs = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
     ids = own.encode(pa.array(texts))
     assert ids.to_lists().to_pylist() == theirs.encode(texts)
-    assert own.decode(ids).cast(pa.string()).to_pylist() == list(map(theirs.decode, theirs.encode(texts)))
+    decoded = [theirs.decode(pieces) for pieces in theirs.encode(texts)]
+    assert own.decode(ids).cast(pa.string()).to_pylist() == decoded
 
 
 def test_odd_rows_come_back_unchanged(spark, model):

@@ -36,12 +36,14 @@ def test_near_dedup_matches_all_pairs(spark, small_inputs):
 
 def test_tokens_and_pieces_match_their_libraries(spark, medium_inputs):
     ids, texts = map(list, zip(*stored(medium_inputs, "documents", "doc_id", "text")))
-    tokens = Tokenizer.from_file(queries.vocabulary_path(queries.BYTE_VOCABULARY)).encode_batch(texts)
+    tokenizer = Tokenizer.from_file(queries.vocabulary_path(queries.BYTE_VOCABULARY))
+    tokens = tokenizer.encode_batch(texts)
     counted = queries.token_counts(spark, medium_inputs)
     assert_rows(counted.select("doc_id", "n_tokens"), zip(ids, map(len, tokens)))
     library = SentencePieceProcessor(model_file=queries.vocabulary_path(queries.PIECE_VOCABULARY))
     encoded = queries.sentencepiece(spark, medium_inputs).where("round_trip")
-    assert dict(listed(encoded.select("doc_id", "piece_ids"))) == dict(zip(ids, library.encode(texts)))
+    expected = dict(zip(ids, library.encode(texts)))
+    assert dict(listed(encoded.select("doc_id", "piece_ids"))) == expected
 
 
 def test_held_out_languages(spark, medium_inputs):
@@ -68,7 +70,8 @@ def test_held_out_labels(spark, medium_inputs, tmp_path, query, label, verdict,
 def test_shards_are_even_and_keep_equal_texts_together(spark, medium_inputs):
     found = queries.sharding(spark, medium_inputs).collect()
     texts = {i: text.encode() for i, text in stored(medium_inputs, "documents", "doc_id", "text")}
-    assert sorted(row[:3] for row in found) == [(i, len(t) + 1, zlib.crc32(t)) for i, t in texts.items()]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in found) == expected
     sizes = Counter(row.shard for row in found)
     assert sorted(sizes) == list(range(16)) and np.ptp(list(sizes.values())) <= 1
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))

@@ -23,7 +23,8 @@ def brute_force(rows, window):
         for _, phrase in windows(words):
             first.setdefault(phrase, doc_id)
     for doc_id, words in split:
-        again = [at for at, phrase in windows(words) if doc_id is not None and first[phrase] < doc_id]
+        judged = windows(words if doc_id is not None else [])
+        again = [at for at, phrase in judged if first[phrase] < doc_id]
         removed = {at + step for at in again for step in range(window)}
         kept = b" ".join(word for at, word in enumerate(words) if at not in removed)
         yield doc_id, len(words), len(removed), kept.decode()

@@ -77,7 +77,7 @@ def test_truncation_finds_the_longest_prefix_although_counts_can_fall(
 
 def test_broken_utf8_reads_as_replacement_characters(spark, counter, library):
     # Deliberately corrupted for the test: "a", a stray continuation byte, "b".
-    broken = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("618062")).alias("text"))
+    broken = spark.range(1).selectExpr("id AS doc_id", "X'618062' AS text")
     counted = count_tokens(broken.withColumn("text", F.col("text").cast("string")), counter)
     assert counted.first().n_tokens == len(library.encode("a�b").ids)
 

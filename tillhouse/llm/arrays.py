@@ -97,7 +97,8 @@ class Ragged:
         """View Arrow strings or bytes as rows of numbers."""
         _, offsets, data = rows.buffers()
         wide = rows.type in (pa.large_binary(), pa.large_string())
-        offsets = np.frombuffer(offsets, np.int64 if wide else np.int32, rows.offset + len(rows) + 1)
+        needed = rows.offset + len(rows) + 1
+        offsets = np.frombuffer(offsets, np.int64 if wide else np.int32, needed)
         offsets = offsets[rows.offset :].astype(np.int64)
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)

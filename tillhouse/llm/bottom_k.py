@@ -39,7 +39,7 @@ class BottomK:
 
     @property
     def least_shared(self) -> int:
-        """So many of the k smallest values of a linked pair's union are in both, but for bad luck."""
+        """So many of the k smallest values of a linked pair's union are almost surely in both."""
         p, chance = self.min_percent / 100, 0.0
         for shared in range(self.k):
             chance += math.comb(self.k, shared) * p**shared * (1 - p) ** (self.k - shared)
@@ -80,7 +80,7 @@ class BottomK:
     def needed_overlap(self, size: Column) -> Column:
         """How many values the sketch of a set of this size shares with that of any partner.
 
-        That is the greater of what the estimate asks for and what is certain: a sketch loses no more
+        It is the greater of what the estimate asks for and what is certain: a sketch loses no more
         values than one of the sets has to itself.
         """
         values = F.least(size, F.lit(self.k))

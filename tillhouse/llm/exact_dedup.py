@@ -48,7 +48,8 @@ def find_copies(documents: DataFrame) -> DataFrame:
     digests = _digests(documents).withColumn("row", F.monotonically_increasing_id())
     rows = settle(digests)
     buckets = _buckets_for(rows, F.col("size"))
-    groups = settle(_filled(_entries(documents), buckets, with_content=False).dropna(subset="digest"))
+    index = _filled(_entries(documents), buckets, with_content=False)
+    groups = settle(index.dropna(subset="digest"))
 
     preferred = ["digest", "code_points", F.struct(F.col("doc_id").alias("id")).alias("keeper")]
     first_rows = rows.groupBy(*preferred).agg(F.min("row").alias("keep_row"))

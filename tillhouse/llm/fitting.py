@@ -71,7 +71,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float) -> Logistic:
-        """Fit with Platt's softened targets, which keep a separable sample from giving certainty."""
+        """Fit to Platt's softened targets, which keep a separable sample from giving certainty."""
         positives = labels.sum()
         negatives = len(labels) - positives
         targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))

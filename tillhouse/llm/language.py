@@ -40,7 +40,7 @@ class LanguageFilters:
     false_positive_rates: np.ndarray
 
     def identify(self, batch: pa.Array) -> Columns:
-        """The language of each text, the share of its n-grams in that language, and their number."""
+        """Each text's language, the share of its n-grams in that language, and their number."""
         words = letter_words(batch)
         distinct, which = words.spellings.distinct()
         ngrams, owners = _ngrams(distinct)

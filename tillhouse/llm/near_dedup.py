@@ -59,7 +59,8 @@ def find_near_copies(documents: DataFrame, rule: BottomK = BottomK()) -> DataFra
 
 def drop_near_copies(documents: DataFrame, rule: BottomK = BottomK()) -> DataFrame:
     """Exactly one row of each component, with all of its columns: one with the smallest id."""
-    return one_row_each(documents, _grouped(documents, rule).where(F.struct(*KEY) == F.col("keeper")))
+    keepers = _grouped(documents, rule).where(F.struct(*KEY) == F.col("keeper"))
+    return one_row_each(documents, keepers)
 
 
 def _grouped(documents: DataFrame, rule: BottomK) -> DataFrame:
@@ -157,7 +158,7 @@ def _overlaps(members: DataFrame, rule: BottomK) -> DataFrame:
 def _tiles(
     rows: DataFrame, is_probe: Column, probe_blocks: Column, blocks: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The probes, and all rows, copied so that each of the one meets each of the other in a `tile`."""
+    """The probes and all rows, copied so that every probe meets every row in one `tile`."""
 
     def own(count: Column) -> Column:
         return F.pmod(F.xxhash64("node"), count)
@@ -238,7 +239,7 @@ def _crowds(members: DataFrame, rule: BottomK) -> DataFrame:
 
 
 def _crowd_links(crowds: DataFrame, sides: DataFrame, rule: BottomK) -> DataFrame:
-    """Links between components, from the whole sets of each crowd's outsiders and all its members."""
+    """Links between components, from the whole sets of each crowd's outsiders and members."""
     outside, weight = F.expr("component != crowd"), F.col("size") + TEXT_WEIGHT
     sizes = crowds.groupBy("crowd").agg(
         F.count("*").alias("members"),

@@ -87,7 +87,7 @@ class PieceModel:
         self._library = library = SentencePieceProcessor(model_proto=serialized)
         model_type, types = _types(serialized)
         if model_type not in (UNIGRAM_MODEL, BPE_MODEL) or {USER_DEFINED, UNUSED} & set(types):
-            raise ValueError("Only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError("The model must be unigram or BPE, without user-defined pieces")
         names = library.id_to_piece(list(range(len(types))))
         scores = library.get_score(list(range(len(types))))
         pieces = [name if kind == NORMAL else "" for name, kind in zip(names, types)]

@@ -4,7 +4,7 @@ See Blum and Mitchell, "Combining labeled and unlabeled data with co-training" (
 
 The content view sees which words a text uses. The page view sees none of them, only the page's
 metadata, size and layout. Each has its own logistic regression. In every exchange both score all
-unlabelled documents, and each hands its most confident verdicts to the other as new examples. In the
+unlabelled documents, and each hands its surest verdicts to the other as new examples. In the
 end their calibrated log-odds are combined by a third regression.
 """
 
@@ -101,7 +101,7 @@ def co_train(
     min_confidence: float = 0.9,
     max_examples: int = 10_000,
 ) -> QualityModel:
-    """Train on `page_views` and at most `max_examples` labels, which are 0 for bad and more for good.
+    """Train on `page_views` and at most `max_examples` labels: 0 for bad, and more for good.
 
     In an exchange a view passes on up to `growth` times as many verdicts as there are examples, in
     the labels' ratio of good to bad, and only those of at least `min_confidence`. With one class
@@ -210,7 +210,9 @@ def _layout(batch: pa.Array) -> np.ndarray:
     codec, sizes = pa.Codec("lz4_raw"), pages.lengths + 1
     packed = [codec.compress(text).size for text in batch.cast(pa.binary()).to_pylist()]
     lines = shares[:, ord("\n")] * pages.lengths + 1
-    shape = packed / sizes, np.log(sizes) / 8, np.log(sizes / lines) / 8, 1 / lines, 32 / (sizes + 32)
+    lengths = np.log(sizes) / 8, np.log(sizes / lines) / 8
+    shortness = 1 / lines, 32 / (sizes + 32)
+    shape = packed / sizes, *lengths, *shortness
     return np.column_stack([np.sqrt(make_up), *shape])
 
 

@@ -47,7 +47,7 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a 13-word passage of the benchmark, and of which items.
+    """How many words of each document lie in a 13-word benchmark passage, and from which items.
 
     A document is contaminated from a twentieth of its words on.
     """
@@ -78,7 +78,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word passages of earlier ones, and what is left."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,9 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(read_table(spark, data_dir, "documents"), rule).drop("text_hash")
 
 
-def sentencepiece(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sentencepiece(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The piece ids of each document, and whether they decode to the same text."""
     model = PieceModel.load(vocabulary_path(PIECE_VOCABULARY, tokenizer_dir))
     return encode_and_verify(read_table(spark, data_dir, "documents"), model)

@@ -46,12 +46,13 @@ def assign_shards(
     """Add each row's `shard` and its `slot`, which counts from 0 within the shard.
 
     `links` has the document ids `a` and `b`. Without a `weight`, the shards' row counts are at most
-    one apart. With one, a whole number such as a size that counts as 1 if it is null or lower, their
+    one apart. With one, an integer such as a size that counts as at least 1, even if null, their
     sums are even up to a few documents. Balance comes first: a linked group larger than a shard is
     divided. Passes end once the possible moves are below `tolerance` of the linked weight.
 
-    Of rows that share an id, one stands for it in the links. The others, and rows without an id, are
-    placed as unlinked. Links to unknown ids are ignored. Columns named like the new ones are replaced.
+    Of rows that share an id, one stands for it in the links. The others, and rows without an id,
+    are placed as unlinked. Links to unknown ids are ignored. Columns named like the new ones are
+    replaced.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must be from 1 to {MAX_SHARDS}")
@@ -82,7 +83,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a new folder with one subfolder per shard, whose files in name order follow the slots."""
+    """Write a new folder with a subfolder per shard, whose files in name order follow the slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
@@ -187,7 +188,8 @@ def _move(current: _Placement, room: np.ndarray) -> DataFrame:
 def _edges(links: DataFrame) -> DataFrame:
     """Each link in both directions, and one from each linked node to itself."""
     ends = links.select(*(F.col(end).cast("long") for end in "ab")).where("a != b")
-    pairs = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x in "ab" for y in "ab"]
+    ways = ("ab", "ba", "aa", "bb")
+    pairs = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ways]
     return ends.select(F.inline(F.array(*pairs))).distinct()
 
 

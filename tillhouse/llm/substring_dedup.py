@@ -179,7 +179,9 @@ def _subtree_repeats(
     yield _columns(_chained(places[repeated]))
 
 
-def _repeats_earlier(words: Words, starts: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+def _repeats_earlier(
+    words: Words, starts: np.ndarray, places: np.ndarray, window: int
+) -> np.ndarray:
     """Mark the leaves that hang below a deep node beside one of a smaller document id."""
     nodes = deep_nodes(words.spellings.distinct()[1], starts, window)
     repeated = np.zeros(len(starts), bool)
@@ -191,7 +193,8 @@ def _chained(windows: np.ndarray) -> np.ndarray:
     """Unite each document's windows that overlap or touch into maximal stretches."""
     windows = windows[np.lexsort([windows["start"], windows["version"], windows["doc_id"]])]
     ends = windows["start"] + windows["length"]
-    first = run_starts(windows["doc_id"], windows["version"]) | (windows["start"] > np.roll(ends, 1))
+    after_gap = windows["start"] > np.roll(ends, 1)
+    first = run_starts(windows["doc_id"], windows["version"]) | after_gap
     stretches = windows[first]
     stretches["length"] = ends[np.roll(first, -1)] - stretches["start"]
     return stretches

@@ -27,6 +27,8 @@ ROW_BYTES = 64
 # A hot key's rows are dealt out in portions of about this many.
 PORTION_ROWS = 256
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 Step = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
@@ -86,13 +88,13 @@ def chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Stage rows in shared storage, and have Spark free the shuffle files that led to them."""
-    conf, cleanup = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(cleanup)
-    conf.set(cleanup, True)
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    conf.set(SHUFFLE_CLEANUP_SETTING, True)
     try:
         return stage(rows)
     finally:
-        conf.set(cleanup, before)
+        conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def join_counted(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str) -> DataFrame:
@@ -106,7 +108,8 @@ def join_counted(rows: DataFrame, groups: DataFrame, key: str, size: str, spread
     wanted = F.least(F.ceil(F.col(size) / PORTION_ROWS), F.lit(4 * tasks))
     hot = F.broadcast(largest.select(key, wanted.alias("_portions")))
     portions = F.coalesce("_portions", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_portions", F.pmod(F.xxhash64(spread), portions))
+    portion = F.pmod(F.xxhash64(spread), portions)
+    dealt = rows.join(hot, key, "left").withColumn("_portions", portion)
     copied = groups.join(hot, key, "left").withColumn(
         "_portions", F.explode(F.sequence(F.lit(0), portions - 1))
     )

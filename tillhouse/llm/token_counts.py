@@ -96,7 +96,8 @@ class PrefixCounter:
         to_bytes = _stand_ins_for_bytes()
         pieces = [piece.translate(to_bytes) for piece in model["vocab"]]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        ranks = {(a.translate(to_bytes), b.translate(to_bytes)): r for r, (a, b) in enumerate(pairs)}
+        spelled = (tuple(part.translate(to_bytes) for part in pair) for pair in pairs)
+        ranks = {pair: rank for rank, pair in enumerate(spelled)}
         specials = tuple(token["content"] for token in spec["added_tokens"])
         return cls(Lattice(pieces, merges=Merges(pieces, ranks)), specials)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, SortedHashes, mix, offsets_of
+from tillhouse.llm.arrays import Ragged, SortedHashes, mix, offsets_of, run_starts
 from tillhouse.llm.documents import texts
 from tillhouse.llm.fitting import label_sample, minimise, sigmoid
 from tillhouse.llm.tasks import Columns, map_chunks, map_texts, settle
@@ -90,7 +90,8 @@ class ToxicityModel:
     ordinal: OrdinalModel
 
     def score(self, batch: pa.Array) -> Columns:
-        grades, chances = self.ordinal.grades, self.ordinal.probabilities(_features(batch, self.terms))
+        grades = self.ordinal.grades
+        chances = self.ordinal.probabilities(_features(batch, self.terms))
         median = grades[(chances.cumsum(axis=1) >= 0.5).argmax(axis=1)]
         return chances @ grades, median, chances[:, grades > 0].sum(axis=1).clip(0, 1), median > 0
 
@@ -101,7 +102,7 @@ def learn_toxicity(
     column: str = "toxic",
     refine_into: int = 1,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
+    max_terms: int = 10_000,
     penalty: float = 0.02,
 ) -> ToxicityModel:
     """Fit the model to the grades in a `column` of `labels`, on at most `max_examples` documents.
@@ -150,7 +151,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A row of term hashes for each different word, and which row each word has."""
     distinct, which = words.spellings.distinct()
-    stems = [distinct.slices(distinct.starts, np.minimum(distinct.lengths, n)) for n in STEM_LENGTHS]
+    stems = [distinct.slices(distinct.starts, distinct.lengths.clip(max=n)) for n in STEM_LENGTHS]
     kinds = [mix(spelled.hashes() + kind) for kind, spelled in enumerate([distinct, *stems])]
     return np.stack(kinds, axis=1), which
 
@@ -169,7 +170,7 @@ def _features(batch: pa.Array, terms: SortedHashes) -> SparseRows:
 
 def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     """The terms that are most clearly in more of the toxic examples than of the harmless ones."""
-    toxic, harmless = examples.agg(F.count_if(F.expr("label > 0")), F.count_if(F.expr("label = 0"))).first()
+    toxic, harmless = examples.selectExpr("count_if(label > 0)", "count_if(label = 0)").first()
     if not toxic or not harmless:
         return np.zeros(0, np.uint64)
 
@@ -184,7 +185,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
         surprise(a, a + b, toxic) + surprise(b, a + b, harmless)
         for a, b in [with_term, (toxic - with_term[0], harmless - with_term[1])]
     )
-    telling = counts.where((F.col("a") * harmless > F.col("b") * toxic) & (evidence >= MIN_EVIDENCE))
+    leans_toxic = F.col("a") * harmless > F.col("b") * toxic
+    telling = counts.where(leans_toxic & (evidence >= MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "term").limit(limit).collect()
     return np.array([row.term for row in best], np.int64).view(np.uint64)
 
@@ -194,7 +196,10 @@ def _count_terms(chunk: pa.RecordBatch) -> Columns:
     words = letter_words(chunk["text"])
     hashes, which = _terms(words)
     terms, numbers = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(words.by_text(which).owners[:, None] << 32 | numbers.reshape(hashes.shape)[which], return_counts=True)[0]
+    uses = words.by_text(which).owners[:, None] << 32 | numbers.reshape(hashes.shape)[which]
+    uses = np.sort(uses, axis=None)
+    pairs = uses[run_starts(uses)]
     toxic = chunk["label"].to_numpy()[pairs >> 32] > 0
-    counts = (np.bincount(pairs[side] & 0xFFFFFFFF, minlength=len(terms)) for side in (toxic, ~toxic))
+    term = pairs & 0xFFFFFFFF
+    counts = (np.bincount(term[side], minlength=len(terms)) for side in (toxic, ~toxic))
     return terms.view(np.int64), *counts

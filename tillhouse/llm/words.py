@@ -24,7 +24,7 @@ _ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts: those of text `i` are numbers `offsets[i]` to `offsets[i + 1]`."""
+    """The words of several texts, numbered through: text `i` has those from `offsets[i]` on."""
 
     spellings: Ragged
     offsets: np.ndarray
