@@ -18,7 +18,6 @@ from tillhouse.sources.embedded import embedded_database
 from tillhouse.sources.inputs import inline_rows
 from tillhouse.sources.jdbc import Database, DatabaseTable
 from tillhouse.sources.load_source import read_source
-from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import LOADED_ROWS, RAW_SALES, REFUSED_LINES, SOURCE_ROWS
 
 

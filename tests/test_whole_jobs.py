@@ -77,13 +77,15 @@ def test_the_daily_job_stores_each_sale_once_when_it_is_stopped_and_run_again(sp
 
 @pytest.fixture
 def feeds(spark, warehouse):
-    """A new customer, a sale that moves to January, and two equal sales, for a shop that is set up."""
-    nightly.set_up(warehouse, frame(spark, RAW_CUSTOMERS, CUSTOMERS), frame(spark, RAW_SALES, SALES))
+    """Set up the shop, and offer a customer, a sale that moves to January and two equal sales."""
+    history = frame(spark, RAW_CUSTOMERS, CUSTOMERS), frame(spark, RAW_SALES, SALES)
+    nightly.set_up(warehouse, *history)
+    arrival = (ARRIVAL, *sale(None, "2024-05-01", "30.00", customer=3)[1:])
     offers = [(1, *sale(1001, "2024-01-31", "7.00")), (2, *sale(None, None))]
     return (
         frame(spark, OFFERED_CUSTOMERS, [(1, 3, "eva", None, None)]),
         frame(spark, OFFERED_SALES, offers),
-        frame(spark, NEW_SALES, [(ARRIVAL, *sale(None, "2024-05-01", "30.00", customer=3)[1:])] * 2),
+        frame(spark, NEW_SALES, [arrival] * 2),
     )
 
 

@@ -180,7 +180,8 @@ def test_watermarks_need_the_exact_process_name(query):
 
 def test_merge_preview_of_every_action(query):
     stored = [sale(1, None, None), sale(2, None)]
-    offered = [sale(None, None), sale(3, None), sale(3, None), stored[0], sale(2, None, product="Mesa")]
+    changed = sale(2, None, product="Mesa")
+    offered = [sale(None, None), sale(3, None), sale(3, None), stored[0], changed]
     offers = [(number, *row) for number, row in enumerate(offered)]
     expected = [(0, None, False, "rejected"), (1, 3, False, "superseded"), (2, 3, False, "insert")]
     expected += [(3, 1, True, "unchanged"), (4, 2, True, "update")]
@@ -188,7 +189,8 @@ def test_merge_preview_of_every_action(query):
 
 
 def test_duplicates_need_a_customer_and_a_time(query):
-    twins = [sale(n, "2025-01-01", None, product=p) for n, p in enumerate([" MESA", "mesa", "mesa"])]
+    spellings = [" MESA", "mesa", "mesa"]
+    twins = [sale(n, "2025-01-01", None, product=name) for n, name in enumerate(spellings)]
     others = [sale(5, None), sale(6, None), sale(7, "2025-01-01", None, product="mesa\t")]
     assert_rows(query("duplicate_sales", {RAW_SALES: twins + others}), [(1, 0, 3, 0), (2, 0, 3, 0)])
 
@@ -204,7 +206,8 @@ def test_a_feed_in_wider_types_can_overflow_its_table(spark, tmp_path):
     (tmp_path / "usual").mkdir()
     write_inputs(tmp_path / "usual", {})
     for table in (OFFERED_CUSTOMERS, ROW_FEED):
-        (tmp_path / f"{table.name}.parquet").symlink_to(tmp_path / "usual" / f"{table.name}.parquet")
+        file = f"{table.name}.parquet"
+        (tmp_path / file).symlink_to(tmp_path / "usual" / file)
     wider = OFFERED_SALES.schema.toDDL().replace(" INT", " BIGINT").replace("(12,2)", "(20,2)")
     offers = [sale(None, None, "10000000000.00", 2**31, product="x" * 101)]
     offers += [sale(1, None, "9999999999.99", 2**31 - 1, product="x" * 100)]
@@ -267,7 +270,11 @@ SHOP_REPORTS = {
         (APR, "new", 1, -4, 0),
         (APR, "returned", 1, 0, 0),
     ],
-    "signup_cohort_revenue": [(FEB, -1, 2, 1, 10, 10), (FEB, 0, 2, 2, 30, 40), (FEB, 2, 2, 1, 0, 40)],
+    "signup_cohort_revenue": [
+        (FEB, -1, 2, 1, 10, 10),
+        (FEB, 0, 2, 2, 30, 40),
+        (FEB, 2, 2, 1, 0, 40),
+    ],
     "channel_revenue_totals": [
         ("canal_mes", "web", JAN, 10, 1, 10, 1),
         ("canal_mes", "web", FEB, 30, 2, 15, 2),

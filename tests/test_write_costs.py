@@ -83,7 +83,8 @@ def test_a_batch_writes_only_the_customer_months_that_it_changes(spark, warehous
         with warehouse.change() as change:
             add_to_monthly_sales(change, frame(spark, RAW_SALES, batch))
     written = written_rows(before, warehouse.snapshot(), MONTHLY_SALES)
-    assert_rows(written.select("cliente_id", "mes", "total_ingresos"), [(1, day("2024-02-01"), 115)])
+    expected = [(1, day("2024-02-01"), 115)]
+    assert_rows(written.select("cliente_id", "mes", "total_ingresos"), expected)
 
 
 def test_revisions_are_folded_in_from_time_to_time(spark, warehouse, monkeypatch):
@@ -124,7 +125,7 @@ def test_the_mart_revises_only_the_totals_that_gain_or_lose_a_day(spark, warehou
 def test_the_list_of_folders_stays_short_over_fifty_batches(spark, warehouse):
     inbox, sold = scratch_path(spark, "inbox"), [sale_row(n, "2025-09-18") for n in range(50)]
     frame(spark, LOADED_ROWS, sold).write.option("maxRecordsPerFile", 1).parquet(inbox)
-    stream = spark.readStream.schema(LOADED_ROWS.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    stream = spark.readStream.schema(LOADED_ROWS.schema).load(inbox, maxFilesPerTrigger=1)
     lengths = []
 
     def append(change, batch):

@@ -43,7 +43,8 @@ VIEWS = {
             SELECT cliente_id, {_TOTAL} AS total
             FROM {{sales}}
             WHERE fecha_venta >= (
-                SELECT CAST(date(max(fecha_venta)) - {TRAILING_DAYS} AS TIMESTAMP_NTZ) FROM {{sales}})
+                SELECT CAST(date(max(fecha_venta)) - {TRAILING_DAYS} AS TIMESTAMP_NTZ)
+                FROM {{sales}})
             GROUP BY cliente_id
         ), best AS (
             SELECT cliente_id, nombre, total

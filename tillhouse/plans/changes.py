@@ -24,7 +24,7 @@ def retired_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFra
 def exchanged_rows(
     snapshot: Snapshot, table: TableSpec, earlier_folders: Collection[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that were retired, and those that were written, since the table had these folders."""
+    """The rows that were retired and those that were written since the table had these folders."""
     then, now = {*earlier_folders}, {*snapshot.folders(table)}
     return tuple(snapshot.read_folders(table, sorted(side)) for side in (then - now, now - then))
 

@@ -71,7 +71,7 @@ def daily_refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply new and corrected sales and refresh the days that they touch; return all days.
 
     Each id's latest message replaces the stored sale. Both the day that a sale leaves and the day
-    that it enters are recomputed, so the totals equal those of a full refresh. The sales are kept by
+    that it enters are recomputed, so the totals equal those of a full refresh. Sales are kept by
     day, so no other day is rewritten.
     """
     warehouse = copy_inputs(spark, data_dir, RAW_SALES, grain="day")

@@ -69,7 +69,9 @@ def run_night(
             insert_missing(change, offers)
 
         def take_sales() -> None:
-            offers = accepted_offers(change, offered_sales, RAW_SALES, SALES_WITHOUT_ID, latest=True)
+            offers = accepted_offers(
+                change, offered_sales, RAW_SALES, SALES_WITHOUT_ID, latest=True
+            )
             upsert(change, offers)
             append_with_new_keys(change, new_sales)
 
@@ -111,7 +113,8 @@ def _mart(change: Change) -> DataFrame:
     next_month = _next_month(start)
     opening = cleaned_sales(change.read(RAW_SALES, start, days_before(next_month, 1)))
     months = current_rows(change, MONTHLY_METRICS).where(dated_within("mes", next_month))
-    window = opening.select("cliente_id", "monto").union(months.select("cliente_id", "total_ingresos"))
+    whole_months = months.select("cliente_id", "total_ingresos")
+    window = opening.select("cliente_id", "monto").union(whole_months)
     return best_customers(window, change.read(RAW_CUSTOMERS))
 
 
@@ -124,7 +127,8 @@ def _require_agreement(change: Change) -> None:
     undated = daily_totals(change.read_periods(RAW_SALES, [UNDATED]))
     days = change.read(DAILY_TOTALS).select(undated.columns).union(undated)
     negated = days.select(month_of("fecha"), -F.col("total_monto"), -F.col("cantidad_ventas"))
-    months = current_rows(change, MONTHLY_METRICS).select("mes", "total_ingresos", "cantidad_ventas")
+    stored = current_rows(change, MONTHLY_METRICS)
+    months = stored.select("mes", "total_ingresos", "cantidad_ventas")
     differs = (F.sum("total_ingresos") != 0) | (F.sum("cantidad_ventas") != 0)
     compared = months.union(negated).groupBy("mes").agg(differs.alias("differs"))
     if wrong := compared.where("differs").orderBy("mes").collect():

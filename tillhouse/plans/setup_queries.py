@@ -64,7 +64,8 @@ def build_sales_models(
     this session also knows them by their bare names.
     """
     database = database or scratch_database(spark)
-    inputs = read_inputs(spark, data_dir, RAW_CUSTOMERS, RAW_SALES, OFFERED_CUSTOMERS, OFFERED_SALES)
+    tables = (RAW_CUSTOMERS, RAW_SALES, OFFERED_CUSTOMERS, OFFERED_SALES)
+    inputs = read_inputs(spark, data_dir, *tables)
     mart = model_build.build_models(Warehouse.scratch(spark), *inputs, database)
     for name in VIEWS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {database}.{name}")
@@ -112,7 +113,8 @@ def enforce_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     text that is too long is refused whole, and then loaded again with those rows in a quarantine.
     """
     warehouse = setup.copy_inputs(spark, data_dir, RAW_CUSTOMERS, RAW_SALES)
-    customers, sales, lines = read_inputs(spark, data_dir, OFFERED_CUSTOMERS, OFFERED_SALES, SALE_LINES)
+    customers, sales = read_inputs(spark, data_dir, OFFERED_CUSTOMERS, OFFERED_SALES)
+    lines = read_input(spark, data_dir, SALE_LINES)
     feeds = {
         OFFERED_CUSTOMERS.name: (customers, "envio_id", RAW_CUSTOMERS, OVERLONG_CUSTOMERS),
         OFFERED_SALES.name: (sales, "envio_id", RAW_SALES, OVERLONG_SALES),

@@ -63,7 +63,7 @@ def observed(observation: Observation, patience_seconds: float = 300) -> dict[st
     deadline = time.monotonic() + patience_seconds
     while not observation._jo.future().isCompleted():
         if time.monotonic() > deadline:
-            raise TimeoutError(f"Spark did not report a step's figures; raise {EVENT_QUEUE_SETTING}")
+            raise TimeoutError(f"Spark lost a step's figures; raise {EVENT_QUEUE_SETTING}")
         time.sleep(0.002)
     return observation.get
 

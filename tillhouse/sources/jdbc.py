@@ -146,7 +146,8 @@ class Database:
             clear = f"DELETE FROM {table.name}" + self._where_dated(table, {">=": since})
         expected = rows.count()
         with self._work_table(table) as work:
-            writer = rows.select(*map(_as_sent, table.fields)).repartition(self._connections, *table.key).write
+            sent = rows.select(*map(_as_sent, table.fields))
+            writer = sent.repartition(self._connections, *table.key).write
             writer.format("jdbc").options(**self._options, dbtable=work).mode("append").save()
             with self._transaction() as sql:
                 (written,) = self._numbers(sql, f"SELECT COUNT(*) FROM {work}")
@@ -159,7 +160,7 @@ class Database:
         return stored
 
     def _even_cuts(self, selected: str, key: str) -> list[int]:
-        """Keys that divide the rows evenly. The database counts ranges, and full ones are halved."""
+        """Keys that divide the rows evenly. The database counts ranges; full ones are halved."""
 
         def measure(where: str = "") -> _KeyRange:
             statement = f"SELECT MIN({key}), MAX({key}), COUNT({key}) FROM {selected} {where}"
@@ -233,7 +234,10 @@ class Database:
     def _work_table(self, table: TableSpec) -> Iterator[str]:
         """A new table without constraints, which is dropped again afterwards."""
         name = f"work_{uuid4().hex[:16]}"
-        columns = (f"{f.name} {ISO_DATE}" if f.type == DATE else self._column(f) for f in table.fields)
+        columns = (
+            f"{field.name} {ISO_DATE}" if field.type == DATE else self._column(field)
+            for field in table.fields
+        )
         with self._transaction() as sql:
             sql.executeUpdate(f"CREATE TABLE {name} ({', '.join(columns)})")
         try:

@@ -314,7 +314,8 @@ class Warehouse:
 
         Returns the views' names. These end in a hash of the root, so warehouses never share one.
         """
-        views = [f"{database}.{table.name}_{zlib.crc32(self.root.encode()):08x}" for table in tables]
+        suffix = f"{zlib.crc32(self.root.encode()):08x}"
+        views = [f"{database}.{table.name}_{suffix}" for table in tables]
         with self.change() as change:
             for table, view in zip(tables, views):
                 mark = f"views of {table.name}"
