@@ -11,6 +11,10 @@ class SharedFiles:
         self._uri = spark._jvm.java.net.URI
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, which means the same to every process."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -45,7 +49,7 @@ class SharedFiles:
             stream.write(content)
         finally:
             stream.close()
-        return self._fs.makeQualified(self._path(path)).toString()
+        return self.qualified(path)
 
     def create_text(self, path: str, text: str) -> None:
         self.create(path, text.encode())

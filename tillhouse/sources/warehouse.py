@@ -18,9 +18,8 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
-from posixpath import abspath, basename
+from posixpath import basename
 from typing import Any, Literal
-from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -129,7 +128,8 @@ class Snapshot:
     def as_sql(self, table: TableSpec) -> str:
         """A Spark SQL query for the table's rows."""
         if folders := self.folders(table):
-            files = f"{self.warehouse.root}/{{{','.join(folders)}}}".replace("`", "``")
+            root = SharedFiles(self.spark, self.warehouse.root).qualified(self.warehouse.root)
+            files = f"{root}/{{{','.join(folders)}}}".replace("`", "``")
             return f"SELECT {', '.join(table.columns)} FROM parquet.`{files}`"
         nulls = (f"CAST(NULL AS {f.type.simpleString()}) AS {f.name}" for f in table.fields)
         return f"SELECT {', '.join(nulls)} WHERE false"
@@ -275,7 +275,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, grain: Grain = "month"):
         self.spark = spark
-        self.root = root.rstrip("/") if urlparse(root).scheme else abspath(root)
+        self.root = root.rstrip("/")
         self._grain = grain
         self._files = SharedFiles(spark, root)
         self._last_seen = 0
