@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import NotSetUp, refuse_if_any
 from tillhouse.functions.dates import dated_within
-from tillhouse.tables import DATE, SHOP_TIME, TEXT, UTC_TIME, Field, TableSpec
+from tillhouse.tables import BIGINT, DATE, SHOP_TIME, TEXT, UTC_TIME, Field, TableSpec
 
 ENVIRONMENT_PREFIX = "TILLHOUSE_JDBC_"
 
@@ -99,6 +99,7 @@ class Database:
 
         The database applies the filter. The ranges hold about equally many of the selected rows, so
         neither a recent slice of a long table nor an outlying key leaves all to a single reader.
+        A table keyed by day or name is small, and is read over one connection.
         """
         (key,) = table.key
         dated = self._where_dated(table, {">=": first, "<=": last, ">": after})
@@ -107,7 +108,7 @@ class Database:
             for f in table.fields
         )
         selected = f"(SELECT {columns} FROM {table.name}{dated}) selected"
-        cuts = self._even_cuts(selected, key)
+        cuts = self._even_cuts(selected, key) if table.schema[key].dataType == BIGINT else []
         lower = ["1 = 1", *(f"{key} >= {cut}" for cut in cuts)]
         upper = [*(f"({key} < {cut} OR {key} IS NULL)" for cut in cuts), "1 = 1"]
         ranges = [f"{low} AND {high}" for low, high in zip(lower, upper, strict=True)]
