@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,8 @@ TILE_MEMBERS = 4096
 TILE_SHINGLES = 1 << 18
 # What a text weighs in a tile besides its shingles, which bounds the number of short ones.
 TEXT_WEIGHT = 256
-# So many Arrow batches of links are simplified together.
-STAR_BATCHES = 100
+# So many links are simplified together.
+TASK_LINKS = 1_000_000
 
 LINKS = "a long, b long"
 MEMBER = ["node", "size", "signature", "core"]
@@ -264,10 +263,18 @@ def _connected(links: DataFrame) -> DataFrame:
     """Connected components, which take fewer passes once each task has joined up its own links."""
 
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        while portion := list(islice(batches, STAR_BATCHES)):
-            yield _stars(np.stack([end.to_numpy() for end in pa.concat_batches(portion).columns]))
-
-    return connected_components(settle(map_partitions(links.hint("rebalance"), simplify, LINKS)))
+        held = []
+        for batch in batches:
+            held.append(np.stack([end.to_numpy() for end in batch.columns]))
+            if sum(ends.shape[1] for ends in held) >= TASK_LINKS:
+                yield _stars(np.hstack(held))
+                held = []
+        if held:
+            yield _stars(np.hstack(held))
+
+    links = settle(links)
+    portions = links.coalesce(links.count() // TASK_LINKS + 1)
+    return connected_components(map_partitions(portions, simplify, LINKS))
 
 
 def _stars(links: np.ndarray) -> Columns:
