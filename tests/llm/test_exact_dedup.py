@@ -8,7 +8,9 @@ from collections import defaultdict
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows
 from tillhouse.llm.cuckoo import CuckooFilter, CuckooIndex, Entry
+from tillhouse.llm.documents import one_row_each, read_table, text_hash
 from tillhouse.llm.exact_dedup import TextIndex, drop_copies, find_copies
+from tillhouse.llm.tasks import settle
 
 
 def entry(number):
@@ -98,3 +100,9 @@ def test_empty_table(spark):
     nothing = documents(spark, [])
     assert drop_copies(nothing).count() == 0
     assert TextIndex.of(nothing).find(documents(spark, [(1, "a")])).count() == 0
+
+
+def test_picking_whole_rows_shuffles_them_once(wide_spark, small_inputs, capsys):
+    rows = read_table(wide_spark, small_inputs, "documents")
+    one_row_each(rows, settle(rows.select("doc_id", text_hash()))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

@@ -44,6 +44,8 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row, with all of its columns, of each document whose `KEY` is among the wanted ones."""
-    key = F.struct(doc_id(), text_hash()).alias("key")
-    rows = documents.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(wanted.select(F.struct(*KEY).alias("key")), "key", "left_semi").select("row.*")
+    # With keys that are never null, the grouping and the join share one shuffle of the texts.
+    named = F.coalesce(doc_id(), F.lit(0)).alias("id"), F.isnull("doc_id").alias("nameless")
+    keys = wanted.select(*named, "text_hash")
+    rows = documents.select(*named, text_hash(), F.struct("*").alias("row"))
+    return rows.dropDuplicates(keys.columns).join(keys, keys.columns, "left_semi").select("row.*")
