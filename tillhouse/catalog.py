@@ -44,5 +44,7 @@ def ready_made_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the input tables, from the `sql` folder beside the query, if there is any."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
