@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import listed
-from tillhouse.llm.fitting import Logistic, sigmoid
+from tests.support import assert_rows, listed
+from tillhouse.llm.fitting import Logistic, label_sample, sigmoid
 from tillhouse.llm.quality import co_train, page_views, score_quality
 
 PAGES = "doc_id long, text string, source string, lang string"
@@ -44,6 +45,12 @@ def test_fewer_than_two_classes_give_their_smoothed_share(spark, known, score):
     assert [row.quality_score for row in scored.collect()] == pytest.approx([score] * 9, abs=0.01)
 
 
+def test_the_sample_is_the_labels_with_the_lowest_hashes(spark):
+    labels = spark.range(20_000).selectExpr("id % 10000 AS doc_id", "int(id >= 10000) AS quality")
+    lowest = spark.range(10_000).orderBy(F.xxhash64("id")).limit(300)
+    assert_rows(label_sample(labels, "quality", 300), [(row.id, 1) for row in lowest.collect()])
+
+
 def test_logistic_fit_recovers_known_weights():
     chance = np.random.default_rng(1)
     features = chance.normal(loc=3, size=(20_000, 2))

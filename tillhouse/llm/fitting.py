@@ -21,7 +21,12 @@ def label_sample(labels: DataFrame, column: str, limit: int) -> DataFrame:
     Null ids and null or negative labels are left out. An id with several labels gets the highest.
     """
     usable = labels.select(doc_id(), F.col(column).cast("int").alias("label")).dropna()
-    per_id = usable.where("label >= 0").groupBy("doc_id").agg(F.max("label").alias("label"))
+    usable = usable.where("label >= 0")
+    # Only lots that can be among the lowest are ranked, or every task would send `limit` rows.
+    (ids,) = usable.agg(F.approx_count_distinct("doc_id")).first()
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = usable.where(lot * ids <= 1.5 * limit + 100)
+    per_id = drawn.groupBy("doc_id").agg(F.max("label").alias("label"))
     return per_id.orderBy(F.xxhash64("doc_id")).limit(limit)
 
 

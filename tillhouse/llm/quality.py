@@ -31,6 +31,8 @@ WIDTHS = {"content": CONTENT_FEATURES, "page": METADATA_FEATURES + LAYOUT_FEATUR
 VIEW_PENALTY, CALIBRATION_PENALTY = 0.01, 0.1
 # One labelled example in so many is kept from the views, to calibrate and combine them.
 CALIBRATION_EVERY = 4
+# Each task that ranks verdicts hands its best to a single one, so their number is bounded.
+RANKING_TASKS = 1024
 
 
 @dataclass(frozen=True)
@@ -163,7 +165,7 @@ def _recalibration(logits: np.ndarray, good: np.ndarray) -> Logistic:
 
 def _most_confident(scores: DataFrame, quotas: dict[int, int], min_confidence: float) -> DataFrame:
     """The `row`, `label` and `teacher` of each view's surest verdicts of each class."""
-    picks = []
+    picks, scores = [], scores.coalesce(RANKING_TASKS)
     for view in VIEWS:
         for label, quota in quotas.items():
             confidence = F.col(f"{view}_score") if label else 1 - F.col(f"{view}_score")
