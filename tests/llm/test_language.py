@@ -66,6 +66,14 @@ def test_many_languages_and_a_tie(spark):
     assert names == ["more a", "only z", "only k"]
 
 
+def test_a_label_that_only_mixes_other_languages_is_not_learned(spark):
+    words = [letter * 5 for letter in string.ascii_lowercase]
+    rows = [(i, word, f"only {word[0]}") for i, word in enumerate(words)]
+    model = learn_languages(documents(spark, [*rows, (30, " ".join(words), "mixed")], LABELLED))
+    assert sorted(model.languages) == [name for *_, name in rows]
+    assert model.identify(pa.array(["kkkkk"]))[0].to_pylist() == ["only k"]
+
+
 def test_nothing_to_learn_from(spark):
     model = learn_languages(documents(spark, [], LABELLED))
     rows = documents(spark, [(1, "some words"), (2, "...")])

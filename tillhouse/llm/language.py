@@ -65,7 +65,8 @@ def learn_languages(
 
     A language holds the n-grams that make up at least `min_share` of all of its n-grams, unless
     another language uses them over `max_lead` times as often. That keeps quotations and wrong
-    labels from filling every filter.
+    labels from filling every filter. A label that is left without an n-gram, such as one for
+    mixtures of the other languages, is not learned.
     """
     spark = documents.sparkSession
     labelled = documents.select(F.col("lang").cast("string"), valid_text()).dropna()
@@ -86,7 +87,7 @@ def learn_languages(
     filters = map_groups(typical.select("lang", "ngram"), "lang", _fill, "lang string, bits binary")
     filled = dict(filters.collect())
 
-    languages = tuple(row.lang for row in totals)
+    languages = tuple(row.lang for row in totals if row.lang in filled)
     masks = np.zeros((1 << CELL_BITS, -(-len(languages) // 8)), np.uint8)
     rates = np.zeros(len(languages))
     for bit, language in enumerate(languages):
