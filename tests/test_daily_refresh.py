@@ -10,12 +10,13 @@ from tests.shop import SALES, TODAY
 from tests.support import assert_rows, day, frame, listed, sale, store
 from tillhouse.errors import ConstraintViolation
 from tillhouse.models.daily import daily_totals
-from tillhouse.plans import daily_refresh, drills
+from tillhouse.operators.diff import differing_days
+from tillhouse.plans import changes, daily_refresh, drills
 from tillhouse.plans.daily_refresh import PROCESS, refresh_full, refresh_incremental
 from tillhouse.plans.runs import retry_on_conflict
 from tillhouse.plans.watermarks import stored_watermark
 from tillhouse.session import side_by_side
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Snapshot, Warehouse, period_of_folder
 from tillhouse.tables import CONTROL, DAILY_TOTALS, OFFERED_SALES, RAW_SALES, UNDATED_SALES
 
 FIRST, SECOND = datetime(2025, 9, 18, 6), datetime(2025, 9, 19, 1)
@@ -177,6 +178,48 @@ def test_the_refresh_of_changed_days_drops_a_sale_that_came_and_went(warehouse):
     assert_rows(warehouse.read(DAILY_TOTALS).drop("last_loaded_at"), [row[:3] for row in STORED])
 
 
+def test_only_rewritten_days_are_read_to_find_the_changed_ones(spark, source, monkeypatch):
+    read_folders, opened = Snapshot.read_folders, []
+
+    def watched(snapshot, table, folders):
+        if table == RAW_SALES:
+            opened.extend(map(period_of_folder, folders))
+        return read_folders(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "read_folders", watched)
+    warehouse = Warehouse.scratch(spark, grain="day")
+    store(warehouse, RAW_SALES, [*SALES, sale(1, None)])
+    assert daily_refresh.refresh_changed(warehouse).rows_written == 3
+    assert sorted(opened) == [20240201, 20240215, 20240220]
+
+    opened.clear()
+    with warehouse.change() as change:
+        written = source(SALES[1], sale(2, "2024-02-20"), sale(3, "2024-03-01"))
+        change.replace_periods(RAW_SALES, written, [20240201, 20240215])
+    assert daily_refresh.refresh_changed(warehouse).rows_written == 2
+    compared, summed = [20240215, 20240215], [20240220, 20240220, 20240301]
+    assert sorted(opened) == compared + summed
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_changed_days_are_those_that_a_comparison_of_all_rows_finds(spark, source, grain):
+    warehouse, blank = Warehouse.scratch(spark, grain), sale(2, "0987-06-05", *[None] * 4)
+    writes = [
+        ([], []),
+        ([*SALES, sale(1, None), blank, blank], []),
+        ([SALES[0], sale(3, None), sale(4, "1582-10-10")], []),
+        ([SALES[1]], ["2024-02-15", "2024-02-20", None]),
+        ([], ["0987-06-05"]),
+    ]
+    for rows, dropped in writes:
+        with warehouse.change() as change:
+            periods = [change.period_of(day(when)) for when in dropped]
+            change.replace_periods(RAW_SALES, source(*rows), periods)
+        before, after = change.base.read(RAW_SALES), change.read(RAW_SALES)
+        found = changes.changed_days(change, RAW_SALES, change.base.folders(RAW_SALES))
+        assert sorted(found) == differing_days(before, after, "fecha_venta")
+
+
 @given(st.lists(st.tuples(st.integers(-1, 40), st.integers(-3, 9)), min_size=5, max_size=20))
 def test_incremental_equals_full_while_lateness_stays_in_the_overlap(spark, arrivals):
     history = [sale(-number, f"2024-02-{number}") for number in (18, 19, 20)]

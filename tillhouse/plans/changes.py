@@ -1,13 +1,15 @@
 """What a load did to a table, from the snapshots before and after it."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.bitsets import flag_known
+from tillhouse.operators.diff import differing_days
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.sources.warehouse import Snapshot
+from tillhouse.sources.warehouse import UNDATED, Snapshot, period_of_folder
 from tillhouse.tables import TableSpec
 
 
@@ -22,11 +24,34 @@ def retired_rows(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFra
 
 
 def exchanged_rows(
-    snapshot: Snapshot, table: TableSpec, earlier_folders: Collection[str]
+    snapshot: Snapshot,
+    table: TableSpec,
+    earlier_folders: Collection[str],
+    periods: Collection[int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that were retired and those that were written since the table had these folders."""
-    then, now = {*earlier_folders}, {*snapshot.folders(table)}
-    return tuple(snapshot.read_folders(table, sorted(side)) for side in (then - now, now - then))
+    """The rows that were retired and those that were written since the table had these folders.
+
+    If `periods` are given, no other partition is opened.
+    """
+    sides = _exchanged_folders(snapshot, table, earlier_folders)
+    if periods is not None:
+        sides = [[name for name in side if period_of_folder(name) in periods] for side in sides]
+    return tuple(snapshot.read_folders(table, side) for side in sides)
+
+
+def changed_days(
+    snapshot: Snapshot, table: TableSpec, earlier_folders: Collection[str]
+) -> set[date]:
+    """The days on which a partitioned table's rows have changed since it had these folders.
+
+    No folder is empty, so a day's partition that only gained or only lost folders has changed, and
+    is not read. The others may merely have been rewritten, or hold many days, and are compared.
+    """
+    sides = _exchanged_folders(snapshot, table, earlier_folders)
+    lost, gained = ({*map(period_of_folder, side)} - {UNDATED} for side in sides)
+    known = {period: day for period in lost ^ gained if (day := snapshot.only_day_of(period))}
+    unclear = exchanged_rows(snapshot, table, earlier_folders, (lost | gained) - known.keys())
+    return {*known.values(), *differing_days(*unclear, table.date_column)}
 
 
 def with_action(before: Snapshot, after: Snapshot, table: TableSpec) -> DataFrame:
@@ -65,6 +90,13 @@ def with_inserted_flag(before: Snapshot, after: Snapshot, table: TableSpec) -> D
     return untouched.withColumn("inserted", F.lit(False)).unionByName(flagged)
 
 
+def _exchanged_folders(
+    snapshot: Snapshot, table: TableSpec, earlier_folders: Collection[str]
+) -> list[list[str]]:
+    then, now = {*earlier_folders}, {*snapshot.folders(table)}
+    return [sorted(then - now), sorted(now - then)]
+
+
 def _only_appended(before: Snapshot, after: Snapshot, table: TableSpec) -> bool:
     return {*before.folders(table)} <= {*after.folders(table)}
 

@@ -18,7 +18,7 @@ from tillhouse.models.daily import OVERLAP_DAYS, daily_totals
 from tillhouse.operators.diff import differing_days
 from tillhouse.operators.filters import distinct_days
 from tillhouse.operators.merge import FRESH, overlaid
-from tillhouse.plans.changes import exchanged_rows
+from tillhouse.plans.changes import changed_days
 from tillhouse.plans.merges import accepted_offers, append_with_new_keys, upsert
 from tillhouse.plans.runs import LoadReport, Run, claim_batch
 from tillhouse.plans.setup import ensure_tables
@@ -194,9 +194,8 @@ def _days_out_of_step(change: Change) -> set[date]:
     The latter may have counted a sale that came and went again, which leaves no other trace.
     """
     then = change.mark(IN_STEP) or {"sales": [], "totals": []}
-    sales = exchanged_rows(change, RAW_SALES, then["sales"])
     totals = change.read_folders(DAILY_TOTALS, then["totals"]), change.read(DAILY_TOTALS)
-    return {*differing_days(*sales, SALE_TIME), *differing_days(*totals, "fecha")}
+    return {*changed_days(change, RAW_SALES, then["sales"]), *differing_days(*totals, "fecha")}
 
 
 def daily_job(

@@ -81,6 +81,12 @@ class Snapshot:
             return UNDATED
         return day.year * 10000 + day.month * 100 + (day.day if self._grain == "day" else 1)
 
+    def only_day_of(self, period: int) -> date | None:
+        """The day on which all rows of this partition are dated; None unless it is a day's."""
+        if self._grain != "day" or period == UNDATED:
+            return None
+        return date.fromisoformat(f"{period:08}")
+
     def periods(self, table: TableSpec) -> list[int]:
         """The partitions of a partitioned table that hold rows, oldest first."""
         return sorted({period_of_folder(folder) for folder in self.folders(table)})
