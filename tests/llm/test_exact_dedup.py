@@ -5,12 +5,15 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows
+from tillhouse.llm import exact_dedup
 from tillhouse.llm.cuckoo import CuckooFilter, CuckooIndex, Entry
 from tillhouse.llm.documents import one_row_each, read_table, text_hash
 from tillhouse.llm.exact_dedup import TextIndex, drop_copies, find_copies
-from tillhouse.llm.tasks import settle
+from tillhouse.llm.tasks import map_groups, settle
 
 
 def entry(number):
@@ -44,6 +47,32 @@ def test_groups_equal_those_of_a_dictionary(wide_spark):
     assert_rows(found.select("doc_id", "keep_id", "group_size", "kept"), expected)
 
 
+def test_only_contents_with_a_copy_are_dealt_to_the_buckets(spark, monkeypatch):
+    dealt = set()
+
+    def watched(entries, *details):
+        dealt.update(row.content for row in entries.collect())
+        return map_groups(entries, *details)
+
+    monkeypatch.setattr(exact_dedup, "map_groups", watched)
+    rows = [*((number, prose(number)) for number in range(50)), (50, f" {prose(0)}")]
+    assert find_copies(documents(spark, rows)).where("kept").count() == 50
+    contents = [text.replace(" ", "").encode() for _, text in rows]
+    assert dealt.intersection(contents) == {contents[0]}
+
+
+@pytest.mark.parametrize("cells", [1, 8])
+def test_texts_that_share_a_flag_keep_their_own_groups(spark, monkeypatch, cells):
+    monkeypatch.setattr(exact_dedup, "FLAG_CELLS", cells)
+    found = find_copies(documents(spark, ROWS))
+    expected = [
+        (doc_id, group[0][0], len(group), rank == 0)
+        for group in groups_of(ROWS)
+        for rank, (doc_id, _) in enumerate(group)
+    ]
+    assert_rows(found.select("doc_id", "keep_id", "group_size", "kept"), expected)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = documents(spark, ROWS)
     kept = drop_copies(rows)

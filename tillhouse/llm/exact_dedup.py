@@ -3,7 +3,8 @@
 Texts are equal if they are identical once all ASCII white space is deleted; null counts as empty.
 What remains is a text's content. Contents are dealt into buckets of a measured size by their
 SHA-256 digests. Each bucket has a cuckoo filter of its live digests: a miss proves a text new, and
-a hit is verified against the content in the bucket.
+a hit is verified against the content in the bucket. Digests go ahead of their contents, so that
+the content of a text without a hit need not be shuffled.
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ from tillhouse.llm.tasks import (
     settle,
 )
 from tillhouse.llm.words import WHITE_SPACE
+from tillhouse.operators.bitsets import BLOCK, block_of, holds, key_masks
 from tillhouse.operators.joins import Lookup
 from tillhouse.session import shuffle_partitions
 
 BUCKET_BYTES = 32 << 20
+# Texts with a hit are flagged in so many cells of one bit. That bounds the broadcast of the flags.
+FLAG_CELLS = 1 << 25
 
 ENTRIES = "digest binary, content binary, keep_id long, code_points long, copies long"
 
@@ -48,22 +52,15 @@ def find_copies(documents: DataFrame) -> DataFrame:
     digests = _digests(documents).withColumn("row", F.monotonically_increasing_id())
     rows = settle(digests)
     buckets = _buckets_for(rows, F.col("size"))
-    index = _filled(_entries(documents), buckets, with_content=False)
+    flags = settle(_flags_of_hits(rows, buckets))
+    suspects = _with_flag(documents.select("doc_id", "text", text_hash()), flags).where("flagged")
+    index = _filled(_entries(suspects), buckets, with_content=False)
     groups = settle(index.dropna(subset="digest"))
 
-    preferred = ["digest", "code_points", F.struct(F.col("doc_id").alias("id")).alias("keeper")]
-    first_rows = rows.groupBy(*preferred).agg(F.min("row").alias("keep_row"))
-    keepers = groups.withColumn("keeper", F.struct(F.col("keep_id").alias("id"))).join(
-        first_rows, ["digest", "code_points", "keeper"]
-    )
-    keepers = settle(keepers.select("digest", "keep_id", "copies", "keep_row"))
-    return join_counted(rows, keepers, "digest", size="copies", spread="row").select(
-        *KEY,
-        "digest",
-        "keep_id",
-        F.col("copies").alias("group_size"),
-        (F.col("row") == F.col("keep_row")).alias("kept"),
-    )
+    rows = _with_flag(rows, flags)
+    own_group = {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
+    alone = rows.where("NOT flagged").select(*KEY, "digest").withColumns(own_group)
+    return _with_groups(rows.where("flagged"), groups).unionByName(alone)
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
@@ -123,6 +120,43 @@ class TextIndex:
         return replace(self, rows=settle(_filled(self.entries.union(changes), self.buckets)))
 
 
+def _flags_of_hits(rows: DataFrame, buckets: int) -> DataFrame:
+    """Put every digest through its bucket's filter, and flag the texts of those that come again."""
+    entries = map_partitions(rows.select("digest"), _combine_digests, ENTRIES)
+    hits = _filled(entries, buckets, with_content=False).where("copies > 1")
+    # A flag too many does no harm, so the join can do with a shorter key than the digest.
+    key = F.xxhash64("digest").alias("key")
+    cells = rows.select(key, _cell().alias("cell")).join(hits.select(key), "key", "left_semi")
+    return key_masks("cell", flags=cells)
+
+
+def _with_flag(rows: DataFrame, flags: DataFrame) -> DataFrame:
+    """Add `flagged`: true for every text with a copy, and for those that share a cell with one."""
+    joined = rows.join(F.broadcast(flags), block_of(_cell()) == F.col(BLOCK), "left")
+    return joined.select(*rows.columns, holds(F.col("flags"), _cell()).alias("flagged"))
+
+
+def _cell() -> Column:
+    return F.pmod("text_hash", F.lit(FLAG_CELLS))
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each row the keeper and size of its group, and keep the first row of that keeper."""
+    preferred = ["digest", "code_points", F.struct(F.col("doc_id").alias("id")).alias("keeper")]
+    first_rows = rows.groupBy(*preferred).agg(F.min("row").alias("keep_row"))
+    keepers = groups.withColumn("keeper", F.struct(F.col("keep_id").alias("id"))).join(
+        first_rows, ["digest", "code_points", "keeper"]
+    )
+    keepers = settle(keepers.select("digest", "keep_id", "copies", "keep_row"))
+    return join_counted(rows, keepers, "digest", size="copies", spread="row").select(
+        *KEY,
+        "digest",
+        "keep_id",
+        F.col("copies").alias("group_size"),
+        (F.col("row") == F.col("keep_row")).alias("kept"),
+    )
+
+
 def _buckets_for(rows: DataFrame, size: Column) -> int:
     """Enough buckets for the measured bytes, and several for each task so that tasks are even."""
     total = rows.agg(F.sum(F.coalesce(size, F.lit(0)) + ROW_BYTES)).first()[0] or 0
@@ -151,16 +185,34 @@ def _entries(documents: DataFrame) -> DataFrame:
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def entries(chunk: pa.RecordBatch) -> Iterator[Entry]:
+        lengths = pc.utf8_length(chunk["text"]).to_pylist()
+        for values in zip(*_contents(chunk["text"]), chunk["doc_id"].to_pylist(), lengths):
+            yield Entry(*values, copies=1)
+
+    return _merged(entries(chunk) for batch in batches for chunk in chunks(batch, CHUNK_BYTES))
+
+
+def _combine_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Entries that only count copies. A digest stands in for its content."""
+
+    def entries(batch: pa.RecordBatch) -> Iterator[Entry]:
+        for digest in batch["digest"].to_pylist():
+            yield Entry(digest, content=digest, keep_id=None, code_points=0, copies=1)
+
+    return _merged(map(entries, batches))
+
+
+def _merged(portions: Iterable[Iterable[Entry]]) -> Iterator[Columns]:
     """Merge a task's copies before the shuffle.
 
     When the index is full, the texts with the fewest copies leave it. A text that a third of all
     rows have therefore stays to the end, and leaves each task once.
     """
     index = CuckooIndex()
-    for chunk in (chunk for batch in batches for chunk in chunks(batch, CHUNK_BYTES)):
-        lengths = pc.utf8_length(chunk["text"]).to_pylist()
-        for values in zip(*_contents(chunk["text"]), chunk["doc_id"].to_pylist(), lengths):
-            index.insert(Entry(*values, copies=1))
+    for portion in portions:
+        for entry in portion:
+            index.insert(entry)
         if index.content_bytes > BUCKET_BYTES // 2:
             staying, leaving = sorted(index, key=lambda entry: -entry.copies), []
             while index.content_bytes > BUCKET_BYTES // 4:
